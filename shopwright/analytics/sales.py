@@ -1,0 +1,47 @@
+"""What an item or an order has earned: the figures that every sales report starts from.
+
+The sources enforce no keys, and a repeated product or order counts its items once per copy. Joining
+copy to copy would square a hot key, so the copies are counted first and applied as weights.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from shopwright.operators.joins import lookup_join
+
+MEASURES = ("units", "revenue", "profit", "discount", "units_with_profit")
+
+
+def item_sales(items: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
+    """Items with `order_id`, `product_id`, their product's `attributes`, and MEASURES that can be summed."""
+    catalog = products.groupBy(F.col("id").alias("product_id"), *attributes).agg(
+        F.count("*").alias("copies"),
+        F.count("cost").alias("costs"),
+        F.sum("cost").alias("total_cost"),
+        F.count("retail_price").alias("list_prices"),
+        F.sum("retail_price").alias("total_list_price"),
+    )
+    paid = F.col("sale_price")
+    units = F.coalesce("copies", F.lit(1))
+    return lookup_join(items, catalog, "product_id").select(
+        "order_id",
+        "product_id",
+        *attributes,
+        units.alias("units"),
+        (paid * units).alias("revenue"),
+        (paid * F.col("costs") - F.col("total_cost")).alias("profit"),
+        (F.col("total_list_price") - paid * F.col("list_prices")).alias("discount"),
+        F.zeroifnull(F.when(paid.isNotNull(), F.col("costs"))).alias("units_with_profit"),
+    )
+
+
+def of_orders(sales: DataFrame, orders: DataFrame, *attributes: Column) -> DataFrame:
+    """The `item_sales` that belong to one of `orders`, with that order's `attributes`."""
+    headers = orders.groupBy("order_id", *attributes).agg(F.count("*").alias("copies"))
+    weighted = {measure: F.col(measure) * F.col("copies") for measure in MEASURES}
+    return lookup_join(sales, headers, "order_id", "inner").withColumns(weighted).drop("copies")
+
+
+def with_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Add each order's `revenue`: what was paid for its items, null if none has a price."""
+    return lookup_join(orders, items.groupBy("order_id").agg(F.sum("sale_price").alias("revenue")), "order_id")

@@ -42,3 +42,8 @@ def sum_or_zero(amount: Column | str) -> Column:
 def to_cents(amount: Column) -> Column:
     """An amount of money with two decimals, so that summation order cannot break a tie."""
     return F.round(amount, 2)
+
+
+def finite_or_null(number: Column) -> Column:
+    """`number`, with NaN and the infinities turned into null."""
+    return F.when(F.abs(number) < float("inf"), number)

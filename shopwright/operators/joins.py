@@ -1,15 +1,10 @@
-"""Joins that stay spread over the cluster when one key holds a large share of the rows."""
+"""An equi-join that stays spread over the cluster when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.columns import all_present
-from shopwright.functions.times import interval, time_bucket
-from shopwright.operators.ordered import last_before
-
 
 def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
     """Equi-join `rows`, where any key may be hot, to a `lookup` that was aggregated by that key.
@@ -22,50 +17,3 @@ def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], h
     keys = [keys] if isinstance(keys, str) else list(keys)
     left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
     return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
-
-
-def as_of_join(
-    rows: DataFrame,
-    history: DataFrame,
-    key: str,
-    at: str,
-    history_at: str,
-    tolerance: timedelta | None = None,
-) -> DataFrame:
-    """Give each row the columns of the latest `history` row of its key at or before its time `at`.
-
-    Among history rows of the same time, the greatest by the remaining columns wins, nulls lowest.
-    Rows with no match, or only one older than `tolerance`, get nulls. Null keys and times never match.
-    Both sides are merged into one timeline, so no row is paired with more than its own match.
-    """
-    values = [column for column in history.columns if column != key]
-    known = history.where(all_present(key, history_at)).select(
-        key, F.col(history_at).alias("_at"), F.lit(False).alias("_asks"), F.struct(*values).alias("_known")
-    )
-    asking = rows.select(key, F.col(at).alias("_at"), F.lit(True).alias("_asks"), F.struct("*").alias("_row"))
-    timeline = known.unionByName(asking, allowMissingColumns=True)
-    answered = last_before(timeline, [key], ["_at", "_asks", "_known"], "_known", "_match").where("_asks")
-    match = F.col("_match")
-    if tolerance is not None:
-        match = F.when(match[history_at] >= F.col("_at") - interval(tolerance), match)
-    return answered.select("_row.*", *(match[column].alias(column) for column in values))
-
-
-def followed_within(
-    rows: DataFrame, followers: DataFrame, key: str, at: str, follower_at: str, limit: timedelta
-) -> DataFrame:
-    """Left-join each row to the `followers` of its key from its time `at` until `limit` later, inclusive.
-
-    Time buckets as wide as the limit are part of the join key, so a busy key is spread over its
-    buckets and a row is compared only with its neighbours in time.
-    """
-    own_bucket = time_bucket(follower_at, limit)
-    candidates = followers.withColumnRenamed(key, "_key").withColumn(
-        "_bucket", F.explode(F.array(own_bucket, own_bucket - interval(limit)))
-    )
-    follows = (
-        (F.col(key) == F.col("_key"))
-        & (time_bucket(at, limit) == F.col("_bucket"))
-        & F.col(follower_at).between(F.col(at), F.col(at) + interval(limit))
-    )
-    return rows.join(candidates, follows, "left").drop("_key", "_bucket")

@@ -23,6 +23,11 @@ def incoming(column: str) -> Column:
     return F.col("_incoming")[column]
 
 
+def added(column: str) -> Column:
+    """The stored plus the incoming value, for a running sum. Like `sum`, it is null only if both are."""
+    return F.coalesce(stored(column) + incoming(column), stored(column), incoming(column))
+
+
 @dataclass(frozen=True)
 class MergeRule:
     """How incoming rows, at most one per key, meet stored rows. Null keys never match.
@@ -98,7 +103,9 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
         warehouse.replace(table, rows, batch)
         return
     target = warehouse.read(table.name)
-    matched = _partitions_matched(target, rows, rule, table.partition_by)
+    # A row cannot move if its partition is part of its key, and then no other partition has to be searched.
+    can_move = table.partition_by not in rule.keys
+    matched = _partitions_matched(target, rows, rule, table.partition_by) if can_move else set()
     contents = upsert(target.where(is_among(table.partition_by, entered | matched)), rows, rule)
     warehouse.replace_partitions(table, contents, matched, batch)
 

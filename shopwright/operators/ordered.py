@@ -13,6 +13,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopwright.operators.joins import lookup_join
 from shopwright.session import checkpoint
 
 
@@ -50,7 +51,7 @@ def exact_quantiles(
         F.min(F.when(reached * share.denominator >= F.col("_size") * share.numerator, F.col(value))).alias(name)
         for name, share in quantiles.items()
     ]
-    return ranked.join(checkpoint(sizes), "_keys").groupBy("_keys").agg(*picks).select("_keys.*", *quantiles)
+    return lookup_join(ranked, sizes, "_keys").groupBy("_keys").agg(*picks).select("_keys.*", *quantiles)
 
 
 def _fold_earlier_rows(

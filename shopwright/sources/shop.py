@@ -42,6 +42,8 @@ SCHEMAS = {
     "center_csv_files": "file_name STRING, csv_text STRING",
 }
 
+SALES_SOURCES = ("shop_orders", "order_items", "products")
+
 # The delivery from the older system that belongs to each live table.
 BACKFILLS = {
     "shop_orders": "order_backfill",
@@ -74,6 +76,12 @@ class Sources:
         )
 
 
+def read_sources(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """The named raw tables of `folder`, in that order."""
+    sources = Sources(spark, folder)
+    return [sources[name] for name in names]
+
+
 def arrived(
     rows: DataFrame, since: datetime | None = None, before: datetime | None = None, column: str = "loaded_at"
 ) -> DataFrame:

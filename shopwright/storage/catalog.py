@@ -12,7 +12,12 @@ class Database:
     def __init__(self, spark: SparkSession, name: str, location: str):
         self.spark = spark
         self.name = name
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(name)} LOCATION {_literal(location)}")
+        self.location = location
+
+    def create(self) -> str:
+        """Create the database unless it exists, and return its name."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.name)} LOCATION {_literal(self.location)}")
+        return self.name
 
     def qualified(self, table: str) -> str:
         """The name under which SQL reads `table`."""
@@ -22,6 +27,7 @@ class Database:
         self, table: str, location: str, schema: StructType, description: str, partition_by: str | None
     ) -> None:
         """Point the catalog entry of `table` at the Parquet files in `location`."""
+        self.create()
         name = self.qualified(table)
         if self.spark.catalog.tableExists(name):
             if self.spark.catalog.getTable(name).tableType != "EXTERNAL":

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import quoted
-from shopwright.storage.contract import Contract
+from shopwright.storage.contract import Contract, RejectedWrite
 
 
 @dataclass(frozen=True)
@@ -33,6 +33,8 @@ class Table:
         """`rows` as they are stored: held to the contract, each described column carrying its comment."""
         if self.contract:
             rows = self.contract.enforce(rows)
+        if len({name.lower() for name in rows.columns}) < len(rows.columns):
+            raise RejectedWrite(f"column names collide: {', '.join(rows.columns)}")
         described = [
             F.col(quoted(name)).alias(name, metadata={"comment": self.column_docs[name]})
             if name in self.column_docs
