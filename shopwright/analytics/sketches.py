@@ -68,7 +68,8 @@ def frequent_links(deliveries: DataFrame, one_in: int = 1000) -> DataFrame:
         .groupBy("merge_group")
         .agg(F.expr(f"approx_top_k_accumulate(uri, {tracked}) AS sketch"), F.count("*").alias("rows"))
     )
-    merged = partial.agg(
+    # Unlike a global aggregate, a constant group has no row, and so no undefined sketch, on empty input.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"), F.sum("rows").alias("total_rows")
     )
     top = merged.select(F.inline(F.expr(f"approx_top_k_estimate(sketch, {2 * one_in})")), "total_rows")

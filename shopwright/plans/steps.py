@@ -1,7 +1,7 @@
 """What a build does for each table: how it is written, what it is built from and how it is checked."""
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
@@ -18,7 +18,11 @@ from shopwright.storage.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class BuildOptions:
-    """`departments` pins the mart's sales columns; without it they are found in the data."""
+    """How a build runs.
+
+    `departments` pins the mart's sales columns; without it they are found in the data. A build that is
+    not `checked` judges no values, not even against NOT NULL, but still holds columns to their contracts.
+    """
 
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
     departments: tuple[str, ...] | None = None
@@ -69,7 +73,10 @@ def _write_orders(build: BuildContext) -> None:
 
 
 def _write_items(build: BuildContext) -> None:
-    build.warehouse.replace(tables.STG_ORDER_ITEMS, staging.stage_order_items(build.sources["order_items"]))
+    table = tables.STG_ORDER_ITEMS
+    if not build.options.checked:
+        table = replace(table, contract=table.contract.allowing_nulls())
+    build.warehouse.replace(table, staging.stage_order_items(build.sources["order_items"]))
 
 
 def _write_products_v1(build: BuildContext) -> None:

@@ -34,6 +34,10 @@ class Contract:
         """The promised columns."""
         return StructType.fromDDL(self.ddl)
 
+    def allowing_nulls(self) -> "Contract":
+        """The same columns without their NOT NULL constraints."""
+        return Contract(self.schema.toNullable().toDDL())
+
     def compare(self, actual: StructType) -> list[ColumnVerdict]:
         """A verdict for each column name on either side, those of the contract first."""
         expected = {field.name: field.dataType.simpleString() for field in self.schema}
