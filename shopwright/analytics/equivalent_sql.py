@@ -207,7 +207,8 @@ LAST_TOUCHES = f"""
 WITH {_VALUED_ORDERS}, touches AS (FROM ({CURRENT_EVENTS}) WHERE traffic_source IS NOT NULL)
 SELECT order_id, o.user_id, id AS touch_event_id, touch.created_at AS touch_at, traffic_source, order_value AS revenue
 FROM valued o LEFT JOIN LATERAL (
-    FROM touches t WHERE t.user_id = o.user_id AND t.created_at BETWEEN o.created_at - INTERVAL 168 HOUR AND o.created_at
+    FROM touches t
+    WHERE t.user_id = o.user_id AND t.created_at BETWEEN o.created_at - INTERVAL 168 HOUR AND o.created_at
     ORDER BY t.created_at DESC, id DESC LIMIT 1) touch ON true"""
 
 LATENESS_PROFILE = """

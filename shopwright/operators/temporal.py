@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval, time_bucket
+from shopwright.operators.joins import lookup_join
 from shopwright.operators.ordered import last_before
 
 
@@ -55,7 +56,10 @@ def followed_within(
         & (time_bucket(at, limit) == F.col("_bucket"))
         & F.col(follower_at).between(F.col(at), F.col(at) + interval(limit))
     )
-    return rows.join(candidates, follows, "left").drop("_key", "_bucket")
+    # An inner join, unlike a left join, can be split on whichever side has a hot bucket.
+    matched = rows.join(candidates, follows).drop("_key", "_bucket")
+    unmatched = lookup_join(rows, matched.select(key, at).distinct(), [key, at], "left_anti")
+    return matched.unionByName(unmatched, allowMissingColumns=True)
 
 
 def merge_spans(spans: DataFrame, key: str, start: str, end: str, gap: timedelta, totals: Sequence[str]) -> DataFrame:

@@ -131,7 +131,8 @@ PUBLISHED_ITEMS = f"""
 WITH live AS ({LIVE_MODELS} FROM stg_order_items), whole AS ({BACKFILLED_MODELS} FROM stg_order_items)
 FROM whole WHERE NOT EXISTS (FROM whole WHERE order_item_id IS NULL)
 UNION ALL
-FROM live WHERE EXISTS (FROM whole WHERE order_item_id IS NULL) AND NOT EXISTS (FROM live WHERE order_item_id IS NULL)"""
+FROM live
+WHERE EXISTS (FROM whole WHERE order_item_id IS NULL) AND NOT EXISTS (FROM live WHERE order_item_id IS NULL)"""
 
 PRODUCT_VERSION_READS = """
 SELECT read_as, id AS product_id, cost, retail_price, department, if(read_as = 'v1', NULL, brand) AS brand

@@ -14,7 +14,6 @@ from shopwright.functions.columns import all_present, is_among
 from shopwright.functions.times import month_start
 from shopwright.models import mart
 from shopwright.models.tables import DEPARTMENTS, DIM_ORDERS
-from shopwright.operators.joins import lookup_join
 from shopwright.session import checkpoint
 from shopwright.storage.contract import Contract
 from shopwright.storage.table import Table

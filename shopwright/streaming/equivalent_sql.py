@@ -60,7 +60,8 @@ WHERE cart_events > 0 AND NOT EXISTS (
 
 RUNNING_ORDER_TOTALS = f"""{LIVE_MODELS}
 SELECT * EXCLUDE (total_sold_menswear, total_sold_womenswear)
-FROM (SELECT order_id, count(*) AS item_count FROM order_items_products GROUP BY 1) JOIN order_totals USING (order_id)"""
+FROM (SELECT order_id, count(*) AS item_count FROM order_items_products GROUP BY 1)
+JOIN order_totals USING (order_id)"""
 
 PURCHASES_WITH_ORDERS = f"""{_COUNTED}
 SELECT id AS event_id, p.user_id, p.created_at AS purchased_at, o.created_at IS NOT NULL AS has_order, order_id,

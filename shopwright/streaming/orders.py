@@ -54,7 +54,8 @@ def _match_purchases(warehouse: Warehouse, tracked: DataFrame, batch: Batch) ->
     """
     if warehouse.has_applied(PURCHASE_MATCHES.name, batch):
         return
-    new = first_deliveries(tracked).where(is_purchase()).unionByName(tracked.where("is_order"), allowMissingColumns=True)
+    new_purchases = first_deliveries(tracked).where(is_purchase())
+    new = new_purchases.unionByName(tracked.where("is_order"), allowMissingColumns=True)
     warehouse.append_batch(CHECKOUTS, new.select("is_order", "id", "order_id", "user_id", "created_at"), batch.number)
     log = warehouse.read(CHECKOUTS.name)
     times = time_range(log.where(F.col("batch") == batch.number), "created_at")

@@ -74,7 +74,9 @@ def tidy_tables() -> dict[str, list[dict]]:
             {"order_id": n, "user_id": 7, "created_at": placed, "status": "Processing", "num_of_item": 1}
             for n in (1, 2)
         ],
-        "order_items": [{"id": n, "order_id": n, "user_id": 7, "product_id": n, "sale_price": 18.0 * n} for n in (1, 2)],
+        "order_items": [
+            {"id": n, "order_id": n, "user_id": 7, "product_id": n, "sale_price": 18.0 * n} for n in (1, 2)
+        ],
         "web_events": [{"id": 1, "created_at": placed, "uri": "/d/brand/oak", "loaded_at": placed, "delivery_id": 1}],
         "center_extracts": [{"id": 1, "name": "Quay", "extracted_at": placed}],
         "center_csv_files": [{"file_name": "centers_new.csv", "csv_text": f"{HEADER}\n8,Mill,1,2\n9,Yard,3,4\n"}],
