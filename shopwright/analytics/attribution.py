@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.analytics.sales import with_revenue
-from shopwright.analytics.sessions import is_purchase
+from shopwright.analytics.sessions import EVENT_ORDER, is_purchase
 from shopwright.functions.columns import all_present
 from shopwright.models.staging import current_events
 from shopwright.operators.markov import win_without_return
@@ -57,8 +57,8 @@ def _journey_steps(deliveries: DataFrame) -> DataFrame:
     required = ("user_id", "created_at", "traffic_source")
     touch = F.struct("traffic_source", is_purchase().alias("bought")).alias("touch")
     events = current_events(deliveries, *required, "event_type").where(all_present(*required))
-    touches = events.select("user_id", "created_at", "id", touch)
-    linked = last_before(touches, ["user_id"], ["created_at", "id"], "touch", "previous")
+    touches = events.select("user_id", *EVENT_ORDER, touch)
+    linked = last_before(touches, ["user_id"], EVENT_ORDER, "touch", "previous")
     return linked.groupBy(
         F.when(~F.col("previous.bought"), F.col("previous.traffic_source")).alias("state"),
         F.col("touch.traffic_source").alias("next_state"),

@@ -222,6 +222,14 @@ SELECT delivery_kind, greatest(epoch_us(loaded_at) - epoch_us(created_at), 0) //
         / sum(count(*)) OVER (PARTITION BY delivery_kind) AS cumulative_share
 FROM kinds WHERE created_at IS NOT NULL GROUP BY 1, 2"""
 
+LOOKBACK_LOSSES = """
+WITH dated AS (
+    SELECT DISTINCT delivery_id, created_at, loaded_at::DATE AS loaded_on FROM web_events WHERE created_at IS NOT NULL),
+judged AS (SELECT *, (SELECT max(created_at) FROM dated e WHERE e.loaded_on < d.loaded_on) AS newest FROM dated d)
+SELECT lookback_days, count(*) FILTER (created_at <= newest - to_hours(24 * lookback_days)) AS missed_deliveries,
+    missed_deliveries / count(*) AS missed_share
+FROM judged, range(1, 15) lookbacks(lookback_days) GROUP BY 1"""
+
 VOLUME_ANOMALIES = f"""
 WITH seen AS (
     SELECT traffic_source, date_trunc('hour', created_at) AS hour_start, id FROM ({CURRENT_EVENTS})

@@ -11,7 +11,7 @@ from shopwright.models.mart import with_margins
 from shopwright.models.staging import current_events, stage_order_items
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.pairs import frequent_pairs
-from shopwright.operators.temporal import as_of_join
+from shopwright.operators.temporal import version_at
 from shopwright.session import checkpoint
 
 
@@ -104,5 +104,5 @@ def margins_at_order_time(items: DataFrame, orders: DataFrame, extracts: DataFra
         F.col("retail_price").alias("product_retail_price"),
     )
     dated = lookup_join(stage_order_items(items), placed, "order_id").drop("order_id", "user_id")
-    priced = with_margins(as_of_join(dated, versions, "product_id", "order_created_at", "version_at"))
+    priced = with_margins(version_at(dated, versions, "product_id", "order_created_at", "version_at"))
     return priced.drop("item_sale_price")

@@ -116,6 +116,11 @@ def event_lateness_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return traffic.lateness_profile(*read_sources(spark, source_dir, "web_events"))
 
 
+def incremental_lookback(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many deliveries a daily event load would miss with each lookback from 1 to 14 days."""
+    return traffic.lookback_losses(*read_sources(spark, source_dir, "web_events"))
+
+
 def event_volume_anomalies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every hour of every traffic source, flagged if it had far more or fewer events than usual."""
     return traffic.volume_anomalies(*read_sources(spark, source_dir, "web_events"))

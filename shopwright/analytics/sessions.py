@@ -10,6 +10,7 @@ from shopwright.operators.joins import lookup_join
 from shopwright.operators.reshape import stack
 from shopwright.session import checkpoint
 
+EVENT_ORDER = ("created_at", "id")
 FUNNEL_STEPS = ("product", "cart", "purchase")
 
 
@@ -20,8 +21,8 @@ def session_events(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 
 def position() -> Column:
-    """An event's place in its session: by time, then id."""
-    return F.struct("created_at", "id")
+    """An event's place in its session, as one comparable value."""
+    return F.struct(*EVENT_ORDER)
 
 
 def is_purchase() -> Column:
@@ -30,19 +31,37 @@ def is_purchase() -> Column:
 
 
 def summarize_sessions(deliveries: DataFrame) -> DataFrame:
-    """One row per session: who, when, where it began and ended, whether it bought, and its missing events."""
+    """One row per session: who, when, where it began and ended, whether it bought, and its missing events.
+
+    Sequence numbers are gathered as bits of 64-bit words. A distinct count would instead drag every
+    event, with all its columns, through a second shuffle.
+    """
     number = F.when(F.col("sequence_number") > 0, F.col("sequence_number"))
-    events = session_events(deliveries, "user_id", "traffic_source", "uri", "event_type", "sequence_number")
-    return events.groupBy("session_id").agg(
-        F.max_by("user_id", F.when(all_present("user_id"), position())).alias("user_id"),
-        F.min("created_at").alias("started_at"),
-        F.max("created_at").alias("ended_at"),
-        F.count("*").alias("event_count"),
-        F.min_by("traffic_source", position()).alias("traffic_source"),
-        F.min_by("uri", position()).alias("landing_link"),
-        F.max_by("uri", position()).alias("exit_link"),
-        F.bool_or(is_purchase()).alias("purchased"),
-        (F.zeroifnull(F.max(number)) - F.count_distinct(number)).alias("missing_events"),
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (number % 64).cast("int"))
+    words = (
+        session_events(deliveries, "user_id", "traffic_source", "uri", "event_type", "sequence_number")
+        .groupBy("session_id", F.shiftright(number, 6))
+        .agg(
+            F.min(F.struct(*EVENT_ORDER, "traffic_source", "uri")).alias("first"),
+            F.max(F.struct(*EVENT_ORDER, "uri")).alias("last"),
+            F.max(F.when(all_present("user_id"), F.struct(*EVENT_ORDER, "user_id"))).alias("last_signed_in"),
+            F.count("*").alias("event_count"),
+            F.bool_or(is_purchase()).alias("purchased"),
+            F.max(number).alias("highest_number"),
+            F.bit_count(F.bit_or(bit)).alias("numbers_seen"),
+        )
+    )
+    first, last = F.min("first"), F.max("last")
+    return words.groupBy("session_id").agg(
+        F.max("last_signed_in")["user_id"].alias("user_id"),
+        first["created_at"].alias("started_at"),
+        last["created_at"].alias("ended_at"),
+        F.sum("event_count").alias("event_count"),
+        first["traffic_source"].alias("traffic_source"),
+        first["uri"].alias("landing_link"),
+        last["uri"].alias("exit_link"),
+        F.bool_or("purchased").alias("purchased"),
+        F.zeroifnull(F.max("highest_number") - F.sum("numbers_seen")).alias("missing_events"),
     )
 
 

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sessions import session_events
+from shopwright.analytics.sessions import EVENT_ORDER, session_events
 from shopwright.functions.columns import all_present, sum_or_zero
 from shopwright.functions.links import page_of
 from shopwright.functions.times import HOUR, elapsed_days, interval, time_bucket, time_range
 from shopwright.models.staging import ARRIVAL_ORDER, current_events
+from shopwright.operators.calendar import earlier_periods
 from shopwright.operators.graph import connected_components, page_rank
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.ordered import last_before
@@ -41,6 +42,29 @@ def lateness_profile(deliveries: DataFrame) -> DataFrame:
     return kinds.select("delivery_kind", "delay_days", "deliveries", share.alias("cumulative_share"))
 
 
+def lookback_losses(deliveries: DataFrame, longest_days: int = 14) -> DataFrame:
+    """For each lookback up to `longest_days`, the deliveries that a load at every midnight would not take.
+
+    Such a load measures from the newest event that arrived on an earlier day, not from the clock, so an
+    outage or a device clock that runs ahead changes what it misses.
+    """
+    dated = deliveries.where(all_present("created_at")).withColumn("load_date", F.to_date("loaded_at"))
+    daily = dated.groupBy("load_date").agg(F.max("created_at").alias("newest"))
+    stored = daily.withColumn("newest", F.max("newest").over(earlier_periods("load_date")))
+    behind = (
+        lookup_join(dated, stored, "load_date")
+        .groupBy(elapsed_days("created_at", "newest").alias("days_behind"))
+        .agg(F.count_distinct("delivery_id").alias("deliveries"))
+    )
+    lookbacks = F.explode(F.sequence(F.lit(1), F.lit(longest_days).cast("long"))).alias("lookback_days")
+    missed = sum_or_zero(F.when(F.col("days_behind") >= F.col("lookback_days"), F.col("deliveries")))
+    return (
+        behind.select("*", lookbacks)
+        .groupBy("lookback_days")
+        .agg(missed.alias("missed_deliveries"), (missed / F.sum("deliveries")).alias("missed_share"))
+    )
+
+
 def volume_anomalies(deliveries: DataFrame) -> DataFrame:
     """Each traffic source's events per hour, scored against the same hour on the seven days before."""
     hourly = checkpoint(
@@ -74,7 +98,7 @@ def volume_anomalies(deliveries: DataFrame) -> DataFrame:
 def page_scores(deliveries: DataFrame) -> DataFrame:
     """Each page's incoming moves and its PageRank over the moves between consecutive events of a session."""
     views = session_events(deliveries.withColumn("target", page_of("uri")), "target").where(all_present("target"))
-    followed = last_before(views, ["session_id"], ["created_at", "id"], "target", "source")
+    followed = last_before(views, ["session_id"], EVENT_ORDER, "target", "source")
     arrivals = checkpoint(followed.groupBy("source", "target").agg(F.count("*").alias("weight")))
     is_move = all_present("source")
     pages = arrivals.groupBy(F.col("target").alias("node")).agg(

@@ -1,6 +1,7 @@
 """Logistic regression on plain feature columns, stored in a warehouse so that later jobs can score with it."""
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -9,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.session import checkpoint
 from shopwright.storage.warehouse import Warehouse
 
 HASHED_FEATURES = 2**12
@@ -28,7 +30,7 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
         FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES),
         LogisticRegression(labelCol="_label", weightCol="count", regParam=REGULARIZATION, tol=1e-4),
     ]
-    return Pipeline(stages=stages).fit(weighted.unionByName(prior, allowMissingColumns=True))
+    return Pipeline(stages=stages).fit(checkpoint(weighted.unionByName(prior, allowMissingColumns=True)))
 
 
 def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
@@ -37,10 +39,15 @@ def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFr
 
 
 def save_model(warehouse: Warehouse, name: str, model: PipelineModel) -> None:
-    """Store a model in place of the last one of that name."""
-    model.write().overwrite().save(warehouse.folder.url(f"_models/{name}"))
+    """Store a model beside its predecessors. It becomes the current one only once it is complete."""
+    folder = f"_models/{name}/{uuid4().hex}"
+    model.save(warehouse.folder.url(folder))
+    warehouse.folder.write_json(f"_models/{name}.json", {"current": folder})
 
 
 def load_model(warehouse: Warehouse, name: str) -> PipelineModel:
-    """The stored model called `name`."""
-    return PipelineModel.load(warehouse.folder.url(f"_models/{name}"))
+    """The model that was last stored as `name`."""
+    stored = warehouse.folder.read_json(f"_models/{name}.json")
+    if stored is None:
+        raise FileNotFoundError(f"no model {name} has been fitted in {warehouse.folder.root}")
+    return PipelineModel.load(warehouse.folder.url(stored["current"]))

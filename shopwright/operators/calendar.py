@@ -13,6 +13,11 @@ def periods_so_far(period: str, count: int | None = None) -> WindowSpec:
     return Window.orderBy(period).rowsBetween(Window.unboundedPreceding if count is None else 1 - count, 0)
 
 
+def earlier_periods(period: str) -> WindowSpec:
+    """All periods before the current one."""
+    return Window.orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+
+
 def fill_missing_days(daily: DataFrame, day: str) -> DataFrame:
     """Add a row of zeros for each day that is missing between the first and the last of a daily series."""
     last_covered = F.coalesce(F.date_sub(F.lead(day).over(Window.orderBy(day)), 1), F.col(day))

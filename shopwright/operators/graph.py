@@ -5,13 +5,13 @@ from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.reshape import union_all
-from shopwright.session import checkpoint, materialize, scratch_folder
+from shopwright.session import checkpoint, materialize
 
 # PageRank's random jumps pass through one extra node, so that no step needs a global sum. It keeps part
 # of its weight, because otherwise the walk would swing back and forth where most nodes have no links.
 _HUB = -1
 _HUB_KEEPS = 0.5
-_STEPS_PER_CHECKPOINT = 6
+_STEPS_PER_CHECKPOINT = 8
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,12 +20,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Every pass merges each node into a randomly ranked neighbour and goes on with the smaller graph, so
     the number of passes grows with the logarithm of the longest chain (randomised contraction).
     """
-    spark = edges.sparkSession
-    folder = scratch_folder(spark, "components")
     merges = []
     while True:
         links = edges.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        edges = materialize(spark, links.distinct(), f"{folder}/edges_{len(merges)}")
+        edges = materialize(links.distinct())
         if edges.isEmpty():
             break
         merges.append(checkpoint(_choose_leaders(edges, seed=len(merges))))

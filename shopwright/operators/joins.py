@@ -2,18 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.columns import all_of
 
-def lookup_join(rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join `rows`, where any key may be hot, to a `lookup` that was aggregated by that key.
+
+def lookup_join(
+    rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """Join `rows`, in which any key may be hot, to a `lookup` that was aggregated by that key.
 
     Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
     from a shuffle. An aggregate is already partitioned by its key, so a plain join would skip that
     shuffle and leave the hot key in one task. Joining on the key's hash as well brings it back, and
-    costs nothing when Spark finds the lookup small enough to broadcast.
+    costs nothing when Spark finds the lookup small enough to broadcast. `where` narrows the matches.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
-    left, right = (side.withColumn("_key_hash", F.hash(*keys)) for side in (rows, lookup))
-    return left.join(right, [*keys, "_key_hash"], how).drop("_key_hash")
+    keys = [keys] if isinstance(keys, str) else keys
+    renamed = {key: f"_lookup_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(other) for key, other in renamed.items()]
+    conditions.append(F.hash(*keys) == F.hash(*renamed.values()))
+    if where is not None:
+        conditions.append(where)
+    return rows.join(lookup.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())

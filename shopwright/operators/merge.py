@@ -123,6 +123,13 @@ def _partitions_entered(rows: DataFrame, rule: MergeRule, partition: str) -> set
 
 
 def _partitions_matched(target: DataFrame, rows: DataFrame, rule: MergeRule, partition: str) -> set[Partition]:
-    """The partitions that hold a match for one of `rows`. Only the key columns are read."""
-    matches = target.where(rule.can_match()).join(rows, list(rule.keys), "left_semi")
+    """The partitions that hold a match for one of `rows`.
+
+    Only key columns are read, and only within the range of the batch's keys. Where keys grow with time,
+    that lets Parquet's statistics skip most of the history.
+    """
+    key = rule.keys[0]
+    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
+    candidates = target.where(rule.can_match() & F.col(key).between(lowest, highest))
+    matches = candidates.join(rows, list(rule.keys), "left_semi")
     return {row[0] for row in matches.select(partition).distinct().collect()}

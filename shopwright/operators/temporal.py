@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval, time_bucket
+from shopwright.operators.dedup import greatest_per_key
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.ordered import last_before
 
@@ -39,6 +40,18 @@ def as_of_join(
     return answered.select("_row.*", *(match[column].alias(column) for column in values))
 
 
+def version_at(rows: DataFrame, snapshots: DataFrame, key: str, at: str, taken_at: str) -> DataFrame:
+    """An `as_of_join` for a history made of periodic snapshots, which costs a single equi-join.
+
+    A key has at most one version per snapshot, so its window and its candidates are few.
+    """
+    values = [column for column in snapshots.columns if column not in (key, taken_at)]
+    versions = greatest_per_key(snapshots.where(all_present(key, taken_at)), [key, taken_at], values)
+    periods = versions.withColumn("_until", F.lead(taken_at).over(Window.partitionBy(key).orderBy(taken_at)))
+    in_period = (F.col(taken_at) <= F.col(at)) & (F.col("_until").isNull() | (F.col(at) < F.col("_until")))
+    return lookup_join(rows, periods, key, where=in_period).drop("_until")
+
+
 def followed_within(
     rows: DataFrame, followers: DataFrame, key: str, at: str, follower_at: str, limit: timedelta
 ) -> DataFrame:

@@ -91,10 +91,12 @@ def write_events(
         same_columns = table.limit(0).unionByName(staged(deliveries), allowMissingColumns=True)
         warehouse.replace(STG_EVENTS, same_columns, batch)
         return
-    in_lookback = F.col("created_at") > stored_times[1] - options.lookback
+    cutoff = stored_times[1] - options.lookback
+    in_lookback = F.col("created_at") > cutoff
     recent = staged(_deliveries_that_decide(deliveries, in_lookback)).where(in_lookback)
     rule = MergeRule(["event_id"], matchable)
-    merge_into(warehouse, STG_EVENTS, without_unchanged(table, recent, rule), rule, batch)
+    changed = without_unchanged(table.where(created_since(cutoff)), recent, rule)
+    merge_into(warehouse, STG_EVENTS, changed, rule, batch)
 
 
 def merge_arrivals(warehouse: Warehouse, new_deliveries: DataFrame, number: int) -> None:

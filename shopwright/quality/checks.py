@@ -168,7 +168,7 @@ class Relationship(Check):
         parent_key = F.col(self.parent_column or self.column).alias(self.column)
         known = tables.read(self.parent).select(parent_key).distinct()
         children = rows.where(F.col(self.column).isNotNull())
-        return lookup_join(children, known, self.column, "left_anti").select(*rows.columns)
+        return lookup_join(children, known, self.column, "left_anti")
 
 
 @dataclass(frozen=True)

@@ -2,7 +2,7 @@
 
 from shopwright.models.equivalent_sql import BACKFILLED_MODELS, LIVE_MODELS, STAGED_EVENTS
 from shopwright.sources.equivalent_sql import CENTER_SEED_RECORDS
-from shopwright.sources.shop import SCHEMAS
+from shopwright.sources.shop import ARRIVAL_COLUMNS, SCHEMAS
 
 _STATUSES = "('Processing', 'Cancelled', 'Shipped', 'Complete', 'Returned')"
 _UNKNOWN_ORDER = "t.order_id IS NOT NULL AND NOT EXISTS (FROM stg_orders o WHERE o.order_id = t.order_id)"
@@ -165,6 +165,13 @@ MISSING_STAGE_TIMES = LIVE_MODELS + " UNION ALL ".join(
 
 ORDER_RECONCILIATION = LIVE_MODELS + _RECONCILIATION
 
+MISCOUNTED_MODELS = f"""{BACKFILLED_MODELS}
+FROM (VALUES
+    ('order_items_products', (SELECT count(*) FROM order_items_products), (SELECT count(*) FROM stg_order_items)),
+    ('dim_orders', (SELECT count(*) FROM dim_orders), (SELECT count(*) FROM stg_orders))
+) counts(table_name, row_count, expected_rows)
+WHERE row_count <> expected_rows"""
+
 _FAILING_ITEMS = ", t AS (FROM stg_order_items) " + " UNION ALL ".join(
     f"SELECT '{name}' AS check_name, order_item_id {violations}" for name, violations in _ITEM_ROW_FAULTS.items()
 )
@@ -198,6 +205,13 @@ WITH hours(checked_at) AS (
     FROM generate_series(TIMESTAMPTZ '2025-03-01 00:00:00+00', TIMESTAMPTZ '2025-04-01 00:00:00+00', INTERVAL 1 HOUR))
 {FRESHNESS_VERDICTS}"""
 
+SOURCE_INVENTORY = " UNION ALL ".join(
+    f"""
+    SELECT '{table}' AS table_name, count(*) AS row_count, min(arrival) AS first_arrival, max(arrival) AS last_arrival
+    FROM (SELECT {ARRIVAL_COLUMNS.get(table, "NULL::TIMESTAMPTZ")} AS arrival FROM {table})"""
+    for table in SCHEMAS
+)
+
 COLUMN_PROFILES = " UNION ALL ".join(
     f"""
     SELECT '{table}' AS table_name, '{column}' AS column_name, count(*) AS row_count,

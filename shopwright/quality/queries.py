@@ -12,18 +12,21 @@ from shopwright.functions.times import SECOND, elapsed, utc
 from shopwright.models.live import LiveModels
 from shopwright.operators.reshape import stack, union_all
 from shopwright.quality import suite
-from shopwright.quality.checks import Between, Check, NotNull, PrimaryKey, Unique
+from shopwright.quality.checks import Between, Check, NotNull, PrimaryKey, RowCount, Unique
 from shopwright.quality.failures import compare_runs, store_failures
 from shopwright.quality.freshness import hourly_freshness, newest_by_hour
 from shopwright.quality.profile import profile_columns
 from shopwright.quality.quarantine import PUBLISHED_ORDERS, QUARANTINED_ORDERS, quarantine_orders
 from shopwright.quality.runner import check_report, failing_rows
-from shopwright.sources.shop import Sources
+from shopwright.sources.shop import ARRIVAL_COLUMNS, SCHEMAS, Sources
 from shopwright.storage.warehouse import Warehouse
 
 FRESHNESS_PERIOD = (utc("2025-03-01"), utc("2025-04-01"))
 PROFILED_SOURCES = ("web_events", "shop_orders", "order_items", "products")
 
+# Each model that joins, and the input whose rows it must neither multiply nor lose.
+SAME_GRAIN = {"order_items_products": "stg_order_items", "dim_orders": "stg_orders"}
+
 
 def check_suite_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 68 checks over the tables that the live sources give, each with its severity, failures and status."""
@@ -155,6 +158,17 @@ def check_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
     )
 
 
+def check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The joined models, backfill included, that do not have exactly one row per row of their main input."""
+    models = _backfilled(spark, source_dir)
+
+    def miscounted(table: str, main_input: str) -> DataFrame:
+        check = RowCount(models.read(main_input).count())
+        return check.violations(models.read(table)).withColumn("expected_rows", F.lit(check.expected).cast("long"))
+
+    return stack("table_name", {table: miscounted(table, main_input) for table, main_input in SAME_GRAIN.items()})
+
+
 def check_failures_store(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the items that fail a warning, without and then with the backfill, and show which are new."""
     sources = Sources(spark, source_dir)
@@ -178,6 +192,19 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return hourly_freshness(newest_by_hour(Sources(spark, source_dir)["web_events"]), *FRESHNESS_PERIOD)
 
 
+def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What has been delivered: each raw table's rows, and its first and last arrival where it records any."""
+    sources = Sources(spark, source_dir)
+
+    def inventory(name: str) -> DataFrame:
+        arrival = F.col(ARRIVAL_COLUMNS[name]) if name in ARRIVAL_COLUMNS else F.lit(None).cast("timestamp")
+        return sources[name].agg(
+            F.count("*").alias("row_count"), F.min(arrival).alias("first_arrival"), F.max(arrival).alias("last_arrival")
+        )
+
+    return stack("table_name", {name: inventory(name) for name in SCHEMAS})
+
+
 def source_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nulls, distinct values, skew and length for every column of the four main sources."""
     sources = Sources(spark, source_dir)

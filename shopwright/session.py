@@ -27,6 +27,11 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A hot key's rows compress well, so its partition looks much smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Streams remember every event id, which belongs on disk rather than on the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # The default INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
@@ -82,13 +87,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(spark: SparkSession, rows: DataFrame, folder: str) -> DataFrame:
-    """Write `rows` to a working folder and read them back in `spark`.
+def materialize(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet files, whose true size replaces the planner's estimate.
 
-    Unlike a checkpoint, the result has its true size for the planner and can skip columns.
+    A loop of self-joins needs that, because each pass would multiply the estimates of the last.
     """
-    rows.write.mode("overwrite").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = scratch_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:

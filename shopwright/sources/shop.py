@@ -42,6 +42,11 @@ SCHEMAS = {
     "center_csv_files": "file_name STRING, csv_text STRING",
 }
 
+# The column in which the loader notes when a row came. Today's catalog and the CSV files have none.
+ARRIVAL_COLUMNS = {
+    name: column for name, schema in SCHEMAS.items() for column in ("loaded_at", "extracted_at") if column in schema
+}
+
 SALES_SOURCES = ("shop_orders", "order_items", "products")
 
 # The delivery from the older system that belongs to each live table.

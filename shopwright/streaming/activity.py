@@ -81,21 +81,18 @@ def _session_events(stream: DataFrame) -> DataFrame:
 
 
 def _judge_carts(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
-    """Judge every session that the batch touches anew, so that a late purchase clears its session."""
+    """Judge every session that the batch touches anew.
+
+    A cart stands abandoned until its purchase arrives, however late. A reminder should therefore go out
+    only when `last_cart_at` is at least CHECKOUT_TIME old.
+    """
     if warehouse.has_applied(CARTS.name, batch):
         return
     events = checkpoint(first_deliveries(tracked).where(all_present("session_id")))
     warehouse.append_batch(CART_PURCHASES, events.where(is_purchase()).select("session_id", "created_at"), batch.number)
     carts = checkpoint(_carts_so_far(warehouse, events))
-    last_cart = F.col("last_cart_at")
-    checked_out = (
-        lookup_join(warehouse.read(CART_PURCHASES.name), carts, "session_id", "inner")
-        .where(F.col("created_at").between(last_cart, last_cart + interval(CHECKOUT_TIME)))
-        .groupBy("session_id")
-        .agg(F.min("created_at").alias("checked_out_at"))
-    )
-    abandoned = last_cart.isNotNull() & F.col("checked_out_at").isNull()
-    judged = carts.join(checked_out, "session_id", "left").withColumn("abandoned", abandoned)
+    abandoned = all_present("last_cart_at") & F.col("checked_out_at").isNull()
+    judged = carts.join(_checkouts(warehouse, carts), "session_id", "left").withColumn("abandoned", abandoned)
     merge_into(warehouse, CARTS, judged, MergeRule(["first_seen", "session_id"]), batch)
 
 
@@ -121,6 +118,17 @@ def _carts_so_far(warehouse: Warehouse, events: DataFrame) -> DataFrame:
     )
 
 
+def _checkouts(warehouse: Warehouse, carts: DataFrame) -> DataFrame:
+    """When each session first bought within CHECKOUT_TIME of its last cart event. Older purchases are not read."""
+    cart_times = time_range(carts, "last_cart_at")
+    purchases = warehouse.read(CART_PURCHASES.name)
+    recent = purchases.where(F.col("created_at") >= cart_times[0]) if cart_times else purchases.limit(0)
+    last_cart = F.col("last_cart_at")
+    in_time = F.col("created_at").between(last_cart, last_cart + interval(CHECKOUT_TIME))
+    bought = lookup_join(recent, carts, "session_id", "inner", where=in_time)
+    return bought.groupBy("session_id").agg(F.min("created_at").alias("checked_out_at"))
+
+
 BRAND_TRAFFIC = StreamJob("brand_traffic", ("web_events",), _branded_events, _count_brand_views)
 USER_VISITS = StreamJob("user_visits", ("web_events",), _user_events, _extend_visits)
 ABANDONED_CARTS = StreamJob("abandoned_carts", ("web_events",), _session_events, _judge_carts)

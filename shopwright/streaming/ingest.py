@@ -1,12 +1,13 @@
 """Streams that store the sources themselves: current events, late events and price history."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval, time_range
 from shopwright.models.staging import ARRIVAL_ORDER, events_to_load, stage_events
 from shopwright.models.tables import STG_EVENTS
+from shopwright.operators.calendar import earlier_periods
 from shopwright.operators.dedup import greatest_per_key
 from shopwright.operators.history import CLOSED_BY, record_history, values_differ
 from shopwright.operators.merge import MergeRule, incoming, merge_into, stored
@@ -63,8 +64,7 @@ def _not_stored_before(warehouse: Warehouse, deliveries: DataFrame, batch: Batch
 def _daily_cutoffs(warehouse: Warehouse) -> DataFrame:
     """For each load date, the cutoff that a load at the midnight before would have left."""
     daily = warehouse.read(DAILY_NEWEST.name).groupBy("load_date").agg(F.max("newest").alias("newest"))
-    earlier_days = Window.orderBy("load_date").rowsBetween(Window.unboundedPreceding, -1)
-    cutoff = F.max("newest").over(earlier_days) - interval(INCREMENTAL.lookback)
+    cutoff = F.max("newest").over(earlier_periods("load_date")) - interval(INCREMENTAL.lookback)
     return daily.select("load_date", cutoff.alias("cutoff"))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopwright.functions.times import time_range
 from shopwright.session import checkpoint
-from shopwright.sources.shop import SCHEMAS, Sources, arrived
+from shopwright.sources.shop import ARRIVAL_COLUMNS, SCHEMAS, Sources, arrived
 from shopwright.storage.warehouse import Batch, Warehouse
 
 REPLAY_BATCHES = 3
@@ -59,9 +59,9 @@ class StreamJob:
         The job is stopped after each batch and resumed from its checkpoint for the next.
         """
         landing_dir = warehouse.folder.url(f"_landing/{self.name}")
-        for number, period in enumerate(_equal_periods(sources[self.sources[0]], batches)):
+        for number, period in enumerate(_equal_periods(sources, self.sources[0], batches)):
             for name in self.sources:
-                rows = arrived(sources[name], *period, column=_arrival_column(sources[name]))
+                rows = arrived(sources[name], *period, column=ARRIVAL_COLUMNS[name])
                 rows.write.parquet(f"{landing_dir}/{name}.parquet", mode="append" if number else "error")
             self.start(landing_dir, warehouse).awaitTermination()
 
@@ -76,12 +76,8 @@ def _hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
         spark.catalog.dropGlobalTempView(view)
 
 
-def _arrival_column(rows: DataFrame) -> str:
-    return "loaded_at" if "loaded_at" in rows.columns else "extracted_at"
-
-
-def _equal_periods(rows: DataFrame, count: int) -> list[tuple[datetime | None, datetime | None]]:
-    """Cut the time over which `rows` arrived into periods. The first and the last are open-ended."""
-    span = time_range(rows, _arrival_column(rows))
+def _equal_periods(sources: Sources, name: str, count: int) -> list[tuple[datetime | None, datetime | None]]:
+    """Cut the time over which a source arrived into periods. The first and the last are open-ended."""
+    span = time_range(sources[name], ARRIVAL_COLUMNS[name])
     cuts = [span[0] + (span[1] - span[0]) * index / count for index in range(1, count)] if span else []
     return list(pairwise([None, *cuts, None]))

@@ -72,7 +72,9 @@ def test_sessions_are_tied_through_chains_of_accounts_and_addresses(source):
         for number, (session, user, address) in enumerate(sightings)
     ]
     assert rows(visitor_groups(source("web_events", events))) == bag(
-        *((session, "a", 4, 3) for session in "abcd"), *((session, session, 1, 0) for session in "efg"), ("h", "h", 1, 1)
+        *((session, "a", 4, 3) for session in "abcd"),
+        *((session, session, 1, 0) for session in "efg"),
+        ("h", "h", 1, 1),
     )
 
 

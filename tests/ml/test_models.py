@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shopwright.functions.times import EPOCH
 from shopwright.ml import queries
 from shopwright.ml.classifier import load_model, with_probability
 from shopwright.ml.forecast import forecast_revenue
@@ -99,7 +100,7 @@ def test_recommendations_are_new_to_the_user_and_beat_the_best_sellers(spark, sa
 
 def test_a_user_who_owns_nearly_everything_gets_what_is_left(frame):
     owned = [(1, product) for product in range(14)] + [(2, product) for product in range(12)]
-    purchases = frame("user_id BIGINT, product_id BIGINT", *owned).withColumn("bought_at", F.timestamp_seconds(F.lit(0)))
+    purchases = frame("user_id BIGINT, product_id BIGINT", *owned).withColumn("bought_at", F.lit(EPOCH))
     assert rows(recommend(purchases), "user_id", "product_id") == bag((2, 12), (2, 13))
 
 

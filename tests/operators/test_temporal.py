@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shopwright.functions.times import EPOCH
-from shopwright.operators.temporal import as_of_join, followed_within, merge_spans
+from shopwright.operators.temporal import as_of_join, followed_within, merge_spans, version_at
 from shopwright.session import local_frame
 from tests.support.inspect import bag, rows
 
@@ -38,13 +38,14 @@ def _partners(row, others, earliest, latest):
 
 @few_examples
 @given(keyed_times, keyed_times)
-def test_as_of_join_takes_the_latest_and_then_the_greatest(crowded, left, right):
-    def best(row):
-        candidates = _partners(row, right, -LIMIT, timedelta(0))
+def test_as_of_joins_take_the_latest_and_then_the_greatest(crowded, left, right):
+    def best(row, tolerance):
+        candidates = _partners(row, right, -tolerance, timedelta(0))
         return max(candidates, key=lambda found: (found[0], found[1] is not None, found[1]), default=(None, None))
 
-    joined = as_of_join(*_frames(crowded, left, right), "key", "at", "other_at", LIMIT)
-    assert rows(joined) == Counter(row + best(row) for row in left)
+    arguments = (*_frames(crowded, left, right), "key", "at", "other_at")
+    assert rows(as_of_join(*arguments, LIMIT)) == Counter(row + best(row, LIMIT) for row in left)
+    assert rows(version_at(*arguments)) == Counter(row + best(row, timedelta(days=1)) for row in left)
 
 
 @few_examples

@@ -65,9 +65,11 @@ STATEMENTS = {
     quality_queries.check_between: quality_sql.VALUES_OUT_OF_RANGE,
     quality_queries.check_scoped: quality_sql.MISSING_STAGE_TIMES,
     quality_queries.check_order_reconciliation: quality_sql.ORDER_RECONCILIATION,
+    quality_queries.check_row_count: quality_sql.MISCOUNTED_MODELS,
     quality_queries.check_failures_store: quality_sql.ITEM_FAILURES_BY_RUN,
     quality_queries.orders_quarantine: quality_sql.TRIAGED_ORDERS,
     quality_queries.source_freshness: quality_sql.HOURLY_FRESHNESS,
+    quality_queries.source_scan: quality_sql.SOURCE_INVENTORY,
     quality_queries.source_column_profile: quality_sql.COLUMN_PROFILES,
     report_queries.daily_order_metrics: report_sql.DAILY_METRICS,
     report_queries.order_metrics_cube: report_sql.METRICS_CUBE,
@@ -87,6 +89,7 @@ STATEMENTS = {
     report_queries.session_funnel: report_sql.FUNNEL_COUNTS,
     report_queries.order_last_touch: report_sql.LAST_TOUCHES,
     report_queries.event_lateness_profile: report_sql.LATENESS_PROFILE,
+    report_queries.incremental_lookback: report_sql.LOOKBACK_LOSSES,
     report_queries.event_volume_anomalies: report_sql.VOLUME_ANOMALIES,
     stream_queries.streaming_event_upsert: model_sql.STAGED_EVENTS,
     stream_queries.streaming_late_event_routing: stream_sql.ROUTED_DELIVERIES,
