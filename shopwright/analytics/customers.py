@@ -5,10 +5,10 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sales import with_revenue
 from shopwright.functions.columns import all_present, sum_or_zero, to_cents
 from shopwright.functions.times import month_start
 from shopwright.models.mart import first_orders, with_first_order
+from shopwright.models.sales import with_revenue
 from shopwright.operators.ordered import exact_quantiles
 from shopwright.session import checkpoint
 

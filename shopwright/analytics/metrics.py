@@ -5,9 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sales import item_sales
 from shopwright.functions.columns import all_present, sum_or_zero
 from shopwright.functions.times import is_weekend, month_start
+from shopwright.models.sales import item_sales
 from shopwright.operators.calendar import fill_missing_days, periods_so_far
 
 TRAILING_DAYS = 28

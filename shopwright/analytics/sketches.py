@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sales import with_revenue
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import month_start
+from shopwright.models.sales import with_revenue
 from shopwright.operators.ordered import number_rows
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Warehouse

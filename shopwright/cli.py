@@ -65,7 +65,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     spark = build_session()
     try:
         args.command(Sources(spark, args.sources), Warehouse(spark, args.warehouse, args.database), args)
-    except (BuildFailed, ChecksFailed, RejectedWrite, StaleSource, TableUnavailable) as failure:
+    except (BuildFailed, ChecksFailed, FileNotFoundError, RejectedWrite, StaleSource, TableUnavailable) as failure:
         log.error("%s", failure)
         return 1
     return 0

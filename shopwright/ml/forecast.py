@@ -5,8 +5,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sales import item_sales, of_orders
 from shopwright.functions.columns import finite_or_null, sum_or_zero
+from shopwright.models.sales import item_sales, of_orders
 from shopwright.models.tables import DEPARTMENTS
 
 HISTORY = timedelta(weeks=104)

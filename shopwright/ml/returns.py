@@ -10,10 +10,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sales import item_sales
 from shopwright.functions.columns import all_present, finite_or_null, is_true
 from shopwright.functions.times import DAY, elapsed
 from shopwright.ml.classifier import fit_classifier, load_model, save_model, with_probability
+from shopwright.models.sales import item_sales
 from shopwright.operators.joins import lookup_join
 from shopwright.quality.checks import Unique
 from shopwright.session import checkpoint

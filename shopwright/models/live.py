@@ -30,7 +30,11 @@ class LiveModels:
             case "first_order_created":
                 return mart.first_orders(self.read("stg_orders"))
             case "dim_orders":
-                return mart.order_mart(self.read("stg_orders"), self.read("order_items_products"), DEPARTMENTS)
+                return mart.order_mart(self.read("stg_orders"), self.summable_items(), DEPARTMENTS)
             case "center_seed":
                 return center_seed(self.sources)
         raise KeyError(f"there is no model called {name}")
+
+    def summable_items(self) -> DataFrame:
+        """The priced items in a form that is only fit for sums, but stays small if product ids repeat."""
+        return mart.summable_items(self.sources["order_items"], self.sources["products"])

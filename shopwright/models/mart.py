@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.times import elapsed_days, is_weekend
+from shopwright.models.sales import item_sales
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.reshape import conditional_sums, pivot_values
 
@@ -43,14 +44,29 @@ def price_items(items: DataFrame, products: DataFrame) -> DataFrame:
     return with_margins(items.join(catalog, "product_id", "left").select(*items.columns, *values.values()))
 
 
+def summable_items(raw_items: DataFrame, raw_products: DataFrame) -> DataFrame:
+    """A stand-in for `price_items` wherever its amounts are only summed.
+
+    An item of a repeated product is not multiplied; its one row holds the amounts of all its `units`.
+    """
+    names = {
+        "department": "product_department",
+        "revenue": "item_sale_price",
+        "cost": "product_cost",
+        "profit": "item_profit",
+        "discount": "item_discount",
+    }
+    return item_sales(raw_items, raw_products, "department").withColumnsRenamed(names)
+
+
 def department_column(department: str) -> str:
     """The mart column that holds a department's sales: Men gives `total_sold_menswear`."""
     return f"total_sold_{department.lower()}swear"
 
 
-def sold_departments(priced_items: DataFrame) -> list[str]:
-    """The departments that have sold anything, best-selling first."""
-    return pivot_values(priced_items, "product_department")
+def sold_departments(priced_items: DataFrame, weight: str | None = None) -> list[str]:
+    """The departments that have sold anything, the one with the most items first."""
+    return pivot_values(priced_items, "product_department", weight)
 
 
 def total_sums() -> list[Column]:

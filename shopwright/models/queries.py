@@ -1,12 +1,11 @@
 """Read-only views of the data model. Each takes a session and the folder that holds the sources."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shopwright.functions.links import register_brand_function
 from shopwright.models.live import LiveModels
 from shopwright.models.mart import order_totals, with_first_order
-from shopwright.operators.reshape import columns_by_prefix, name_key_after_table, ranked_values, stack
+from shopwright.operators.reshape import columns_by_prefix, name_key_after_table, rank_by_frequency, stack, value_counts
 from shopwright.sources.shop import Sources
 
 
@@ -22,7 +21,7 @@ def stg_events(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def order_item_measures(spark: SparkSession, source_dir: str) -> DataFrame:
     """Sales, cost, profit and discount per `order_id` of the items, including orders that the mart lacks."""
-    return order_totals(LiveModels(Sources(spark, source_dir)).read("order_items_products"), departments=())
+    return order_totals(LiveModels(Sources(spark, source_dir)).summable_items(), departments=())
 
 
 def orders_with_first_order(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -50,13 +49,12 @@ def select_by_prefix(spark: SparkSession, source_dir: str) -> DataFrame:
 def column_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """The order statuses and the departments sold, null included, each ranked by how often it occurs."""
     models = LiveModels(Sources(spark, source_dir))
-    columns = {
-        "order_status": models.read("stg_orders").select(F.col("status").alias("column_value")),
-        "product_department": models.read("order_items_products").select(
-            F.col("product_department").alias("column_value")
-        ),
+    counts = {
+        "order_status": value_counts(models.read("stg_orders"), "status"),
+        "product_department": value_counts(models.summable_items(), "product_department", weight="units"),
     }
-    return ranked_values(stack("column_name", columns), "column_value", within=["column_name"])
+    stacked = stack("column_name", {name: rows.toDF("column_value", "occurrences") for name, rows in counts.items()})
+    return rank_by_frequency(stacked, "column_value", within=["column_name"])
 
 
 def brand_name_sql_function(spark: SparkSession, source_dir: str) -> DataFrame:

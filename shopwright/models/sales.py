@@ -1,7 +1,7 @@
-"""What an item or an order has earned: the figures that every sales report starts from.
+"""What an item or an order has earned: the figures that every sum over sales starts from.
 
 The sources enforce no keys, and a repeated product or order counts its items once per copy. Joining
-copy to copy would square a hot key, so the copies are counted first and applied as weights.
+copy to copy would square a hot key, so the copies are aggregated first and applied as weights.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,29 +9,31 @@ from pyspark.sql import functions as F
 
 from shopwright.operators.joins import lookup_join
 
-MEASURES = ("units", "revenue", "profit", "discount", "units_with_profit")
+MEASURES = ("units", "revenue", "cost", "profit", "discount", "units_with_profit")
 
 
 def item_sales(items: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
-    """Items with `order_id`, `product_id`, their product's `attributes`, and MEASURES that can be summed."""
+    """Raw items with their order, product and arrival, the product's `attributes`, and MEASURES to be summed."""
     catalog = products.groupBy(F.col("id").alias("product_id"), *attributes).agg(
         F.count("*").alias("copies"),
-        F.count("cost").alias("costs"),
-        F.sum("cost").alias("total_cost"),
-        F.count("retail_price").alias("list_prices"),
-        F.sum("retail_price").alias("total_list_price"),
+        F.count("cost").alias("copies_with_cost"),
+        F.sum("cost").alias("cost"),
+        F.count("retail_price").alias("copies_with_list_price"),
+        F.sum("retail_price").alias("list_price"),
     )
     paid = F.col("sale_price")
     units = F.coalesce("copies", F.lit(1))
     return lookup_join(items, catalog, "product_id").select(
         "order_id",
         "product_id",
+        "loaded_at",
         *attributes,
         units.alias("units"),
         (paid * units).alias("revenue"),
-        (paid * F.col("costs") - F.col("total_cost")).alias("profit"),
-        (F.col("total_list_price") - paid * F.col("list_prices")).alias("discount"),
-        F.zeroifnull(F.when(paid.isNotNull(), F.col("costs"))).alias("units_with_profit"),
+        "cost",
+        (paid * F.col("copies_with_cost") - F.col("cost")).alias("profit"),
+        (F.col("list_price") - paid * F.col("copies_with_list_price")).alias("discount"),
+        F.zeroifnull(F.when(paid.isNotNull(), F.col("copies_with_cost"))).alias("units_with_profit"),
     )
 
 

@@ -22,10 +22,10 @@ def stage_orders(orders: DataFrame) -> DataFrame:
     return orders.select("order_id", "user_id", *times, "status", F.col("num_of_item").alias("num_items_ordered"))
 
 
-def stage_order_items(items: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """Items with their order, buyer, product and price paid, followed by the source columns `keep`."""
+def stage_order_items(items: DataFrame) -> DataFrame:
+    """Items with their order, buyer, product and price paid."""
     named = items.withColumnsRenamed({"id": "order_item_id", "sale_price": "item_sale_price"})
-    return named.select("order_item_id", "order_id", "user_id", "product_id", "item_sale_price", *keep)
+    return named.select("order_item_id", "order_id", "user_id", "product_id", "item_sale_price")
 
 
 def stage_products(products: DataFrame, version: int = 2) -> DataFrame:

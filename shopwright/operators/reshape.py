@@ -34,18 +34,22 @@ def columns_by_prefix(rows: DataFrame, prefix: str, keep: Sequence[str] = ()) ->
     return rows.select(*keep, *(F.col(quoted(column)).alias(column.upper()) for column in chosen))
 
 
-def ranked_values(rows: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
-    """Each distinct value with its `occurrences` and `frequency_rank`; ties go by value, null last."""
-    counts = rows.groupBy(*within, column).agg(F.count("*").alias("occurrences"))
+def value_counts(rows: DataFrame, *columns: str, weight: str | None = None) -> DataFrame:
+    """Each distinct value of `columns` with its `occurrences`: its rows, or the sum of their `weight`."""
+    return rows.groupBy(*columns).agg((F.sum(weight) if weight else F.count("*")).alias("occurrences"))
+
+
+def rank_by_frequency(counts: DataFrame, column: str, within: Sequence[str] = ()) -> DataFrame:
+    """Add a `frequency_rank` to `value_counts`, from 1 for the commonest; ties go by value, null last."""
     sortable = counts.withColumns({"_rarity": -F.col("occurrences"), "_is_null": F.col(column).isNull()})
     ranked = number_rows(sortable, within, ["_rarity", "_is_null", column], "frequency_rank")
     return ranked.drop("_rarity", "_is_null")
 
 
-def pivot_values(rows: DataFrame, column: str) -> list:
+def pivot_values(rows: DataFrame, column: str, weight: str | None = None) -> list:
     """The distinct non-null values that a pivot on `column` turns into columns, most frequent first."""
-    counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    found = counts.orderBy(F.desc("count"), column).take(MAX_PIVOT_VALUES + 1)
+    counts = value_counts(rows.where(F.col(column).isNotNull()), column, weight=weight)
+    found = counts.orderBy(F.desc("occurrences"), column).take(MAX_PIVOT_VALUES + 1)
     if len(found) > MAX_PIVOT_VALUES:
         raise ValueError(f"{column} has over {MAX_PIVOT_VALUES} values, too many to give each a column")
     return [row[column] for row in found]

@@ -121,7 +121,7 @@ def order_mart_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
     for run, period in enumerate(pairwise([None, *MART_RUN_BORDERS, None]), start=1):
         arrivals = {name: arrived(sources[name], *period) for name in ("shop_orders", "order_items")}
         new = LiveModels(sources.replacing(**arrivals))
-        update_mart(warehouse, new.read("stg_orders"), new.read("order_items_products"), run)
+        update_mart(warehouse, new.read("stg_orders"), new.summable_items(), run)
     return warehouse.read(INCREMENTAL_MART.name).select(
         "order_id", "order_created_at", "total_sale_price", "total_profit", "days_since_first_order", "refreshed_run"
     )

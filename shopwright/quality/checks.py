@@ -12,7 +12,9 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.columns import sum_or_zero
 from shopwright.operators.joins import lookup_join
+from shopwright.operators.reshape import value_counts
 
 Severity = Literal["warn", "error"]
 
@@ -45,6 +47,10 @@ class Check(ABC):
         """What fails the check in `rows`. Checks against another table look it up in `tables`."""
         return self.find(rows.where(self.where), tables)
 
+    def count_failures(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
+        """One row with the number of violations, as `failures`."""
+        return self.violations(rows, tables).agg(F.count("*").alias("failures"))
+
     @abstractmethod
     def default_name(self) -> str:
         """The label of a check that was given no name."""
@@ -122,7 +128,7 @@ class Unique(Check):
         return f"{self.column}_unique"
 
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
-        return _occurrences(rows.where(F.col(self.column).isNotNull()), self.column).where("occurrences > 1")
+        return value_counts(rows.where(F.col(self.column).isNotNull()), self.column).where("occurrences > 1")
 
 
 @dataclass(frozen=True)
@@ -135,7 +141,7 @@ class PrimaryKey(Check):
         return f"{self.column}_primary_key"
 
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
-        return _occurrences(rows, self.column).where(F.col(self.column).isNull() | (F.col("occurrences") > 1))
+        return value_counts(rows, self.column).where(F.col(self.column).isNull() | (F.col("occurrences") > 1))
 
 
 @dataclass(frozen=True)
@@ -150,7 +156,7 @@ class AcceptedValues(Check):
 
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
         value = F.col(self.column)
-        return _occurrences(rows.where(value.isNotNull() & ~value.isin(*self.values)), self.column)
+        return value_counts(rows.where(value.isNotNull() & ~value.isin(*self.values)), self.column)
 
 
 @dataclass(frozen=True)
@@ -165,10 +171,17 @@ class Relationship(Check):
         return f"{self.column}_relationship"
 
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
-        parent_key = F.col(self.parent_column or self.column).alias(self.column)
-        known = tables.read(self.parent).select(parent_key).distinct()
         children = rows.where(F.col(self.column).isNotNull())
-        return lookup_join(children, known, self.column, "left_anti")
+        return lookup_join(children, self._parent_keys(tables), self.column, "left_anti")
+
+    def count_failures(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
+        """Counting needs no whole rows, so only one row per key is joined."""
+        children = value_counts(rows.where(self.where).where(F.col(self.column).isNotNull()), self.column)
+        orphans = children.join(self._parent_keys(tables), self.column, "left_anti")
+        return orphans.agg(sum_or_zero("occurrences").alias("failures"))
+
+    def _parent_keys(self, tables: Tables) -> DataFrame:
+        return tables.read(self.parent).select(F.col(self.parent_column or self.column).alias(self.column)).distinct()
 
 
 @dataclass(frozen=True)
@@ -210,7 +223,3 @@ class MatchesDeclaredCount(Check):
         return wrong.withColumn("has_parent", F.lit(True)).unionByName(
             orphans.withColumn("has_parent", F.lit(False)), allowMissingColumns=True
         )
-
-
-def _occurrences(rows: DataFrame, column: str) -> DataFrame:
-    return rows.groupBy(column).agg(F.count("*").alias("occurrences"))

@@ -80,7 +80,7 @@ def _count_failures(tables: Tables, name: str, checks: Sequence[Check]) -> DataF
     rows = tables.read(name)
     row_counts = [_entry(check, F.count_if(check.fails())) for check in checks if isinstance(check, RowCheck)]
     parts = [
-        check.violations(rows, tables).agg(F.array(_entry(check, F.count("*"))).alias("entries"))
+        check.count_failures(rows, tables).select(F.array(_entry(check, F.col("failures"))).alias("entries"))
         for check in checks
         if not isinstance(check, RowCheck)
     ]

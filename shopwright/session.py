@@ -25,6 +25,10 @@ REQUIRED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
+# Applied too, unless the cluster has chosen a value of its own.
+PREFERRED_SETTINGS = {
     # A hot key's rows compress well, so its partition looks much smaller than it is.
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Streams remember every event id, which belongs on disk rather than on the executors' heaps.
@@ -56,6 +60,8 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the settings that results and skew handling depend on."""
     for name, value in REQUIRED_SETTINGS.items():
         spark.conf.set(name, value)
+    for name, value in PREFERRED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 

@@ -70,6 +70,11 @@ class Sources:
             return self._replaced[name]
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
+    def stream(self, name: str) -> DataFrame:
+        """A table as a stream of the files that land in it."""
+        # The braces make the path a pattern, which Spark accepts for a single file as well as a directory.
+        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources, with the given DataFrames standing in for the tables of the same name."""
         return Sources(self.spark, self.folder, {**self._replaced, **tables})

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shopwright.functions.times import time_range
 from shopwright.session import checkpoint
-from shopwright.sources.shop import ARRIVAL_COLUMNS, SCHEMAS, Sources, arrived
+from shopwright.sources.shop import ARRIVAL_COLUMNS, Sources, arrived
 from shopwright.storage.warehouse import Batch, Warehouse
 
 REPLAY_BATCHES = 3
@@ -35,9 +35,7 @@ class StreamJob:
         The job looks for new files `every` so often. Without that, it takes what has landed and ends.
         """
         spark = warehouse.spark
-        streams = [
-            spark.readStream.schema(SCHEMAS[name]).parquet(f"{landing_dir}/{name}.parquet") for name in self.sources
-        ]
+        streams = [Sources(spark, landing_dir).stream(name) for name in self.sources]
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
 
         def store_batch(rows: DataFrame, number: int) -> None:

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from shopwright.analytics.sessions import is_purchase
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import month_start, time_range
-from shopwright.models.mart import ORDER_TOTALS, price_items, total_sums
-from shopwright.models.staging import stage_order_items, stage_products
+from shopwright.models.mart import ORDER_TOTALS, summable_items, total_sums
 from shopwright.operators.merge import MergeRule, added, merge_into, stored
 from shopwright.operators.temporal import followed_within
 from shopwright.storage.table import Table
@@ -29,12 +28,12 @@ def order_totals_job(products: DataFrame) -> StreamJob:
     """The job that adds streamed items, priced against the fixed catalog `products`, to their orders."""
 
     def items_of_orders(stream: DataFrame) -> DataFrame:
-        return stage_order_items(stream.where(all_present("order_id")), keep=("loaded_at",))
+        return stream.where(all_present("order_id")).drop("id", "user_id")
 
     def add_to_totals(warehouse: Warehouse, items: DataFrame, batch: Batch) -> None:
         first_month = month_start(F.min("loaded_at")).alias("first_month")
-        priced = price_items(items, stage_products(products))
-        totals = priced.groupBy("order_id").agg(F.count("*").alias("item_count"), *total_sums(), first_month)
+        by_order = summable_items(items, products).groupBy("order_id")
+        totals = by_order.agg(F.sum("units").alias("item_count"), *total_sums(), first_month)
         sums = {total: added(total) for total in ("item_count", *ORDER_TOTALS)}
         rule = MergeRule(["order_id"], assign={**sums, "first_month": stored("first_month")})
         merge_into(warehouse, RUNNING_TOTALS, totals, rule, batch)

@@ -23,6 +23,7 @@ def test_freshness_fails_only_on_an_error(shopwright, at, code):
 
 def test_a_blocking_check_fails_build_and_check_until_a_retry_succeeds(shopwright, warehouse, capsys):
     twins = tidy_tables()["products"] * 2
+    assert shopwright("retry") == 1
     assert shopwright("build", "--tables", "stg_products", products=twins) == 1
     assert "product_id_unique: 2 failing" in capsys.readouterr().out
     assert shopwright("check", "--tables", "stg_products") == 1
@@ -42,6 +43,7 @@ def test_a_warning_does_not_fail_a_check(shopwright):
         (["load-events", "--lookback-days", "5"], "stg_events", "brand_name", ["oak"]),
         (["snapshot", "centers"], "center_history", "name", ["Quay"]),
         (["seed"], "seed_centers_new", "name", ["Mill", "Yard"]),
+        (["stream", "check_monitor"], "event_checks_hourly", "status", ["pass"]),
         (["report", "daily_order_metrics"], "daily_order_metrics", "revenue", [54.0]),
     ],
 )

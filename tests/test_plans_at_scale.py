@@ -11,7 +11,9 @@ from shopwright.models.mart import first_orders, with_first_order
 from shopwright.operators.joins import lookup_join
 from shopwright.quality import queries as quality
 from shopwright.session import checkpoint, scratch_folder, shared_folder
+from shopwright.sources.shop import SALES_SOURCES
 from tests.support.inspect import final_plan
+from tests.support.shop import tidy_tables, write_shop
 
 
 @pytest.fixture
@@ -33,6 +35,14 @@ def test_every_kind_of_lookup_is_split(skewed_orders, how):
     assert "skew=true" in final_plan(lookup_join(skewed_orders, first_orders(skewed_orders), "user_id", how))
 
 
+def test_copies_of_one_product_and_one_order_are_weighted_rather_than_paired(spark, tmp_path):
+    copies = 50_000
+    order, item, product = (tidy_tables()[name][:1] * copies for name in SALES_SOURCES)
+    shop = write_shop(tmp_path, shop_orders=order, order_items=item, products=product)
+    assert reports.brand_profitability(spark, shop).first().units == copies**3
+    assert models.dim_orders(spark, shop).first().total_sale_price == item[0]["sale_price"] * copies**2
+
+
 def test_the_mart_reads_only_the_columns_it_needs(crowded, odd_shop):
     scanned = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", final_plan(models.dim_orders(crowded, odd_shop))))
     assert "sale_price" in scanned
