@@ -1,9 +1,11 @@
 """Spark settings that the jobs depend on, and the shared folder that holds their intermediate data."""
 
 import tempfile
+import threading
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -15,8 +17,11 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 CONCURRENT_JOBS = 8
 
+_SETTINGS_LOCK = threading.Lock()
+
 # Applied to every session that the library is handed.
 REQUIRED_SETTINGS = {
     # Days, months and weekends are defined in UTC.
@@ -65,6 +70,18 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+@contextmanager
+def shuffle_partitions_at_most(spark: SparkSession, limit: int) -> Iterator[None]:
+    """Lower the number of shuffle partitions inside the block. A stream started there keeps that number."""
+    with _SETTINGS_LOCK:
+        configured = spark.conf.get(SHUFFLE_PARTITIONS_SETTING)
+        spark.conf.set(SHUFFLE_PARTITIONS_SETTING, min(int(configured), limit))
+        try:
+            yield
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS_SETTING, configured)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives the loss of any of them.
 

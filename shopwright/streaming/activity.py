@@ -18,7 +18,7 @@ from shopwright.operators.temporal import merge_spans
 from shopwright.session import checkpoint
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Warehouse
-from shopwright.streaming.first_delivery import first_deliveries, track_timely_events
+from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, first_deliveries, track_timely_events
 from shopwright.streaming.job import StreamJob
 
 VISIT_TIMEOUT = timedelta(minutes=30)
@@ -31,7 +31,7 @@ CART_PURCHASES = Table("session_purchases", "When each session bought something.
 
 
 def _branded_events(stream: DataFrame) -> DataFrame:
-    return track_timely_events(stream.withColumn("brand_name", brand_name("uri")), "brand_name", "user_id")
+    return track_timely_events(stream.withColumn("brand_name", brand_name("uri")).drop("uri"))
 
 
 def _count_brand_views(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
@@ -47,10 +47,6 @@ def _count_brand_views(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -
     merge_into(warehouse, BRAND_VIEWS, views, rule, batch)
 
 
-def _user_events(stream: DataFrame) -> DataFrame:
-    return track_timely_events(stream, "user_id", "event_type")
-
-
 def _extend_visits(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
     """Treat each new event as a visit of its own, and fuse it with the stored visits that it can reach."""
     if warehouse.has_applied(VISITS.name, batch):
@@ -76,10 +72,6 @@ def _extend_visits(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> No
     warehouse.replace_partitions(VISITS, visits.withColumn("end_date", F.to_date("ended_at")), reopened_days, batch)
 
 
-def _session_events(stream: DataFrame) -> DataFrame:
-    return track_timely_events(stream, "session_id", "user_id", "event_type")
-
-
 def _judge_carts(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
     """Judge every session that the batch touches anew.
 
@@ -129,6 +121,21 @@ def _checkouts(warehouse: Warehouse, carts: DataFrame) -> DataFrame:
     return bought.groupBy("session_id").agg(F.min("created_at").alias("checked_out_at"))
 
 
-BRAND_TRAFFIC = StreamJob("brand_traffic", ("web_events",), _branded_events, _count_brand_views)
-USER_VISITS = StreamJob("user_visits", ("web_events",), _user_events, _extend_visits)
-ABANDONED_CARTS = StreamJob("abandoned_carts", ("web_events",), _session_events, _judge_carts)
+BRAND_TRAFFIC = StreamJob(
+    "brand_traffic",
+    reads={"web_events": (*DELIVERY_COLUMNS, "user_id", "uri")},
+    prepare=_branded_events,
+    store=_count_brand_views,
+)
+USER_VISITS = StreamJob(
+    "user_visits",
+    reads={"web_events": (*DELIVERY_COLUMNS, "user_id", "event_type")},
+    prepare=track_timely_events,
+    store=_extend_visits,
+)
+ABANDONED_CARTS = StreamJob(
+    "abandoned_carts",
+    reads={"web_events": (*DELIVERY_COLUMNS, "user_id", "event_type", "session_id")},
+    prepare=track_timely_events,
+    store=_judge_carts,
+)

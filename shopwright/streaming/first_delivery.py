@@ -15,6 +15,7 @@ from shopwright.functions.times import interval
 from shopwright.models.staging import ARRIVAL_ORDER
 
 ALLOWED_LATENESS = timedelta(days=3)
+DELIVERY_COLUMNS = ("id", "created_at", *ARRIVAL_ORDER)
 
 _SO_FAR = "deliveries_so_far"
 
@@ -24,16 +25,15 @@ def arrived_in_time() -> Column:
     return F.col("loaded_at") <= F.col("created_at") + interval(ALLOWED_LATENESS)
 
 
-def track_deliveries(stream: DataFrame, *columns: str) -> DataFrame:
-    """Streaming half: the deliveries, cut down to `columns`, plus the running count of each id in the batch."""
-    deliveries = stream.select("id", *ARRIVAL_ORDER, "created_at", *columns)
+def track_deliveries(deliveries: DataFrame) -> DataFrame:
+    """Streaming half: the deliveries, which have DELIVERY_COLUMNS, plus the running count of each of their ids."""
     counts = deliveries.where(all_present("id")).groupBy("id").agg(F.count("*").alias(_SO_FAR))
     return deliveries.unionByName(counts, allowMissingColumns=True)
 
 
-def track_timely_events(stream: DataFrame, *columns: str) -> DataFrame:
+def track_timely_events(deliveries: DataFrame) -> DataFrame:
     """`track_deliveries` for the deliveries that have an id and arrived in time."""
-    return track_deliveries(stream.where(all_present("id") & arrived_in_time()), *columns)
+    return track_deliveries(deliveries.where(all_present("id") & arrived_in_time()))
 
 
 def all_deliveries(tracked: DataFrame) -> DataFrame:

@@ -68,16 +68,15 @@ def _daily_cutoffs(warehouse: Warehouse) -> DataFrame:
     return daily.select("load_date", cutoff.alias("cutoff"))
 
 
-def _observed_prices(extracts: DataFrame) -> DataFrame:
-    return extracts.where(all_present("id")).select("id", *PRICES, F.col("extracted_at").alias("valid_from"))
-
-
-def _record_prices(warehouse: Warehouse, prices: DataFrame, batch: Batch) -> None:
+def _record_prices(warehouse: Warehouse, extracts: DataFrame, batch: Batch) -> None:
     """A batch holds one or more whole extracts; of an id's rows in one extract the greatest counts."""
+    prices = extracts.where(all_present("id")).withColumnRenamed("extracted_at", "valid_from")
     observed = greatest_per_key(prices, ["id", "valid_from"], PRICES)
     record_history(warehouse, PRICE_HISTORY, observed, "id", values_differ(PRICES), batch)
 
 
-EVENT_UPSERT = StreamJob("event_upsert", ("web_events",), lambda stream: stream, _upsert_events)
-LATE_EVENT_ROUTING = StreamJob("late_event_routing", ("web_events",), lambda stream: stream, _route_events)
-PRICE_TRACKING = StreamJob("price_history", ("product_extracts",), _observed_prices, _record_prices)
+EVENT_UPSERT = StreamJob("event_upsert", reads={"web_events": ["*"]}, store=_upsert_events)
+LATE_EVENT_ROUTING = StreamJob("late_event_routing", reads={"web_events": ["*"]}, store=_route_events)
+PRICE_TRACKING = StreamJob(
+    "price_history", reads={"product_extracts": ("id", *PRICES, "extracted_at")}, store=_record_prices
+)

@@ -1,6 +1,6 @@
 """Runs a streaming job on landing folders, live or as a replay of a table's past arrivals."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from itertools import pairwise
@@ -10,36 +10,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwright.functions.times import time_range
-from shopwright.session import checkpoint
+from shopwright.session import checkpoint, shuffle_partitions_at_most
 from shopwright.sources.shop import ARRIVAL_COLUMNS, Sources, arrived
 from shopwright.storage.warehouse import Batch, Warehouse
 
 REPLAY_BATCHES = 3
 
+# Every state partition costs a few files per batch, so a replay of little data does not open many.
+MIN_ROWS_PER_STATE_PARTITION = 25_000
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job in two parts: `prepare` turns the streams of `sources` into one, and `store` writes a batch of it.
+    """A job in two parts: `prepare` turns its streams into one, and `store` writes a batch of that.
 
-    Spark repeats the last batch after a crash, so `store` must change nothing when given it again.
+    `reads` names each source and the columns taken from it. Spark repeats the last batch after a crash,
+    so `store` must change nothing when it is given a batch again.
     """
 
     name: str
-    sources: tuple[str, ...]
-    prepare: Callable[..., DataFrame]
+    reads: Mapping[str, Sequence[str]]
     store: Callable[[Warehouse, DataFrame, Batch], None]
+    prepare: Callable[..., DataFrame] = lambda stream: stream
 
     def start(self, landing_dir: str, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
-        """Follow the directories `<source>.parquet` under `landing_dir`, from where the job last stopped.
+        """Follow the sources in `landing_dir`, from where the job last stopped.
 
         The job looks for new files `every` so often. Without that, it takes what has landed and ends.
         """
-        spark = warehouse.spark
-        streams = [Sources(spark, landing_dir).stream(name) for name in self.sources]
+        landing = Sources(warehouse.spark, landing_dir)
+        streams = [landing.stream(name).select(*columns) for name, columns in self.reads.items()]
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
 
         def store_batch(rows: DataFrame, number: int) -> None:
-            self.store(warehouse, _hand_over(rows, spark), Batch(self.name, number))
+            self.store(warehouse, _hand_over(rows, warehouse.spark), Batch(self.name, number))
 
         # The checkpoint lives with the tables, because they remember its batch numbers.
         return (
@@ -57,11 +61,15 @@ class StreamJob:
         The job is stopped after each batch and resumed from its checkpoint for the next.
         """
         landing_dir = warehouse.folder.url(f"_landing/{self.name}")
-        for number, period in enumerate(_equal_periods(sources, self.sources[0], batches)):
-            for name in self.sources:
-                rows = arrived(sources[name], *period, column=ARRIVAL_COLUMNS[name])
+        main_source = next(iter(self.reads))
+        state_partitions = sources[main_source].count() // MIN_ROWS_PER_STATE_PARTITION + 1
+        for number, period in enumerate(_equal_periods(sources, main_source, batches)):
+            for name, columns in self.reads.items():
+                rows = arrived(sources[name], *period, column=ARRIVAL_COLUMNS[name]).select(*columns)
                 rows.write.parquet(f"{landing_dir}/{name}.parquet", mode="append" if number else "error")
-            self.start(landing_dir, warehouse).awaitTermination()
+            with shuffle_partitions_at_most(warehouse.spark, state_partitions):
+                stream = self.start(landing_dir, warehouse)
+            stream.awaitTermination()
 
 
 def _hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:

@@ -13,7 +13,7 @@ from shopwright.quality.freshness import EVENT_FRESHNESS, hourly_freshness, newe
 from shopwright.session import checkpoint
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Warehouse
-from shopwright.streaming.first_delivery import all_deliveries, first_deliveries, track_deliveries
+from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, all_deliveries, first_deliveries, track_deliveries
 from shopwright.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -53,7 +53,9 @@ def _update_verdicts(warehouse: Warehouse, tracked: DataFrame, batch: Batch) ->
     merge_into(warehouse, HOURLY_VERDICTS, verdicts, rule, batch)
 
 
-CHECK_MONITOR = StreamJob("check_monitor", ("web_events",), track_deliveries, _update_verdicts)
+CHECK_MONITOR = StreamJob(
+    "check_monitor", reads={"web_events": DELIVERY_COLUMNS}, prepare=track_deliveries, store=_update_verdicts
+)
 
 
 def log_alert(checked_at: datetime, status: str) -> None:
@@ -69,26 +71,26 @@ def freshness_job(alert: Callable[[datetime, str], None] = log_alert, wall_clock
     its hour is stored: a crash may repeat it, but cannot lose it.
     """
 
-    def arrivals(stream: DataFrame) -> DataFrame:
-        times = stream.select("loaded_at", "created_at")
+    def with_ticks(times: DataFrame) -> DataFrame:
         if not wall_clock:
             return times
-        ticks = stream.sparkSession.readStream.format("rate").load().select(F.col("timestamp").alias("loaded_at"))
+        ticks = times.sparkSession.readStream.format("rate").load().select(F.col("timestamp").alias("loaded_at"))
         return times.unionByName(ticks, allowMissingColumns=True)
 
     def judge_hours(warehouse: Warehouse, times: DataFrame, batch: Batch) -> None:
         if warehouse.has_applied(FRESHNESS_LOG.name, batch):
             return
-        known = newest_by_hour(times).withColumn("due", F.lit(False))
+        known = checkpoint(newest_by_hour(times)).withColumn("due", F.lit(False))
         if warehouse.exists(FRESHNESS_LOG.name):
             known = known.unionByName(warehouse.read(FRESHNESS_LOG.name).select(*known.columns))
-        hours = checkpoint(_judged_hours(checkpoint(known)))
+        hours = checkpoint(_judged_hours(known))
         newly_due = hours.where("due AND status <> 'pass'").join(known.where("due"), "checked_at", "left_anti")
         for micros, status in sorted(newly_due.select(F.unix_micros("checked_at"), "status").collect()):
             alert(from_epoch_micros(micros), status)
         warehouse.replace(FRESHNESS_LOG, hours, batch)
 
-    return StreamJob("freshness_alerts", ("web_events",), arrivals, judge_hours)
+    reads = {"web_events": ("loaded_at", "created_at")}
+    return StreamJob("freshness_alerts", reads, prepare=with_ticks, store=judge_hours)
 
 
 def _judged_hours(hourly_newest: DataFrame) -> DataFrame:

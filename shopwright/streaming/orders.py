@@ -13,7 +13,7 @@ from shopwright.operators.merge import MergeRule, added, merge_into, stored
 from shopwright.operators.temporal import followed_within
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Warehouse
-from shopwright.streaming.first_delivery import arrived_in_time, first_deliveries, track_timely_events
+from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, arrived_in_time, first_deliveries, track_timely_events
 from shopwright.streaming.job import StreamJob
 
 ORDER_DELAY = timedelta(minutes=10)
@@ -27,23 +27,21 @@ PURCHASE_MATCHES = Table("purchase_matches", "Each purchase event with its order
 def order_totals_job(products: DataFrame) -> StreamJob:
     """The job that adds streamed items, priced against the fixed catalog `products`, to their orders."""
 
-    def items_of_orders(stream: DataFrame) -> DataFrame:
-        return stream.where(all_present("order_id")).drop("id", "user_id")
-
     def add_to_totals(warehouse: Warehouse, items: DataFrame, batch: Batch) -> None:
         first_month = month_start(F.min("loaded_at")).alias("first_month")
-        by_order = summable_items(items, products).groupBy("order_id")
+        by_order = summable_items(items.where(all_present("order_id")), products).groupBy("order_id")
         totals = by_order.agg(F.sum("units").alias("item_count"), *total_sums(), first_month)
         sums = {total: added(total) for total in ("item_count", *ORDER_TOTALS)}
         rule = MergeRule(["order_id"], assign={**sums, "first_month": stored("first_month")})
         merge_into(warehouse, RUNNING_TOTALS, totals, rule, batch)
 
-    return StreamJob("order_totals", ("order_items",), items_of_orders, add_to_totals)
+    item_columns = ("order_id", "product_id", "sale_price", "loaded_at")
+    return StreamJob("order_totals", reads={"order_items": item_columns}, store=add_to_totals)
 
 
 def _events_and_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
     placed = orders.where(arrived_in_time()).select("order_id", "user_id", "created_at", F.lit(True).alias("is_order"))
-    return track_timely_events(events, "user_id", "event_type").unionByName(placed, allowMissingColumns=True)
+    return track_timely_events(events).unionByName(placed, allowMissingColumns=True)
 
 
 def _match_purchases(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
@@ -74,5 +72,11 @@ def _match_purchases(warehouse: Warehouse, tracked: DataFrame, batch: Batch) ->
 
 
 PURCHASE_ORDER_MATCH = StreamJob(
-    "purchase_order_match", ("web_events", "shop_orders"), _events_and_orders, _match_purchases
+    "purchase_order_match",
+    reads={
+        "web_events": (*DELIVERY_COLUMNS, "user_id", "event_type"),
+        "shop_orders": ("order_id", "user_id", "created_at", "loaded_at"),
+    },
+    prepare=_events_and_orders,
+    store=_match_purchases,
 )
