@@ -5,10 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sessions import EVENT_ORDER, is_purchase
 from shopwright.functions.columns import all_present
+from shopwright.models.events import EVENT_ORDER, current_events, is_purchase
 from shopwright.models.sales import with_revenue
-from shopwright.models.staging import current_events
 from shopwright.operators.markov import win_without_return
 from shopwright.operators.ordered import last_before
 from shopwright.operators.temporal import as_of_join

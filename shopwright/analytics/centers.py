@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
+from shopwright.models.tables import CENTER_VALUES
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.reshape import stack
-from shopwright.plans.snapshots import CENTER_VALUES
 from shopwright.session import local_frame
 from shopwright.sources.shop import extract_times, newest_extract
 

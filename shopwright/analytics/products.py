@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import all_present, sum_or_zero, to_cents
 from shopwright.functions.links import brand_key, linked_brand_key
 from shopwright.functions.times import month_start
+from shopwright.models.events import current_events
 from shopwright.models.mart import with_margins
 from shopwright.models.sales import item_sales, of_orders
-from shopwright.models.staging import current_events, stage_order_items
+from shopwright.models.staging import stage_order_items
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.pairs import frequent_pairs
 from shopwright.operators.temporal import version_at

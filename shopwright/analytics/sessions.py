@@ -1,35 +1,18 @@
 """Browsing sessions. Crawlers make very long ones, so everything here is an aggregation, never a window."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import SECOND, elapsed
-from shopwright.models.staging import current_events
+from shopwright.models.events import EVENT_ORDER, is_purchase, position, session_events
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.reshape import stack
 from shopwright.session import checkpoint
 
-EVENT_ORDER = ("created_at", "id")
 FUNNEL_STEPS = ("product", "cart", "purchase")
 
 
-def session_events(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """The current events that have a session and a time, with `id` and `columns`."""
-    placed = ("session_id", "created_at")
-    return current_events(deliveries, *placed, *columns).where(all_present(*placed))
-
-
-def position() -> Column:
-    """An event's place in its session, as one comparable value."""
-    return F.struct(*EVENT_ORDER)
-
-
-def is_purchase() -> Column:
-    """Whether an event is a purchase; never null."""
-    return F.col("event_type").eqNullSafe("purchase")
-
-
 def summarize_sessions(deliveries: DataFrame) -> DataFrame:
     """One row per session: who, when, where it began and ended, whether it bought, and its missing events.
 

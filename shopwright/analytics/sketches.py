@@ -16,8 +16,8 @@ DAILY_USER_SKETCHES = Table("daily_user_sketches", "One HyperLogLog sketch of th
 SKETCH_SIZE_LOG2 = 14
 ACTIVITY_WINDOWS = (1, 7, 28)
 
-# Quantiles are off by at most one ten-thousandth of the rank.
-QUANTILE_ACCURACY = 10_000
+# Quantiles are off by at most one in this many ranks.
+QUANTILE_ACCURACY = 2000
 ORDER_VALUE_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # The sketches of all tasks are merged in this many groups first, so that no task has to merge them all.

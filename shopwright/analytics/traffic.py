@@ -3,11 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sessions import EVENT_ORDER, session_events
 from shopwright.functions.columns import all_present, sum_or_zero
 from shopwright.functions.links import page_of
 from shopwright.functions.times import HOUR, elapsed_days, interval, time_bucket, time_range
-from shopwright.models.staging import ARRIVAL_ORDER, current_events
+from shopwright.models.events import ARRIVAL_ORDER, EVENT_ORDER, current_events, session_events
 from shopwright.operators.calendar import earlier_periods
 from shopwright.operators.graph import connected_components, page_rank
 from shopwright.operators.joins import lookup_join

@@ -4,10 +4,10 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sessions import is_purchase, position, session_events
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import is_weekend
 from shopwright.ml.classifier import fit_classifier, save_model
+from shopwright.models.events import is_purchase, position, session_events
 from shopwright.storage.warehouse import Warehouse
 
 MODEL_NAME = "session_purchases"

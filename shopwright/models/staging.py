@@ -4,10 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.links import brand_name
-from shopwright.operators.dedup import greatest_per_key
-
-# Of several deliveries of one event, the later one in this order supersedes the earlier.
-ARRIVAL_ORDER = ("loaded_at", "delivery_id")
+from shopwright.models.events import ARRIVAL_ORDER
 
 # The columns of each version of the staged catalog, after its key.
 PRODUCT_VERSIONS = {
@@ -38,17 +35,3 @@ def stage_events(events: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     named = events.withColumnsRenamed({"id": "event_id", "uri": "web_link"})
     branded = named.withColumn("brand_name", brand_name("web_link"))
     return branded.select(*(column for column in branded.columns if column in keep or column not in ARRIVAL_ORDER))
-
-
-def current_events(deliveries: DataFrame, *columns: str) -> DataFrame:
-    """The latest delivery of each event that has an id. Naming `columns` shuffles only those, with `id`."""
-    identified = deliveries.where(F.col("id").isNotNull())
-    if columns:
-        identified = identified.select("id", *ARRIVAL_ORDER, *columns)
-    latest = greatest_per_key(identified, ["id"], ARRIVAL_ORDER)
-    return latest.select("id", *columns) if columns else latest
-
-
-def events_to_load(deliveries: DataFrame) -> DataFrame:
-    """The `current_events`, plus every delivery without an id, since nothing can supersede those."""
-    return current_events(deliveries).unionByName(deliveries.where(F.col("id").isNull()))

@@ -9,6 +9,10 @@ from shopwright.storage.table import Table
 ORDER_STATUSES = ("Processing", "Cancelled", "Shipped", "Complete", "Returned")
 DEPARTMENTS = ("Men", "Women")
 
+# What the histories record about a center and a product.
+CENTER_VALUES = ("name", "latitude", "longitude")
+PRODUCT_VALUES = ("cost", "retail_price", "department", "brand")
+
 _STATUS_DOC = f"How far the order has come: one of {', '.join(ORDER_STATUSES)}."
 
 _VERSION_DOCS = {

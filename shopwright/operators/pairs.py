@@ -23,6 +23,7 @@ def frequent_pairs(members: DataFrame, min_support: int, small_basket: int = 32,
     large = members.groupBy("basket").agg(F.count("*").alias("size")).where(F.col("size") > small_basket)
     sized = checkpoint(lookup_join(members, large, "basket"))
     in_large = sized.where(F.col("size").isNotNull())
+    # Spark applies the rank filter before the shuffle too, so a best-seller sends few rows per task.
     largest_first = Window.partitionBy("item").orderBy(F.desc("size"), "basket")
     set_aside = checkpoint(
         in_large.withColumn("rank", F.row_number().over(largest_first))

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.times import epoch_micros, time_range
-from shopwright.models.staging import current_events, events_to_load, stage_events
+from shopwright.models.events import current_events, events_to_load
+from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.merge import MergeRule, merge_into, stored, without_unchanged

@@ -16,11 +16,11 @@ from shopwright.functions.columns import sum_or_zero
 from shopwright.functions.times import utc
 from shopwright.models.live import LiveModels
 from shopwright.models.staging import stage_events
-from shopwright.models.tables import CENTER_HISTORY, PRODUCT_HISTORY, STG_EVENTS
+from shopwright.models.tables import CENTER_HISTORY, CENTER_VALUES, PRODUCT_HISTORY, PRODUCT_VALUES, STG_EVENTS
 from shopwright.plans import events
 from shopwright.plans.events import EVENT_DATE, FULL_REFRESH, INCREMENTAL, LoadOptions
 from shopwright.plans.incremental_mart import INCREMENTAL_MART, update_mart
-from shopwright.plans.snapshots import CENTER_VALUES, PRODUCT_VALUES, snapshot_centers, snapshot_products
+from shopwright.plans.snapshots import snapshot_centers, snapshot_products
 from shopwright.session import checkpoint
 from shopwright.sources.shop import Sources, arrived, extract_at, extract_times
 from shopwright.storage.warehouse import TableRecord, Warehouse

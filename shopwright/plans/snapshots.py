@@ -7,14 +7,11 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import epoch_micros
-from shopwright.models.tables import CENTER_HISTORY, PRODUCT_HISTORY
+from shopwright.models.tables import CENTER_HISTORY, CENTER_VALUES, PRODUCT_HISTORY, PRODUCT_VALUES
 from shopwright.operators.dedup import greatest_per_key
 from shopwright.operators.history import record_history, time_advances, values_differ
 from shopwright.storage.warehouse import Batch, Warehouse
 
-CENTER_VALUES = ("name", "latitude", "longitude")
-PRODUCT_VALUES = ("cost", "retail_price", "department", "brand")
-
 
 def snapshot_centers(warehouse: Warehouse, extract: DataFrame, run_time: datetime) -> None:
     """Open a version, dated `run_time`, for each center that is new or whose name or place has changed.

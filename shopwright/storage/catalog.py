@@ -1,10 +1,14 @@
 """Registers stored tables in Spark's catalog, so that SQL users find them by name with their comments."""
 
+import hashlib
+
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shopwright.functions.columns import quoted
 
+_FINGERPRINT = "shopwright.definition"
+
 
 class Database:
     """A catalog database of external tables. Its entries own no files, so replacing one touches no data."""
@@ -26,20 +30,30 @@ class Database:
     def register_table(
         self, table: str, location: str, schema: StructType, description: str, partition_by: str | None
     ) -> None:
-        """Point the catalog entry of `table` at the Parquet files in `location`."""
+        """Point the catalog entry of `table` at the Parquet files in `location`.
+
+        An entry whose definition has not changed is only refreshed, so it keeps its grants.
+        """
         self.create()
         name = self.qualified(table)
-        if self.spark.catalog.tableExists(name):
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} already exists and is not an external table")
-            self.spark.sql(f"DROP TABLE {name}")
         partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {name} ({schema.toNullable().toDDL()}) USING parquet {partitioning} "
+        definition = (
+            f"({schema.toNullable().toDDL()}) USING parquet {partitioning} "
             f"COMMENT {_literal(description)} LOCATION {_literal(location)}"
         )
+        fingerprint = hashlib.sha256(definition.encode()).hexdigest()
+        if self.spark.catalog.tableExists(name):
+            registered = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_FINGERPRINT)
+            if registered is None:
+                raise ValueError(f"{name} already exists and was not registered by this library")
+            if registered != fingerprint:
+                self.spark.sql(f"DROP TABLE {name}")
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} {definition} TBLPROPERTIES ('{_FINGERPRINT}' = '{fingerprint}')"
+        )
         if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self.spark.catalog.refreshTable(name)
 
     def register_alias(self, alias: str, table: str, description: str) -> None:
         """Create or replace a view that serves `table` under another name."""

@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from typing import Any
 from uuid import uuid4
 
@@ -15,10 +15,9 @@ class Folder:
     def __init__(self, spark: SparkSession, root: str):
         context = spark.sparkContext
         hadoop = context._jvm.org.apache.hadoop.fs
-        settings = context._jsc.hadoopConfiguration()
         self._to_path = hadoop.Path
-        self._system = self._to_path(root).getFileSystem(settings)
-        self._context = hadoop.FileContext.getFileContext(self._system.getUri(), settings)
+        self._system = self._to_path(root).getFileSystem(context._jsc.hadoopConfiguration())
+        self._rename = hadoop.FileUtil.rename
         self._overwrite = context._gateway.new_array(hadoop.Options.Rename, 1)
         self._overwrite[0] = hadoop.Options.Rename.OVERWRITE
         self.root = self._system.makeQualified(self._to_path(root)).toString()
@@ -33,23 +32,20 @@ class Folder:
 
     def read_json(self, name: str) -> Any:
         """The contents of a JSON file, or None if there is no such file."""
-        if not self.exists(name):
-            return None
-        stream = self._system.open(self._path(name))
+        if self.exists(name):
+            return json.loads(self._read(name))
+        # Where a rename is not atomic, a crash can leave only the draft. It counts if it is complete.
         try:
-            return json.loads(stream.readAllBytes())
-        finally:
-            stream.close()
+            return json.loads(self._read(f"{name}.draft")) if self.exists(f"{name}.draft") else None
+        except json.JSONDecodeError:
+            return None
 
     def write_json(self, name: str, value: Any) -> None:
         """Save a JSON file so that a crash leaves either its old or its new contents, never a part."""
         draft = self._path(f"{name}.draft")
-        stream = self._system.create(draft)
-        try:
+        with closing(self._system.create(draft)) as stream:
             stream.write(json.dumps(value).encode())
-        finally:
-            stream.close()
-        self._context.rename(draft, self._path(name), self._overwrite)
+        self._rename(self._system, draft, self._path(name), self._overwrite)
 
     @contextmanager
     def staging_folder(self) -> Iterator[str]:
@@ -59,5 +55,9 @@ class Folder:
         yield name
         self._system.delete(self._path(name), True)
 
+    def _read(self, name: str) -> bytes:
+        with closing(self._system.open(self._path(name))) as stream:
+            return stream.readAllBytes()
+
     def _path(self, name: str) -> Any:
         return self._to_path(self.url(name))

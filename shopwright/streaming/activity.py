@@ -8,10 +8,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sessions import is_purchase
 from shopwright.functions.columns import all_present
 from shopwright.functions.links import brand_name
 from shopwright.functions.times import HOUR, interval, time_bucket, time_range
+from shopwright.models.events import is_purchase
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.merge import MergeRule, added, merge_into
 from shopwright.operators.temporal import merge_spans

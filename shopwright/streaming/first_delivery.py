@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval
-from shopwright.models.staging import ARRIVAL_ORDER
+from shopwright.models.events import ARRIVAL_ORDER
 
 ALLOWED_LATENESS = timedelta(days=3)
 DELIVERY_COLUMNS = ("id", "created_at", *ARRIVAL_ORDER)

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval, time_range
-from shopwright.models.staging import ARRIVAL_ORDER, events_to_load, stage_events
+from shopwright.models.events import ARRIVAL_ORDER, events_to_load
+from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.calendar import earlier_periods
 from shopwright.operators.dedup import greatest_per_key

@@ -5,9 +5,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.analytics.sessions import is_purchase
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import month_start, time_range
+from shopwright.models.events import is_purchase
 from shopwright.models.mart import ORDER_TOTALS, summable_items, total_sums
 from shopwright.operators.merge import MergeRule, added, merge_into, stored
 from shopwright.operators.temporal import followed_within

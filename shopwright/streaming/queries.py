@@ -6,7 +6,7 @@ warehouse in several batches, with a stop and a restart between them.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopwright.models.staging import ARRIVAL_ORDER
+from shopwright.models.events import ARRIVAL_ORDER
 from shopwright.models.tables import STG_EVENTS
 from shopwright.sources.shop import Sources
 from shopwright.storage.table import Table

@@ -124,6 +124,26 @@ def test_sql_users_see_descriptions_partitions_and_the_latest_version(spark, tmp
     warehouse.replace(DAILY, frame("id BIGINT, day DATE", (1, MONDAY), (2, None)))
     warehouse.replace_partitions(DAILY, frame("id BIGINT, day DATE", (3, TUESDAY)))
     assert rows(spark.table(f"{database}.daily")) == bag((1, MONDAY), (2, None), (3, TUESDAY))
+    warehouse.replace_partitions(DAILY, frame("id BIGINT, note STRING, day DATE", (4, "new", None)), [MONDAY])
+    assert rows(spark.table(f"{database}.daily")) == bag((4, "new", None), (3, None, TUESDAY))
+    warehouse.replace(DAILY, frame("id BIGINT, note STRING, day DATE", (5, "", MONDAY)))
+    assert rows(spark.table(f"{database}.daily")) == bag((5, "", MONDAY))
+
+
+def test_a_catalog_table_of_somebody_else_is_left_alone(spark, tmp_path):
+    warehouse = Warehouse(spark, str(tmp_path / "ours"), f"shop_{uuid4().hex}")
+    theirs = f"{warehouse.database.create()}.plain"
+    spark.range(3).write.saveAsTable(theirs, path=str(tmp_path / "theirs"))
+    with pytest.raises(ValueError, match="not registered by this library"):
+        warehouse.replace(PLAIN, spark.range(1))
+    assert spark.table(theirs).count() == 3
+
+
+@pytest.mark.parametrize(("draft", "contents"), [('{"batch": 2}', {"batch": 2}), ('{"bat', None)])
+def test_a_draft_left_by_a_crash_counts_only_if_it_is_complete(warehouse, draft, contents):
+    local_path(warehouse).mkdir()
+    local_path(warehouse, "state.json.draft").write_text(draft)
+    assert warehouse.folder.read_json("state.json") == contents
 
 
 def test_descriptions_need_no_catalog(spark, warehouse, frame):

@@ -37,7 +37,7 @@ _LINKS = (
 )
 _CSV_FILES = {
     "centers_new.csv": f'{HEADER}\r\n1,"Quay, ""North""",1.5,-2\r\n\r\n90, 007 ,,\r\n',
-    "Mixed Ends.csv": f'{HEADER}\n1,a,1,\r\n\r\n,,,\n1,"",2,3\r\n2,back\\slash 雲,1,1',
+    "Mixed Ends.csv": f'{HEADER}\n1,a,1,\r\n\r\n,,,\n1,"",2,3\r\n2,"雲 back\\",1,1\n3,#,1e1,"2"',
     "empty.csv": "",
     "header_only.csv": HEADER,
     "late_header.csv": f"\n{HEADER}\n1,a,1,1\n",

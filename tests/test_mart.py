@@ -6,7 +6,9 @@ from shopwright.functions.times import utc
 from shopwright.models.mart import order_mart, price_items
 from shopwright.models.staging import stage_order_items, stage_orders, stage_products
 from shopwright.models.tables import DEPARTMENTS, DIM_ORDERS
+from shopwright.plans.build_queries import department_pivot
 from tests.support.inspect import bag, rows
+from tests.support.shop import tidy_tables, write_shop
 
 
 @pytest.fixture
@@ -56,3 +58,9 @@ def test_departments_in_the_data_decide_the_columns(orders, priced):
         "total_sold_womenswear": "missing",
         "total_sold_kidsswear": "unexpected",
     }
+
+
+def test_departments_that_would_share_a_column_give_no_pivot(spark, tmp_path):
+    tables = tidy_tables()
+    tables["products"][1]["department"] = "MEN"
+    assert department_pivot(spark, write_shop(tmp_path, **tables)).isEmpty()
