@@ -23,8 +23,16 @@ def current_events(deliveries: DataFrame, *columns: str) -> DataFrame:
 
 
 def events_to_load(deliveries: DataFrame) -> DataFrame:
-    """The `current_events`, plus every delivery without an id, since nothing can supersede those."""
-    return current_events(deliveries).unionByName(deliveries.where(F.col("id").isNull()))
+    """The `current_events`, plus every delivery without an id, since nothing can supersede those.
+
+    Both kinds go through one aggregation, so the log is scanned once. Copies of a delivery without an id
+    are counted per input partition and put back afterwards.
+    """
+    no_id = F.col("id").isNull()
+    apart = {"_delivery": F.when(no_id, F.col("delivery_id")), "_partition": F.when(no_id, F.spark_partition_id())}
+    copies = F.greatest(F.count_if(no_id), F.lit(1)).alias("_copies")
+    latest = greatest_per_key(deliveries.withColumns(apart), ["id", *apart], ARRIVAL_ORDER, copies)
+    return latest.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*deliveries.columns)
 
 
 def session_events(deliveries: DataFrame, *columns: str) -> DataFrame:

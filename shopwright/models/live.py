@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shopwright.models import mart, staging
+from shopwright.models.events import events_to_load
 from shopwright.models.tables import DEPARTMENTS
 from shopwright.sources.seeds import center_seed
 from shopwright.sources.shop import Sources
@@ -18,7 +19,7 @@ class LiveModels:
         """What the table called `name` would hold after a full build."""
         match name:
             case "stg_events":
-                return staging.stage_events(staging.events_to_load(self.sources["web_events"]))
+                return staging.stage_events(events_to_load(self.sources["web_events"]))
             case "stg_orders":
                 return staging.stage_orders(self.sources["shop_orders"])
             case "stg_order_items":
@@ -38,3 +39,9 @@ class LiveModels:
     def summable_items(self) -> DataFrame:
         """The priced items in a form that is only fit for sums, but stays small if product ids repeat."""
         return mart.summable_items(self.sources["order_items"], self.sources["products"])
+
+    def units_sold(self) -> DataFrame:
+        """The `units` sold of each product, with its `product_department`. Items are counted before the join."""
+        counts = self.read("stg_order_items").groupBy("product_id").count()
+        products = counts.join(self.read("stg_products"), "product_id", "left")
+        return products.selectExpr("department AS product_department", "count AS units")

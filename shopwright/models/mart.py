@@ -64,9 +64,9 @@ def department_column(department: str) -> str:
     return f"total_sold_{department.lower()}swear"
 
 
-def sold_departments(priced_items: DataFrame, weight: str | None = None) -> list[str]:
-    """The departments that have sold anything, the one with the most items first."""
-    return pivot_values(priced_items, "product_department", weight)
+def sold_departments(sales: DataFrame, weight: str | None = None) -> list[str]:
+    """The departments that have sold anything, the one with the most rows, or the most `weight`, first."""
+    return pivot_values(sales, "product_department", weight)
 
 
 def total_sums() -> list[Column]:

@@ -51,7 +51,7 @@ def column_values(spark: SparkSession, source_dir: str) -> DataFrame:
     models = LiveModels(Sources(spark, source_dir))
     counts = {
         "order_status": value_counts(models.read("stg_orders"), "status"),
-        "product_department": value_counts(models.summable_items(), "product_department", weight="units"),
+        "product_department": value_counts(models.units_sold(), "product_department", weight="units"),
     }
     stacked = stack("column_name", {name: rows.toDF("column_value", "occurrences") for name, rows in counts.items()})
     return rank_by_frequency(stacked, "column_value", within=["column_name"])

@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *extra: Column) -> DataFrame:
     """The greatest row of each key by the columns `order`, nulls lowest. Null is a key like any other.
 
     This is an aggregation, not a window: every task reduces its own rows first, so a key with any
-    number of copies sends only one row per task through the shuffle.
+    number of copies sends only one row per task through the shuffle. `extra` aggregates over each
+    key's rows follow as further columns.
     """
     others = [column for column in rows.columns if column not in (*keys, *order)]
-    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"))
-    return greatest.select(*keys, "_row.*").select(*rows.columns)
+    greatest = rows.groupBy(*keys).agg(F.max(F.struct(*order, *others)).alias("_row"), *extra)
+    return greatest.select("*", "_row.*").select(*rows.columns, *greatest.drop(*keys, "_row").columns)

@@ -120,7 +120,8 @@ def order_mart_downstream_rebuild(spark: SparkSession, source_dir: str) -> DataF
 def order_mart_contract_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the mart's columns, backfill included, with its contract, and publish it only if they agree."""
     models = LiveModels(Sources(spark, source_dir).with_backfill())
-    model = mart.order_mart(models.read("stg_orders"), models.summable_items())
+    departments = mart.sold_departments(models.units_sold(), weight="units")
+    model = mart.order_mart(models.read("stg_orders"), models.summable_items(), departments)
     verdicts = DIM_ORDERS.contract.compare(model.schema)
     _try_to_publish(Warehouse.scratch(spark, "order_mart_contract"), DIM_ORDERS, model)
     columns = "column_name STRING, contract_position BIGINT, expected_type STRING, actual_type STRING, verdict STRING"
@@ -176,11 +177,12 @@ def department_pivot(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Departments whose names differ only in case would share a column; then nothing is stored.
     """
-    items = LiveModels(Sources(spark, source_dir).with_backfill()).summable_items()
-    departments = mart.sold_departments(items, weight="units")
+    models = LiveModels(Sources(spark, source_dir).with_backfill())
+    departments = mart.sold_departments(models.units_sold(), weight="units")
     warehouse = Warehouse.scratch(spark, "department_sales")
     if departments:
-        _try_to_publish(warehouse, DEPARTMENT_SALES, items.groupBy("order_id").agg(*mart.department_sums(departments)))
+        wide = models.summable_items().groupBy("order_id").agg(*mart.department_sums(departments))
+        _try_to_publish(warehouse, DEPARTMENT_SALES, wide)
     if not warehouse.exists(DEPARTMENT_SALES.name):
         return local_frame(spark, [], "order_id BIGINT, column_name STRING, amount DOUBLE")
     columns = [quoted(mart.department_column(department)) for department in departments]

@@ -36,6 +36,7 @@ def _upsert_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) ->
 
 def _route_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     """Every table gets one partition per batch, computed from earlier ones, so a repeat rewrites the same rows."""
+    deliveries = checkpoint(deliveries.distinct())
     dated = _not_stored_before(warehouse, deliveries, batch).withColumn("load_date", F.to_date("loaded_at"))
     newest = deliveries.groupBy(F.to_date("loaded_at").alias("load_date")).agg(F.max("created_at").alias("newest"))
     warehouse.append_batch(DAILY_NEWEST, newest, batch.number)
@@ -52,8 +53,8 @@ def _route_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) ->
 
 
 def _not_stored_before(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> DataFrame:
-    """One copy of each new delivery. Copies share their arrival time, so older rows need not be read."""
-    new = deliveries.distinct()
+    """The deliveries that no earlier batch had a copy of. Copies arrive together, so older rows are not read."""
+    new = deliveries
     arrivals = time_range(deliveries, "loaded_at")
     for table in (ON_TIME_EVENTS, LATE_EVENTS):
         if arrivals and warehouse.exists(table.name):

@@ -22,16 +22,16 @@ MIN_ROWS_PER_STATE_PARTITION = 25_000
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A job in two parts: `prepare` turns its streams into one, and `store` writes a batch of that.
+    """A job that `reads` columns of some sources and calls `store` with each batch.
 
-    `reads` names each source and the columns taken from it. Spark repeats the last batch after a crash,
-    so `store` must change nothing when it is given a batch again.
+    `prepare` holds any work that needs Spark's streaming state, and combines several sources into one
+    stream. Spark repeats the last batch after a crash, so `store` must change nothing the second time.
     """
 
     name: str
     reads: Mapping[str, Sequence[str]]
     store: Callable[[Warehouse, DataFrame, Batch], None]
-    prepare: Callable[..., DataFrame] = lambda stream: stream
+    prepare: Callable[..., DataFrame] | None = None
 
     def start(self, landing_dir: str, warehouse: Warehouse, every: timedelta | None = None) -> StreamingQuery:
         """Follow the sources in `landing_dir`, from where the job last stopped.
@@ -40,15 +40,17 @@ class StreamJob:
         """
         landing = Sources(warehouse.spark, landing_dir)
         streams = [landing.stream(name).select(*columns) for name, columns in self.reads.items()]
+        stream = self.prepare(*streams) if self.prepare else streams[0]
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
 
         def store_batch(rows: DataFrame, number: int) -> None:
-            self.store(warehouse, _hand_over(rows, warehouse.spark), Batch(self.name, number))
+            # State must advance exactly once per batch, however often `store` reads the rows.
+            settled = checkpoint(rows) if self.prepare else rows
+            self.store(warehouse, _hand_over(settled, warehouse.spark), Batch(self.name, number))
 
         # The checkpoint lives with the tables, because they remember its batch numbers.
         return (
-            self.prepare(*streams)
-            .writeStream.outputMode("update")
+            stream.writeStream.outputMode("update")
             .option("checkpointLocation", warehouse.folder.url(f"_checkpoints/{self.name}"))
             .foreachBatch(store_batch)
             .trigger(**trigger)
@@ -73,9 +75,9 @@ class StreamJob:
 
 
 def _hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:
-    """Compute a batch exactly once, and go on in `spark`: a stream's own session cannot split skewed joins."""
+    """`rows` as a DataFrame of `spark`, because a stream's own session does not split skewed joins."""
     view = f"batch_{uuid4().hex}"
-    checkpoint(rows).createGlobalTempView(view)
+    rows.createGlobalTempView(view)
     try:
         return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
