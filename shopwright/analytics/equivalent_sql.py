@@ -242,6 +242,7 @@ counts AS (
 SELECT c.traffic_source, c.hour_start, c.event_count, avg(b.event_count) AS expected,
     stddev_samp(b.event_count) AS spread, (c.event_count - expected) / greatest(spread, 1) AS score,
     round(abs(score), 6) > 4 AS is_anomaly
-FROM counts c, range(1, 8) days(back), counts b
-WHERE b.traffic_source = c.traffic_source AND b.hour_start = c.hour_start - to_hours(24 * back)
+FROM counts c
+JOIN (SELECT * REPLACE (hour_start + to_hours(24 * later) AS hour_start) FROM counts, range(1, 8) days(later)) b
+    USING (traffic_source, hour_start)
 GROUP BY 1, 2, 3 HAVING count(*) = 7"""

@@ -25,6 +25,7 @@ from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import TableUnavailable, Warehouse
 from shopwright.streaming import activity, ingest, monitors, orders
+from shopwright.streaming.first_delivery import forgetting_ids
 from shopwright.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -126,7 +127,10 @@ def _seed(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> N
 
 def _stream(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in the source directories."""
-    STREAMS[args.job](sources).start(args.sources, warehouse, args.every_seconds).awaitTermination()
+    job = STREAMS[args.job](sources)
+    if args.forget_ids_after_days:
+        job = forgetting_ids(job, args.forget_ids_after_days)
+    job.start(args.sources, warehouse, args.every_seconds).awaitTermination()
 
 
 def _report(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -185,5 +189,6 @@ def _parser() -> argparse.ArgumentParser:
     options = add("stream", _stream)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--every-seconds", type=_seconds, help="keep running; by default stop when up to date")
+    options.add_argument("--forget-ids-after-days", type=_days, help="bound the state of a job that counts ids once")
     add("report", _report).add_argument("name", choices=REPORTS)
     return parser

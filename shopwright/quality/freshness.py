@@ -32,11 +32,15 @@ EVENT_FRESHNESS = FreshnessRule()
 
 
 def require_fresh(events: DataFrame, now: datetime, rule: FreshnessRule = EVENT_FRESHNESS) -> str:
-    """Judge `events` at the time `now`. Returns pass or warn, and raises StaleSource for an error."""
-    newest = events.agg(F.lit(now).alias("checked_at"), F.max("created_at").alias("max_created_at"))
-    age, status = rule.judge(newest).select("age_hours", "status").first()
+    """Judge `events` at the time `now`. Returns pass or warn, and raises StaleSource for an error.
+
+    Events too old to avert an error cannot change the verdict, so the scan skips them.
+    """
+    recent = events.where(F.col("created_at") >= now - rule.error_after * HOUR)
+    newest = recent.agg(F.lit(now).alias("checked_at"), F.max("created_at").alias("max_created_at"))
+    status = rule.judge(newest).select("status").first().status
     if status == "error":
-        raise StaleSource("there is no event" if age is None else f"the newest event is {age:.1f} hours old")
+        raise StaleSource(f"there is no event from the last {rule.error_after} hours")
     return status
 
 

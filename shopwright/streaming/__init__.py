@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as files land.
 
 Their results are exact: they do not depend on where batches are cut or how often a job restarts.
-That is why they use no watermark, which drops rows by the timing of batches.
+That is why lateness is judged row by row, and not by a watermark, which moves with the batches.
 """

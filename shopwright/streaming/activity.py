@@ -30,8 +30,8 @@ CARTS = Table("session_carts", "Each session's cart, and whether it stands aband
 CART_PURCHASES = Table("session_purchases", "When each session bought something.", partition_by="batch")
 
 
-def _branded_events(stream: DataFrame) -> DataFrame:
-    return track_timely_events(stream.withColumn("brand_name", brand_name("uri")).drop("uri"))
+def _branded_events(stream: DataFrame, memory: timedelta | None = None) -> DataFrame:
+    return track_timely_events(stream.withColumn("brand_name", brand_name("uri")).drop("uri"), memory)
 
 
 def _count_brand_views(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:

@@ -5,7 +5,10 @@ task. Instead, Spark's state store keeps a running count per id, which travels w
 rows. An id is new exactly when the batch holds all of its deliveries so far.
 """
 
+from dataclasses import replace
 from datetime import timedelta
+from functools import partial
+from inspect import signature
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +16,7 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval
 from shopwright.models.events import ARRIVAL_ORDER
+from shopwright.streaming.job import StreamJob
 
 ALLOWED_LATENESS = timedelta(days=3)
 DELIVERY_COLUMNS = ("id", "created_at", *ARRIVAL_ORDER)
@@ -25,15 +29,31 @@ def arrived_in_time() -> Column:
     return F.col("loaded_at") <= F.col("created_at") + interval(ALLOWED_LATENESS)
 
 
-def track_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Streaming half: the deliveries, which have DELIVERY_COLUMNS, plus the running count of each of their ids."""
-    counts = deliveries.where(all_present("id")).groupBy("id").agg(F.count("*").alias(_SO_FAR))
-    return deliveries.unionByName(counts, allowMissingColumns=True)
+def track_deliveries(deliveries: DataFrame, memory: timedelta | None = None) -> DataFrame:
+    """Streaming half: the deliveries, which have DELIVERY_COLUMNS, plus the running count of each of their ids.
 
+    Ids are remembered for good, since a repeat may come at any time. A `memory` bounds the state instead,
+    at the price that an id which comes back after longer than that may count again.
+    """
+    ids = deliveries.where(all_present("id"))
+    if memory is None:
+        marks = ids.groupBy("id").agg(F.count("*").alias(_SO_FAR))
+    else:
+        recent = ids.select("id", "loaded_at").withWatermark("loaded_at", f"{memory.total_seconds()} seconds")
+        marks = recent.dropDuplicatesWithinWatermark(["id"]).select("id", F.lit(1).alias(_SO_FAR))
+    return deliveries.unionByName(marks, allowMissingColumns=True)
 
-def track_timely_events(deliveries: DataFrame) -> DataFrame:
+
+def track_timely_events(deliveries: DataFrame, memory: timedelta | None = None) -> DataFrame:
     """`track_deliveries` for the deliveries that have an id and arrived in time."""
-    return track_deliveries(deliveries.where(all_present("id") & arrived_in_time()))
+    return track_deliveries(deliveries.where(all_present("id") & arrived_in_time()), memory)
+
+
+def forgetting_ids(job: StreamJob, after: timedelta) -> StreamJob:
+    """`job` with a bounded memory for event ids. The choice must be made before the job first runs."""
+    if job.prepare is None or "memory" not in signature(job.prepare).parameters:
+        raise ValueError(f"{job.name} remembers no event ids")
+    return replace(job, prepare=partial(job.prepare, memory=after))
 
 
 def all_deliveries(tracked: DataFrame) -> DataFrame:
@@ -50,7 +70,7 @@ def first_deliveries(tracked: DataFrame) -> DataFrame:
         .groupBy("id")
         .agg(
             F.min(F.when(is_delivery, F.struct(*ARRIVAL_ORDER, *values))).alias("first"),
-            (F.count_if(is_delivery) == F.max(_SO_FAR)).alias("is_new"),
+            (F.count_if(is_delivery) >= F.max(_SO_FAR)).alias("is_new"),
         )
     )
     return events.where("is_new").select("id", "first.*")

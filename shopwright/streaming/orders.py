@@ -39,9 +39,9 @@ def order_totals_job(products: DataFrame) -> StreamJob:
     return StreamJob("order_totals", reads={"order_items": item_columns}, store=add_to_totals)
 
 
-def _events_and_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
+def _events_and_orders(events: DataFrame, orders: DataFrame, memory: timedelta | None = None) -> DataFrame:
     placed = orders.where(arrived_in_time()).select("order_id", "user_id", "created_at", F.lit(True).alias("is_order"))
-    return track_timely_events(events).unionByName(placed, allowMissingColumns=True)
+    return track_timely_events(events, memory).unionByName(placed, allowMissingColumns=True)
 
 
 def _match_purchases(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:

@@ -93,7 +93,7 @@ def test_freshness_limits_are_inclusive(frame):
     events = frame("created_at TIMESTAMP", (newest,), (None,))
     verdicts = [require_fresh(events, newest + timedelta(hours=age)) for age in (-1, 12, 13, 24)]
     assert verdicts == ["pass", "pass", "warn", "warn"]
-    with pytest.raises(StaleSource, match="25.0 hours"):
+    with pytest.raises(StaleSource, match="no event from the last 24 hours"):
         require_fresh(events, newest + timedelta(hours=25))
     with pytest.raises(StaleSource, match="no event"):
         require_fresh(events.limit(0), newest)

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 
 from shopwright.functions.times import utc
 from shopwright.streaming import activity, ingest, monitors, orders
+from shopwright.streaming.first_delivery import forgetting_ids
 from tests.support.inspect import bag, rows
 from tests.support.shop import arrow_table
 
@@ -75,6 +76,17 @@ def test_only_the_first_timely_delivery_is_counted(feed, warehouse):
     assert rows(warehouse.read("brand_views_hourly"), "brand_name", "views", "signed_in_views") == bag(("oak", 2, 1))
 
 
+def test_a_bounded_memory_catches_prompt_repeats_and_forgets_old_ids(feed, warehouse):
+    day = 24 * 60
+    job = forgetting_ids(monitors.CHECK_MONITOR, after=timedelta(days=1))
+    feed(job, web_events=[event(1, 0, 0), event(1, 0, 1)])
+    feed(job, web_events=[event(1, 0, 2), event(2, 0, 5 * day)])
+    feed(job, web_events=[event(1, 0, 5 * day + 60), event(2, 0, 5 * day + 60)])
+    assert rows(warehouse.read("event_checks_hourly"), "row_count", "repeated_rows") == bag((3, 2), (1, 0), (2, 1))
+    with pytest.raises(ValueError, match="remembers no event ids"):
+        forgetting_ids(ingest.EVENT_UPSERT, after=timedelta(days=1))
+
+
 def test_a_late_event_joins_two_visits_across_midnight(feed, warehouse):
     feed(activity.USER_VISITS, web_events=[event(1, 0, 0), event(2, 60, 60)])
     assert warehouse.read("user_visits").count() == 2
