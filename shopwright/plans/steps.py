@@ -1,6 +1,6 @@
 """What a build does for each table: how it is written, what it is built from and how it is checked."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -25,7 +25,7 @@ class BuildOptions:
     """
 
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
-    departments: tuple[str, ...] | None = None
+    departments: Sequence[str] | None = None
     checked: bool = True
     full_refresh: bool = False
 

@@ -7,7 +7,7 @@ completed by `resume`. Each table must have one writer at a time.
 """
 
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
 
@@ -32,7 +32,7 @@ class TableUnavailable(LookupError):
 
 
 class Batch(NamedTuple):
-    """One unit of a job's input. Numbers rise, and a table remembers the last one that each job applied."""
+    """One unit of a job's input. Numbers rise, and a table remembers the last batch that it took."""
 
     job: str
     number: int
@@ -45,7 +45,7 @@ class TableRecord:
     schema: dict | None = None
     description: str = ""
     partition_by: str | None = None
-    last_batches: dict[str, int] = field(default_factory=dict)
+    last_batch: tuple[str, int] | None = None
     alias_of: str | None = None
     # Set while staged rows wait to be copied in. `emptied` lists the partition directories that the
     # write leaves without rows, or is None if the staged rows replace the whole table.
@@ -88,9 +88,17 @@ class Warehouse:
         return self._read_folder(name, record)
 
     def has_applied(self, name: str, batch: Batch) -> bool:
-        """Whether the table already holds `batch`. An interrupted write is completed first."""
-        last = self.resume(name).last_batches.get(batch.job)
-        return last is not None and batch.number <= last
+        """Whether the table already holds `batch`. An interrupted write is completed first.
+
+        Raises RejectedWrite if another job keeps the table, since neither knows what the other has loaded.
+        """
+        last_batch = self.resume(name).last_batch
+        if last_batch is None:
+            return False
+        job, number = last_batch
+        if job != batch.job:
+            raise RejectedWrite(f"{name} is kept by the job {job}, so {batch.job} cannot add to it")
+        return batch.number <= number
 
     def resume(self, name: str) -> TableRecord:
         """Copy in the rows that wait in staging, if any. Repeating a partial copy is harmless."""
@@ -104,7 +112,7 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the table's whole contents. If they fail to compute, the old contents stay."""
         rows = table.prepare(rows)
-        record = _new_record(table, rows, {}, batch)
+        record = _new_record(table, rows, batch)
         if self.exists(table.name):
             self._write_through_staging(table.name, rows, record, None)
         else:
@@ -125,7 +133,7 @@ class Warehouse:
             return
         rows = table.prepare(rows)
         _require_stored_columns(stored, rows)
-        record = _new_record(table, rows, stored.last_batches, batch)
+        record = _new_record(table, rows, batch or stored.last_batch)
         self._write_through_staging(table.name, rows, record, outdated)
 
     def append_batch(self, table: Table, rows: DataFrame, number: int) -> None:
@@ -137,7 +145,7 @@ class Warehouse:
         _require_stored_columns(self.record(table.name), rows)
         self._claim(table.name)
         self._write_partition(table.name, _directory(table.partition_by, number), rows.drop(table.partition_by))
-        self._save(table.name, _new_record(table, rows, {}, None))
+        self._save(table.name, _new_record(table, rows, None))
 
     def publish_versions(self, table: Table, versions: Mapping[int, DataFrame], latest: int | None = None) -> None:
         """Store each version as `<name>_v<number>`; the bare name serves `latest`, by default the highest."""
@@ -190,7 +198,7 @@ class Warehouse:
 
     def _claim(self, name: str) -> None:
         """Mark a new table's folder as ours, so that a write never lands on somebody else's files."""
-        if self.folder.exists(_record_file(name)):
+        if self.folder.read_json(_record_file(name)):
             return
         if self.folder.exists(name):
             raise RejectedWrite(f"{self.folder.url(name)} exists but is not a table of this warehouse")
@@ -211,9 +219,8 @@ def _record_file(name: str) -> str:
     return f"_tables/{name}.json"
 
 
-def _new_record(table: Table, rows: DataFrame, applied: Mapping[str, int], batch: Batch | None) -> TableRecord:
-    last_batches = {**applied, batch.job: batch.number} if batch else dict(applied)
-    return TableRecord(rows.schema.jsonValue(), table.description, table.partition_by, last_batches)
+def _new_record(table: Table, rows: DataFrame, last_batch: tuple[str, int] | None) -> TableRecord:
+    return TableRecord(rows.schema.jsonValue(), table.description, table.partition_by, last_batch)
 
 
 def _directory(column: str, value: Partition) -> str:

@@ -83,16 +83,17 @@ def test_a_partial_write_may_not_retype_a_stored_column(warehouse, frame):
 
 
 def test_a_crash_hides_the_table_until_a_restart_completes_the_write(spark, warehouse, frame):
-    warehouse.replace(DAILY, frame("id BIGINT, day DATE", (1, MONDAY), (2, TUESDAY)), Batch("job", 1))
+    warehouse.replace(DAILY, frame("id BIGINT, day DATE", (1, MONDAY), (2, TUESDAY)), Batch("nightly", 1))
     new = frame("id BIGINT, day DATE", (10, MONDAY), (11, MONDAY), (20, TUESDAY))
     with pytest.raises(InterruptedError):
-        CrashingWarehouse(spark, warehouse.folder.root).replace_partitions(DAILY, new, batch=Batch("job", 2))
+        CrashingWarehouse(spark, warehouse.folder.root).replace_partitions(DAILY, new, batch=Batch("nightly", 2))
     with pytest.raises(TableUnavailable, match="half-written"):
         warehouse.read("daily")
-    assert warehouse.has_applied("daily", Batch("job", 2))
+    assert warehouse.has_applied("daily", Batch("nightly", 2))
     assert rows(warehouse.read("daily")) == rows(new)
-    assert not warehouse.has_applied("daily", Batch("job", 3))
-    assert not warehouse.has_applied("daily", Batch("other_job", 1))
+    assert not warehouse.has_applied("daily", Batch("nightly", 3))
+    with pytest.raises(RejectedWrite, match="kept by the job nightly"):
+        warehouse.has_applied("daily", Batch("other_job", 1))
 
 
 def test_a_crash_during_the_first_write_leaves_no_table(spark, warehouse):
