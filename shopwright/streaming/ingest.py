@@ -11,7 +11,9 @@ from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.calendar import earlier_periods
 from shopwright.operators.dedup import greatest_per_key
 from shopwright.operators.history import CLOSED_BY, record_history, values_differ
+from shopwright.operators.joins import lookup_join
 from shopwright.operators.merge import MergeRule, incoming, merge_into, stored
+from shopwright.operators.reshape import union_all
 from shopwright.plans.events import INCREMENTAL, with_event_date
 from shopwright.session import checkpoint
 from shopwright.sources.shop import arrived
@@ -36,31 +38,30 @@ def _upsert_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) ->
 
 def _route_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     """Every table gets one partition per batch, computed from earlier ones, so a repeat rewrites the same rows."""
-    deliveries = checkpoint(deliveries.distinct())
-    dated = _not_stored_before(warehouse, deliveries, batch).withColumn("load_date", F.to_date("loaded_at"))
-    newest = deliveries.groupBy(F.to_date("loaded_at").alias("load_date")).agg(F.max("created_at").alias("newest"))
+    new = checkpoint(_new_deliveries(warehouse, deliveries, batch)).withColumn("load_date", F.to_date("loaded_at"))
+    newest = new.groupBy("load_date").agg(F.max("created_at").alias("newest"))
     warehouse.append_batch(DAILY_NEWEST, newest, batch.number)
     reason = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("created_at").isNull(), "null_time")
         .when(F.col("created_at") <= F.col("cutoff"), "too_late")
     )
-    with_cutoff = dated.join(_daily_cutoffs(warehouse), "load_date", "left").drop("load_date")
-    judged = checkpoint(with_cutoff.withColumn("reason", reason))
+    judged = lookup_join(new, _daily_cutoffs(warehouse), "load_date").drop("load_date").withColumn("reason", reason)
     on_time = judged.where(F.col("reason").isNull()).drop("cutoff", "reason")
     warehouse.append_batch(ON_TIME_EVENTS, on_time, batch.number)
     warehouse.append_batch(LATE_EVENTS, judged.where(all_present("reason")), batch.number)
 
 
-def _not_stored_before(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> DataFrame:
-    """The deliveries that no earlier batch had a copy of. Copies arrive together, so older rows are not read."""
-    new = deliveries
-    arrivals = time_range(deliveries, "loaded_at")
-    for table in (ON_TIME_EVENTS, LATE_EVENTS):
-        if arrivals and warehouse.exists(table.name):
-            earlier = warehouse.read(table.name).where(F.col("batch") < batch.number)
-            new = new.join(arrived(earlier, since=arrivals[0]), "delivery_id", "left_anti")
-    return new.select(*deliveries.columns)
+def _new_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> DataFrame:
+    """One copy of each delivery that no earlier batch had. Copies arrive together, so older rows are not read."""
+    new = deliveries.dropDuplicates(["delivery_id"])
+    written = [table.name for table in (ON_TIME_EVENTS, LATE_EVENTS) if warehouse.exists(table.name)]
+    arrivals = time_range(deliveries, "loaded_at") if written else None
+    if arrivals is None:
+        return new
+    routed = union_all(warehouse.read(name).select("delivery_id", "loaded_at", "batch") for name in written)
+    earlier = arrived(routed.where(F.col("batch") < batch.number), since=arrivals[0])
+    return new.join(earlier, "delivery_id", "left_anti").select(*deliveries.columns)
 
 
 def _daily_cutoffs(warehouse: Warehouse) -> DataFrame:
