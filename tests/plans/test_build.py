@@ -10,7 +10,7 @@ from shopwright.models.live import LiveModels
 from shopwright.plans.build import BuildResult, build, build_mart, rebuild_from, retry, run_production
 from shopwright.sources.shop import Sources
 from shopwright.storage.warehouse import Warehouse
-from tests.support.inspect import CrashingWarehouse, data_files, local_path, rows
+from tests.support.inspect import CrashingWarehouse, bag, data_files, local_path, rows
 from tests.support.shop import tidy_tables, write_shop
 
 
@@ -36,6 +36,20 @@ def test_production_run_serves_documented_tables_and_the_brand_function(spark, d
     assert staged["status"].metadata["comment"] == mart["order_status"].metadata["comment"]
 
 
+def test_a_second_production_run_merges_events_extends_history_and_replaces_the_mart(delivery, warehouse):
+    assert run_production(delivery(), warehouse, utc("2025-04-01")).succeeded
+    before, later = tidy_tables(), utc("2025-04-01 20:00")
+    next_day = delivery(
+        web_events=[*before["web_events"], {"id": 2, "created_at": later, "loaded_at": later, "delivery_id": 2}],
+        center_extracts=[*before["center_extracts"], {"id": 1, "name": "Wharf", "extracted_at": later}],
+        shop_orders=[order | {"status": "Cancelled"} for order in before["shop_orders"]],
+    )
+    assert run_production(next_day, warehouse, utc("2025-04-02")).succeeded
+    assert rows(warehouse.read("stg_events"), "event_id") == bag((1,), (2,))
+    assert rows(warehouse.read("center_history"), "name", "version_number") == bag(("Quay", 1), ("Wharf", 2))
+    assert rows(warehouse.read("dim_orders"), "order_status") == bag(("Cancelled",), ("Cancelled",))
+
+
 def test_stale_events_stop_the_run_before_anything_is_written(spark, delivery, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path / "prod"), "never_created")
     result = run_production(delivery(), warehouse, utc("2025-04-03"))

@@ -36,7 +36,10 @@ def land(tmp_path):
         for name, new_rows in tables.items():
             folder = tmp_path / "landing" / f"{name}.parquet"
             folder.mkdir(parents=True, exist_ok=True)
-            pq.write_table(arrow_table(name, new_rows), folder / f"{next(numbers)}.parquet")
+            # A running job must never see a half-written file.
+            written = tmp_path / f"{next(numbers)}.parquet"
+            pq.write_table(arrow_table(name, new_rows), written)
+            written.rename(folder / written.name)
         return str(tmp_path / "landing")
 
     return write
@@ -148,6 +151,19 @@ def test_an_hour_that_spans_batches_gets_one_verdict(feed, warehouse):
     assert rows(warehouse.read("event_checks_hourly"), "row_count", "repeated_rows", "status") == bag((2, 1, "warn"))
 
 
+def test_a_running_job_takes_each_file_as_it_lands(land, warehouse):
+    landing = land(web_events=[event(1, 0, 0, uri="/cart")])
+    stream = activity.BRAND_TRAFFIC.start(landing, warehouse, every=timedelta(seconds=0.5))
+    try:
+        stream.processAllAvailable()
+        assert warehouse.read("brand_views_hourly").isEmpty()
+        land(web_events=[event(id, 0, 5, uri="/d/brand/oak") for id in (1, 2)])
+        stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert rows(warehouse.read("brand_views_hourly"), "brand_name", "views") == bag(("oak", 1))
+
+
 def test_each_stale_hour_is_alerted_once(feed):
     alerts = []
     job = monitors.freshness_job(lambda *alert: alerts.append(alert), wall_clock=False)
