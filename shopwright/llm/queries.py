@@ -3,14 +3,48 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopwright.llm.corpus import read_table, whole_text
+from shopwright.llm.context_mixing import fit_context_model, score_with_contexts
+from shopwright.llm.corpus import is_held_out, read_table, whole_text
 from shopwright.llm.exact_copies import mark_exact_copies, without_whitespace
+from shopwright.llm.language import fit_languages, identify_languages
 from shopwright.llm.line_chunks import remove_repeated_chunks
 from shopwright.llm.mixing import cyclic_weights, mix_sources
+from shopwright.llm.near_copies import mark_near_copies
+from shopwright.llm.packing import pack_pieces
+from shopwright.llm.quality_grades import fit_grades, score_grades
 from shopwright.llm.quality_rules import judge_quality
+from shopwright.llm.tokens import cut_pieces, tokenizer_file
+from shopwright.llm.toxicity import fit_toxicity, score_toxicity
+from shopwright.llm.unigrams import score_with_unigrams
 
 SOURCE_WEIGHTS = (5, 2, 1)
 PILOT_BUDGET = 0.1
+SEQUENCE_TOKENS = 1024
+END_ID = 2
+JUNK, READABLE, READABLE_AND_CIVIL = range(3)
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is to be toxic. The labels of a fifth of them are held out of training."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = is_held_out(folds=5, fold=0)
+    labels = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's expected grade: 0 for junk, 1 if readable, 2 if also civil. Likely readable ones are kept.
+
+    The grades follow from the raters' two verdicts. Those of a fifth of the documents are held out of training.
+    """
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    held_out = is_held_out(folds=5, fold=0)
+    readable = F.when(F.col("toxic") == 1, READABLE).when(F.col("toxic") == 0, READABLE_AND_CIVIL)
+    grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
+    ratings = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", grade.alias("label"))
+    scored = score_grades(docs, fit_grades(docs, ratings), min_grade=READABLE)
+    return scored.select("doc_id", held_out.alias("held_out"), "expected_grade", "tail_probability", "kept")
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -18,6 +52,29 @@ def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     return remove_repeated_chunks(read_table(spark, source_dir, "documents").select("doc_id", "text"))
 
 
+def language_spans(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's main language and the language of each of its spans. A quarter are held out of training."""
+    docs = read_table(spark, source_dir, "documents").withColumn("held_out", is_held_out(folds=4, fold=2))
+    identified = identify_languages(docs, fit_languages(docs.where("NOT held_out")))
+    return identified.select("doc_id", "held_out", "lang_pred", "score", "spans")
+
+
+def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each document's probability under the context-mixing model and the unigram yardstick. A fifth are held out."""
+    docs = read_table(spark, source_dir, "documents")
+    docs = docs.select("doc_id", "text", is_held_out(folds=5, fold=1).alias("held_out"))
+    training = docs.where("NOT held_out")
+    scored = score_with_unigrams(score_with_contexts(docs, fit_context_model(training)), training)
+    counts = ("n_tokens", "n_known", "train_tokens")
+    return scored.select("doc_id", "held_out", *counts, "base_score", "score", "n_bytes", "bits_per_byte")
+
+
+def packed_pieces(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the training sequences, with a checksum of its token ids."""
+    pieces = cut_pieces(read_table(spark, source_dir, "documents"), tokenizer_file(), END_ID, SEQUENCE_TOKENS)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """The words that a mix as large as the corpus takes from each document, and a pilot mix nested in it."""
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text", "source")
@@ -40,6 +97,11 @@ def exact_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     return marked.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def near_copy_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For every document, the first of those that it is linked to by sharing 75% of their five-word shingles."""
+    return mark_near_copies(read_table(spark, source_dir, "documents").select("doc_id", "text"))
+
+
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's statistics, and whether they are ordinary for its language and source."""
     judged = judge_quality(read_table(spark, source_dir, "documents").select("doc_id", "text", "lang", "source"))
