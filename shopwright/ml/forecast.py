@@ -6,19 +6,20 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import finite_or_null, sum_or_zero
+from shopwright.functions.times import time_range
 from shopwright.models.sales import item_sales, of_orders
 from shopwright.models.tables import DEPARTMENTS
 
-HISTORY = timedelta(weeks=104)
 HORIZON = timedelta(weeks=4)
 
 
 def forecast_revenue(orders: DataFrame, items: DataFrame, products: DataFrame, start: datetime) -> DataFrame:
-    """Forecast and actual revenue for the four weeks from the midnight `start`, learned from the days before.
+    """Forecast and actual revenue for the four weeks from the midnight `start`, learned from all days before.
 
     The fit runs on one row per department and day, so its windows are as long as the calendar.
     """
-    daily = _daily_revenue(orders, items, products, start - HISTORY, start + HORIZON)
+    first_order = min([start, *(time_range(orders, "created_at") or ())])
+    daily = _daily_revenue(orders, items, products, first_order, start + HORIZON)
     department = Window.partitionBy("department")
     weekday = Window.partitionBy("department", F.dayofweek("day"))
     offset = F.datediff("day", F.lit(start.date()))

@@ -1,53 +1,59 @@
 """Absorption probabilities of a Markov chain that ends in a win or a loss."""
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.session import checkpoint, local_frame
+from shopwright.operators.joins import lookup_join
+from shopwright.operators.ordered import number_rows
+from shopwright.session import checkpoint
 
-# A chain with up to this many states is a matrix of at most 2 MB, which is inverted directly.
-SMALL_CHAIN = 500
 
-_NEGLIGIBLE = 1e-10
-_STEPS_PER_CHECKPOINT = 4
-
-
-def win_without_return(chain: DataFrame, small_chain: int = SMALL_CHAIN) -> DataFrame:
+def win_without_return(chain: DataFrame, block_states: int = 256) -> DataFrame:
     """For each `state`, the `chance` that a walk from it is won without ever coming back to it.
 
     `chain` has one row per `state` (text) and `next_state` with its `chance`. A null `next_state` is the
     win, and every state has such a row. Whatever a state's chances leave of 1 is the loss. Every walk
-    must end sooner or later.
+    must end sooner or later. The answer is exact: it divides a state's chance of winning by its expected
+    visits to itself, and both come from one matrix inverse, which is spread over square blocks.
     """
-    states = chain.where(F.col("next_state").isNull()).select("state")
-    listed = [row.state for row in states.take(small_chain + 1)]
-    return _by_inversion(chain, listed) if len(listed) <= small_chain else _by_walking(chain, states)
-
-
-def _by_inversion(chain: DataFrame, states: list[str]) -> DataFrame:
-    position = {state: index for index, state in enumerate([*states, None])}
-    chances = np.zeros((len(states), len(states) + 1))
-    for state, next_state, chance in chain.select("state", "next_state", "chance").collect():
-        chances[position[state], position[next_state]] = chance
-    visits = np.linalg.inv(np.eye(len(states)) - chances[:, :-1])
-    wins_per_visit = visits @ chances[:, -1] / visits.diagonal()
-    rows = list(zip(states, wins_per_visit.tolist(), strict=True))
-    return local_frame(chain.sparkSession, rows, "state STRING, chance DOUBLE")
-
-
-def _by_walking(chain: DataFrame, states: DataFrame) -> DataFrame:
-    """Follow the walks from all states at once, dropping those that come back, until none is under way."""
-    walks = states.select(F.col("state").alias("origin"), "state", F.lit(1.0).alias("mass"))
-    under_way = F.col("state").isNotNull()
-    while (walks.where(under_way).agg(F.sum("mass")).first()[0] or 0) > _NEGLIGIBLE:
-        for _ in range(_STEPS_PER_CHECKPOINT):
-            # A walk that is won matches no row of the chain, and so stays as it is.
-            walks = (
-                walks.join(chain, "state", "left")
-                .where(~F.col("next_state").eqNullSafe(F.col("origin")))
-                .groupBy("origin", F.col("next_state").alias("state"))
-                .agg(F.sum(F.col("mass") * F.coalesce("chance", F.lit(1.0))).alias("mass"))
-            )
-        walks = checkpoint(walks)
-    return walks.where(~under_way).select(F.col("origin").alias("state"), F.col("mass").alias("chance"))
+    winning = chain.where(F.col("next_state").isNull()).selectExpr("state", "chance AS wins")
+    states = checkpoint(number_rows(winning, [], ["state"], "number").withColumn("number", F.col("number") - 1))
+    moves = lookup_join(chain, states.selectExpr("state", "number AS row"), "state", "inner")
+    moves = lookup_join(moves, states.selectExpr("state AS next_state", "number AS column"), "next_state", "inner")
+    visits = _expected_visits(moves, -(-states.count() // block_states), block_states)
+    won = F.sum(F.col("visits") * F.col("wins")) / F.sum(F.when(F.col("row") == F.col("column"), F.col("visits")))
+    reached = lookup_join(visits, states.withColumnRenamed("number", "column"), "column", "inner")
+    chances = reached.groupBy(F.col("row").alias("number")).agg(won.alias("chance"))
+    return states.join(chances, "number").select("state", "chance")
+
+
+def _expected_visits(moves: DataFrame, count: int, side: int) -> DataFrame:
+    """The inverse of the identity less the moves, by Gauss-Jordan elimination on `count` rows of square blocks."""
+    schema = "i long, j long, cells array<double>"
+
+    def assemble(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
+        block = np.eye(side) * (key[0] == key[1])
+        np.subtract.at(block, (entries["row"] % side, entries["column"] % side), entries["chance"].to_numpy())
+        return pd.DataFrame([(*key, block.ravel())], columns=["i", "j", "cells"])
+
+    def eliminate(key: tuple, needed: pd.DataFrame) -> pd.DataFrame:
+        i, j, k = key
+        blocks = {(row.i, row.j): np.reshape(row.cells, (side, side)) for row in needed.itertuples()}
+        scaled = np.linalg.solve(blocks[k, k], np.eye(side) if j == k else blocks[k, j])
+        block = scaled if i == k else blocks[i, j] * (j != k) - blocks[i, k] @ scaled
+        return pd.DataFrame([(i, j, block.ravel())], columns=["i", "j", "cells"])
+
+    corners = moves.sparkSession.range(count**2).selectExpr(
+        f"id DIV {count} * {side} AS row", f"id % {count} * {side} AS column", "0D AS chance"
+    )
+    entries = corners.union(moves.select(*corners.columns)).selectExpr("*", f"row DIV {side} i", f"column DIV {side} j")
+    matrix = entries.groupBy("i", "j").applyInPandas(assemble, schema)
+    for pivot in range(count):
+        # A block is needed by itself, and by its whole row or column if it lies in the pivot's column or row.
+        to_i, to_j = (F.expr(f"explode(if({own} = {pivot}, sequence(0L, {count - 1}), array({own})))") for own in "ij")
+        sent = matrix.withColumn("to_i", to_i).withColumn("to_j", to_j).withColumn("k", F.lit(pivot))
+        matrix = checkpoint(sent.groupBy("to_i", "to_j", "k").applyInPandas(eliminate, schema))
+    cells = matrix.select("i", "j", F.posexplode("cells").alias("place", "visits")).where("visits <> 0")
+    return cells.selectExpr(f"i * {side} + place DIV {side} AS row", f"j * {side} + place % {side} AS column", "visits")

@@ -9,13 +9,10 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import quoted
 from shopwright.operators.ordered import number_rows
 
-# Spark cannot plan a table much wider than this. More values are an error, never a shortened list.
-MAX_PIVOT_VALUES = 10_000
 
-
-def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """All rows of DataFrames that have the same column names."""
-    return reduce(DataFrame.unionByName, frames)
+def union_all(frames: Iterable[DataFrame], fill: bool = False) -> DataFrame:
+    """All rows of DataFrames that have the same column names, or that get null for those they lack if `fill`."""
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=fill), frames)
 
 
 def stack(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,10 +46,7 @@ def rank_by_frequency(counts: DataFrame, column: str, within: Sequence[str] = ()
 def pivot_values(rows: DataFrame, column: str, weight: str | None = None) -> list:
     """The distinct non-null values that a pivot on `column` turns into columns, most frequent first."""
     counts = value_counts(rows.where(F.col(column).isNotNull()), column, weight=weight)
-    found = counts.orderBy(F.desc("occurrences"), column).take(MAX_PIVOT_VALUES + 1)
-    if len(found) > MAX_PIVOT_VALUES:
-        raise ValueError(f"{column} has over {MAX_PIVOT_VALUES} values, too many to give each a column")
-    return [row[column] for row in found]
+    return [row[column] for row in counts.orderBy(F.desc("occurrences"), column).collect()]
 
 
 def conditional_sums(column: str, amount: str, values: Sequence, name: Callable[[str], str]) -> list[Column]:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopwright.functions.times import EPOCH
+from shopwright.functions.times import DAY, EPOCH
 from shopwright.ml import queries
 from shopwright.ml.classifier import load_model, with_probability
 from shopwright.ml.forecast import forecast_revenue
@@ -121,6 +121,18 @@ def test_the_forecast_beats_the_mean_and_ignores_the_days_it_predicts(spark, sam
     assert list(blind.forecast_revenue) == pytest.approx(list(days.forecast_revenue))
 
 
+def test_orders_of_three_years_ago_shape_the_forecast(source):
+    def forecast(*days_ago):
+        placed = [{"order_id": day, "created_at": queries.FORECAST_START - day * DAY} for day in days_ago]
+        items = source("order_items", [{"order_id": day, "product_id": 1, "sale_price": 10.0} for day in days_ago])
+        catalog = source("products", [{"id": 1, "department": "Men"}])
+        days = forecast_revenue(source("shop_orders", placed), items, catalog, queries.FORECAST_START)
+        return days.agg(F.sum("forecast_revenue")).first()[0]
+
+    assert forecast(*range(1, 15)) == pytest.approx(280)
+    assert forecast(*range(1, 15), 1100) < 100
+
+
 def test_cost_estimates_beat_a_single_margin(spark, sample):
     [(ratio,)] = fetch(sample, "SELECT sum(cost) / sum(retail_price + 0 * cost) FROM products WHERE id % 5 <> 0")
     held_out = queries.missing_cost_estimates(spark, sample).toPandas().dropna(subset="cost")

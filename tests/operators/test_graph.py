@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from shopwright.operators.graph import connected_components, page_rank
@@ -41,8 +42,21 @@ def test_page_rank_refuses_to_return_unconverged_scores(frame):
         page_rank(frame("node STRING", ("a",), ("b",), ("c",)), links, max_steps=10)
 
 
-@pytest.mark.parametrize("small_chain", [500, 1], ids=["inverted", "walked"])
-def test_winning_without_return_in_small_and_large_chains(frame, small_chain):
+def test_winning_without_return_among_600_states(frame):
+    chance = np.random.default_rng(1)
+    moves = chance.random((600, 600)) * (chance.random((600, 600)) < 0.02)
+    moves /= moves.sum(axis=1, keepdims=True) + 0.01
+    wins = (1 - moves.sum(axis=1)) * chance.random(600)
+    steps = [(str(a), str(b), moves[a, b]) for a, b in np.argwhere(moves)]
+    steps += [(str(a), None, win) for a, win in enumerate(wins)]
+    visits = np.linalg.inv(np.eye(600) - moves)
+    expected = {str(a): value for a, value in enumerate(visits @ wins / visits.diagonal())}
+    found = win_without_return(frame("state STRING, next_state STRING, chance DOUBLE", *steps))
+    assert dict(found.collect()) == pytest.approx(expected, rel=1e-9)
+
+
+@pytest.mark.parametrize("block_states", [256, 1])
+def test_winning_without_return_in_a_small_chain(frame, block_states):
     chain = frame(
         "state STRING, next_state STRING, chance DOUBLE",
         *(("a", "a", 0.1), ("a", "b", 0.5), ("a", None, 0.2)),
@@ -50,4 +64,4 @@ def test_winning_without_return_in_small_and_large_chains(frame, small_chain):
         ("c", None, 1.0),
     )
     expected = {"a": 0.2, "b": 0.3 * 0.2 / (1 - 0.1), "c": 1.0}
-    assert dict(win_without_return(chain, small_chain).collect()) == pytest.approx(expected)
+    assert dict(win_without_return(chain, block_states).collect()) == pytest.approx(expected)

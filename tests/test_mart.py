@@ -3,7 +3,7 @@
 import pytest
 
 from shopwright.functions.times import utc
-from shopwright.models.mart import order_mart, price_items
+from shopwright.models.mart import order_mart, price_items, sold_departments
 from shopwright.models.staging import stage_order_items, stage_orders, stage_products
 from shopwright.models.tables import DEPARTMENTS, DIM_ORDERS
 from shopwright.plans.build_queries import department_pivot
@@ -64,3 +64,7 @@ def test_departments_that_would_share_a_column_give_no_pivot(spark, tmp_path):
     tables = tidy_tables()
     tables["products"][1]["department"] = "MEN"
     assert department_pivot(spark, write_shop(tmp_path, **tables)).isEmpty()
+
+
+def test_a_pivot_takes_however_many_departments_there_are(spark):
+    assert len(sold_departments(spark.range(10_001).selectExpr("string(id) AS product_department"))) == 10_001
