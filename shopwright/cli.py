@@ -10,22 +10,25 @@ from shopwright.analytics import queries as report_queries
 from shopwright.functions.times import utc
 from shopwright.ml import queries as ml_queries
 from shopwright.models import queries as model_queries
-from shopwright.plans.build import BuildResult, build, retry, run_production
+from shopwright.models.tables import CENTER_HISTORY, CENTER_VALUES, PRODUCT_HISTORY, PRODUCT_VALUES
+from shopwright.operators.history import history_as_of
+from shopwright.plans.build import BuildResult, build, check_tables, retry, run_production
 from shopwright.plans.events import INCREMENTAL, LoadOptions, load_events
+from shopwright.plans.onboarding import onboard
 from shopwright.plans.seeds import load_seeds
-from shopwright.plans.snapshots import snapshot_centers, snapshot_products
-from shopwright.plans.steps import STEPS, BuildContext, BuildOptions, with_downstream, with_upstream
+from shopwright.plans.snapshots import migrate_centers, snapshot_centers, snapshot_products
+from shopwright.plans.steps import STEPS, BuildOptions, with_downstream, with_upstream
 from shopwright.quality import queries as quality_queries
-from shopwright.quality.freshness import StaleSource, require_fresh
-from shopwright.quality.runner import ChecksFailed, raise_on_error, run_checks
-from shopwright.quality.suite import SUITE, checks_of
+from shopwright.quality.freshness import EVENT_FRESHNESS, FreshnessRule, StaleSource, require_fresh
+from shopwright.quality.history import require_sound_history
+from shopwright.quality.runner import ChecksFailed, raise_on_error
+from shopwright.quality.suite import SUITE
 from shopwright.session import build_session
-from shopwright.sources.shop import Sources, arrived, newest_extract
+from shopwright.sources.shop import ARRIVAL_COLUMNS, Sources, arrived, newest_extract
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import TableUnavailable, Warehouse
 from shopwright.streaming import activity, ingest, monitors, orders
-from shopwright.streaming.first_delivery import forgetting_ids
 from shopwright.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -40,6 +43,7 @@ REPORTS = {
 }
 
 SNAPSHOTS = {"centers": ("center_extracts", snapshot_centers), "products": ("product_extracts", snapshot_products)}
+HISTORIES = {"centers": (CENTER_HISTORY, CENTER_VALUES), "products": (PRODUCT_HISTORY, PRODUCT_VALUES)}
 
 STREAMS: dict[str, Callable[[Sources], StreamJob]] = {
     "event_upsert": lambda _: ingest.EVENT_UPSERT,
@@ -64,8 +68,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     spark = build_session()
+    warehouse = Warehouse(spark, args.warehouse, args.database, args.ids_per_range)
     try:
-        args.command(Sources(spark, args.sources), Warehouse(spark, args.warehouse, args.database), args)
+        args.command(Sources(spark, args.sources), warehouse, args)
     except (BuildFailed, ChecksFailed, FileNotFoundError, RejectedWrite, StaleSource, TableUnavailable) as failure:
         log.error("%s", failure)
         return 1
@@ -74,7 +79,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _run(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """The scheduled run: check freshness, then build and check every table."""
-    _show_build(run_production(sources, warehouse, args.at))
+    _show_build(run_production(sources, warehouse, args.at, args.store_failures))
 
 
 def _build(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -84,7 +89,7 @@ def _build(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) ->
         *(with_upstream(name) for name in named if args.upstream),
         *(with_downstream(name) for name in named if args.downstream),
     )
-    options = BuildOptions(args.at, args.departments, not args.no_checks, args.full_refresh)
+    options = BuildOptions(args.at, args.departments, not args.no_checks, args.full_refresh, args.store_failures)
     _show_build(build(sources, warehouse, chosen - set(args.exclude), options))
 
 
@@ -94,16 +99,17 @@ def _retry(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) ->
 
 
 def _check(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run the checks of the named stored tables, or of all."""
-    results = run_checks(BuildContext(sources, warehouse, BuildOptions(args.at)), checks_of(*args.tables))
+    """Run the checks of the named stored tables, or of all, and those that point at them."""
+    results = check_tables(sources, warehouse, args.tables, BuildOptions(args.at, store_failures=args.store_failures))
     for result in results:
         print(f"{result.status:<6}{result}")
     raise_on_error(results)
 
 
 def _freshness(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Judge the events that had arrived by the run time."""
-    print(require_fresh(arrived(sources["web_events"], before=args.at), args.at))
+    """Judge a source by the rows that had arrived by the run time."""
+    rule = FreshnessRule(args.warn_hours, args.error_hours)
+    print(require_fresh(sources.as_of(args.at)[args.table], args.at, rule, args.time_column))
 
 
 def _load_events(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -119,6 +125,24 @@ def _snapshot(sources: Sources, warehouse: Warehouse, args: argparse.Namespace)
     snapshot(warehouse, newest_extract(extracts.where(extracts.extracted_at <= args.at)), args.at)
 
 
+def _history(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Show a stored history as it was at the run time, and check it for gaps and overlaps."""
+    table, values = HISTORIES[args.history]
+    history_as_of(warehouse.read(table.name), "id", values, args.at).show()
+    require_sound_history(warehouse.read(table.name))
+
+
+def _migrate_history(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Start the centers' history from the older system's, up to the run time."""
+    print(f"{migrate_centers(warehouse, sources['center_history_archive'], args.at)} rows set aside")
+
+
+def _onboard(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Stage and publish a source that has no model yet."""
+    listing = onboard(warehouse, args.name, args.location or f"{sources.folder}/{args.name}.parquet")
+    listing.show(listing.count(), truncate=False)
+
+
 def _seed(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Load each hand-kept CSV file into a table of its own."""
     if not load_seeds(warehouse, sources["center_csv_files"]).where("NOT accepted").isEmpty():
@@ -127,10 +151,7 @@ def _seed(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> N
 
 def _stream(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run a streaming job on the files that land in the source directories."""
-    job = STREAMS[args.job](sources)
-    if args.forget_ids_after_days:
-        job = forgetting_ids(job, args.forget_ids_after_days)
-    job.start(args.sources, warehouse, args.every_seconds).awaitTermination()
+    STREAMS[args.job](sources).start(args.sources, warehouse, args.every_seconds).awaitTermination()
 
 
 def _report(sources: Sources, warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -165,11 +186,17 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--sources", required=True, help="folder of the raw tables")
         options.add_argument("--warehouse", required=True, help="destination folder, one per environment")
         options.add_argument("--database", help="catalog database in which to register the tables for SQL users")
+        options.add_argument("--ids-per-range", type=int, help="ids per partition of new tables laid out by id")
         options.add_argument("--at", type=utc, default=datetime.now(UTC), help="run time in UTC; by default now")
         return options
 
-    add("run", _run)
-    options = add("build", _build)
+    def add_checking(name: str, command: Command) -> argparse.ArgumentParser:
+        options = add(name, command)
+        options.add_argument("--store-failures", action="store_true", help="keep what fails in <table>_failures")
+        return options
+
+    add_checking("run", _run)
+    options = add_checking("build", _build)
     options.add_argument("--tables", nargs="+", choices=STEPS, default=[])
     options.add_argument("--upstream", action="store_true", help="also what the tables are built from")
     options.add_argument("--downstream", action="store_true", help="also what is built from the tables")
@@ -178,17 +205,25 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--no-checks", action="store_true")
     options.add_argument("--full-refresh", action="store_true", help="rebuild the event table from the whole source")
     add("retry", _retry)
-    add("check", _check).add_argument("--tables", nargs="+", choices=SUITE, default=[])
-    add("freshness", _freshness)
+    add_checking("check", _check).add_argument("--tables", nargs="+", choices=SUITE, default=[])
+    options = add("freshness", _freshness)
+    options.add_argument("--table", choices=ARRIVAL_COLUMNS, default="web_events")
+    options.add_argument("--time-column", default="created_at")
+    options.add_argument("--warn-hours", type=float, default=EVENT_FRESHNESS.warn_after)
+    options.add_argument("--error-hours", type=float, default=EVENT_FRESHNESS.error_after)
     options = add("load-events", _load_events)
     options.add_argument("--lookback-days", type=_days, default=INCREMENTAL.lookback)
     options.add_argument("--match-days", type=_days, default=INCREMENTAL.match_window)
     options.add_argument("--full-refresh", action="store_true")
     add("snapshot", _snapshot).add_argument("history", choices=SNAPSHOTS)
+    add("history", _history).add_argument("history", choices=HISTORIES)
+    add("migrate-history", _migrate_history)
+    options = add("onboard", _onboard)
+    options.add_argument("name")
+    options.add_argument("--location", help="its Parquet files; by default <sources>/<name>.parquet")
     add("seed", _seed)
     options = add("stream", _stream)
     options.add_argument("job", choices=STREAMS)
     options.add_argument("--every-seconds", type=_seconds, help="keep running; by default stop when up to date")
-    options.add_argument("--forget-ids-after-days", type=_days, help="bound the state of a job that counts ids once")
     add("report", _report).add_argument("name", choices=REPORTS)
     return parser

@@ -7,6 +7,9 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A row that has this column stands for that many equal rows.
+COPIES = "_copies"
+
 
 def quoted(name: str) -> str:
     """`name` as a Spark identifier, safe for names with dots, spaces or backticks."""

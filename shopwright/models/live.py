@@ -1,10 +1,13 @@
 """The models as views of the sources, for reports that need no stored table."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from shopwright.functions.columns import COPIES
 from shopwright.models import mart, staging
 from shopwright.models.events import events_to_load
 from shopwright.models.tables import DEPARTMENTS
+from shopwright.operators.joins import lookup_join
 from shopwright.sources.seeds import center_seed
 from shopwright.sources.shop import Sources
 
@@ -45,3 +48,14 @@ class LiveModels:
         counts = self.read("stg_order_items").groupBy("product_id").count()
         products = counts.join(self.read("stg_products"), "product_id", "left")
         return products.selectExpr("department AS product_department", "count AS units")
+
+
+class CountedModels(LiveModels):
+    """LiveModels for checks that only count: equal copies of a product weight its items instead of multiplying them."""
+
+    def read(self, name: str) -> DataFrame:
+        if name != "order_items_products":
+            return super().read(name)
+        catalog = mart.product_values(self.read("stg_products"))
+        priced = lookup_join(self.read("stg_order_items"), catalog.groupBy(*catalog.columns).count(), "product_id")
+        return mart.with_margins(priced).withColumn(COPIES, F.coalesce("count", F.lit(1))).drop("count")

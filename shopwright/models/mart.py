@@ -33,15 +33,20 @@ def with_margins(items: DataFrame) -> DataFrame:
     )
 
 
+def product_values(products: DataFrame) -> DataFrame:
+    """Staged products with the values that their items show, under the items' names for them."""
+    values = {column: f"product_{column}" for column in ("department", "cost", "retail_price")}
+    return products.select("product_id", *values).withColumnsRenamed(values)
+
+
 def price_items(items: DataFrame, products: DataFrame) -> DataFrame:
     """Staged items with their product's values and their margins.
 
     An item of an unknown product stays, with nulls; a repeated product id multiplies its items. The
     catalog grows with the shop, so whether to broadcast it is left to Spark's size check.
     """
-    values = {column: f"product_{column}" for column in ("department", "cost", "retail_price")}
-    catalog = products.select("product_id", *values).withColumnsRenamed(values)
-    return with_margins(items.join(catalog, "product_id", "left").select(*items.columns, *values.values()))
+    catalog = product_values(products)
+    return with_margins(items.join(catalog, "product_id", "left").select(*items.columns, *catalog.columns[1:]))
 
 
 def summable_items(raw_items: DataFrame, raw_products: DataFrame) -> DataFrame:

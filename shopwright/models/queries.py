@@ -3,10 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.functions.links import register_brand_function
+from shopwright.functions.times import utc
 from shopwright.models.live import LiveModels
 from shopwright.models.mart import order_totals, with_first_order
+from shopwright.models.tables import CENTER_VALUES
+from shopwright.operators.history import history_as_of
 from shopwright.operators.reshape import columns_by_prefix, name_key_after_table, rank_by_frequency, stack, value_counts
-from shopwright.sources.shop import Sources
+from shopwright.sources.shop import Sources, read_undeclared
+
+REPORTED_QUARTERS = ("2023-10", "2024-01", "2024-04", "2024-07", "2024-10", "2025-01", "2025-04")
 
 
 def dim_orders(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -36,9 +41,15 @@ def first_order_created(spark: SparkSession, source_dir: str) -> DataFrame:
     return LiveModels(Sources(spark, source_dir).with_backfill("shop_orders")).read("first_order_created")
 
 
+def center_history_as_of(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The distribution centers as the older system's history had them at the start of each quarter."""
+    starts = (utc(f"{month}-01") for month in REPORTED_QUARTERS)
+    return history_as_of(Sources(spark, source_dir)["center_history_archive"], "id", CENTER_VALUES, *starts)
+
+
 def auto_stage(spark: SparkSession, source_dir: str, table_name: str = "order_items") -> DataFrame:
     """Stage any source from its name and schema alone: all columns stay, and `id` is named after the table."""
-    return name_key_after_table(Sources(spark, source_dir)[table_name], table_name)
+    return name_key_after_table(read_undeclared(spark, f"{source_dir}/{table_name}.parquet"), table_name)
 
 
 def select_by_prefix(spark: SparkSession, source_dir: str) -> DataFrame:

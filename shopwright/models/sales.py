@@ -14,13 +14,22 @@ MEASURES = ("units", "revenue", "cost", "profit", "discount", "units_with_profit
 
 def item_sales(items: DataFrame, products: DataFrame, *attributes: str) -> DataFrame:
     """Raw items with their order, product and arrival, the product's `attributes`, and MEASURES to be summed."""
-    catalog = products.groupBy(F.col("id").alias("product_id"), *attributes).agg(
+    return sales_by_catalog(items, weighted_catalog(products, *attributes), *attributes)
+
+
+def weighted_catalog(products: DataFrame, *attributes: str) -> DataFrame:
+    """One row per `product_id` and value of `attributes`, with the counts and sums of its copies."""
+    return products.groupBy(F.col("id").alias("product_id"), *attributes).agg(
         F.count("*").alias("copies"),
         F.count("cost").alias("copies_with_cost"),
         F.sum("cost").alias("cost"),
         F.count("retail_price").alias("copies_with_list_price"),
         F.sum("retail_price").alias("list_price"),
     )
+
+
+def sales_by_catalog(items: DataFrame, catalog: DataFrame, *attributes: str) -> DataFrame:
+    """`item_sales`, given a `weighted_catalog` that was prepared before."""
     paid = F.col("sale_price")
     units = F.coalesce("copies", F.lit(1))
     return lookup_join(items, catalog, "product_id").select(

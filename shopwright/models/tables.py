@@ -77,6 +77,7 @@ STG_EVENTS = Table(
         "event_date": "UTC date of created_at. Filter on it to read only those days.",
     },
     partition_by="event_date",
+    ids_per_range=16_384,
 )
 
 ORDER_ITEMS_PRODUCTS = Table(

@@ -1,10 +1,14 @@
 """Type-2 history: one row per version of a key, valid from one instant until the next version begins."""
 
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from shopwright.functions.columns import all_present, is_true
+from shopwright.operators.dedup import greatest_per_key
+from shopwright.operators.ordered import last_before, number_rows
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Warehouse
 
@@ -44,7 +48,7 @@ def advance_history(
     return versions.withColumns(
         {
             "version_number": F.coalesce(F.first("version_number").over(in_order), F.lit(1)) + position - 1,
-            "scd_id": F.md5(F.concat_ws("|", key, F.unix_micros("valid_from"))),
+            "scd_id": _version_id(key),
             "valid_to": F.lead("valid_from").over(in_order),
         }
     )
@@ -59,6 +63,40 @@ def record_history(
     open_versions = None
     if warehouse.exists(table.name):
         open_versions = warehouse.read(table.name).where(F.col(CLOSED_BY).isNull()).drop(CLOSED_BY)
-    versions = advance_history(open_versions, observed, key, is_change)
+    store_versions(warehouse, table, advance_history(open_versions, observed, key, is_change), batch)
+
+
+def store_versions(warehouse: Warehouse, table: Table, versions: DataFrame, batch: Batch) -> None:
+    """Replace a history's open versions by `versions`. The closed ones among them are filed under `batch`."""
     closed_by = F.when(F.col("valid_to").isNotNull(), F.lit(batch.number).cast("long"))
     warehouse.replace_partitions(table, versions.withColumn(CLOSED_BY, closed_by), batch=batch)
+
+
+def history_as_of(history: DataFrame, key: str, values: Sequence[str], *moments: datetime) -> DataFrame:
+    """Each key's `values` and `valid_from` at each moment (`as_of`), with the number of `versions` that held then.
+
+    A version holds from its start until just before its end. Of several, the latest counts, then the greatest.
+    """
+    held = F.filter(
+        F.array(*map(F.lit, moments)), lambda at: (F.col("valid_from") <= at) & ~is_true(F.col("valid_to") <= at)
+    )
+    holding = history.where(all_present(key) & (F.col("valid_from") <= max(moments)))
+    dated = holding.select(F.explode(held).alias("as_of"), key, *values, "valid_from")
+    return greatest_per_key(dated, ["as_of", key], ["valid_from", *values], F.count("*").alias("versions"))
+
+
+def mend_history(rows: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """A history without gaps or overlaps, from rows that each have a key and a `valid_from`. Stored ends are ignored.
+
+    Of rows with one start the greatest counts, and one that changes nothing is left out. A key may have any number.
+    """
+    starts = greatest_per_key(rows.select(key, *values, "valid_from"), [key, "valid_from"], values)
+    compared = last_before(starts.withColumn("_now", F.struct(*values)), [key], ["valid_from"], "_now", "_before")
+    changes = compared.where("NOT _now <=> _before").select(*starts.columns)
+    versions = number_rows(changes, [key], ["valid_from"], "version_number")
+    ends = versions.selectExpr(key, "version_number - 1 AS version_number", "valid_from AS valid_to")
+    return versions.withColumn("scd_id", _version_id(key)).join(ends, [key, "version_number"], "left")
+
+
+def _version_id(key: str) -> Column:
+    return F.md5(F.concat_ws("|", key, F.unix_micros("valid_from")))

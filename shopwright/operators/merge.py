@@ -10,7 +10,7 @@ from shopwright.functions.columns import all_of, all_present, is_among, is_true
 from shopwright.session import checkpoint
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
-from shopwright.storage.warehouse import Batch, Partition, Warehouse
+from shopwright.storage.warehouse import Batch, Partition, Warehouse, partitions_of
 
 
 def stored(column: str) -> Column:
@@ -94,42 +94,48 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
 
     Only partitions that rows enter or leave are rewritten, and a batch that was applied before changes
     nothing. Raises RejectedWrite if a key is repeated in `rows`, since no copy would be the right one.
+    If rows can move between partitions, the first key must be a whole number.
     """
     if warehouse.has_applied(table.name, batch):
         return
-    rows = checkpoint(rows)
-    entered = _partitions_entered(rows, rule, table.partition_by)
-    if not warehouse.exists(table.name):
-        warehouse.replace(table, rows, batch)
-        return
-    target = warehouse.read(table.name)
+    rows, partition = checkpoint(rows), table.partition_by
     # A row cannot move if its partition is part of its key, and then no other partition has to be searched.
-    can_move = table.partition_by not in rule.keys
-    matched = _partitions_matched(target, rows, rule, table.partition_by) if can_move else set()
-    contents = upsert(target.where(is_among(table.partition_by, entered | matched)), rows, rule)
-    warehouse.replace_partitions(table, contents, matched, batch)
-
-
-def _partitions_entered(rows: DataFrame, rule: MergeRule, partition: str) -> set[Partition]:
-    """The partitions that `rows` name. The same pass makes sure that no key is repeated."""
+    can_move = partition not in rule.keys
+    # Unless the rule itself bounds the search, the table's record tells which id ranges lie in which partition.
+    by_range = can_move and rule.matchable is None
+    id_range = warehouse.id_range(table, rule.keys[0]) if by_range else F.lit(None).cast("long")
+    entered = _partitions_entered(rows, rule, partition, id_range)
+    contents, matched, held = rows, set(), {}
+    if warehouse.exists(table.name):
+        searched = target = warehouse.read(table.name)
+        if by_range:
+            held = warehouse.record(table.name).id_ranges or _stored_ranges(target, partition, id_range)
+            searched = target.where(_may_hold(partition, held, set().union(*entered.values())))
+        if can_move:
+            matched = partitions_of(searched.where(rule.can_match()).join(rows, [*rule.keys], "left_semi"), partition)
+        contents = upsert(target.where(is_among(partition, {*entered, *matched})), rows, rule)
+    held |= {str(value): sorted({*ranges, *held.get(str(value), ())}) for value, ranges in entered.items()}
+    warehouse.replace_partitions(table, contents, matched, batch, held if by_range else None)
+
+
+def _partitions_entered(rows: DataFrame, rule: MergeRule, partition: str, id_range: Column) -> dict[Partition, list]:
+    """The partitions that `rows` name, with their id ranges. The same pass makes sure that no key is repeated."""
     apart_if_null = F.when(~all_present(*rule.keys), F.col(partition))
     per_key = rows.groupBy(*rule.keys, apart_if_null).agg(
         F.max(partition).alias("_partition"), F.count_if(all_present(*rule.keys)).alias("_copies")
     )
-    most_copies = dict(per_key.groupBy("_partition").agg(F.max("_copies")).collect())
-    if any(copies > 1 for copies in most_copies.values()):
+    found = per_key.groupBy("_partition").agg(F.max("_copies"), F.collect_set(id_range)).collect()
+    if any(copies > 1 for _, copies, _ in found):
         raise RejectedWrite(f"the batch holds several rows for one {', '.join(rule.keys)}")
-    return set(most_copies)
+    return {value: ranges for value, _, ranges in found}
 
 
-def _partitions_matched(target: DataFrame, rows: DataFrame, rule: MergeRule, partition: str) -> set[Partition]:
-    """The partitions that hold a match for one of `rows`.
+def _stored_ranges(target: DataFrame, partition: str, id_range: Column) -> dict[str, list[int]]:
+    """The id ranges in each partition, read from the table when its last write was not a merge."""
+    return {str(value): ranges for value, ranges in target.groupBy(partition).agg(F.collect_set(id_range)).collect()}
 
-    Only key columns are read, and only within the range of the batch's keys. Where keys grow with time,
-    that lets Parquet's statistics skip most of the history.
-    """
-    key = rule.keys[0]
-    lowest, highest = rows.agg(F.min(key), F.max(key)).first()
-    candidates = target.where(rule.can_match() & F.col(key).between(lowest, highest))
-    matches = candidates.join(rows, list(rule.keys), "left_semi")
-    return {row[0] for row in matches.select(partition).distinct().collect()}
+
+def _may_hold(partition: str, held: dict[str, list[int]], wanted: set[int]) -> Column:
+    """A filter for the partitions that hold one of the `wanted` id ranges. Where ids grow with time, they are few."""
+    values = [value for value, ranges in held.items() if not wanted.isdisjoint(ranges)]
+    return F.coalesce(F.col(partition).cast("string"), F.lit(str(None))).isin(values)

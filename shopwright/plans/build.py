@@ -1,20 +1,25 @@
 """Builds tables in order and checks each before anything is built on it.
 
 A table that fails a blocking check stays written, for inspection, but its dependants are skipped and
-keep their last good contents. Outcomes are stored as the build goes, so that `retry` can go on from
-there after a failure or a crash.
+keep their last good contents. A table whose job crashes is an error too, and stops nothing else. Each
+outcome is stored as soon as it is known, so that `retry` can go on from there.
 """
 
 import logging
-from collections.abc import Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
+from threading import Lock
 from typing import Literal
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+
 from shopwright.functions.links import register_brand_function
 from shopwright.plans.steps import LAYERS, STEPS, BuildContext, BuildOptions, Step, with_downstream, with_upstream
 from shopwright.quality.freshness import StaleSource, require_fresh
-from shopwright.quality.runner import run_checks
+from shopwright.quality.runner import CheckResult
+from shopwright.quality.suite import checks_of, checks_pointing_at
 from shopwright.session import run_concurrently
 from shopwright.sources.shop import Sources
 from shopwright.storage.contract import RejectedWrite
@@ -95,9 +100,19 @@ def retry(sources: Sources, warehouse: Warehouse) -> BuildResult:
     return _attempt(sources, warehouse, result)
 
 
-def run_production(sources: Sources, warehouse: Warehouse, run_time: datetime) -> BuildResult:
+def check_tables(
+    sources: Sources, warehouse: Warehouse, table_names: Sequence[str] = (), options: BuildOptions | None = None
+) -> list[CheckResult]:
+    """Run the checks of the named stored tables, or of all, and those of other stored tables that point at them."""
+    inbound = {name: checks for name, checks in checks_pointing_at(*table_names).items() if warehouse.exists(name)}
+    return BuildContext(sources, warehouse, options or BuildOptions()).check({**checks_of(*table_names), **inbound})
+
+
+def run_production(
+    sources: Sources, warehouse: Warehouse, run_time: datetime, store_failures: bool = False
+) -> BuildResult:
     """The scheduled run: every table, provided that the events are fresh. Otherwise nothing is written."""
-    options = BuildOptions(run_time)
+    options = BuildOptions(run_time, store_failures=store_failures)
     try:
         if require_fresh(sources["web_events"], run_time) == "warn":
             log.warning("the event source is getting old")
@@ -110,44 +125,50 @@ def run_production(sources: Sources, warehouse: Warehouse, run_time: datetime) -
 
 def _attempt(sources: Sources, warehouse: Warehouse, result: BuildResult) -> BuildResult:
     context = BuildContext(sources, warehouse, result.options)
-    outcomes = result.outcomes
+    outcomes, saving = result.outcomes, Lock()
 
     def unfinished(name: str) -> bool:
         return name in outcomes and outcomes[name].status != "ok"
 
+    def run_all(action: Callable[[Step, BuildContext, BuildResult], None], steps: list[Step]) -> None:
+        def run(step: Step) -> None:
+            try:
+                action(step, context, result)
+            except (RejectedWrite, TableUnavailable, PySparkException, Py4JJavaError) as failure:
+                log.error("%s has failed: %s", step.name, failure)
+                outcomes[step.name].status = "error"
+                outcomes[step.name].errors = [" ".join(str(failure).splitlines()[:2])]
+            with saving:
+                result.save(warehouse)
+
+        run_concurrently(warehouse.spark, run, steps)
+
     for name in filter(unfinished, outcomes):
         outcomes[name] = Outcome(written_by=outcomes[name].written_by)
     result.save(warehouse)
     for layer in LAYERS:
         ready = [step for step in layer if unfinished(step.name) and not any(map(unfinished, step.needs))]
         # Checks compare the tables of a layer with each other, so all writes come first.
-        run_concurrently(warehouse.spark, lambda step: _write(step, context, result), ready)
-        written = [step for step in ready if outcomes[step.name].written_by == result.attempt]
-        run_concurrently(warehouse.spark, lambda step: _check(step, context, outcomes[step.name]), written)
-        result.save(warehouse)
+        run_all(_write, ready)
+        run_all(_check, [step for step in ready if outcomes[step.name].written_by == result.attempt])
     if not result.succeeded:
         log.error("the build did not complete: %s", {name: outcomes[name].status for name in filter(unfinished, STEPS)})
     return result
 
 
 def _write(step: Step, context: BuildContext, result: BuildResult) -> None:
-    outcome = result.outcomes[step.name]
-    try:
-        step.write(context)
-    except (RejectedWrite, TableUnavailable) as refusal:
-        log.error("%s was not written: %s", step.name, refusal)
-        outcome.status, outcome.errors = "error", [str(refusal)]
-    else:
-        outcome.written_by = result.attempt
+    step.write(context)
+    result.outcomes[step.name].written_by = result.attempt
 
 
-def _check(step: Step, context: BuildContext, outcome: Outcome) -> None:
-    try:
-        results = run_checks(context, step.checks) if context.options.checked and step.checks else []
-    except TableUnavailable as missing:
-        log.error("%s could not be checked: %s", step.name, missing)
-        outcome.errors = [str(missing)]
-    else:
-        outcome.errors = [str(result) for result in results if result.status == "error"]
-        outcome.warnings = [str(result) for result in results if result.status == "warn"]
+def _check(step: Step, context: BuildContext, result: BuildResult) -> None:
+    """A check that only warns is left out if a table that it compares with was never written."""
+    suite = {
+        name: [own for own in checks if own.severity == "error" or all(map(context.warehouse.exists, own.other_tables))]
+        for name, checks in step.checks.items()
+    }
+    results = context.check(suite) if context.options.checked and suite else []
+    outcome = result.outcomes[step.name]
+    outcome.errors = [str(found) for found in results if found.status == "error"]
+    outcome.warnings = [str(found) for found in results if found.status == "warn"]
     outcome.status = "error" if outcome.errors else "ok"

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import quoted
-from shopwright.functions.times import utc
+from shopwright.functions.times import epoch_micros, utc
 from shopwright.models import mart, staging
 from shopwright.models.live import LiveModels
 from shopwright.models.tables import (
@@ -23,10 +23,13 @@ from shopwright.models.tables import (
     STG_PRODUCTS,
 )
 from shopwright.operators.reshape import stack, union_all
-from shopwright.plans.build import build_mart, rebuild_from, retry, run_production
+from shopwright.plans.build import build, build_mart, check_tables, rebuild_from, retry, run_production
+from shopwright.plans.onboarding import onboard
 from shopwright.plans.seeds import load_seeds
 from shopwright.plans.steps import BuildOptions
-from shopwright.session import checkpoint, local_frame
+from shopwright.quality.failures import audit_table, failures_by_key
+from shopwright.quality.suite import SUITE
+from shopwright.session import checkpoint, local_frame, run_concurrently
 from shopwright.sources.shop import Sources, newest_extract
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
@@ -34,7 +37,23 @@ from shopwright.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-PRODUCTION_RUN_TIME = utc("2025-04-01")
+EARLIER_RUN_TIME, PRODUCTION_RUN_TIME = utc("2025-03-29"), utc("2025-04-01")
+
+# The id that each built table's rows are known by.
+TABLE_KEYS = {
+    "stg_events": "event_id",
+    "stg_orders": "order_id",
+    "stg_order_items": "order_item_id",
+    "stg_products_v1": "product_id",
+    "stg_products": "product_id",
+    "center_history": "id",
+    "center_seed": "id",
+    "order_items_products": "order_item_id",
+    "dim_orders": "order_id",
+}
+
+# The sources without a model, and the table that each is delivered as.
+UNMODELLED = {"users": "customer", "distribution_centers": "center_extracts", "product_extracts": "product_extracts"}
 
 # A total that moves by no more than this has only been summed in another order.
 RESTATEMENT_THRESHOLD = 1e-5
@@ -51,6 +70,28 @@ def production_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return local_frame(spark, rows, "table_name STRING, status STRING, row_count BIGINT")
 
 
+def production_second_run(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Two scheduled runs into one warehouse, and what each table holds after each.
+
+    The second merges events, adds to the centers' history and replaces the other tables.
+    """
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark, "production_twice", in_catalog=True)
+
+    def summary(name: str) -> DataFrame:
+        sales = F.sum("total_sale_price") if name == DIM_ORDERS.name else F.lit(None).cast("double")
+        figures = warehouse.read(name).agg(F.lit(name), F.count("*"), F.count_distinct(TABLE_KEYS[name]), sales)
+        return figures.toDF("name", "rows", "keys", "sales")
+
+    rows = []
+    for run, run_time in enumerate((EARLIER_RUN_TIME, PRODUCTION_RUN_TIME), start=1):
+        outcomes = run_production(sources.as_of(run_time), warehouse, run_time).outcomes
+        summaries = [summary(name) for name in outcomes if warehouse.exists(name)]
+        stored = {row.name: row[1:] for row in union_all(summaries).collect()} if summaries else {}
+        rows += [(run, name, outcome.status, *stored.get(name, [None] * 3)) for name, outcome in outcomes.items()]
+    columns = "run BIGINT, table_name STRING, status STRING, row_count BIGINT, key_count BIGINT, sales_total DOUBLE"
+    return local_frame(spark, rows, columns)
+
+
 def order_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build the mart, checking every table on the way. No rows if a blocking check or the contract stops it."""
     warehouse = Warehouse.scratch(spark, "order_mart")
@@ -59,6 +100,28 @@ def order_mart_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return local_frame(spark, [], DIM_ORDERS.contract.ddl)
 
 
+def order_mart_build_failures(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build the mart, storing whatever fails a check, and list those failures by the key of the offending row."""
+    warehouse = Warehouse.scratch(spark, "order_mart_failures")
+    options = BuildOptions(PRODUCTION_RUN_TIME, DEPARTMENTS, store_failures=True)
+    failures = {
+        name: failures_by_key(warehouse, name, TABLE_KEYS[name], SUITE[name], epoch_micros(options.run_time))
+        for name in build_mart(Sources(spark, source_dir), warehouse, options).outcomes
+        if warehouse.exists(audit_table(name).name)
+    }
+    return stack("table_name", failures)
+
+
+def orders_restage_and_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Build with the order backfill, restage orders without it, and run every check that involves them."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark, "orders_restaged")
+    unchecked = BuildOptions(departments=DEPARTMENTS, checked=False)
+    build_mart(sources.with_backfill("shop_orders"), warehouse, unchecked)
+    build(sources, warehouse, [STG_ORDERS.name], unchecked)
+    columns = "table_name STRING, check_name STRING, severity STRING, failures BIGINT, status STRING"
+    return local_frame(spark, check_tables(sources, warehouse, [STG_ORDERS.name]), columns)
+
+
 def order_mart_run_unchecked(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publish the mart with the faulty backfill and no checks, to see what bad keys do to it."""
     warehouse = Warehouse.scratch(spark, "order_mart_unchecked")
@@ -194,6 +257,13 @@ def seed_csv_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_seeds(Warehouse.scratch(spark, "seeds"), Sources(spark, source_dir)["center_csv_files"])
 
 
+def source_onboarding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stage and publish the sources that have no model yet, and list their columns, nulls and key failures."""
+    warehouse = Warehouse.scratch(spark, "onboarding", in_catalog=True)
+    locations = {name: f"{source_dir}/{table}.parquet" for name, table in UNMODELLED.items()}
+    return union_all(run_concurrently(spark, lambda name: onboard(warehouse, name, locations[name]), locations))
+
+
 def _try_to_publish(warehouse: Warehouse, table: Table, rows: DataFrame) -> None:
     try:
         warehouse.replace(table, rows)

@@ -1,7 +1,7 @@
 """What the builds and loads leave, stated in DuckDB's SQL over the raw tables. Tests hold the Spark code to it."""
 
 from shopwright.models.equivalent_sql import BACKFILLED_MODELS, EVENT_COLUMNS, IS_LATEST_DELIVERY, LIVE_MODELS
-from shopwright.sources.equivalent_sql import CSV_RECORDS
+from shopwright.sources.equivalent_sql import CENTER_SEED_RECORDS, CSV_RECORDS
 
 _EVENT_DIGEST = "event_id, user_id, session_id, created_at, ip_address, city, web_link, event_type"
 _FOUR_RUNS = ("2025-03-23", "2025-03-26", "2025-03-29", "2025-04-01")
@@ -58,7 +58,10 @@ _BOTH_DEPARTMENTS_SOLD = """(
     SELECT count(DISTINCT department) = 2 FROM products
     WHERE department IN ('Men', 'Women') AND id IN (SELECT product_id FROM order_items))"""
 
-PRODUCTION_OUTCOMES = f"""
+
+def _production(fresh_since: str) -> str:
+    """The status of every table, and the rows written, for a run into an empty warehouse."""
+    return f"""
 WITH mart AS {_mart_build()},
 seed AS (
     SELECT count(*) AS n, count(*) FILTER (NOT accepted) = 0
@@ -76,7 +79,55 @@ built AS (
     SELECT 'center_history', 'ok', count(DISTINCT id) FROM center_extracts
     WHERE extracted_at = (SELECT max(extracted_at) FROM center_extracts))
 SELECT table_name, if(fresh, status, 'skipped') AS status, if(fresh, row_count, NULL) AS row_count
-FROM built, (SELECT max(created_at) >= {_midnight("2025-03-31")} AS fresh FROM web_events)"""
+FROM built, (SELECT max(created_at) >= {_midnight(fresh_since)} AS fresh FROM web_events)"""
+
+
+def _production_at(day: str, fresh_since: str) -> str:
+    """`_production` on what had arrived by a midnight, with the keys and sales of the tables that it replaces."""
+    loaded = "".join(
+        f"{table} AS (FROM main.{table} WHERE loaded_at < {_midnight(day)}), "
+        for table in ("web_events", "shop_orders", "order_items")
+    )
+    return f"""(
+    WITH {loaded} center_extracts AS (FROM main.center_extracts WHERE extracted_at <= {_midnight(day)})
+    SELECT *,
+        CASE WHEN row_count IS NULL THEN NULL
+            WHEN table_name LIKE '%orders' THEN (SELECT count(DISTINCT order_id) FROM shop_orders)
+            WHEN table_name LIKE '%items%' THEN (SELECT count(DISTINCT id) FROM order_items)
+            WHEN table_name LIKE '%products%' THEN (SELECT count(DISTINCT id) FROM products)
+            WHEN table_name = 'stg_events' THEN (SELECT count(DISTINCT id) FROM web_events)
+            WHEN table_name = 'center_seed' THEN (SELECT count(DISTINCT id) FROM ({CENTER_SEED_RECORDS}))
+            ELSE row_count END AS key_count,
+        CASE WHEN table_name = 'dim_orders' AND row_count IS NOT NULL
+            THEN (SELECT sum(sale_price) FROM order_items SEMI JOIN shop_orders USING (order_id)) END AS sales_total
+    FROM ({_production(fresh_since)}))"""
+
+
+def _centers_at(day: str) -> str:
+    return f"""(
+    SELECT id, name, latitude, longitude FROM center_extracts
+    WHERE id IS NOT NULL
+        AND extracted_at = (SELECT max(extracted_at) FROM center_extracts WHERE extracted_at <= {_midnight(day)})
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY name DESC, latitude DESC, longitude DESC) = 1)"""
+
+
+PRODUCTION_OUTCOMES = _production("2025-03-31")
+
+TWO_PRODUCTION_RUNS = f"""
+WITH one AS {_production_at("2025-03-29", "2025-03-28")}, two AS {_production_at("2025-04-01", "2025-03-31")},
+continued AS (
+    SELECT 'stg_events' AS table_name, if(count(*) = count(DISTINCT event_id), 'ok', 'error') AS status,
+        count(*) AS row_count, count(DISTINCT event_id) AS key_count
+    FROM ({_event_loads("2025-03-29", "2025-04-01")} FROM loaded)
+    UNION ALL
+    SELECT 'center_history', 'ok', count(*), count(DISTINCT id)
+    FROM ({_centers_at("2025-03-29")} UNION {_centers_at("2025-04-01")}))
+SELECT 1::BIGINT AS run, * FROM one
+UNION ALL
+SELECT 2, one.table_name, coalesce(c.status, two.status), coalesce(c.row_count, two.row_count, one.row_count),
+    coalesce(c.key_count, two.key_count, one.key_count), if(two.row_count IS NULL, one.sales_total, two.sales_total)
+FROM one JOIN two USING (table_name)
+LEFT JOIN continued c ON c.table_name = one.table_name AND 'skipped' NOT IN (one.status, two.status)"""
 
 CHECKED_MART = f"""{LIVE_MODELS}
 FROM dim_orders WHERE {_BOTH_DEPARTMENTS_SOLD} AND (SELECT bool_and(status = 'ok') FROM {_mart_build()})"""
@@ -199,6 +250,14 @@ SELECT id, name, latitude, longitude, md5(id || '|' || epoch_us(extracted_at)) A
     extracted_at AS valid_from, lead(extracted_at) OVER (PARTITION BY id ORDER BY extracted_at) AS valid_to
 FROM changed"""
 
+MIGRATED_CENTER_VERSIONS = f"""
+WITH center_extracts AS (
+    FROM main.center_extracts
+    UNION ALL
+    SELECT id, name, latitude, longitude, valid_from FROM center_history_archive
+    WHERE valid_from < (SELECT coalesce(min(extracted_at), 'infinity') FROM main.center_extracts))
+SELECT id, name, latitude, longitude, valid_from, valid_to FROM ({CENTER_VERSIONS})"""
+
 PRODUCT_VERSIONS_BY_UPDATE = """
 WITH observed AS (
     FROM product_extracts WHERE id IS NOT NULL AND updated_at IS NOT NULL

@@ -2,7 +2,7 @@
 
 There are two ways to load it. `load_events` goes by event time and is cheap, but silently misses
 events that arrive later than its lookback. `merge_arrivals` goes by arrival and misses nothing, at
-the price of looking for matches in the key column of the whole table.
+the price of looking for matches on every day that holds ids near those of the batch.
 """
 
 from collections.abc import Callable

@@ -1,8 +1,8 @@
 """Keeps the order mart equal to a full build while orders and items arrive late and out of order.
 
-Each run first appends what its rows contribute to two narrow ledgers: item totals per order, whether
-or not the order has arrived, and users whose first order has moved earlier. It then recomputes the
-mart rows that those entries affect and rewrites only the months that hold one.
+Each run first adds what its rows contribute to two narrow ledgers: item totals per order, whether or not the
+order has arrived, and where and since when each user has orders. The mart and the ledgers are laid out by id
+range, so a run reads only the ranges of its own ids, and rewrites only those in which a stored order changes.
 """
 
 from dataclasses import replace
@@ -11,22 +11,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present, is_among
-from shopwright.functions.times import month_start
 from shopwright.models import mart
 from shopwright.models.tables import DEPARTMENTS, DIM_ORDERS
+from shopwright.operators.joins import lookup_join
 from shopwright.session import checkpoint
 from shopwright.storage.contract import Contract
 from shopwright.storage.table import Table
-from shopwright.storage.warehouse import Batch, Warehouse
+from shopwright.storage.warehouse import Batch, Warehouse, partitions_of
 
-TOTALS_LEDGER = Table("order_totals_by_run", "What each run's items add to their orders.", partition_by="run")
-FIRSTS_LEDGER = Table("first_orders_by_run", "The first orders that each run brought.", partition_by="run")
+TOTALS_LEDGER = Table("order_totals_by_run", "What each run's items add to their orders.", partition_by="order_range")
+USERS_LEDGER = Table(
+    "user_orders_by_run", "Each user's earliest order per run and range of order ids.", partition_by="user_range"
+)
 INCREMENTAL_MART = replace(
     DIM_ORDERS,
     name="dim_orders_incremental",
     column_docs={**DIM_ORDERS.column_docs, "refreshed_run": "The last run whose rows affected this order."},
-    partition_by="order_month",
-    contract=Contract(f"{DIM_ORDERS.contract.ddl}, user_id BIGINT, refreshed_run BIGINT, order_month DATE"),
+    partition_by="order_range",
+    contract=Contract(f"{DIM_ORDERS.contract.ddl}, user_id BIGINT, refreshed_run BIGINT, order_range BIGINT"),
 )
 
 
@@ -35,57 +37,52 @@ def update_mart(warehouse: Warehouse, new_orders: DataFrame, new_priced_items: D
     batch = Batch("incremental_mart", run)
     if warehouse.has_applied(INCREMENTAL_MART.name, batch):
         return
-    warehouse.append_batch(TOTALS_LEDGER, mart.order_totals(new_priced_items, DEPARTMENTS), run)
-    warehouse.append_batch(FIRSTS_LEDGER, _earlier_first_orders(warehouse, new_orders, run), run)
+    order_range = warehouse.id_range(INCREMENTAL_MART, "order_id").alias("order_range")
+    totals = checkpoint(mart.order_totals(new_priced_items.where(all_present("order_id")), DEPARTMENTS))
+    buyers = new_orders.where(all_present("user_id")).groupBy("user_id", order_range)
+    buyers = checkpoint(buyers.agg(F.min("created_at").alias("earliest")))
+    for ledger, key, entries in ((TOTALS_LEDGER, "order_id", totals), (USERS_LEDGER, "user_id", buyers)):
+        placed = {"run": F.lit(run).cast("long"), ledger.partition_by: warehouse.id_range(ledger, key)}
+        warehouse.add_rows(ledger, entries.withColumns(placed), batch)
     if not warehouse.exists(INCREMENTAL_MART.name):
         warehouse.replace(INCREMENTAL_MART, _mart_rows(warehouse, new_orders, run), batch)
         return
 
-    marked = _mark_affected(warehouse, warehouse.read(INCREMENTAL_MART.name), run)
+    redated = checkpoint(_redated_users(warehouse, buyers, run))
+    ranges = totals.select(order_range).union(redated.select(F.explode("order_ranges")))
+    nearby = warehouse.read(INCREMENTAL_MART.name).where(is_among("order_range", partitions_of(ranges, "order_range")))
+    marked = lookup_join(nearby, totals.selectExpr("order_id", "true AS new_items"), "order_id")
+    marked = lookup_join(marked, redated.selectExpr("user_id", "true AS new_first"), "user_id")
+    marked = checkpoint(marked.selectExpr(*nearby.columns, "coalesce(new_items, new_first, false) AS affected"))
+
+    outdated = partitions_of(marked.where("affected"), "order_range")
     staged_names = {mart_name: name for name, mart_name in mart.MART_NAMES.items()}
     restated = marked.where("affected").withColumnsRenamed(staged_names).select(*new_orders.columns)
-    orders = checkpoint(restated.unionByName(new_orders))
-    months = {row[0] for row in orders.select(month_start("created_at")).distinct().collect()}
-    neighbours = marked.where(is_among("order_month", months) & ~F.col("affected")).drop("affected")
-    contents = neighbours.unionByName(_mart_rows(warehouse, orders, run))
-    warehouse.replace_partitions(INCREMENTAL_MART, contents, batch=batch)
-
+    neighbours = marked.where(is_among("order_range", outdated) & ~F.col("affected")).drop("affected")
+    rows = neighbours.unionByName(_mart_rows(warehouse, restated.unionByName(new_orders), run))
+    warehouse.add_rows(INCREMENTAL_MART, rows, batch, outdated)
 
-def _earlier_first_orders(warehouse: Warehouse, new_orders: DataFrame, run: int) -> DataFrame:
-    """The users for whom this run brings an order older than any known before."""
-    firsts = mart.first_orders(new_orders.where(all_present("user_id", "created_at")))
-    if not warehouse.exists(FIRSTS_LEDGER.name):
-        return firsts
-    known = warehouse.read(FIRSTS_LEDGER.name).where(F.col("run") < run)
-    no_later = (known.user_id == firsts.user_id) & (known.first_order_created_at <= firsts.first_order_created_at)
-    return firsts.join(known, no_later, "left_anti")
 
+def _redated_users(warehouse: Warehouse, buyers: DataFrame, run: int) -> DataFrame:
+    """The known users for whom this run brings an older order than any before, and their `order_ranges` so far."""
+    is_known = F.col("run") < run
+    users = _entries(warehouse, USERS_LEDGER, buyers, "user_id").groupBy("user_id").agg(
+        (~F.min("earliest").eqNullSafe(F.min(F.when(is_known, F.col("earliest"))))).alias("moved"),
+        F.collect_set(F.when(is_known, F.col("order_range"))).alias("order_ranges"),
+    )
+    return users.where("moved AND size(order_ranges) > 0")
 
-def _mark_affected(warehouse: Warehouse, stored_mart: DataFrame, run: int) -> DataFrame:
-    """Add `affected`: whether the run has a ledger entry for the row's order or for its user."""
 
-    def entries(ledger: Table, key: str, flag: str) -> DataFrame:
-        return warehouse.read(ledger.name).where(F.col("run") == run).select(key, F.lit(True).alias(flag))
-
-    marked = stored_mart.join(entries(TOTALS_LEDGER, "order_id", "new_items"), "order_id", "left").join(
-        entries(FIRSTS_LEDGER, "user_id", "new_first"), "user_id", "left"
-    )
-    return marked.select(*stored_mart.columns, F.coalesce("new_items", "new_first", F.lit(False)).alias("affected"))
+def _entries(warehouse: Warehouse, ledger: Table, rows: DataFrame, key: str) -> DataFrame:
+    return warehouse.read_beside(ledger, rows, key).join(rows.select(key).distinct(), key, "left_semi")
 
 
 def _mart_rows(warehouse: Warehouse, orders: DataFrame, run: int) -> DataFrame:
     """The mart rows of `orders`, from those entries of the ledgers that concern them."""
-
-    def entries(ledger: Table, key: str) -> DataFrame:
-        return warehouse.read(ledger.name).drop("run").join(orders.select(key).distinct(), key, "left_semi")
-
-    parts = entries(TOTALS_LEDGER, "order_id")
+    parts = _entries(warehouse, TOTALS_LEDGER, orders, "order_id").drop("run", "order_range")
     totals = parts.groupBy("order_id").agg(*(F.sum(total).alias(total) for total in parts.drop("order_id").columns))
-    firsts = (
-        entries(FIRSTS_LEDGER, "user_id")
-        .groupBy("user_id")
-        .agg(F.min("first_order_created_at").alias("first_order_created_at"))
-    )
+    users = _entries(warehouse, USERS_LEDGER, orders, "user_id").groupBy("user_id")
+    firsts = users.agg(F.min("earliest").alias("first_order_created_at"))
     return mart.assemble_mart(orders, totals, firsts).withColumns(
-        {"refreshed_run": F.lit(run).cast("long"), "order_month": month_start("order_created_at")}
+        {"refreshed_run": F.lit(run).cast("long"), "order_range": warehouse.id_range(INCREMENTAL_MART, "order_id")}
     )

@@ -20,10 +20,10 @@ from shopwright.models.tables import CENTER_HISTORY, CENTER_VALUES, PRODUCT_HIST
 from shopwright.plans import events
 from shopwright.plans.events import EVENT_DATE, FULL_REFRESH, INCREMENTAL, LoadOptions
 from shopwright.plans.incremental_mart import INCREMENTAL_MART, update_mart
-from shopwright.plans.snapshots import snapshot_centers, snapshot_products
+from shopwright.plans.snapshots import migrate_centers, snapshot_centers, snapshot_products
 from shopwright.session import checkpoint
 from shopwright.sources.shop import Sources, arrived, extract_at, extract_times
-from shopwright.storage.warehouse import TableRecord, Warehouse
+from shopwright.storage.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -108,6 +108,17 @@ def center_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
     return history.select("id", *CENTER_VALUES, "scd_id", "updated_at", "valid_from", "valid_to")
 
 
+def center_history_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The centers' history after the older system's was mended and moved over, and every extract applied to it."""
+    sources, warehouse = Sources(spark, source_dir), Warehouse.scratch(spark, "migrated_history")
+    runs = extract_times(sources["center_extracts"])
+    set_aside = migrate_centers(warehouse, sources["center_history_archive"], min(runs, default=None))
+    log.warning("%d rows of the old history were set aside", set_aside)
+    for taken_at in runs:
+        snapshot_centers(warehouse, extract_at(sources["center_extracts"], taken_at), taken_at)
+    return warehouse.read(CENTER_HISTORY.name).select("id", *CENTER_VALUES, "valid_from", "valid_to")
+
+
 def product_snapshot_by_timestamp(spark: SparkSession, source_dir: str) -> DataFrame:
     """The history of the catalog, dated by its own update times, after one snapshot run per extract."""
     warehouse = _run_snapshots(Sources(spark, source_dir)["product_extracts"], snapshot_products)
@@ -128,10 +139,11 @@ def order_mart_incremental(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 class _InterruptedWarehouse(Warehouse):
-    """Stops at the worst moment: the days before March 29 are overwritten and the later ones are not."""
+    """Stops at the worst moment: the old days have made way, and only the first of the new ones is in place."""
 
-    def copy_in(self, name: str, rows: DataFrame, record: TableRecord) -> None:
-        super().copy_in(name, rows.where(F.col(EVENT_DATE) < MARCH_29.date()), record)
+    def move_in(self, staged: str, name: str) -> None:
+        for day in self.folder.children(staged)[:1]:
+            super().move_in(f"{staged}/{day}", f"{name}/{day}")
         raise InterruptedError(f"the write of {name} was stopped partway")
 
 

@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.columns import all_present
+from shopwright.functions.columns import all_present, is_true
 from shopwright.functions.times import epoch_micros
 from shopwright.models.tables import CENTER_HISTORY, CENTER_VALUES, PRODUCT_HISTORY, PRODUCT_VALUES
 from shopwright.operators.dedup import greatest_per_key
-from shopwright.operators.history import record_history, time_advances, values_differ
+from shopwright.operators.history import mend_history, record_history, store_versions, time_advances, values_differ
+from shopwright.quality.history import require_sound_history
+from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.warehouse import Batch, Warehouse
 
 
@@ -27,6 +29,22 @@ def snapshot_centers(warehouse: Warehouse, extract: DataFrame, run_time: datetim
     record_history(warehouse, CENTER_HISTORY, observed, "id", values_differ(CENTER_VALUES), batch)
 
 
+def migrate_centers(warehouse: Warehouse, old_history: DataFrame, first_run: datetime | None) -> int:
+    """Start the centers' history from a mended copy of an older one, and return how many rows were set aside.
+
+    Those are the rows without an id or a start, and any from the `first_run` of the snapshots on. The stored history
+    is checked before it is used. Raises RejectedWrite if the warehouse has one already.
+    """
+    if warehouse.exists(CENTER_HISTORY.name):
+        raise RejectedWrite(f"{warehouse.folder.root} already has a {CENTER_HISTORY.name}")
+    usable = all_present("id", "valid_from") & ~is_true(F.col("valid_from") >= F.lit(first_run))
+    versions = mend_history(old_history.where(usable), "id", CENTER_VALUES)
+    batch = Batch("snapshot", epoch_micros(first_run) - 1 if first_run else 0)
+    store_versions(warehouse, CENTER_HISTORY, versions.withColumn("updated_at", F.col("valid_from")), batch)
+    require_sound_history(warehouse.read(CENTER_HISTORY.name))
+    return old_history.where(~usable).count()
+
+
 def snapshot_products(warehouse: Warehouse, extract: DataFrame, run_time: datetime) -> None:
     """Open a version for each product that is new or whose `updated_at` has moved forward.
 

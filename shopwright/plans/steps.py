@@ -6,10 +6,12 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
 
+from shopwright.functions.times import epoch_micros
 from shopwright.models import mart, staging, tables
 from shopwright.plans.events import LoadOptions, write_events
 from shopwright.plans.snapshots import snapshot_centers
-from shopwright.quality.runner import Suite
+from shopwright.quality.failures import store_failures
+from shopwright.quality.runner import CheckResult, Suite, run_checks
 from shopwright.quality.suite import PRODUCT_CHECKS, checks_of
 from shopwright.sources.seeds import center_seed
 from shopwright.sources.shop import Sources, newest_extract
@@ -22,12 +24,14 @@ class BuildOptions:
 
     `departments` pins the mart's sales columns; without it they are found in the data. A build that is
     not `checked` judges no values, not even against NOT NULL, but still holds columns to their contracts.
+    With `store_failures`, what fails a check is kept in `<table>_failures`, under the run time in microseconds.
     """
 
     run_time: datetime = field(default_factory=lambda: datetime.now(UTC))
     departments: Sequence[str] | None = None
     checked: bool = True
     full_refresh: bool = False
+    store_failures: bool = False
 
 
 @dataclass(frozen=True)
@@ -44,6 +48,14 @@ class BuildContext:
             return mart.first_orders(self.read("stg_orders"))
         return self.warehouse.read(name)
 
+    def check(self, suite: Suite) -> list[CheckResult]:
+        """Run `suite` on the built tables, and store what fails if the options ask for that."""
+        results = run_checks(self, suite)
+        if self.options.store_failures:
+            for name, checks in suite.items():
+                store_failures(self.warehouse, self, name, checks, epoch_micros(self.options.run_time))
+        return results
+
 
 @dataclass(frozen=True)
 class Step:

@@ -1,7 +1,7 @@
 """The kinds of check that can be declared on a table.
 
 A check yields the rows or values that violate it, and passes if there are none. A condition that
-evaluates to null is not a violation.
+evaluates to null is not a violation. Counts honour a column of COPIES.
 """
 
 from abc import ABC, abstractmethod
@@ -12,7 +12,7 @@ from typing import Literal, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.columns import sum_or_zero
+from shopwright.functions.columns import COPIES, sum_or_zero
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.reshape import value_counts
 
@@ -26,6 +26,16 @@ class Tables(Protocol):
         """The table called `name`."""
 
 
+def copies_of(rows: DataFrame) -> Column:
+    """How many rows each of `rows` stands for."""
+    return F.col(COPIES) if COPIES in rows.columns else F.lit(1)
+
+
+def tally(rows: DataFrame, column: str, *more: Column) -> DataFrame:
+    """Each value of `column`, null too, with its `occurrences` and any `more` aggregates."""
+    return rows.groupBy(column).agg(F.sum(copies_of(rows)).alias("occurrences"), *more)
+
+
 @dataclass(frozen=True, kw_only=True)
 class Check(ABC):
     """Options of every check: only an `error` blocks a build, and `where` (SQL) limits the rows checked."""
@@ -43,6 +53,11 @@ class Check(ABC):
         """What reports call this check."""
         return self.name or self.default_name()
 
+    @property
+    def other_tables(self) -> tuple[str, ...]:
+        """The tables that the check reads beside the one that it is declared on."""
+        return ()
+
     def violations(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
         """What fails the check in `rows`. Checks against another table look it up in `tables`."""
         return self.find(rows.where(self.where), tables)
@@ -119,66 +134,92 @@ class Satisfies(RowCheck):
 
 
 @dataclass(frozen=True)
-class Unique(Check):
-    """Fails each non-null value of `column` that is repeated, giving its `occurrences`."""
+class ValueCheck(Check):
+    """A check that judges each distinct value of `column`. All such checks of a column share one `tally`."""
 
     column: str
 
+    @abstractmethod
+    def is_broken(self) -> Column:
+        """Whether a row of the tally breaks the rule."""
+
+    def with_context(self, values: DataFrame, tables: Tables | None) -> DataFrame:
+        """The tally with whatever else `is_broken` needs."""
+        return values
+
+    def failures(self) -> Column:
+        """The number of violations, as an aggregate of the tally."""
+        return F.count_if(self.is_broken())
+
+    def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
+        return tally(rows, self.column).where(self.is_broken())
+
+
+@dataclass(frozen=True)
+class Unique(ValueCheck):
+    """Fails each non-null value of `column` that is repeated, giving its `occurrences`."""
+
     def default_name(self) -> str:
         return f"{self.column}_unique"
 
-    def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
-        return value_counts(rows.where(F.col(self.column).isNotNull()), self.column).where("occurrences > 1")
+    def is_broken(self) -> Column:
+        return F.col(self.column).isNotNull() & (F.col("occurrences") > 1)
 
 
 @dataclass(frozen=True)
-class PrimaryKey(Check):
+class PrimaryKey(ValueCheck):
     """Fails each value of `column` that is repeated or null, giving its `occurrences`."""
 
-    column: str
-
     def default_name(self) -> str:
         return f"{self.column}_primary_key"
 
-    def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
-        return value_counts(rows, self.column).where(F.col(self.column).isNull() | (F.col("occurrences") > 1))
+    def is_broken(self) -> Column:
+        return F.col(self.column).isNull() | (F.col("occurrences") > 1)
 
 
 @dataclass(frozen=True)
-class AcceptedValues(Check):
+class AcceptedValues(ValueCheck):
     """Fails each non-null value of `column` outside `values`, giving its `occurrences`."""
 
-    column: str
     values: Sequence
 
     def default_name(self) -> str:
         return f"{self.column}_accepted_values"
 
-    def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
-        value = F.col(self.column)
-        return value_counts(rows.where(value.isNotNull() & ~value.isin(*self.values)), self.column)
+    def is_broken(self) -> Column:
+        return F.col(self.column).isNotNull() & ~F.col(self.column).isin(*self.values)
 
 
 @dataclass(frozen=True)
-class Relationship(Check):
+class Relationship(ValueCheck):
     """Fails the rows whose non-null `column` is not in the table `parent`, by default under the same name."""
 
-    column: str
     parent: str
     parent_column: str | None = None
 
+    @property
+    def other_tables(self) -> tuple[str, ...]:
+        return (self.parent,)
+
     def default_name(self) -> str:
         return f"{self.column}_relationship"
 
+    def is_broken(self) -> Column:
+        return F.col(self.column).isNotNull() & F.col(self._flag()).isNull()
+
+    def with_context(self, values: DataFrame, tables: Tables | None) -> DataFrame:
+        parents = self._parent_keys(tables).withColumn(self._flag(), F.lit(True))
+        return values.drop(self._flag()).join(parents, self.column, "left")
+
+    def failures(self) -> Column:
+        return sum_or_zero(F.when(self.is_broken(), F.col("occurrences")))
+
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
         children = rows.where(F.col(self.column).isNotNull())
         return lookup_join(children, self._parent_keys(tables), self.column, "left_anti")
 
-    def count_failures(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
-        """Counting needs no whole rows, so only one row per key is joined."""
-        children = value_counts(rows.where(self.where).where(F.col(self.column).isNotNull()), self.column)
-        orphans = children.join(self._parent_keys(tables), self.column, "left_anti")
-        return orphans.agg(sum_or_zero("occurrences").alias("failures"))
+    def _flag(self) -> str:
+        return f"_in_{self.parent}_{self.parent_column or self.column}"
 
     def _parent_keys(self, tables: Tables) -> DataFrame:
         return tables.read(self.parent).select(F.col(self.parent_column or self.column).alias(self.column)).distinct()
@@ -194,7 +235,7 @@ class RowCount(Check):
         return "row_count"
 
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
-        return rows.agg(F.count("*").alias("row_count")).where(F.col("row_count") != self.expected)
+        return rows.agg(sum_or_zero(copies_of(rows)).alias("row_count")).where(F.col("row_count") != self.expected)
 
 
 @dataclass(frozen=True)
@@ -210,12 +251,16 @@ class MatchesDeclaredCount(Check):
     parent: str
     declared: str
 
+    @property
+    def other_tables(self) -> tuple[str, ...]:
+        return (self.parent,)
+
     def default_name(self) -> str:
         return f"{self.declared}_matches"
 
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
         parents = tables.read(self.parent)
-        groups = rows.groupBy(self.key).agg(F.count("*").alias("counted"))
+        groups = tally(rows, self.key).withColumnRenamed("occurrences", "counted")
         # Two one-sided joins instead of a full outer join, which Spark cannot split on a hot key.
         compared = lookup_join(parents, groups, self.key)
         wrong = compared.where(F.col("counted").isNull() | (F.col("counted") != F.col(self.declared)))
@@ -223,3 +268,11 @@ class MatchesDeclaredCount(Check):
         return wrong.withColumn("has_parent", F.lit(True)).unionByName(
             orphans.withColumn("has_parent", F.lit(False)), allowMissingColumns=True
         )
+
+    def count_failures(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
+        """Counting needs no whole rows, so both sides are aggregated and meet in a single join."""
+        parents = value_counts(tables.read(self.parent), self.key, self.declared)
+        groups = tally(rows.where(self.where), self.key).withColumnRenamed("occurrences", "counted")
+        wrong = F.col("counted").isNull() | (F.col("counted") != F.col(self.declared))
+        failures = F.when(F.col("occurrences").isNull(), 1).when(wrong, F.col("occurrences"))
+        return parents.join(groups, self.key, "full").agg(sum_or_zero(failures).alias("failures"))

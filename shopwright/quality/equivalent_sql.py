@@ -222,3 +222,80 @@ COLUMN_PROFILES = " UNION ALL ".join(
     for table in ("web_events", "shop_orders", "order_items", "products")
     for column, kind in map(str.split, SCHEMAS[table].split(", "))
 )
+
+HISTORY_FINDINGS = """
+WITH judged AS (
+    SELECT id, valid_from, valid_to,
+        id IS NULL OR valid_from IS NULL OR coalesce(valid_to <= valid_from, false) AS invalid
+    FROM center_history_archive),
+v AS (FROM judged WHERE NOT invalid),
+points AS (SELECT id, valid_from AS t FROM v UNION SELECT id, valid_to FROM v WHERE valid_to IS NOT NULL),
+spans AS (
+    SELECT id, t, lead(t) OVER (PARTITION BY id ORDER BY t) AS until,
+        (SELECT count(*) FROM v WHERE v.id = p.id AND valid_from <= t AND (valid_to IS NULL OR valid_to > t)) AS n
+    FROM points p),
+runs AS (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY t) - row_number() OVER (PARTITION BY id, least(n, 2) ORDER BY t)
+        AS run
+    FROM spans)
+SELECT id, 'invalid' AS problem, valid_from AS from_at, valid_to AS to_at, 1::BIGINT AS versions FROM judged WHERE invalid
+UNION ALL
+SELECT id, if(n = 0, 'gap', 'overlap') AS problem, min(t), last(until ORDER BY t), max(n)
+FROM runs WHERE n > 1 OR (n = 0 AND until IS NOT NULL) GROUP BY id, problem, run
+UNION ALL
+SELECT id, if(n = 0, 'no_open_version', 'several_open_versions'), NULL, NULL, n
+FROM (SELECT id, count(*) - count(valid_to) AS n FROM v GROUP BY 1) WHERE n <> 1"""
+
+STALE_PERIODS = " UNION ALL ".join(
+    f"""(
+    WITH hours AS (
+        SELECT unnest(generate_series(
+            date_trunc('hour', min(loaded_at)) + INTERVAL 1 HOUR, TIMESTAMPTZ '2025-04-01 00:00:00+00', INTERVAL 1 HOUR)) AS t
+        FROM {table}),
+    aged AS (
+        SELECT t, (epoch_us(t) - (SELECT epoch_us(max({column})) FROM {table} WHERE loaded_at < t)) / 3.6e9 AS age
+        FROM hours),
+    stale AS (SELECT *, t - to_hours(row_number() OVER (ORDER BY t)) AS run FROM aged WHERE coalesce(age > 12, true))
+    SELECT '{table}' AS source_name, '{column}' AS time_column, min(t) AS first_stale_at, max(t) AS last_stale_at,
+        count(*) FILTER (coalesce(age > 24, true)) AS error_hours, max(age) AS max_age_hours,
+        if(error_hours > 0, 'error', 'warn') AS status
+    FROM stale GROUP BY run)"""
+    for table in ("web_events", "shop_orders", "order_items")
+    for column in ("created_at", "loaded_at")
+    if column in SCHEMAS[table]
+)
+
+_ORDER_REFERENCE = {"order_id_relationship": f"FROM t WHERE {_UNKNOWN_ORDER}"}
+CHECKS_ON_RESTAGED_ORDERS = f"""{LIVE_MODELS}
+SELECT 'stg_orders' AS table_name, * FROM {_REPORTS["stg_orders"]}
+UNION ALL SELECT 'stg_order_items', *
+FROM {_report("stg_order_items", {}, {**_ORDER_REFERENCE, "order_details_match_order": _RECONCILIATION})}
+UNION ALL SELECT 'dim_orders', *
+FROM {_report("(FROM shop_orders UNION ALL FROM order_backfill)", _ORDER_REFERENCE, {})}"""
+
+
+def _failures(table: str, key: str, *needs: str) -> str:
+    """A table's failures by key, provided that no blocking check fails on the tables that it needs."""
+    offenders = {
+        "unexpected_order_status": "NULL, status",
+        "department_accepted_values": "NULL, department",
+        "order_details_match_order": "order_id, NULL",
+    }
+    found = " UNION ALL ".join(
+        f"SELECT '{name}', {offenders.get(name, f'{key}, NULL::TEXT')}, '{severity}' FROM ({violations})"
+        for severity, checks in zip(("error", "warn"), _CHECKS[table], strict=True)
+        for name, violations in checks.items()
+    )
+    passed = "".join(f" AND NOT EXISTS (FROM {_REPORTS[name]} WHERE status = 'error')" for name in needs)
+    return f"""(
+    WITH t AS (FROM {table})
+    SELECT '{table}' AS table_name, *, count(*) AS failures FROM ({found}) f(check_name, row_key, bad_value, severity)
+    WHERE ('{key}' <> 'order_item_id' OR NOT EXISTS (FROM order_items WHERE id IS NULL)) {passed} GROUP BY ALL)"""
+
+
+BUILD_FAILURES = f"""{LIVE_MODELS}
+FROM {_failures("stg_orders", "order_id")}
+UNION ALL FROM {_failures("stg_order_items", "order_item_id")}
+UNION ALL FROM {_failures("stg_products", "product_id")}
+UNION ALL FROM {_failures("order_items_products", "order_item_id", "stg_order_items", "stg_products")}
+UNION ALL FROM {_failures("dim_orders", "order_id", "stg_orders", "stg_order_items", "stg_products")}"""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.quality.checks import Check, Tables
+from shopwright.quality.checks import AcceptedValues, Check, MatchesDeclaredCount, Tables
 from shopwright.quality.runner import failing_rows
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Warehouse
@@ -17,9 +17,28 @@ def audit_table(table_name: str) -> Table:
 
 
 def store_failures(warehouse: Warehouse, tables: Tables, table_name: str, checks: Sequence[Check], run: int) -> None:
-    """Add the whole failing rows, with `run` and `check_name`. Storing a run again adds nothing."""
+    """Add the offending rows or values, with `run` and `check_name`. Storing a run again replaces its failures."""
+    audit = audit_table(table_name)
     failures = failing_rows(tables.read(table_name), {check.label: check for check in checks}, "check_name", tables)
-    warehouse.append_batch(audit_table(table_name), failures, run)
+    if warehouse.exists(audit.name):
+        failures = failures.unionByName(warehouse.read(audit.name).drop("run").limit(0), allowMissingColumns=True)
+    warehouse.append_batch(audit, failures, run)
+
+
+def failures_by_key(warehouse: Warehouse, table_name: str, key: str, checks: Sequence[Check], run: int) -> DataFrame:
+    """One run's stored `failures` per check and `row_key`, or per `bad_value` where a list of values was broken."""
+    stored = warehouse.read(audit_table(table_name).name).where(F.col("run") == run)
+    name, present = F.col("check_name"), stored.columns
+    row_key, bad_value = F.col(key), F.lit(None).cast("string")
+    for check in checks:
+        if isinstance(check, AcceptedValues) and check.column in present:
+            bad_value = F.when(name == check.label, F.col(check.column).cast("string")).otherwise(bad_value)
+        elif isinstance(check, MatchesDeclaredCount) and check.key in present:
+            row_key = F.when(name == check.label, F.col(check.key)).otherwise(row_key)
+    blocking = name.isin([check.label for check in checks if check.severity == "error"])
+    severity = F.when(blocking, "error").otherwise("warn").alias("severity")
+    groups = stored.groupBy(name, row_key.alias("row_key"), bad_value.alias("bad_value"), severity)
+    return groups.agg(F.count("*").alias("failures"))
 
 
 def compare_runs(warehouse: Warehouse, table_name: str, key: str, first_run: int, second_run: int) -> DataFrame:

@@ -1,9 +1,9 @@
-"""Whether the event source is recent enough to build on, judged by the age of its newest event."""
+"""Whether a source is recent enough to build on, judged by the age of its newest row."""
 
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopwright.functions.times import HOUR, elapsed, interval, time_bucket
@@ -31,23 +31,25 @@ class FreshnessRule:
 EVENT_FRESHNESS = FreshnessRule()
 
 
-def require_fresh(events: DataFrame, now: datetime, rule: FreshnessRule = EVENT_FRESHNESS) -> str:
-    """Judge `events` at the time `now`. Returns pass or warn, and raises StaleSource for an error.
+def require_fresh(
+    events: DataFrame, now: datetime, rule: FreshnessRule = EVENT_FRESHNESS, column: str = "created_at"
+) -> str:
+    """Judge `events` by their time `column` at the time `now`. Returns pass or warn, and raises StaleSource for an error.
 
     Events too old to avert an error cannot change the verdict, so the scan skips them.
     """
-    recent = events.where(F.col("created_at") >= now - rule.error_after * HOUR)
-    newest = recent.agg(F.lit(now).alias("checked_at"), F.max("created_at").alias("max_created_at"))
+    recent = events.where(F.col(column) >= now - rule.error_after * HOUR)
+    newest = recent.agg(F.lit(now).alias("checked_at"), F.max(column).alias("max_created_at"))
     status = rule.judge(newest).select("status").first().status
     if status == "error":
         raise StaleSource(f"there is no event from the last {rule.error_after} hours")
     return status
 
 
-def newest_by_hour(deliveries: DataFrame) -> DataFrame:
-    """The newest event time that arrived during each hour, under the full hour `checked_at` that ends it."""
+def newest_by_hour(deliveries: DataFrame, column: str = "created_at") -> DataFrame:
+    """The newest time in `column` that arrived during each hour, under the full hour `checked_at` that ends it."""
     checked_at = (time_bucket("loaded_at", HOUR) + interval(HOUR)).alias("checked_at")
-    return deliveries.groupBy(checked_at).agg(F.max("created_at").alias("max_created_at"))
+    return deliveries.groupBy(checked_at).agg(F.max(column).alias("max_created_at"))
 
 
 def hourly_freshness(
@@ -62,3 +64,22 @@ def hourly_freshness(
         .withColumn("max_created_at", F.max("max_created_at").over(periods_so_far("checked_at")))
     )
     return rule.judge(timeline.where(F.col("checked_at").between(first, last)))
+
+
+def stale_periods(rows: DataFrame, column: str, last: datetime, rule: FreshnessRule = EVENT_FRESHNESS) -> DataFrame:
+    """Each run of full hours, from the first arrival through `last`, in which `rows` were stale by their `column`."""
+    so_far, hour = periods_so_far("checked_at"), interval(HOUR)
+    holds_until = F.coalesce(F.lead("checked_at").over(Window.orderBy("checked_at")) - hour, F.lit(last))
+    arrivals = newest_by_hour(rows, column).where(F.col("checked_at") <= last)
+    known = arrivals.withColumns({"max_created_at": F.max("max_created_at").over(so_far), "until": holds_until})
+    hours = rule.judge(known.withColumn("checked_at", F.explode(F.sequence("checked_at", "until", hour))))
+    passes, errors = F.col("status") == "pass", F.count_if(F.col("status") == "error")
+    stale = hours.withColumn("passes_before", F.count_if(passes).over(so_far)).where(~passes)
+    periods = stale.groupBy("passes_before").agg(
+        F.min("checked_at").alias("first_stale_at"),
+        F.max("checked_at").alias("last_stale_at"),
+        errors.alias("error_hours"),
+        F.max("age_hours").alias("max_age_hours"),
+        F.when(errors > 0, "error").otherwise("warn").alias("status"),
+    )
+    return periods.drop("passes_before")

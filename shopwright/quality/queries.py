@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.functions.times import SECOND, elapsed, utc
-from shopwright.models.live import LiveModels
+from shopwright.models.live import CountedModels, LiveModels
 from shopwright.operators.reshape import stack, union_all
 from shopwright.quality import suite
 from shopwright.quality.checks import Between, Check, NotNull, PrimaryKey, RowCount, Unique
 from shopwright.quality.failures import compare_runs, store_failures
-from shopwright.quality.freshness import hourly_freshness, newest_by_hour
+from shopwright.quality.freshness import hourly_freshness, newest_by_hour, stale_periods
+from shopwright.quality.history import history_findings
 from shopwright.quality.profile import profile_columns
 from shopwright.quality.quarantine import PUBLISHED_ORDERS, QUARANTINED_ORDERS, quarantine_orders
 from shopwright.quality.runner import check_report, failing_rows
@@ -24,13 +25,20 @@ from shopwright.storage.warehouse import Warehouse
 FRESHNESS_PERIOD = (utc("2025-03-01"), utc("2025-04-01"))
 PROFILED_SOURCES = ("web_events", "shop_orders", "order_items", "products")
 
+# A source that is stale by arrival has an outage; one that is stale only by creation has no new business.
+WATCHED_TIMES = {
+    "web_events": ("created_at", "loaded_at"),
+    "shop_orders": ("created_at", "loaded_at"),
+    "order_items": ("loaded_at",),
+}
+
 # Each model that joins, and the input whose rows it must neither multiply nor lose.
 SAME_GRAIN = {"order_items_products": "stg_order_items", "dim_orders": "stg_orders"}
 
 
 def check_suite_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """All 68 checks over the tables that the live sources give, each with its severity, failures and status."""
-    return check_report(_live(spark, source_dir), suite.SUITE)
+    return check_report(CountedModels(Sources(spark, source_dir)), suite.SUITE)
 
 
 def orders_check_report(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -160,7 +168,7 @@ def check_order_reconciliation(spark: SparkSession, source_dir: str) -> DataFram
 
 def check_row_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """The joined models, backfill included, that do not have exactly one row per row of their main input."""
-    models = _backfilled(spark, source_dir)
+    models = CountedModels(Sources(spark, source_dir).with_backfill())
 
     def miscounted(table: str, main_input: str) -> DataFrame:
         check = RowCount(models.read(main_input).count())
@@ -192,6 +200,21 @@ def source_freshness(spark: SparkSession, source_dir: str) -> DataFrame:
     return hourly_freshness(newest_by_hour(Sources(spark, source_dir)["web_events"]), *FRESHNESS_PERIOD)
 
 
+def source_stale_periods(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The periods in which each source was over 12 hours old (an error over 24), by each of its watched times."""
+    sources, last = Sources(spark, source_dir), FRESHNESS_PERIOD[1]
+    periods = {
+        name: stack("time_column", {column: stale_periods(sources[name], column, last) for column in columns})
+        for name, columns in WATCHED_TIMES.items()
+    }
+    return stack("source_name", periods)
+
+
+def center_history_check(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The invalid rows, gaps, overlaps and wrongly open versions in the older system's history of the centers."""
+    return history_findings(Sources(spark, source_dir)["center_history_archive"])
+
+
 def source_scan(spark: SparkSession, source_dir: str) -> DataFrame:
     """What has been delivered: each raw table's rows, and its first and last arrival where it records any."""
     sources = Sources(spark, source_dir)
@@ -220,7 +243,8 @@ def _backfilled(spark: SparkSession, source_dir: str) -> LiveModels:
 
 
 def _table_report(spark: SparkSession, source_dir: str, table_name: str) -> DataFrame:
-    return check_report(_backfilled(spark, source_dir), suite.checks_of(table_name)).drop("table_name")
+    models = CountedModels(Sources(spark, source_dir).with_backfill())
+    return check_report(models, suite.checks_of(table_name)).drop("table_name")
 
 
 def _by_column(checks: Iterable[Check]) -> dict[str, Check]:

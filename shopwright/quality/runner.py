@@ -1,14 +1,16 @@
 """Evaluates declared checks: as a report, as a gate, or as the rows that fail."""
 
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.columns import sum_or_zero
 from shopwright.operators.reshape import union_all
-from shopwright.quality.checks import Check, RowCheck, Tables
+from shopwright.quality.checks import Check, RowCheck, Tables, ValueCheck, copies_of, tally
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +62,7 @@ def raise_on_error(results: Iterable[CheckResult]) -> None:
 def failing_rows(rows: DataFrame, checks: Mapping[str, Check], tag: str, tables: Tables | None = None) -> DataFrame:
     """Each row once per check that it fails, after a column `tag` holding that check's key in `checks`.
 
-    Works for the checks whose violations are whole rows: row checks and relationships.
+    Row checks and relationships give whole rows. Other checks give their own columns, and nulls in the rest.
     """
     row_checks = {key: check for key, check in checks.items() if isinstance(check, RowCheck)}
     parts = [
@@ -72,20 +74,40 @@ def failing_rows(rows: DataFrame, checks: Mapping[str, Check], tag: str, tables:
         failed = [F.when(check.fails(), key) for key, check in row_checks.items()]
         offenders = rows.where(F.coalesce(*failed).isNotNull())
         parts.append(offenders.select(F.explode(F.array(*failed)).alias(tag), "*").where(F.col(tag).isNotNull()))
-    return union_all(parts)
+    return union_all(parts, fill=True)
 
 
 def _count_failures(tables: Tables, name: str, checks: Sequence[Check]) -> DataFrame:
-    """All row checks of a table are counted in one aggregation; every other check needs its own."""
+    """The table is read once per column with value checks, and its row checks are counted in the first such pass."""
     rows = tables.read(name)
-    row_counts = [_entry(check, F.count_if(check.fails())) for check in checks if isinstance(check, RowCheck)]
+    by_column = defaultdict(list)
+    for check in checks:
+        if isinstance(check, ValueCheck):
+            by_column[check.column, check.where].append(check)
+    waiting = {f"_failed_{n}": check for n, check in enumerate(checks) if isinstance(check, RowCheck)}
+
+    def row_counts() -> list[Column]:
+        return [F.sum(F.when(check.fails(), copies_of(rows))).alias(count) for count, check in waiting.items()]
+
+    def row_entries() -> list[Column]:
+        return [_entry(check, sum_or_zero(count)) for count, check in waiting.items()]
+
     parts = [
         check.count_failures(rows, tables).select(F.array(_entry(check, F.col("failures"))).alias("entries"))
         for check in checks
-        if not isinstance(check, RowCheck)
+        if not isinstance(check, RowCheck | ValueCheck)
     ]
-    if row_counts:
-        parts.append(rows.agg(F.array(*row_counts).alias("entries")))
+    for (column, scope), value_checks in by_column.items():
+        counts, entries = [], []
+        if scope == Check.where:
+            counts, entries, waiting = row_counts(), row_entries(), {}
+        values = tally(rows.where(scope), column, *counts)
+        for check in value_checks:
+            values = check.with_context(values, tables)
+            entries.append(_entry(check, check.failures()))
+        parts.append(values.agg(F.array(*entries).alias("entries")))
+    if waiting:
+        parts.append(rows.agg(*row_counts()).agg(F.array(*row_entries()).alias("entries")))
     return union_all(parts).select(F.inline("entries"))
 
 

@@ -120,3 +120,13 @@ SUITE: Suite = {
 def checks_of(*table_names: str) -> Suite:
     """The part of the suite that covers the named tables, or all of it."""
     return {name: SUITE[name] for name in table_names or SUITE}
+
+
+def checks_pointing_at(*table_names: str) -> Suite:
+    """The checks of other tables that read one of the named ones: references to it, and reconciliations with it."""
+    inbound = {
+        name: [check for check in checks if set(check.other_tables) & set(table_names)]
+        for name, checks in SUITE.items()
+        if name not in table_names
+    }
+    return {name: checks for name, checks in inbound.items() if checks}

@@ -1,6 +1,6 @@
 """What the CSV loader returns, stated in DuckDB's SQL for files without line breaks inside quotes."""
 
-_FOUR_FIELDS = '^"?([^,"]*)"?,("(?:[^"]|"")*"|[^,]*),"?([^,"]*)"?,"?([^,"]*)"?$'
+_FOUR_FIELDS = '^"?([^,"]*)"?,("(?:[^"]|"")*"|[^,"\\r][^,\\r]*|),"?([^,"]*)"?,"?([^,"]*)"?$'
 
 CSV_RECORDS = rf"""
 WITH lines AS (

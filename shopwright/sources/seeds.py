@@ -1,6 +1,6 @@
 """Hand-kept CSV files. Types are declared, never guessed, and one bad record rejects its whole file."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -15,12 +15,20 @@ CENTER_SEED_FILE = "centers_new.csv"
 # Matches a quoted field, which is kept as it is, or else the carriage return of a CRLF line end.
 _CARRIAGE_RETURN_OUTSIDE_QUOTES = r'("[^"]*")|\r(?=\n)'
 
+# How a field may be written. Spark alone would also take 1.5d or 0x1p3 for numbers, and close an open quote.
+_TEXT = r'"(?:[^"]++|"")*+"|[^,"\r\n][^,\r\n]*+'
+_NUMBERS = {
+    "bigint": r"[-+]?\d++",
+    "double": r" *+[-+]?(?:(?:\d++\.?\d*+|\.\d++)(?:[eE][-+]?\d++)?|NaN|Inf(?:inity)?) *+",
+}
+
 
 def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read the CSV files under `path` into `file_path`, `accepted` and the columns of `schema`.
 
     A file is rejected if its first line is not exactly the declared header, if a record has too few or
-    too many fields, or if a value does not parse. It then gives one row of nulls instead of its records.
+    too many fields, if a value does not parse, if a quote is left open, or if a line ends in neither LF nor
+    CRLF. It then gives one row of nulls instead of its records.
     """
     columns = StructType.fromDDL(schema).names
     file_path = F.col("_metadata.file_path").alias("file_path")
@@ -36,8 +44,8 @@ def read_csv_files(spark: SparkSession, path: str, schema: str) -> DataFrame:
     # Spark validates only the columns that a query reads, so parse all of them once.
     records = checkpoint(parsed.select(file_path, "*"))
     texts = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
-    wrong_header = texts.where(F.regexp_extract("value", r"^[^\r\n]*", 0) != ",".join(columns)).select(file_path)
-    rejected = records.where(F.col("_malformed").isNotNull()).select("file_path").union(wrong_header).distinct()
+    misspelt = texts.where(~_is_well_formed(StructType.fromDDL(schema))).select(file_path)
+    rejected = records.where(F.col("_malformed").isNotNull()).select("file_path").union(misspelt).distinct()
     accepted = lookup_join(records, rejected, "file_path", "left_anti")
     return accepted.select("file_path", F.lit(True).alias("accepted"), *columns).unionByName(
         rejected.withColumn("accepted", F.lit(False)), allowMissingColumns=True
@@ -65,7 +73,14 @@ def center_seed(sources: Sources, required: bool = False) -> DataFrame:
     file = sources["center_csv_files"].where(F.col("file_name") == CENTER_SEED_FILE)
     if required and file.isEmpty():
         raise RejectedWrite(f"{CENTER_SEED_FILE} is missing")
-    parsed = read_csv_texts(file, CENTER_SCHEMA)
+    parsed = checkpoint(read_csv_texts(file, CENTER_SCHEMA))
     if required and not parsed.where(~F.col("accepted")).isEmpty():
         raise RejectedWrite(f"{CENTER_SEED_FILE} is malformed")
     return parsed.where("accepted").drop("file_name", "accepted")
+
+
+def _is_well_formed(schema: StructType) -> Column:
+    """Whether the text `value` is the header and then nothing but records and blank lines."""
+    numbers = (_NUMBERS.get(column.dataType.simpleString()) for column in schema)
+    record = ",".join(f'(?:"(?:{number})?"|{number})?' if number else f"(?:{_TEXT})?" for number in numbers)
+    return F.col("value").rlike(rf"\A\Q{','.join(schema.names)}\E(?:\r?\n(?:{record})?(?=\r?\n|\z))*+\z")

@@ -35,6 +35,10 @@ SCHEMAS = {
     "order_item_backfill": _ITEMS,
     "product_backfill": _PRODUCTS,
     "center_extracts": "id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE, extracted_at TIMESTAMP",
+    "center_history_archive": (
+        "id BIGINT, name STRING, latitude DOUBLE, longitude DOUBLE, scd_id STRING, updated_at TIMESTAMP, "
+        "valid_from TIMESTAMP, valid_to TIMESTAMP"
+    ),
     "product_extracts": (
         "id BIGINT, cost DOUBLE, retail_price DOUBLE, department STRING, brand STRING, "
         "updated_at TIMESTAMP, extracted_at TIMESTAMP"
@@ -42,7 +46,7 @@ SCHEMAS = {
     "center_csv_files": "file_name STRING, csv_text STRING",
 }
 
-# The column in which the loader notes when a row came. Today's catalog and the CSV files have none.
+# The column in which the loader notes when a row came. Today's catalog, the archive and the CSV files have none.
 ARRIVAL_COLUMNS = {
     name: column for name, schema in SCHEMAS.items() for column in ("loaded_at", "extracted_at") if column in schema
 }
@@ -56,6 +60,9 @@ BACKFILLS = {
     "products": "product_backfill",
 }
 
+# By default a stream skips files dated a week before the newest, as a restored backfill may be.
+_ANY_AGE = "10000000d"
+
 
 class Sources:
     """The raw tables in one folder, each a Parquet file or directory called `<name>.parquet`."""
@@ -71,14 +78,20 @@ class Sources:
         return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
 
     def stream(self, name: str) -> DataFrame:
-        """A table as a stream of the files that land in it."""
+        """A table as a stream of the files that land in it, however old their dates are."""
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", _ANY_AGE)
         # The braces make the path a pattern, which Spark accepts for a single file as well as a directory.
-        return self.spark.readStream.schema(SCHEMAS[name]).parquet(f"{self.folder}/{{{name}.parquet}}")
+        return reader.parquet(f"{self.folder}/{{{name}.parquet}}")
 
     def replacing(self, **tables: DataFrame) -> "Sources":
         """These sources, with the given DataFrames standing in for the tables of the same name."""
         return Sources(self.spark, self.folder, {**self._replaced, **tables})
 
+    def as_of(self, moment: datetime) -> "Sources":
+        """These sources as they stood at `moment`: the rows loaded before it, and the extracts taken by then."""
+        was_there = {"loaded_at": F.col("loaded_at") < moment, "extracted_at": F.col("extracted_at") <= moment}
+        return self.replacing(**{name: self[name].where(was_there[time]) for name, time in ARRIVAL_COLUMNS.items()})
+
     def with_backfill(self, *names: str) -> "Sources":
         """These sources, with its backfill appended to each named table, by default to all that have one."""
         return self.replacing(
@@ -86,6 +99,11 @@ class Sources:
         )
 
 
+def read_undeclared(spark: SparkSession, location: str) -> DataFrame:
+    """A source with whatever columns and types its files have. Files that lack a column read as null there."""
+    return configure(spark).read.parquet(location, mergeSchema=True)
+
+
 def read_sources(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     """The named raw tables of `folder`, in that order."""
     sources = Sources(spark, folder)

@@ -1,12 +1,16 @@
 """Registers stored tables in Spark's catalog, so that SQL users find them by name with their comments."""
 
 import hashlib
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from shopwright.functions.columns import quoted
 
+# The directory name that Spark gives to the null value of a partition column.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 _FINGERPRINT = "shopwright.definition"
 
 
@@ -28,11 +32,18 @@ class Database:
         return f"{quoted(self.name)}.{quoted(table)}"
 
     def register_table(
-        self, table: str, location: str, schema: StructType, description: str, partition_by: str | None
+        self,
+        table: str,
+        location: str,
+        schema: StructType,
+        description: str,
+        partition_by: str | None,
+        written: Collection[str] | None = None,
     ) -> None:
         """Point the catalog entry of `table` at the Parquet files in `location`.
 
-        An entry whose definition has not changed is only refreshed, so it keeps its grants.
+        An entry whose definition has not changed is only refreshed, so it keeps its grants. If its partitions
+        are all still there, naming the directories that were `written` spares a listing of the others.
         """
         self.create()
         name = self.qualified(table)
@@ -42,6 +53,7 @@ class Database:
             f"COMMENT {_literal(description)} LOCATION {_literal(location)}"
         )
         fingerprint = hashlib.sha256(definition.encode()).hexdigest()
+        registered = None
         if self.spark.catalog.tableExists(name):
             registered = dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect()).get(_FINGERPRINT)
             if registered is None:
@@ -51,8 +63,10 @@ class Database:
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {name} {definition} TBLPROPERTIES ('{_FINGERPRINT}' = '{fingerprint}')"
         )
-        if partition_by:
+        if partition_by and (written is None or registered != fingerprint):
             self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        elif partition_by and written:
+            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(map(_partition, written))}")
         self.spark.catalog.refreshTable(name)
 
     def register_alias(self, alias: str, table: str, description: str) -> None:
@@ -63,5 +77,10 @@ class Database:
         )
 
 
+def _partition(directory: str) -> str:
+    column, _, value = directory.partition("=")
+    return f"PARTITION ({quoted(column)} = {'NULL' if value == NULL_PARTITION else _literal(value)})"
+
+
 def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -1,4 +1,4 @@
-"""Small JSON files beside the tables, on whatever file system Spark itself is set up to use."""
+"""Folders of tables and the small JSON files beside them, on whatever file system Spark itself is set up to use."""
 
 import json
 from collections.abc import Iterator
@@ -30,6 +30,23 @@ class Folder:
         """Whether there is a file or folder called `name`."""
         return self._system.exists(self._path(name))
 
+    def children(self, name: str) -> list[str]:
+        """The data files and partition directories in a folder, in order; none if there is no such folder."""
+        listed = self._system.listStatus(self._path(name)) if self.exists(name) else []
+        return sorted(child for entry in listed if not (child := entry.getPath().getName()).startswith(("_", ".")))
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder, or move its children over if `target` exists. A repeat completes a partial move."""
+        if not self.exists(source):
+            return
+        if not self.exists(target):
+            self._system.mkdirs(self._path(target).getParent())
+            if not self._system.rename(self._path(source), self._path(target)):
+                raise OSError(f"{self.url(source)} could not be moved to {self.url(target)}")
+        elif self._system.getFileStatus(self._path(source)).isDirectory():
+            for child in self.children(source):
+                self.move(f"{source}/{child}", f"{target}/{child}")
+
     def read_json(self, name: str) -> Any:
         """The contents of a JSON file, or None if there is no such file."""
         if self.exists(name):

@@ -13,13 +13,17 @@ from shopwright.storage.contract import Contract, RejectedWrite
 
 @dataclass(frozen=True)
 class Table:
-    """A table's name, the descriptions stored with it, its partition column and its contract."""
+    """A table's name, the descriptions stored with it, its partition column and its contract.
+
+    Where rows are found by ranges of their ids, a range is `ids_per_range` wide unless the warehouse says otherwise.
+    """
 
     name: str
     description: str = ""
     column_docs: Mapping[str, str] = field(default_factory=dict)
     partition_by: str | None = None
     contract: Contract | None = None
+    ids_per_range: int = 2048
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", self.name):

@@ -1,30 +1,32 @@
 """A destination folder of Parquet tables that jobs can change safely and restart on.
 
-Spark's overwrite is not atomic, and it cannot read the files that it replaces. So new contents for
-an existing table go to a staging folder first, are noted in the table's JSON record, and only then
-are copied in. A job that stops before the note leaves the old table; one that stops after it is
-completed by `resume`. Each table must have one writer at a time.
+Spark's overwrite is not atomic, and it cannot read the files that it replaces. So new rows are written
+once to a staging folder, noted in the table's JSON record, and then swapped in by renaming directories.
+A job that stops before the note leaves the old table; one that stops after it is completed by `resume`.
+What was replaced is kept under `_replaced`. Each table must have one writer at a time.
 """
 
+import re
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass
 from datetime import date
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from shopwright.functions.columns import is_among
 from shopwright.session import configure, scratch_folder
-from shopwright.storage.catalog import Database
+from shopwright.storage.catalog import NULL_PARTITION, Database
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.files import Folder
 from shopwright.storage.table import Table
 
 Partition = date | int | None
 
-# The directory name that Spark gives to the null value of a partition column.
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A partition that holds the files of this many writes is rewritten as one.
+COMPACT_AFTER_WRITES = 16
 
 
 class TableUnavailable(LookupError):
@@ -47,19 +49,24 @@ class TableRecord:
     partition_by: str | None = None
     last_batch: tuple[str, int] | None = None
     alias_of: str | None = None
-    # Set while staged rows wait to be copied in. `emptied` lists the partition directories that the
-    # write leaves without rows, or is None if the staged rows replace the whole table.
+    # For each partition of a table that is merged into by id, the id ranges that it may hold.
+    id_ranges: dict[str, list[int]] | None = None
+    # Set while staged rows wait to be swapped in. `outgoing` lists the directories that have yet to make way.
     staged: str | None = None
-    emptied: list[str] | None = None
+    outgoing: list[str] | None = None
 
 
 class Warehouse:
-    """The tables under `root`. With a `database`, SQL users can also read them through the catalog."""
+    """The tables under `root`. With a `database`, SQL users can also read them through the catalog.
 
-    def __init__(self, spark: SparkSession, root: str, database: str | None = None):
+    `ids_per_range` sizes the partitions of new tables that are laid out by id. Make it about a day's worth of ids.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, database: str | None = None, ids_per_range: int | None = None):
         self.spark = configure(spark)
         self.folder = Folder(spark, root)
         self.database = Database(spark, database, self.folder.root) if database else None
+        self.ids_per_range = ids_per_range
 
     @classmethod
     def scratch(cls, spark: SparkSession, label: str, in_catalog: bool = False) -> "Warehouse":
@@ -85,7 +92,19 @@ class Warehouse:
             raise TableUnavailable(f"{name} has not been written to {self.folder.root}")
         if record.staged:
             raise TableUnavailable(f"{name} is half-written; start the job that writes it again")
-        return self._read_folder(name, record)
+        return self.spark.read.schema(StructType.fromJson(record.schema)).parquet(self.folder.url(name))
+
+    def id_range(self, table: Table, key: str) -> Column:
+        """The number of the range in which `table` keeps the id in the column `key`. A table's ranges never change."""
+        layout_file = f"_tables/{table.name}.ranges.json"
+        width = self.folder.read_json(layout_file)
+        if width is None:
+            self.folder.write_json(layout_file, width := self.ids_per_range or table.ids_per_range)
+        return F.call_function("div", F.col(key), F.lit(width))
+
+    def read_beside(self, table: Table, rows: DataFrame, key: str) -> DataFrame:
+        """Those partitions of a table laid out by `id_range` that could hold a `key` of `rows`."""
+        return self.read(table.name).where(is_among(table.partition_by, partitions_of(rows, self.id_range(table, key))))
 
     def has_applied(self, name: str, batch: Batch) -> bool:
         """Whether the table already holds `batch`. An interrupted write is completed first.
@@ -101,40 +120,50 @@ class Warehouse:
         return batch.number <= number
 
     def resume(self, name: str) -> TableRecord:
-        """Copy in the rows that wait in staging, if any. Repeating a partial copy is harmless."""
+        """Swap in the rows that wait in staging, if any. Repeating a partial swap is harmless."""
         record = self.record(name)
         if record.staged:
-            self.copy_in(name, self._read_folder(record.staged, record), record)
-            record.staged = record.emptied = None
-            self._save(name, record)
+            self._swap(name, record)
         return record
 
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
         """Make `rows` the table's whole contents. If they fail to compute, the old contents stay."""
         rows = table.prepare(rows)
-        record = _new_record(table, rows, batch)
-        if self.exists(table.name):
-            self._write_through_staging(table.name, rows, record, None)
-        else:
-            self._claim(table.name)
-            self.copy_in(table.name, rows, record)
-            self._save(table.name, record)
+        self._write(table.name, rows, _new_record(table, rows, batch))
 
     def replace_partitions(
-        self, table: Table, rows: DataFrame, outdated: Collection[Partition] = (), batch: Batch | None = None
+        self,
+        table: Table,
+        rows: DataFrame,
+        outdated: Collection[Partition] = (),
+        batch: Batch | None = None,
+        id_ranges: dict[str, list[int]] | None = None,
     ) -> None:
         """Replace the partitions that occur in `rows`, and those in `outdated` even if they get no rows.
 
         Other partitions keep their files. `rows` may be computed from the table and may add columns.
+        The record keeps `id_ranges` until the next write.
         """
         stored = self.resume(table.name)
-        if stored.schema is None:
-            self.replace(table, rows, batch)
-            return
         rows = table.prepare(rows)
         _require_stored_columns(stored, rows)
         record = _new_record(table, rows, batch or stored.last_batch)
-        self._write_through_staging(table.name, rows, record, outdated)
+        record.id_ranges = id_ranges
+        self._write(table.name, rows, record, outdated if stored.schema else None)
+
+    def add_rows(self, table: Table, rows: DataFrame, batch: Batch, outdated: Collection[Partition] = ()) -> None:
+        """Add `rows` to their partitions, once per `batch`. Stored rows stay unwritten, but those in `outdated` go."""
+        if self.has_applied(table.name, batch):
+            return
+        stored = self.record(table.name)
+        rows = table.prepare(rows)
+        _require_stored_columns(stored, rows)
+        record = _new_record(table, rows, batch)
+        written = self._write(table.name, rows, record, outdated if stored.schema else None, adding=True)
+        crowded = [directory for directory in written if self._writes_in(table, directory) >= COMPACT_AFTER_WRITES]
+        if crowded:
+            reader = self.spark.read.schema(rows.schema).option("basePath", self.folder.url(table.name))
+            self.replace_partitions(table, reader.parquet(*(self.folder.url(f"{table.name}/{d}") for d in crowded)))
 
     def append_batch(self, table: Table, rows: DataFrame, number: int) -> None:
         """Store `rows` as partition `number` of a table with one partition per batch.
@@ -144,8 +173,9 @@ class Warehouse:
         rows = table.prepare(rows.withColumn(table.partition_by, F.lit(number).cast("long")))
         _require_stored_columns(self.record(table.name), rows)
         self._claim(table.name)
-        self._write_partition(table.name, _directory(table.partition_by, number), rows.drop(table.partition_by))
-        self._save(table.name, _new_record(table, rows, None))
+        directory = _directory(table.partition_by, number)
+        rows.drop(table.partition_by).write.mode("overwrite").parquet(self.folder.url(f"{table.name}/{directory}"))
+        self._save(table.name, _new_record(table, rows, None), [directory])
 
     def publish_versions(self, table: Table, versions: Mapping[int, DataFrame], latest: int | None = None) -> None:
         """Store each version as `<name>_v<number>`; the bare name serves `latest`, by default the highest."""
@@ -157,44 +187,51 @@ class Warehouse:
             raise TableUnavailable(f"{served} is declared the latest version but has not been written")
         self._save(table.name, TableRecord(description=table.description, alias_of=served))
 
-    def copy_in(self, name: str, rows: DataFrame, record: TableRecord) -> None:
-        """Overwrite the table's files with `rows`: the one step of a write that is not atomic."""
-        if record.partition_by is None:
-            rows.write.mode("overwrite").parquet(self.folder.url(name))
-            return
-        # Rebalancing gives each partition few files, yet splits a busy one over many tasks.
-        (
-            rows.hint("rebalance", record.partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static" if record.emptied is None else "dynamic")
-            .partitionBy(record.partition_by)
-            .parquet(self.folder.url(name))
-        )
-        for directory in record.emptied or ():
-            self._write_partition(name, directory, rows.drop(record.partition_by).limit(0))
-
-    def _write_through_staging(
-        self, name: str, rows: DataFrame, record: TableRecord, outdated: Collection[Partition] | None
-    ) -> None:
-        with self.folder.staging_folder() as staged:
-            rows.write.mode("append").parquet(self.folder.url(staged))
-            record.staged = staged
-            record.emptied = None if outdated is None else self._left_empty(record, outdated)
+    def move_in(self, staged: str, name: str) -> None:
+        """Move staged files into the table's folder: the one step of a write that is not atomic."""
+        self.folder.move(staged, name)
+
+    def _write(
+        self,
+        name: str,
+        rows: DataFrame,
+        record: TableRecord,
+        outdated: Collection[Partition] | None = None,
+        adding: bool = False,
+    ) -> list[str]:
+        """Stage `rows` and swap them in, for the whole table if `outdated` is None. Returns the partitions changed."""
+        self._claim(name)
+        with self.folder.staging_folder() as staging:
+            record.staged = f"{staging}/rows"
+            # Rebalancing gives each partition few files, yet splits a busy one over many tasks.
+            arranged = rows.hint("rebalance", record.partition_by) if record.partition_by else rows
+            arranged.write.parquet(self.folder.url(record.staged), partitionBy=record.partition_by)
+            if outdated is None:
+                written, cleared, record.outgoing = [], {name}, [name]
+            else:
+                written = self.folder.children(record.staged)
+                cleared = {_directory(record.partition_by, value) for value in outdated}.union([] if adding else written)
+                record.outgoing = [f"{name}/{directory}" for directory in cleared]
+            # A first write is not noted, so that a table never exists before it is whole.
+            if self.exists(name):
+                self._save(name, record)
+            self._swap(name, record, written if cleared.issubset(written) else None)
+        return written
+
+    def _swap(self, name: str, record: TableRecord, written: list[str] | None = None) -> None:
+        for directory in record.outgoing or ():
+            self.folder.move(directory, f"_replaced/{record.staged.split('/')[1]}/{directory}")
+        record.outgoing = None
+        if self.exists(name):
             self._save(name, record)
-            self.resume(name)
-
-    def _left_empty(self, record: TableRecord, outdated: Collection[Partition]) -> list[str]:
-        """A dynamic overwrite passes over partitions that get no rows, which would keep their old ones."""
-        if not outdated:
-            return []
-        filled = self._read_folder(record.staged, record).select(record.partition_by).distinct().collect()
-        return [_directory(record.partition_by, value) for value in set(outdated) - {row[0] for row in filled}]
+        self.move_in(record.staged, name)
+        record.staged = None
+        self._save(name, record, written)
 
-    def _write_partition(self, name: str, directory: str, rows: DataFrame) -> None:
-        rows.write.mode("overwrite").parquet(self.folder.url(f"{name}/{directory}"))
-
-    def _read_folder(self, name: str, record: TableRecord) -> DataFrame:
-        return self.spark.read.schema(StructType.fromJson(record.schema)).parquet(self.folder.url(name))
+    def _writes_in(self, table: Table, directory: str) -> int:
+        """Spark names a file after its task and then after the write that made it."""
+        files = self.folder.children(f"{table.name}/{directory}")
+        return len({re.sub(r"^part-\d+|\..*", "", file) for file in files})
 
     def _claim(self, name: str) -> None:
         """Mark a new table's folder as ours, so that a write never lands on somebody else's files."""
@@ -204,17 +241,22 @@ class Warehouse:
             raise RejectedWrite(f"{self.folder.url(name)} exists but is not a table of this warehouse")
         self._save(name, TableRecord())
 
-    def _save(self, name: str, record: TableRecord) -> None:
+    def _save(self, name: str, record: TableRecord, written: list[str] | None = None) -> None:
         if self.database and record.alias_of:
             self.database.register_alias(name, record.alias_of, record.description)
         elif self.database and record.schema and not record.staged:
             schema = StructType.fromJson(record.schema)
             self.database.register_table(
-                name, self.folder.url(name), schema, record.description, record.partition_by
+                name, self.folder.url(name), schema, record.description, record.partition_by, written
             )
         self.folder.write_json(_record_file(name), asdict(record))
 
 
+def partitions_of(rows: DataFrame, partition: Column | str) -> set[Partition]:
+    """The distinct values of a partition column. They are no more than the directories of a table."""
+    return {row[0] for row in rows.select(partition).distinct().collect()}
+
+
 def _record_file(name: str) -> str:
     return f"_tables/{name}.json"
 
@@ -226,7 +268,7 @@ def _new_record(table: Table, rows: DataFrame, last_batch: tuple[str, int] | Non
 def _directory(column: str, value: Partition) -> str:
     if not isinstance(value, Partition):
         raise TypeError(f"partitions are dates or whole numbers, not {value!r}")
-    return f"{column}={_NULL_PARTITION if value is None else value}"
+    return f"{column}={NULL_PARTITION if value is None else value}"
 
 
 def _require_stored_columns(stored: TableRecord, rows: DataFrame) -> None:

@@ -5,10 +5,10 @@ Each event counts once, as first delivered, and only if it came at most three da
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.columns import all_present
+from shopwright.functions.columns import all_present, is_among
 from shopwright.functions.links import brand_name
 from shopwright.functions.times import HOUR, interval, time_bucket, time_range
 from shopwright.models.events import is_purchase
@@ -17,8 +17,8 @@ from shopwright.operators.merge import MergeRule, added, merge_into
 from shopwright.operators.temporal import merge_spans
 from shopwright.session import checkpoint
 from shopwright.storage.table import Table
-from shopwright.storage.warehouse import Batch, Warehouse
-from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, first_deliveries, track_timely_events
+from shopwright.storage.warehouse import Batch, Warehouse, partitions_of
+from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, first_deliveries, timely_events
 from shopwright.streaming.job import StreamJob
 
 VISIT_TIMEOUT = timedelta(minutes=30)
@@ -28,15 +28,19 @@ BRAND_VIEWS = Table("brand_views_hourly", "Page views per brand and hour.", part
 VISITS = Table("user_visits", "Each user's spells of activity, across devices and sessions.", partition_by="end_date")
 CARTS = Table("session_carts", "Each session's cart, and whether it stands abandoned.", partition_by="first_seen")
 CART_PURCHASES = Table("session_purchases", "When each session bought something.", partition_by="batch")
+SESSION_DAYS = Table("session_days", "The day under which each session's cart is kept.", partition_by="bucket")
 
+# Session ids say nothing about their time, so a narrow index, spread by their hash, leads to their day.
+SESSION_BUCKETS = 32
 
-def _branded_events(stream: DataFrame, memory: timedelta | None = None) -> DataFrame:
-    return track_timely_events(stream.withColumn("brand_name", brand_name("uri")).drop("uri"), memory)
 
+def _branded_events(stream: DataFrame) -> DataFrame:
+    return timely_events(stream.withColumn("brand_name", brand_name("uri")).drop("uri"))
 
-def _count_brand_views(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
+
+def _count_brand_views(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     views = (
-        first_deliveries(tracked)
+        first_deliveries(warehouse, deliveries, batch)
         .where(all_present("brand_name"))
         .groupBy(time_bucket("created_at", HOUR).alias("hour_start"), "brand_name")
         .agg(F.count("*").alias("views"), F.count("user_id").alias("signed_in_views"))
@@ -47,32 +51,42 @@ def _count_brand_views(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -
     merge_into(warehouse, BRAND_VIEWS, views, rule, batch)
 
 
-def _extend_visits(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
+def _extend_visits(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     """Treat each new event as a visit of its own, and fuse it with the stored visits that it can reach."""
     if warehouse.has_applied(VISITS.name, batch):
         return
-    spans = checkpoint(
-        first_deliveries(tracked)
-        .where(all_present("user_id"))
-        .select(
-            "user_id",
-            F.col("created_at").alias("started_at"),
-            F.col("created_at").alias("ended_at"),
-            F.lit(1).alias("event_count"),
-            is_purchase().cast("int").alias("purchases"),
-        )
+    events = first_deliveries(warehouse, deliveries, batch).where(all_present("user_id"))
+    spans = events.select(
+        "user_id",
+        F.col("created_at").alias("started_at"),
+        F.col("created_at").alias("ended_at"),
+        F.lit(1).alias("event_count"),
+        is_purchase().cast("int").alias("purchases"),
     )
-    times = time_range(spans, "started_at")
-    reopened_days = []
+    times = time_range(events, "created_at")
+    reopened_days, neighbours = set(), spans.limit(0)
     if times and warehouse.exists(VISITS.name):
-        reachable = warehouse.read(VISITS.name).where(F.col("end_date") >= (times[0] - VISIT_TIMEOUT).date())
-        reopened_days = [row.end_date for row in reachable.select("end_date").distinct().collect()]
-        spans = spans.unionByName(reachable.drop("end_date"))
-    visits = merge_spans(spans, "user_id", "started_at", "ended_at", VISIT_TIMEOUT, ["event_count", "purchases"])
-    warehouse.replace_partitions(VISITS, visits.withColumn("end_date", F.to_date("ended_at")), reopened_days, batch)
+        recent = warehouse.read(VISITS.name).where(F.col("end_date") >= (times[0] - VISIT_TIMEOUT).date())
+        marked = checkpoint(_mark_reached(recent, events))
+        reopened_days = partitions_of(marked.where("reached"), "end_date")
+        spans = spans.unionByName(marked.where("reached").select(*spans.columns))
+        neighbours = marked.where(is_among("end_date", reopened_days) & ~F.col("reached")).select(*spans.columns)
+    fused = merge_spans(spans, "user_id", "started_at", "ended_at", VISIT_TIMEOUT, ["event_count", "purchases"])
+    visits = fused.unionByName(neighbours).withColumn("end_date", F.to_date("ended_at"))
+    warehouse.add_rows(VISITS, visits, batch, reopened_days)
+
+
+def _mark_reached(visits: DataFrame, events: DataFrame) -> DataFrame:
+    """Add `reached`: whether a visit lies within VISIT_TIMEOUT of the period of its user's new events."""
+    timeout = interval(VISIT_TIMEOUT)
+    periods = events.groupBy("user_id").agg(
+        (F.min("created_at") - timeout).alias("since"), (F.max("created_at") + timeout).alias("until")
+    )
+    joined = lookup_join(visits, periods, "user_id", where=F.expr("ended_at >= since AND started_at <= until"))
+    return joined.select(*visits.columns, all_present("since").alias("reached"))
 
 
-def _judge_carts(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
+def _judge_carts(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     """Judge every session that the batch touches anew.
 
     A cart stands abandoned until its purchase arrives, however late. A reminder should therefore go out
@@ -80,12 +94,13 @@ def _judge_carts(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None
     """
     if warehouse.has_applied(CARTS.name, batch):
         return
-    events = checkpoint(first_deliveries(tracked).where(all_present("session_id")))
+    events = first_deliveries(warehouse, deliveries, batch).where(all_present("session_id"))
     warehouse.append_batch(CART_PURCHASES, events.where(is_purchase()).select("session_id", "created_at"), batch.number)
     carts = checkpoint(_carts_so_far(warehouse, events))
+    warehouse.add_rows(SESSION_DAYS, carts.where("is_new").select("session_id", "first_seen", _bucket()), batch)
     abandoned = all_present("last_cart_at") & F.col("checked_out_at").isNull()
     judged = carts.join(_checkouts(warehouse, carts), "session_id", "left").withColumn("abandoned", abandoned)
-    merge_into(warehouse, CARTS, judged, MergeRule(["first_seen", "session_id"]), batch)
+    merge_into(warehouse, CARTS, judged.drop("is_new"), MergeRule(["first_seen", "session_id"]), batch)
 
 
 def _carts_so_far(warehouse: Warehouse, events: DataFrame) -> DataFrame:
@@ -100,16 +115,25 @@ def _carts_so_far(warehouse: Warehouse, events: DataFrame) -> DataFrame:
         F.lit(None).cast("date").alias("first_seen"),
     )
     if warehouse.exists(CARTS.name):
-        known = warehouse.read(CARTS.name).join(events.select("session_id").distinct(), "session_id", "left_semi")
+        warehouse.resume(SESSION_DAYS.name)
+        sessions = events.select("session_id").distinct()
+        index = warehouse.read(SESSION_DAYS.name).where(is_among("bucket", partitions_of(events, _bucket())))
+        days = partitions_of(index.join(sessions, "session_id", "left_semi"), "first_seen")
+        known = warehouse.read(CARTS.name).where(is_among("first_seen", days)).join(sessions, "session_id", "left_semi")
         facts = facts.unionByName(known, allowMissingColumns=True)
     return facts.groupBy("session_id").agg(
         F.max("user_id").alias("user_id"),
         F.max("last_cart_at").alias("last_cart_at"),
         F.sum("cart_events").alias("cart_events"),
         F.coalesce(F.min("first_seen"), F.min("loaded_on")).alias("first_seen"),
+        F.min("first_seen").isNull().alias("is_new"),
     )
 
 
+def _bucket() -> Column:
+    return F.pmod(F.xxhash64("session_id"), F.lit(SESSION_BUCKETS)).alias("bucket")
+
+
 def _checkouts(warehouse: Warehouse, carts: DataFrame) -> DataFrame:
     """When each session first bought within CHECKOUT_TIME of its last cart event. Older purchases are not read."""
     cart_times = time_range(carts, "last_cart_at")
@@ -130,12 +154,12 @@ BRAND_TRAFFIC = StreamJob(
 USER_VISITS = StreamJob(
     "user_visits",
     reads={"web_events": (*DELIVERY_COLUMNS, "user_id", "event_type")},
-    prepare=track_timely_events,
+    prepare=timely_events,
     store=_extend_visits,
 )
 ABANDONED_CARTS = StreamJob(
     "abandoned_carts",
     reads={"web_events": (*DELIVERY_COLUMNS, "user_id", "event_type", "session_id")},
-    prepare=track_timely_events,
+    prepare=timely_events,
     store=_judge_carts,
 )

@@ -1,14 +1,10 @@
 """Counts each streamed event once, as it was first delivered.
 
-`dropDuplicates` would keep an arbitrary delivery within a batch, and send all copies of an id to one
-task. Instead, Spark's state store keeps a running count per id, which travels with the batch as extra
-rows. An id is new exactly when the batch holds all of its deliveries so far.
+A repeat may come at any time, so no id can ever be forgotten. Instead of growing Spark's state store for good,
+each job keeps its ids in a table laid out by id range. A batch reads only the ranges of its own ids.
 """
 
-from dataclasses import replace
 from datetime import timedelta
-from functools import partial
-from inspect import signature
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,61 +12,41 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval
 from shopwright.models.events import ARRIVAL_ORDER
-from shopwright.streaming.job import StreamJob
+from shopwright.models.tables import STG_EVENTS
+from shopwright.session import checkpoint
+from shopwright.storage.table import Table
+from shopwright.storage.warehouse import Batch, Warehouse
 
 ALLOWED_LATENESS = timedelta(days=3)
 DELIVERY_COLUMNS = ("id", "created_at", *ARRIVAL_ORDER)
 
-_SO_FAR = "deliveries_so_far"
-
 
 def arrived_in_time() -> Column:
     """Whether a row has a creation time and was loaded within ALLOWED_LATENESS of it."""
     return F.col("loaded_at") <= F.col("created_at") + interval(ALLOWED_LATENESS)
 
 
-def track_deliveries(deliveries: DataFrame, memory: timedelta | None = None) -> DataFrame:
-    """Streaming half: the deliveries, which have DELIVERY_COLUMNS, plus the running count of each of their ids.
-
-    Ids are remembered for good, since a repeat may come at any time. A `memory` bounds the state instead,
-    at the price that an id which comes back after longer than that may count again.
-    """
-    ids = deliveries.where(all_present("id"))
-    if memory is None:
-        marks = ids.groupBy("id").agg(F.count("*").alias(_SO_FAR))
-    else:
-        recent = ids.select("id", "loaded_at").withWatermark("loaded_at", f"{memory.total_seconds()} seconds")
-        marks = recent.dropDuplicatesWithinWatermark(["id"]).select("id", F.lit(1).alias(_SO_FAR))
-    return deliveries.unionByName(marks, allowMissingColumns=True)
-
-
-def track_timely_events(deliveries: DataFrame, memory: timedelta | None = None) -> DataFrame:
-    """`track_deliveries` for the deliveries that have an id and arrived in time."""
-    return track_deliveries(deliveries.where(all_present("id") & arrived_in_time()), memory)
-
-
-def forgetting_ids(job: StreamJob, after: timedelta) -> StreamJob:
-    """`job` with a bounded memory for event ids. The choice must be made before the job first runs."""
-    if job.prepare is None or "memory" not in signature(job.prepare).parameters:
-        raise ValueError(f"{job.name} remembers no event ids")
-    return replace(job, prepare=partial(job.prepare, memory=after))
-
-
-def all_deliveries(tracked: DataFrame) -> DataFrame:
-    """Batch half: the deliveries of a tracked batch."""
-    return tracked.where(F.col(_SO_FAR).isNull()).drop(_SO_FAR)
+def timely_events(deliveries: DataFrame) -> DataFrame:
+    """The deliveries that have an id and arrived in time."""
+    return deliveries.where(all_present("id") & arrived_in_time())
 
 
-def first_deliveries(tracked: DataFrame) -> DataFrame:
-    """Batch half: the first delivery of each id that no earlier batch has had."""
-    values = tracked.drop("id", _SO_FAR, *ARRIVAL_ORDER).columns
-    is_delivery = F.col(_SO_FAR).isNull()
-    events = (
-        tracked.where(all_present("id"))
-        .groupBy("id")
-        .agg(
-            F.min(F.when(is_delivery, F.struct(*ARRIVAL_ORDER, *values))).alias("first"),
-            (F.count_if(is_delivery) >= F.max(_SO_FAR)).alias("is_new"),
-        )
+def first_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> DataFrame:
+    """The first delivery of each id that no earlier batch of the job has had. A repeat gives the same rows."""
+    seen = Table(
+        f"{batch.job}_seen_ids",
+        "The batch that first delivered each event.",
+        partition_by="id_range",
+        ids_per_range=STG_EVENTS.ids_per_range,
     )
-    return events.where("is_new").select("id", "first.*")
+    values = deliveries.drop("id", *ARRIVAL_ORDER).columns
+    earliest = F.min(F.struct(*ARRIVAL_ORDER, *values)).alias("first")
+    new = deliveries.where(all_present("id")).groupBy("id").agg(earliest)
+    new = new.withColumn(seen.partition_by, warehouse.id_range(seen, "id"))
+    warehouse.resume(seen.name)
+    if warehouse.exists(seen.name):
+        earlier = warehouse.read_beside(seen, deliveries, "id").where(F.col("batch") < batch.number)
+        new = new.join(earlier, "id", "left_anti")
+    new = checkpoint(new)
+    warehouse.add_rows(seen, new.select("id", F.lit(batch.number).cast("long").alias("batch"), seen.partition_by), batch)
+    return new.select("id", "first.*")

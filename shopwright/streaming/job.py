@@ -6,26 +6,25 @@ from datetime import datetime, timedelta
 from itertools import pairwise
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shopwright.functions.times import time_range
-from shopwright.session import checkpoint, shuffle_partitions_at_most
+from shopwright.session import local_frame
 from shopwright.sources.shop import ARRIVAL_COLUMNS, Sources, arrived
+from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.warehouse import Batch, Warehouse
 
 REPLAY_BATCHES = 3
 
-# Every state partition costs a few files per batch, so a replay of little data does not open many.
-MIN_ROWS_PER_STATE_PARTITION = 25_000
-
 
 @dataclass(frozen=True)
 class StreamJob:
     """A job that `reads` columns of some sources and calls `store` with each batch.
 
-    `prepare` holds any work that needs Spark's streaming state, and combines several sources into one
-    stream. Spark repeats the last batch after a crash, so `store` must change nothing the second time.
+    `prepare` filters the sources and combines several of them into one stream. Spark repeats the last
+    batch after a crash, so `store` must change nothing the second time.
     """
 
     name: str
@@ -37,16 +36,50 @@ class StreamJob:
         """Follow the sources in `landing_dir`, from where the job last stopped.
 
         The job looks for new files `every` so often. Without that, it takes what has landed and ends.
+        Files that a `replay` has fed to it are skipped, and RejectedWrite is raised if that replay broke off.
+        """
+        replayed = warehouse.folder.read_json(self._replay_record) or {"files": {}}
+        if replayed["files"] is None:
+            raise RejectedWrite(f"the replay of {self.name} did not finish; replay into a new warehouse")
+        return self._follow(landing_dir, warehouse, every, replayed["files"])
+
+    def replay(self, sources: Sources, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> None:
+        """Feed whole source tables to the job in order of arrival, to fill a new warehouse from history.
+
+        The job is stopped after each batch and resumed from its checkpoint for the next. It can then `start`
+        on the real sources. Raises RejectedWrite if it has run in this warehouse before.
         """
+        if any(map(warehouse.folder.exists, (f"_checkpoints/{self.name}", self._replay_record))):
+            raise RejectedWrite(f"{self.name} has already run in {warehouse.folder.root}")
+        warehouse.folder.write_json(self._replay_record, {"files": None})
+        # Each table's files are listed once, so that one which lands meanwhile is left to the live job.
+        pinned = sources.replacing(**{name: sources[name] for name in self.reads})
+        landing_dir = warehouse.folder.url(f"_landing/{self.name}")
+        for period in _equal_periods(pinned, next(iter(self.reads)), batches):
+            for name, columns in self.reads.items():
+                rows = arrived(pinned[name], *period, column=ARRIVAL_COLUMNS[name]).select(*columns)
+                rows.write.parquet(f"{landing_dir}/{name}.parquet", mode="append")
+            self._follow(landing_dir, warehouse, None, {}).awaitTermination()
+        files = {name: pinned[name].inputFiles() for name in self.reads}
+        warehouse.folder.write_json(self._replay_record, {"files": files})
+
+    @property
+    def _replay_record(self) -> str:
+        return f"_checkpoints/{self.name}.replay.json"
+
+    def _follow(
+        self, landing_dir: str, warehouse: Warehouse, every: timedelta | None, taken: Mapping[str, list[str]]
+    ) -> StreamingQuery:
         landing = Sources(warehouse.spark, landing_dir)
-        streams = [landing.stream(name).select(*columns) for name, columns in self.reads.items()]
+        streams = [
+            _without_files(landing.stream(name), name, taken.get(name, [])).select(*columns)
+            for name, columns in self.reads.items()
+        ]
         stream = self.prepare(*streams) if self.prepare else streams[0]
         trigger = {"processingTime": f"{every.total_seconds()} seconds"} if every else {"availableNow": True}
 
         def store_batch(rows: DataFrame, number: int) -> None:
-            # State must advance exactly once per batch, however often `store` reads the rows.
-            settled = checkpoint(rows) if self.prepare else rows
-            self.store(warehouse, _hand_over(settled, warehouse.spark), Batch(self.name, number))
+            self.store(warehouse, _hand_over(rows, warehouse.spark), Batch(self.name, number))
 
         # The checkpoint lives with the tables, because they remember its batch numbers.
         return (
@@ -57,21 +90,17 @@ class StreamJob:
             .start()
         )
 
-    def replay(self, sources: Sources, warehouse: Warehouse, batches: int = REPLAY_BATCHES) -> None:
-        """Feed whole source tables to the job in order of arrival, to fill a new warehouse from history.
 
-        The job is stopped after each batch and resumed from its checkpoint for the next.
-        """
-        landing_dir = warehouse.folder.url(f"_landing/{self.name}")
-        main_source = next(iter(self.reads))
-        state_partitions = sources[main_source].count() // MIN_ROWS_PER_STATE_PARTITION + 1
-        for number, period in enumerate(_equal_periods(sources, main_source, batches)):
-            for name, columns in self.reads.items():
-                rows = arrived(sources[name], *period, column=ARRIVAL_COLUMNS[name]).select(*columns)
-                rows.write.parquet(f"{landing_dir}/{name}.parquet", mode="append" if number else "error")
-            with shuffle_partitions_at_most(warehouse.spark, state_partitions):
-                stream = self.start(landing_dir, warehouse)
-            stream.awaitTermination()
+def _without_files(stream: DataFrame, name: str, files: list[str]) -> DataFrame:
+    """A source's stream without the rows of `files`, which are known by their path inside the source."""
+    if not files:
+        return stream
+
+    def inside(path: str) -> Column:
+        return F.substring_index(path, f"/{name}.parquet", -1).alias("_file")
+
+    taken = local_frame(stream.sparkSession, [(file,) for file in files], "path STRING").select(inside("path"))
+    return stream.select("*", inside("_metadata.file_path")).join(taken, "_file", "left_anti").drop("_file")
 
 
 def _hand_over(rows: DataFrame, spark: SparkSession) -> DataFrame:

@@ -13,7 +13,7 @@ from shopwright.quality.freshness import EVENT_FRESHNESS, hourly_freshness, newe
 from shopwright.session import checkpoint
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Warehouse
-from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, all_deliveries, first_deliveries, track_deliveries
+from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, first_deliveries
 from shopwright.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
@@ -30,12 +30,11 @@ def _verdict(count: Callable[[str], Column]) -> Column:
     return F.when(count("null_ids") > 0, "error").when(doubtful > 0, "warn").otherwise("pass")
 
 
-def _update_verdicts(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
+def _update_verdicts(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     hour = time_bucket("loaded_at", HOUR).alias("hour_start")
-    new_ids = first_deliveries(tracked).groupBy(hour).agg(F.count("*").alias("new_ids"))
+    new_ids = first_deliveries(warehouse, deliveries, batch).groupBy(hour).agg(F.count("*").alias("new_ids"))
     counts = (
-        all_deliveries(tracked)
-        .groupBy(hour)
+        deliveries.groupBy(hour)
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(F.col("id").isNull()).alias("null_ids"),
@@ -53,9 +52,7 @@ def _update_verdicts(warehouse: Warehouse, tracked: DataFrame, batch: Batch) ->
     merge_into(warehouse, HOURLY_VERDICTS, verdicts, rule, batch)
 
 
-CHECK_MONITOR = StreamJob(
-    "check_monitor", reads={"web_events": DELIVERY_COLUMNS}, prepare=track_deliveries, store=_update_verdicts
-)
+CHECK_MONITOR = StreamJob("check_monitor", reads={"web_events": DELIVERY_COLUMNS}, store=_update_verdicts)
 
 
 def log_alert(checked_at: datetime, status: str) -> None:

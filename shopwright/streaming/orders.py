@@ -1,58 +1,62 @@
 """Streams about orders: their running totals, and the purchases that no order was recorded for."""
 
 from datetime import timedelta
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
-from shopwright.functions.times import month_start, time_range
+from shopwright.functions.times import time_range
 from shopwright.models.events import is_purchase
-from shopwright.models.mart import ORDER_TOTALS, summable_items, total_sums
-from shopwright.operators.merge import MergeRule, added, merge_into, stored
+from shopwright.models.mart import ORDER_TOTALS
+from shopwright.models.sales import sales_by_catalog, weighted_catalog
+from shopwright.operators.merge import MergeRule, added, merge_into
 from shopwright.operators.temporal import followed_within
+from shopwright.session import materialize
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Warehouse
-from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, arrived_in_time, first_deliveries, track_timely_events
+from shopwright.streaming.first_delivery import DELIVERY_COLUMNS, arrived_in_time, first_deliveries, timely_events
 from shopwright.streaming.job import StreamJob
 
 ORDER_DELAY = timedelta(minutes=10)
 
-# The items of an order arrive close together, so a batch mostly rewrites the newest partition only.
-RUNNING_TOTALS = Table("order_running_totals", "Each order's totals over its items so far.", partition_by="first_month")
+# An order's id tells its partition, so a batch reads and rewrites only the id ranges of its own orders.
+RUNNING_TOTALS = Table("order_running_totals", "Each order's totals over its items so far.", partition_by="order_range")
 CHECKOUTS = Table("checkout_log", "Purchase events and orders, as they arrived.", partition_by="batch")
 PURCHASE_MATCHES = Table("purchase_matches", "Each purchase event with its orders.", partition_by="purchase_date")
 
 
 def order_totals_job(products: DataFrame) -> StreamJob:
     """The job that adds streamed items, priced against the fixed catalog `products`, to their orders."""
+    catalog = cache(lambda: materialize(weighted_catalog(products)))
+    measures = dict(zip(("item_count", *ORDER_TOTALS), ("units", "revenue", "cost", "profit", "discount"), strict=True))
 
     def add_to_totals(warehouse: Warehouse, items: DataFrame, batch: Batch) -> None:
-        first_month = month_start(F.min("loaded_at")).alias("first_month")
-        by_order = summable_items(items.where(all_present("order_id")), products).groupBy("order_id")
-        totals = by_order.agg(F.sum("units").alias("item_count"), *total_sums(), first_month)
-        sums = {total: added(total) for total in ("item_count", *ORDER_TOTALS)}
-        rule = MergeRule(["order_id"], assign={**sums, "first_month": stored("first_month")})
+        by_order = sales_by_catalog(items.where(all_present("order_id")), catalog()).groupBy("order_id")
+        totals = by_order.agg(*(F.sum(measure).alias(total) for total, measure in measures.items()))
+        totals = totals.withColumn("order_range", warehouse.id_range(RUNNING_TOTALS, "order_id"))
+        rule = MergeRule(["order_id", "order_range"], assign={total: added(total) for total in measures})
         merge_into(warehouse, RUNNING_TOTALS, totals, rule, batch)
 
     item_columns = ("order_id", "product_id", "sale_price", "loaded_at")
     return StreamJob("order_totals", reads={"order_items": item_columns}, store=add_to_totals)
 
 
-def _events_and_orders(events: DataFrame, orders: DataFrame, memory: timedelta | None = None) -> DataFrame:
+def _events_and_orders(events: DataFrame, orders: DataFrame) -> DataFrame:
     placed = orders.where(arrived_in_time()).select("order_id", "user_id", "created_at", F.lit(True).alias("is_order"))
-    return track_timely_events(events, memory).unionByName(placed, allowMissingColumns=True)
+    return timely_events(events).unionByName(placed, allowMissingColumns=True)
 
 
-def _match_purchases(warehouse: Warehouse, tracked: DataFrame, batch: Batch) -> None:
+def _match_purchases(warehouse: Warehouse, arrivals: DataFrame, batch: Batch) -> None:
     """Log both sides, then match again from the first day that the batch can affect.
 
     Whichever side came first is in the log, and a purchase shows as unmatched until its order arrives.
     """
     if warehouse.has_applied(PURCHASE_MATCHES.name, batch):
         return
-    new_purchases = first_deliveries(tracked).where(is_purchase())
-    new = new_purchases.unionByName(tracked.where("is_order"), allowMissingColumns=True)
+    new_purchases = first_deliveries(warehouse, arrivals, batch).where(is_purchase())
+    new = new_purchases.unionByName(arrivals.where("is_order"), allowMissingColumns=True)
     warehouse.append_batch(CHECKOUTS, new.select("is_order", "id", "order_id", "user_id", "created_at"), batch.number)
     log = warehouse.read(CHECKOUTS.name)
     times = time_range(log.where(F.col("batch") == batch.number), "created_at")

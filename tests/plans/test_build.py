@@ -1,6 +1,7 @@
 """Builds: what is written, what is skipped, and what a retry touches."""
 
 from itertools import count
+from pathlib import Path
 from uuid import uuid4
 
 import pytest
@@ -90,6 +91,17 @@ def test_a_crashed_build_can_be_retried(spark, delivery, warehouse):
     assert warehouse.read("stg_orders").count() == 2
 
 
+def test_a_corrupt_source_fails_its_own_table_only_and_a_retry_touches_no_other(delivery, warehouse):
+    damaged = delivery()
+    Path(damaged.folder, "center_extracts.parquet").write_text("made up for this test, and not Parquet")
+    result = run_production(damaged, warehouse, utc("2025-04-01"))
+    assert not_ok(result) == not_ok(BuildResult.load(warehouse)) == {"center_history": "error"}
+    assert warehouse.read("dim_orders").count() == 2
+    files = data_files(warehouse, "")
+    assert retry(delivery(), warehouse).succeeded
+    assert data_files(warehouse, "") - data_files(warehouse, "center_history") == files
+
+
 @pytest.mark.parametrize("files", [[], [{"file_name": "centers_new.csv", "csv_text": "id,name\n1,a"}]])
 def test_a_missing_or_malformed_seed_is_an_unwritten_error(delivery, warehouse, files):
     assert not_ok(build(delivery(center_csv_files=files), warehouse, ["center_seed"])) == {"center_seed": "error"}

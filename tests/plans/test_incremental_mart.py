@@ -2,9 +2,9 @@
 
 from shopwright.functions.times import utc
 from shopwright.models.live import LiveModels
-from shopwright.plans.incremental_mart import INCREMENTAL_MART, update_mart
+from shopwright.plans.incremental_mart import INCREMENTAL_MART, TOTALS_LEDGER, USERS_LEDGER, update_mart
 from shopwright.sources.shop import Sources
-from tests.support.inspect import bag, data_files, rows
+from tests.support.inspect import bag, rows, untouchable
 from tests.support.shop import tidy_tables, write_shop
 
 
@@ -16,11 +16,12 @@ def item(order_id, price):
     return {"order_id": order_id, "product_id": 1, "sale_price": price}
 
 
+FAR = 10**6
 FIRST_RUN = {
-    "shop_orders": [order(1, 7, "2024-03-10"), order(2, 8, "2024-03-11"), order(3, 9, "2024-05-01")],
-    "order_items": [item(1, 10.0), item(3, 30.0), item(4, 40.0)],
+    "shop_orders": [order(1, 7, "2024-03-10"), order(2, 8, "2024-03-11"), order(FAR, FAR, "2024-05-01")],
+    "order_items": [item(1, 10.0), item(FAR, 30.0), item(5000, 40.0)],
 }
-SECOND_RUN = {"shop_orders": [order(4, 7, "2024-02-29")], "order_items": [item(4, 2.0)]}
+SECOND_RUN = {"shop_orders": [order(5000, 7, "2024-02-29")], "order_items": [item(5000, 2.0)]}
 
 
 def test_early_items_and_an_earlier_first_order_are_applied_once(spark, warehouse, tmp_path):
@@ -31,13 +32,13 @@ def test_early_items_and_an_earlier_first_order_are_applied_once(spark, warehous
         update_mart(warehouse, new.read("stg_orders"), new.read("order_items_products"), number)
 
     run(1, models("first", FIRST_RUN))
-    may = data_files(warehouse, f"{INCREMENTAL_MART.name}/order_month=2024-05-01")
     second = models("second", SECOND_RUN)
-    run(2, second)
+    layouts = (INCREMENTAL_MART, TOTALS_LEDGER, USERS_LEDGER)
+    with untouchable(warehouse, *(f"{t.name}/{t.partition_by}={FAR // t.ids_per_range}" for t in layouts)):
+        run(2, second)
     run(2, second)
 
     stored = warehouse.read(INCREMENTAL_MART.name)
     full = models("all", {name: FIRST_RUN[name] + SECOND_RUN[name] for name in FIRST_RUN}).read("dim_orders")
     assert rows(stored, *full.columns) == rows(full)
-    assert rows(stored, "order_id", "refreshed_run") == bag((1, 2), (2, 1), (3, 1), (4, 2))
-    assert may and may <= data_files(warehouse, INCREMENTAL_MART.name)
+    assert rows(stored, "order_id", "refreshed_run") == bag((1, 2), (2, 1), (FAR, 1), (5000, 2))

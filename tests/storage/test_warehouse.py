@@ -5,8 +5,11 @@ from uuid import uuid4
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from shopwright.operators.merge import MergeRule, merge_into
+from shopwright.storage import warehouse as storage
 from shopwright.storage.contract import Contract, RejectedWrite
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, TableUnavailable, Warehouse
@@ -25,6 +28,33 @@ def test_replacing_keeps_only_the_new_rows_and_no_staging(warehouse, frame):
     assert not data_files(warehouse, "_staging")
 
 
+def test_every_change_is_written_once_and_what_it_replaces_is_kept(warehouse, frame, monkeypatch):
+    writes, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **options: writes.append(write(*args, **options)))
+    for day in (TUESDAY, MONDAY):
+        warehouse.replace(DAILY, frame("id BIGINT, day DATE", (1, day)))
+    merge_into(warehouse, DAILY, frame("id BIGINT, day DATE", (1, None)), MergeRule(["id"]), Batch("job", 1))
+    assert rows(warehouse.read("daily")) == bag((1, None))
+    assert (len(writes), len(data_files(warehouse, "_replaced"))) == (3, 2)
+
+
+def test_rows_are_added_once_without_a_rewrite_until_a_partition_is_crowded(spark, warehouse, frame, monkeypatch):
+    def add(destination, number):
+        new = frame("id BIGINT, day DATE", (number, MONDAY), (number, None))
+        destination.add_rows(DAILY, new, Batch("job", number))
+
+    monkeypatch.setattr(storage, "COMPACT_AFTER_WRITES", 3)
+    add(warehouse, 1)
+    first = data_files(warehouse, "daily")
+    with pytest.raises(InterruptedError):
+        add(CrashingWarehouse(spark, warehouse.folder.root), 2)
+    add(warehouse, 2)
+    assert first < data_files(warehouse, "daily")
+    add(warehouse, 3)
+    assert len(data_files(warehouse, "daily")) == 2
+    assert rows(warehouse.read("daily")) == bag(*((number, day) for number in (1, 2, 3) for day in (MONDAY, None)))
+
+
 def test_rows_that_fail_to_compute_leave_the_old_table(spark, warehouse, frame):
     warehouse.replace(PLAIN, frame("id BIGINT", (1,)))
     with pytest.raises(PySparkException):

@@ -1,5 +1,6 @@
 """Streaming jobs under awkward batch cuts, late rows and crashes."""
 
+import os
 from dataclasses import replace
 from datetime import UTC, datetime, timedelta
 from itertools import count
@@ -10,9 +11,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from shopwright.functions.times import utc
+from shopwright.sources.shop import Sources
+from shopwright.storage.contract import RejectedWrite
 from shopwright.streaming import activity, ingest, monitors, orders
-from shopwright.streaming.first_delivery import forgetting_ids
-from tests.support.inspect import bag, rows
+from tests.support.inspect import bag, data_files, rows, untouchable
 from tests.support.shop import arrow_table
 
 START = utc("2025-03-10 23:40")
@@ -79,15 +81,62 @@ def test_only_the_first_timely_delivery_is_counted(feed, warehouse):
     assert rows(warehouse.read("brand_views_hourly"), "brand_name", "views", "signed_in_views") == bag(("oak", 2, 1))
 
 
-def test_a_bounded_memory_catches_prompt_repeats_and_forgets_old_ids(feed, warehouse):
-    day = 24 * 60
-    job = forgetting_ids(monitors.CHECK_MONITOR, after=timedelta(days=1))
-    feed(job, web_events=[event(1, 0, 0), event(1, 0, 1)])
-    feed(job, web_events=[event(1, 0, 2), event(2, 0, 5 * day)])
-    feed(job, web_events=[event(1, 0, 5 * day + 60), event(2, 0, 5 * day + 60)])
-    assert rows(warehouse.read("event_checks_hourly"), "row_count", "repeated_rows") == bag((3, 2), (1, 0), (2, 1))
-    with pytest.raises(ValueError, match="remembers no event ids"):
-        forgetting_ids(ingest.EVENT_UPSERT, after=timedelta(days=1))
+def test_a_file_dated_a_year_back_is_loaded_and_no_state_is_kept(land, warehouse, tmp_path):
+    for id in (1, 2, 3):
+        landing = land(web_events=[event(id, 0, 0)])
+        if id == 2:
+            year_ago = (datetime.now(UTC) - timedelta(days=365)).timestamp()
+            os.utime(tmp_path / "landing/web_events.parquet/1.parquet", (year_ago, year_ago))
+        stream = monitors.CHECK_MONITOR.start(landing, warehouse)
+        stream.awaitTermination()
+    assert rows(warehouse.read("event_checks_hourly"), "row_count") == bag((3,))
+    assert not stream.lastProgress["stateOperators"]
+
+
+def test_going_live_after_a_replay_counts_nothing_twice(spark, land, feed, warehouse, source):
+    item = {"order_id": 5, "sale_price": 10.0, "loaded_at": START}
+    history = Sources(spark, land(order_items=[item], web_events=[event(None, 0, 0)]))
+    jobs = (orders.order_totals_job(source("products", [])), ingest.EVENT_UPSERT)
+    for job in jobs:
+        job.replay(history, warehouse, batches=1)
+    feed(jobs[0], order_items=[item | {"sale_price": 1.0}])
+    feed(jobs[1], web_events=[event(2, 0, -5)])
+    assert rows(warehouse.read("order_running_totals"), "item_count", "total_sale_price") == bag((2, 11.0))
+    assert rows(warehouse.read("stg_events"), "event_id") == bag((None,), (2,))
+    with pytest.raises(RejectedWrite, match="already run"):
+        jobs[0].replay(history, warehouse)
+
+
+def test_an_old_and_a_new_event_leave_the_days_between_alone(feed, warehouse):
+    feed(ingest.EVENT_UPSERT, web_events=[event(10**6 * day, 1440 * day, 1440 * day) for day in (0, 1, 2)])
+    with untouchable(warehouse, "stg_events/event_date=2025-03-11"):
+        feed(ingest.EVENT_UPSERT, web_events=[event(0, 2880, 5000), event(2 * 10**6 + 1, 2880, 5000)])
+    assert rows(warehouse.read("stg_events"), "created_at") == bag((minute(1440),), *[(minute(2880),)] * 3)
+
+
+def test_one_item_leaves_other_ranges_of_orders_alone(feed, warehouse, source):
+    job = orders.order_totals_job(source("products", []))
+    feed(job, order_items=[{"order_id": 1}, {"order_id": 10**6}])
+    with untouchable(warehouse, "order_running_totals/order_range=0"):
+        feed(job, order_items=[{"order_id": 10**6}])
+    assert rows(warehouse.read("order_running_totals"), "order_id", "item_count") == bag((1, 1), (10**6, 2))
+
+
+def test_one_cart_event_leaves_other_sessions_and_ids_alone(feed, warehouse):
+    cart = {"event_type": "cart", "session_id": "t"}
+    feed(activity.ABANDONED_CARTS, web_events=[event(1, 0, 0), event(10**6, 2000, 2000, **cart)])
+    with untouchable(warehouse, "session_carts/first_seen=2025-03-10", "abandoned_carts_seen_ids/id_range=0"):
+        feed(activity.ABANDONED_CARTS, web_events=[event(10**6 + 1, 4000, 4000, **cart)])
+    assert rows(warehouse.read("session_carts"), "session_id", "cart_events") == bag(("s", 0), ("t", 2))
+
+
+def test_a_late_event_of_a_new_user_rewrites_no_visit(feed, warehouse):
+    feed(activity.USER_VISITS, web_events=[event(day, 1440 * day, 1440 * day) for day in range(4)])
+    files = data_files(warehouse, "user_visits")
+    with untouchable(warehouse, "user_visits/end_date=2025-03-10"):
+        feed(activity.USER_VISITS, web_events=[event(9, 1440, 4400, user_id=8)])
+    assert files < data_files(warehouse, "user_visits")
+    assert rows(warehouse.read("user_visits"), "user_id") == bag(*[(7,)] * 4, (8,))
 
 
 def test_a_late_event_joins_two_visits_across_midnight(feed, warehouse):
@@ -121,7 +170,7 @@ def test_order_totals_add_up_across_batches_and_stay_null_without_a_term(feed, w
     item = {"order_id": 5, "product_id": 1, "loaded_at": START}
     feed(job, order_items=[item])
     feed(job, crash=True, order_items=[item | {"sale_price": 10.0, "loaded_at": START + timedelta(days=40)}])
-    assert rows(warehouse.read("order_running_totals").drop("first_month")) == bag((5, 2, 10.0, 8.0, 6.0, None))
+    assert rows(warehouse.read("order_running_totals").drop("order_range")) == bag((5, 2, 10.0, 8.0, 6.0, None))
 
 
 def test_each_delivery_is_routed_once_even_if_its_copies_are_split(feed, warehouse):

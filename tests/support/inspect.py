@@ -1,12 +1,14 @@
 """Looks at results, plans and stored files."""
 
 from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame
 
-from shopwright.storage.warehouse import TableRecord, Warehouse
+from shopwright.storage.warehouse import Warehouse
 
 
 def rows(frame: DataFrame, *columns: str) -> Counter:
@@ -36,9 +38,23 @@ def data_files(warehouse: Warehouse, name: str) -> set[Path]:
     return set(local_path(warehouse, name).rglob("*.parquet"))
 
 
+@contextmanager
+def untouchable(warehouse: Warehouse, *partitions: str) -> Iterator[None]:
+    """Fail if the block reads or rewrites the files that these partitions hold. They are garbled meanwhile."""
+    assert all(data_files(warehouse, name) for name in partitions)
+    contents = {file: file.read_bytes() for name in partitions for file in data_files(warehouse, name)}
+    for file, content in contents.items():
+        file.write_bytes(bytes(len(content)))
+    yield
+    assert all(file.exists() for file in contents)
+    for file, content in contents.items():
+        file.write_bytes(content)
+
+
 class CrashingWarehouse(Warehouse):
-    """Dies while changing a table, after a single one of the new rows has replaced old ones."""
+    """Dies while changing a table, after the old rows have made way and a single new file or partition is in."""
 
-    def copy_in(self, name: str, new_rows: DataFrame, record: TableRecord) -> None:
-        super().copy_in(name, new_rows.limit(1), record)
+    def move_in(self, staged: str, name: str) -> None:
+        for child in self.folder.children(staged)[:1]:
+            super().move_in(f"{staged}/{child}", f"{name}/{child}")
         raise InterruptedError(name)

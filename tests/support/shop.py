@@ -44,6 +44,9 @@ _CSV_FILES = {
     "upper_header.csv": f"{HEADER.upper()}\n1,a,1,1\n",
     "short.csv": f"{HEADER}\n1,a,1,1\n2,b,1\n",
     "long.csv": f"{HEADER}\n1,a,1,1,\n",
+    "suffix.csv": f"{HEADER}\n1,a,1.5d,1\n",
+    "float_suffix.csv": f"{HEADER}\n1,a,1,2f\n",
+    "hexadecimal.csv": f"{HEADER}\n1,a,0x1p3,1\n",
     "fraction.csv": f"{HEADER}\n1.5,a,1,1\n",
 }
 
@@ -102,6 +105,7 @@ class OddShop:
             "center_extracts": self._with_copies(self._center() for _ in range(60)),
             "product_extracts": self._with_copies(self._product_extract() for _ in range(90)),
             "center_csv_files": [{"file_name": name, "csv_text": text} for name, text in _CSV_FILES.items()],
+            "center_history_archive": self._with_copies(self._center_version() for _ in range(70)),
         }
 
     def _pick(self, values: Sequence) -> object:
@@ -188,6 +192,12 @@ class OddShop:
             "extracted_at": utc(f"2025-03-{self.random.choice([20, 23, 26, 29])}"),
         }
 
+    def _center_version(self) -> dict:
+        days = [utc(day) for day in ("2024-01-01", "2024-04-01", "2024-05-05", "2024-10-01", "2025-03-20")]
+        start = self.random.randrange(len(days))
+        end = self._nudged(days[(start + self.random.choice([0, 1, 1, 1, 2])) % len(days)])
+        return self._center() | {"valid_from": self._or_null(days[start]), "valid_to": self._pick([None, *[end] * 9])}
+
     def _product_extract(self) -> dict:
         return self._product() | {
             "updated_at": self._pick([utc(f"2024-0{month}-01") for month in range(1, 5)]),

@@ -1,8 +1,11 @@
 """The command line: what it stores, and that its exit code tells a scheduler the truth."""
 
+from functools import partial
+
 import pytest
 
 from shopwright.cli import main
+from shopwright.functions.times import utc
 from tests.support.inspect import bag, local_path, rows
 from tests.support.shop import tidy_tables, write_shop
 
@@ -32,6 +35,32 @@ def test_a_blocking_check_fails_build_and_check_until_a_retry_succeeds(shopwrigh
     assert not warehouse.exists("stg_orders")
 
 
+def test_checking_orders_finds_and_stores_the_items_that_they_orphan(shopwright, warehouse, capsys):
+    one_order = tidy_tables()["shop_orders"][:1]
+    assert shopwright("build", "--tables", "stg_orders", "stg_order_items", "--no-checks", shop_orders=one_order) == 0
+    assert shopwright("check", "--tables", "stg_orders", "--store-failures") == 0
+    assert "stg_order_items.order_id_relationship: 1 failing" in capsys.readouterr().out
+    assert rows(warehouse.read("stg_order_items_failures"), "check_name", "order_id") == bag(
+        ("order_id_relationship", 2), ("order_details_match_order", 2)
+    )
+
+
+def test_freshness_takes_a_source_its_column_and_its_limits(shopwright):
+    orders = [{"created_at": utc("2025-03-01"), "loaded_at": utc("2025-03-31 20:00")}]
+    judge = partial(shopwright, "freshness", "--at", "2025-04-01", "--table", "shop_orders", shop_orders=orders)
+    assert judge() == 1
+    assert judge("--time-column", "loaded_at") == 0
+    assert judge("--time-column", "loaded_at", "--warn-hours", "1", "--error-hours", "3") == 1
+
+
+def test_an_old_history_is_migrated_only_once_and_then_passes_its_check(shopwright, capsys):
+    archive = [{"id": 1, "name": "Quay", "valid_from": utc("2024-01-01")}, {"id": 2}]
+    assert [shopwright("migrate-history", center_history_archive=archive) for _ in range(2)] == [0, 1]
+    assert shopwright("history", "centers") == 0
+    printed = capsys.readouterr().out
+    assert "1 rows set aside" in printed and "Quay" in printed
+
+
 def test_a_warning_does_not_fail_a_check(shopwright):
     assert shopwright("build", "--tables", "stg_products", "--no-checks", products=[{"id": 1, "cost": -1.0}]) == 0
     assert shopwright("check", "--tables", "stg_products") == 0
@@ -42,6 +71,7 @@ def test_a_warning_does_not_fail_a_check(shopwright):
     [
         (["load-events", "--lookback-days", "5"], "stg_events", "brand_name", ["oak"]),
         (["snapshot", "centers"], "center_history", "name", ["Quay"]),
+        (["onboard", "products"], "base_products", "product_id", [1, 2]),
         (["seed"], "seed_centers_new", "name", ["Mill", "Yard"]),
         (["stream", "check_monitor"], "event_checks_hourly", "status", ["pass"]),
         (["report", "daily_order_metrics"], "daily_order_metrics", "revenue", [54.0]),

@@ -1,6 +1,7 @@
 """Every query with a fixed result gives the same rows as its SQL statement does in DuckDB."""
 
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import suppress
 
 import pytest
 
@@ -19,7 +20,10 @@ from tests.support.compare import assert_matches_sql
 
 STATEMENTS = {
     build_queries.production_run: plan_sql.PRODUCTION_OUTCOMES,
+    build_queries.production_second_run: plan_sql.TWO_PRODUCTION_RUNS,
     build_queries.order_mart_build: plan_sql.CHECKED_MART,
+    build_queries.order_mart_build_failures: quality_sql.BUILD_FAILURES,
+    build_queries.orders_restage_and_check: quality_sql.CHECKS_ON_RESTAGED_ORDERS,
     build_queries.order_mart_run_unchecked: plan_sql.UNCHECKED_MART,
     build_queries.order_mart_blocked_build: plan_sql.BLOCKED_BUILD_OUTCOMES,
     build_queries.order_mart_retry: plan_sql.RETRY_OUTCOMES,
@@ -39,6 +43,7 @@ STATEMENTS = {
     load_queries.events_schema_append: plan_sql.EVENTS_AFTER_COLUMN_CHANGE,
     load_queries.events_merge_by_arrival: plan_sql.EVENTS_MERGED_BY_ARRIVAL,
     load_queries.center_snapshot: plan_sql.CENTER_VERSIONS,
+    load_queries.center_history_migration: plan_sql.MIGRATED_CENTER_VERSIONS,
     load_queries.product_snapshot_by_timestamp: plan_sql.PRODUCT_VERSIONS_BY_UPDATE,
     load_queries.order_mart_incremental: plan_sql.INCREMENTAL_MART_ROWS,
     model_queries.dim_orders: model_sql.ORDER_MART,
@@ -46,6 +51,7 @@ STATEMENTS = {
     model_queries.order_item_measures: model_sql.ORDER_TOTALS,
     model_queries.orders_with_first_order: model_sql.ORDERS_WITH_FIRST_ORDER,
     model_queries.first_order_created: model_sql.FIRST_ORDERS,
+    model_queries.center_history_as_of: model_sql.CENTERS_BY_QUARTER,
     model_queries.auto_stage: model_sql.AUTO_STAGED_ITEMS,
     model_queries.select_by_prefix: model_sql.UPPER_CASE_TOTALS,
     model_queries.column_values: model_sql.RANKED_COLUMN_VALUES,
@@ -69,6 +75,8 @@ STATEMENTS = {
     quality_queries.check_failures_store: quality_sql.ITEM_FAILURES_BY_RUN,
     quality_queries.orders_quarantine: quality_sql.TRIAGED_ORDERS,
     quality_queries.source_freshness: quality_sql.HOURLY_FRESHNESS,
+    quality_queries.source_stale_periods: quality_sql.STALE_PERIODS,
+    quality_queries.center_history_check: quality_sql.HISTORY_FINDINGS,
     quality_queries.source_scan: quality_sql.SOURCE_INVENTORY,
     quality_queries.source_column_profile: quality_sql.COLUMN_PROFILES,
     report_queries.daily_order_metrics: report_sql.DAILY_METRICS,
@@ -106,7 +114,9 @@ STATEMENTS = {
 # The odd shop fails the blocking checks, so the builds are also compared on data that passes them.
 BUILDS = (
     build_queries.production_run,
+    build_queries.production_second_run,
     build_queries.order_mart_build,
+    build_queries.order_mart_build_failures,
     build_queries.order_mart_blocked_build,
     build_queries.order_mart_retry,
     build_queries.stg_order_items_publish,
@@ -117,19 +127,24 @@ CASES = [("odd", query) for query in STATEMENTS] + [("sample", query) for query
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, odd_shop, data_root):
+def comparisons(request, spark, odd_shop):
     """Runs the selected cases side by side, since on small data each mostly waits for Spark's scheduling."""
-    folders = {"odd": odd_shop, "sample": str(data_root / "sf0.001")}
+    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
+    folders = {"odd": odd_shop}
+    if any(data == "sample" for data, _ in selected):
+        with suppress(pytest.skip.Exception):
+            folders["sample"] = str(request.getfixturevalue("data_root") / "sf0.001")
 
     def compare(data, query):
         assert_matches_sql(query(spark, folders[data]), folders[data], STATEMENTS[query])
 
-    selected = [item.callspec.params["case"] for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(6)
-    yield {case: pool.submit(compare, *case) for case in selected}
+    yield {case: pool.submit(compare, *case) for case in selected if case[0] in folders}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("case", CASES, ids=lambda case: f"{case[1].__name__}-{case[0]}")
 def test_query_matches_its_sql(comparisons, case):
+    if case not in comparisons:
+        pytest.skip("needs the sample data")
     comparisons[case].result()

@@ -43,6 +43,21 @@ def test_copies_of_one_product_and_one_order_are_weighted_rather_than_paired(spa
     assert models.dim_orders(spark, shop).first().total_sale_price == item[0]["sale_price"] * copies**2
 
 
+def test_check_reports_count_copies_of_a_product_without_pairing_them(spark, tmp_path):
+    copies = 50_000
+    items = [{"id": number, "product_id": 1} for number in range(copies)]
+    shop = write_shop(tmp_path, order_items=items, products=tidy_tables()["products"][:1] * copies)
+    in_suite = quality.check_suite_report(spark, shop).where("table_name = 'order_items_products'")
+    for report in (quality.item_margins_check_report(spark, shop), in_suite):
+        failures = {row.check_name: row.failures for row in report.collect()}
+        assert (failures["order_item_id_unique"], failures["user_id_not_null"]) == (copies, copies**2)
+    assert quality.check_row_count(spark, shop).collect() == [("order_items_products", copies**2, copies)]
+
+
+def test_the_suite_computes_each_joined_model_once(crowded, odd_shop):
+    assert final_plan(quality.check_suite_report(crowded, odd_shop)).count("FileScan") <= 18
+
+
 def test_the_mart_reads_only_the_columns_it_needs(crowded, odd_shop):
     scanned = " ".join(re.findall(r"FileScan parquet \[(.*?)\]", final_plan(models.dim_orders(crowded, odd_shop))))
     assert "sale_price" in scanned

@@ -1,7 +1,7 @@
 """Reading and loading hand-kept CSV files. The malformed texts are made up for these tests."""
 
 from shopwright.plans.seeds import load_seeds, seed_table
-from shopwright.sources.seeds import CENTER_SCHEMA, read_csv_files
+from shopwright.sources.seeds import CENTER_SCHEMA, read_csv_files, read_csv_texts
 from tests.support.inspect import bag, rows
 from tests.support.shop import HEADER
 
@@ -15,6 +15,15 @@ def test_files_on_disk_keep_quoted_line_breaks_and_leading_zeros(spark, tmp_path
     )
 
 
+def test_what_only_a_lenient_parser_would_accept_is_rejected(frame):
+    records = {"suffix": "1,a,1.5d,2", "float": "1,a,1,2f", "hex": "1,a,0x1p3,2", "open": '1,a,1,"2', "cr": "1,a,1,2\r2,b,1,2"}
+    files = [(name, f"{HEADER}\n{record}") for name, record in records.items()]
+    files += [("all cr", f"{HEADER}\r1,a,1,2\r"), ("long", HEADER + '\r\n+1,"a ""b""",-.5,"1e3"' * 20_000)]
+    parsed = read_csv_texts(frame("file_name STRING, csv_text STRING", *files), CENTER_SCHEMA)
+    assert rows(parsed.where("NOT accepted"), "file_name") == bag(*((name,) for name, _ in files[:-1]))
+    assert rows(parsed.where("accepted")) == {("long", True, 1, 'a "b"', -0.5, 1000): 20_000}
+
+
 def test_each_good_file_becomes_a_checked_table_and_a_bad_one_stores_nothing(warehouse, frame, caplog):
     files = frame(
         "file_name STRING, csv_text STRING",
