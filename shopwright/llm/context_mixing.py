@@ -197,7 +197,8 @@ def _bit_contexts(windows: np.ndarray, table_size: int) -> tuple[np.ndarray, np.
     """For the eight bits of each window's last byte: a table place per order, the byte so far, and the bit."""
     history = (windows & np.uint64(256**MAX_ORDER - 1)).astype(np.int64)
     orders = np.arange(_PREDICTORS)[:, None]
-    contexts = slots(scramble((history >> 8 * (MAX_ORDER - orders)) * _PREDICTORS + orders), table_size.bit_length() - 1)
+    hashes = scramble((history >> 8 * (MAX_ORDER - orders)) * _PREDICTORS + orders)
+    contexts = slots(hashes, table_size.bit_length() - 1)
     known = ((windows >> np.uint64(8 * MAX_ORDER)).astype(np.int64)[:, None] | 256) >> np.arange(7, -1, -1)
     places = (contexts[..., None] + (known >> 1)) & (table_size - 1)
     return places.reshape(_PREDICTORS, -1), known.ravel() >> 1, (known.ravel() & 1).astype(bool)

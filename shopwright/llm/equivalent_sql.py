@@ -15,10 +15,8 @@ FROM (
 
 NEAR_COPY_GROUPS = f"""
 WITH RECURSIVE sets AS (
-    SELECT doc_id,
-        list_distinct([array_to_string(w[i:i + 4], ' ') FOR i IN generate_series(1, greatest(len(w) - 4, sign(len(w))))])
-            AS shingles
-    FROM (SELECT doc_id, {_LOWER_WORDS} AS w FROM documents)),
+    SELECT doc_id, list_distinct([array_to_string(w[i:i + 4], ' ') FOR i IN generate_series(1, starts)]) AS shingles
+    FROM (SELECT doc_id, {_LOWER_WORDS} AS w, greatest(len(w) - 4, sign(len(w))) AS starts FROM documents)),
 posted AS (SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets),
 links AS (
     SELECT a.doc_id AS one, b.doc_id AS other FROM posted a JOIN posted b USING (shingle)
@@ -45,8 +43,10 @@ SELECT doc_id, len(w) AS n_words, coalesce(length(array_to_string(w, '')), 0) AS
     coalesce(repeated, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
 FROM parsed LEFT JOIN repeats USING (doc_id)"""
 
+# A space, which no word holds, stands for the end of a text. The caller provides the function crc32.
 UNIGRAM_SCORES = f"""
-WITH tokens AS (SELECT doc_id, crc32(doc_id::TEXT) % 5 = 1 AS held_out, unnest({_LOWER_WORDS} || [' ']) AS token FROM documents),
+WITH tokens AS (
+    SELECT doc_id, crc32(doc_id::TEXT) % 5 = 1 AS held_out, unnest({_LOWER_WORDS} || [' ']) AS token FROM documents),
 counts AS (SELECT token, count(*) AS c FROM tokens WHERE NOT held_out GROUP BY 1),
 totals AS (SELECT coalesce(sum(c), 0)::BIGINT AS n, count(*) AS v FROM counts)
 SELECT doc_id, held_out, count(*) AS n_tokens, count(c) AS n_known, n AS train_tokens,

@@ -35,7 +35,7 @@ def remove_repeated_chunks(docs: DataFrame, window: int = 2, passage_words: int
 
     marked = lookup_join(docs.select(boxed(docs), identity().alias("key")), _spans_by_document(later), "key")
     spans = F.coalesce("spans", F.array().cast(_SPANS))
-    removed = F.flatten(F.transform(spans, lambda span: F.sequence(span.first_line, span.first_line + span.n_lines - 1)))
+    removed = F.flatten(F.transform(spans, lambda own: F.sequence(own.first_line, own.first_line + own.n_lines - 1)))
     rest = let(F.split("row.text", "\n"), lambda bound: _without_lines(bound, removed))
     return unbox(
         marked,
@@ -85,7 +85,9 @@ def _hashed_chunks(lines: Column, window: int, passage_words: int | None) -> Col
             passage = rf"^\s*+(?:\S++\s++){{{passage_words}}}\S"
             singles = F.transform(lines, lambda line, index: F.when(line.rlike(passage), _span(index, F.lit(1))))
             spans = F.concat(spans, F.array_compact(singles))
-        return F.transform(spans, lambda span: F.struct(span.alias("span"), chunk_hash(_part(hashes, span)).alias("hash")))
+        return F.transform(
+            spans, lambda span: F.struct(span.alias("span"), chunk_hash(_part(hashes, span)).alias("hash"))
+        )
 
     return let(F.transform(lines, lambda line: F.xxhash64(line)), describe)
 

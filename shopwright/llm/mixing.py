@@ -49,7 +49,7 @@ def mix_sources(
     targets = F.array(*(_target(sources, budget, max_epochs) for budget in budgets))
     quotas = sources.select("origin", "source_size", F.posexplode(targets).alias("budget", "target"))
     quotas = quotas.withColumn("epochs", F.zeroifnull(F.floor(F.try_divide("target", "source_size"))))
-    rests = quotas.select("origin", "budget", (F.col("target") - F.col("epochs") * F.col("source_size")).alias("wanted"))
+    rests = quotas.selectExpr("origin", "budget", "target - epochs * source_size AS wanted")
     rule = F.struct("budget", "target", "epochs", F.zeroifnull("threshold").alias("threshold"))
     plans = materialize(
         quotas.join(_thresholds(sizes, rests.where("wanted > 0")), ["origin", "budget"], "left")

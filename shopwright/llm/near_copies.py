@@ -158,7 +158,8 @@ def _remaining_tiles(state: DataFrame) -> DataFrame:
     invited = checkpoint(invited.select("node", "component", "load", "party", "other").distinct())
 
     sides = _blocks(invited, "party", "other")
-    sized = lookup_join(invited, sides.join(sides.toDF("other", "party", "facing"), ["party", "other"]), ["party", "other"])
+    meetings = sides.join(sides.toDF("other", "party", "facing"), ["party", "other"])
+    sized = lookup_join(invited, meetings, ["party", "other"])
     own = F.struct("party", _block(0).alias("block"))
     other = F.struct(F.col("other").alias("party"), "block")
     return sized.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("facing") - 1))).select(
@@ -179,4 +180,5 @@ def _block(seed: int) -> Column:
 
 
 def _merge(state: DataFrame, merges: DataFrame) -> DataFrame:
-    return lookup_join(state, merges, "component").withColumn("component", F.coalesce("merged", "component")).drop("merged")
+    joined = lookup_join(state, merges, "component")
+    return joined.withColumn("component", F.coalesce("merged", "component")).drop("merged")

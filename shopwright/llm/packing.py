@@ -22,7 +22,8 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     stored = materialize(pieces.select(boxed(pieces), F.monotonically_increasing_id().alias("serial")), "zstd")
     labels = stored.select("serial", "row.length", "row.doc_id", "row.piece")
     histogram = np.zeros(capacity + 1, np.int64)
-    for length, count in labels.groupBy(F.when(F.col("length").between(1, capacity), F.col("length"))).count().collect():
+    fitting_length = F.when(F.col("length").between(1, capacity), F.col("length"))
+    for length, count in labels.groupBy(fitting_length).count().collect():
         if length is None:
             raise ValueError(f"{count} pieces do not have a length from 1 to {capacity}")
         histogram[length] = count

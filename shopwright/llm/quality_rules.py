@@ -87,7 +87,8 @@ def _repeated_words(words: Column) -> Column:
 
     def repeated(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
-            return (own.content == F.get(ordered, place - 1).content) | (own.content == F.get(ordered, place + 1).content)
+            before, after = (F.get(ordered, place + step).content for step in (-1, 1))
+            return (own.content == before) | (own.content == after)
 
         return F.filter(ordered, has_twin)
 
@@ -99,7 +100,8 @@ def _circles(lang: Column, source: Column) -> Column:
     """The ever wider groups of a document: its language and source, its language, and the corpus."""
     lang, source, anything = lang.cast("string"), source.cast("string"), F.lit(None).cast("string")
     keys = enumerate([(lang, source), (lang, anything), (anything, anything)])
-    return F.array(*(F.struct(F.lit(width).alias("width"), a.alias("lang"), b.alias("source")) for width, (a, b) in keys))
+    circles = (F.struct(F.lit(width).alias("width"), a.alias("lang"), b.alias("source")) for width, (a, b) in keys)
+    return F.array(*circles)
 
 
 def _peer_groups(points: DataFrame, min_peers: int) -> DataFrame:

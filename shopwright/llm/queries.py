@@ -44,7 +44,7 @@ def quality_grades(spark: SparkSession, source_dir: str) -> DataFrame:
     grade = F.when(F.col("quality") == 0, JUNK).when(F.col("quality") == 1, readable)
     ratings = read_table(spark, source_dir, "labels").where(~held_out).select("doc_id", grade.alias("label"))
     scored = score_grades(docs, fit_grades(docs, ratings), min_grade=READABLE)
-    return scored.select("doc_id", held_out.alias("held_out"), "expected_grade", "tail_probability", "kept")
+    return scored.select("doc_id", "kept", "expected_grade", "tail_probability", held_out.alias("held_out"))
 
 
 def deduplicated_lines(spark: SparkSession, source_dir: str) -> DataFrame:

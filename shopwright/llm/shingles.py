@@ -37,7 +37,8 @@ def signatures(sets: Ragged, coordinates: int) -> Ragged:
     least = np.zeros((len(sets), coordinates), np.uint64)
     permuted = np.empty_like(sets.values)
     for coordinate, factor in enumerate(scramble(np.arange(coordinates)) | np.uint64(1)):
-        least[filled, coordinate] = np.minimum.reduceat(np.multiply(sets.values, factor, permuted), sets.offsets[filled])
+        np.multiply(sets.values, factor, out=permuted)
+        least[filled, coordinate] = np.minimum.reduceat(permuted, sets.offsets[filled])
     return Ragged.from_lengths(least.view(np.int64).ravel(), np.full(len(sets), coordinates))
 
 
@@ -56,7 +57,8 @@ def link_tile(tile: pa.Table, min_matches: int, percent: int) -> pa.Table:
     sets, n_shingles = _numbered(tile["shingles"])
     sizes, marked = sets.lengths, np.zeros(n_shingles, bool)
     posted = prefixes.where(indexed[prefixes.owners()])
-    lists = Ragged.from_lengths(posted.owners()[np.argsort(posted.values)], np.bincount(posted.values, None, n_postings))
+    list_lengths = np.bincount(posted.values, minlength=n_postings)
+    lists = Ragged.from_lengths(posted.owners()[np.argsort(posted.values)], list_lengths)
 
     waiting = np.ones(len(tile), bool)
     for row in np.flatnonzero(probes):

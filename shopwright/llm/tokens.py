@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -56,15 +57,16 @@ class Encoder:
     """A task's tokenizer. If it never joins a space to the word before, each distinct word is encoded just once."""
 
     def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.encode_special_tokens = True
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.encode_special_tokens = True
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._encode = partial(tokenizer.encode_batch_fast, add_special_tokens=False)
         settings = json.loads(definition)
         plain_bytes = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
         self._by_word = not settings["normalizer"] and plain_bytes.items() <= (settings["pre_tokenizer"] or {}).items()
         self._by_word &= all(token["special"] for token in settings["added_tokens"])
-        vocabulary = self._tokenizer.get_vocab()
+        vocabulary = tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
@@ -72,7 +74,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         if not self._by_word:
-            ids = [encoded.ids for encoded in self._tokenizer.encode_batch_fast(texts.to_pylist(), False, False)]
+            ids = [encoded.ids for encoded in self._encode(texts.to_pylist())]
             return Ragged.from_lengths(np.fromiter(chain.from_iterable(ids), "<u4"), list(map(len, ids)))
         if len(self._words) > _REMEMBERED_WORDS:
             self._forget()
@@ -92,8 +94,9 @@ class Encoder:
 
     def _learn(self, words: pa.Array) -> None:
         """Encode new words in long runs. A token's name has a character per byte, which tells where a word ends."""
-        runs = (words[start : start + _WORDS_PER_CALL].cast(pa.string()) for start in range(0, len(words), _WORDS_PER_CALL))
-        encoded = (self._tokenizer.encode_batch_fast([run.to_pylist()], True, False)[0].ids for run in runs)
+        spelt = words.cast(pa.string())
+        runs = (spelt.slice(start, _WORDS_PER_CALL).to_pylist() for start in range(0, len(words), _WORDS_PER_CALL))
+        encoded = (self._encode([run], is_pretokenized=True)[0].ids for run in runs)
         ids = np.fromiter(chain.from_iterable(encoded), "<u4")
         ends = np.searchsorted(np.cumsum(self._token_bytes[ids]), Ragged.from_bytes(words).offsets[1:], "right")
         self._ids = Ragged(np.append(self._ids.values, ids), np.append(self._ids.offsets, len(self._ids.values) + ends))

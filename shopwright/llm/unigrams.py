@@ -57,9 +57,10 @@ def score_with_unigrams(docs: DataFrame, training: DataFrame, broadcast_bytes: i
 
     schema = "words long, known long, logs double, rare array<string>"
     scanned = annotate(docs.select(boxed(docs, "text"), "text"), schema, look_up).drop("text")
-    scanned = checkpoint(scanned).withColumn("serial", F.monotonically_increasing_id())
+    scanned = checkpoint(scanned.withColumn("serial", F.monotonically_increasing_id()))
     rest = lookup_join(scanned.select("serial", F.explode("rare").alias("word")), vocabulary, "word").groupBy("serial")
-    rest = rest.agg(F.count("count").alias("rare_known"), F.sum(F.log10(F.zeroifnull("count") + 0.5)).alias("rare_logs"))
+    rare_logs = F.sum(F.log10(F.zeroifnull("count") + 0.5))
+    rest = rest.agg(F.count("count").alias("rare_known"), rare_logs.alias("rare_logs"))
     tokens = F.col("words") + 1
     logs = F.col("logs") + F.zeroifnull("rare_logs") + math.log10(ends + 0.5)
     return unbox(

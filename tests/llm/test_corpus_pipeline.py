@@ -21,7 +21,8 @@ def test_each_stage_works_on_what_the_last_one_kept(spark, frame, odd_docs):
     assert ids["language_id"] == [0, 4, 5, 5, 10, 11, 12, 13, 14]
     assert ids["line_dedup"] == [0, 4, 5, 5, 10, 12, 13, 14]
     assert ids["near_dedup"] == [0, 4, 5, 10, 12, 13]
-    assert ids["source_mix"] == sorted([4] + [0, 5, 10, 12, 13] * 3) == sorted(pieces.doc_id[pieces.piece == 0].fillna(0))
+    assert ids["source_mix"] == sorted([4] + [0, 5, 10, 12, 13] * 3)
+    assert ids["source_mix"] == sorted(pieces.doc_id[pieces.piece == 0].fillna(0))
     assert results["line_dedup"].set_index("doc_id").n_chars[12] < len(lines) / 2
     assert pieces.groupby("sequence_id").length.sum().max() <= 1024
     for result in results.values():

@@ -24,7 +24,7 @@ STATEMENTS = {
 def corpus(tmp_path_factory):
     odd = [None, "", " \n", "a\xa0b", "a\vb", "A  B", "É", "é", "x x x x", "a b c\na b c\r\n\n\na b c", "🙂#< >"]
     texts = odd + [prose(number % 20, 55 + number // 2) for number in range(60)]
-    sources = [("big", "big", "big", "Zed", "é", None)[number % 6] if number > 1 else "A" for number in range(len(texts))]
+    sources = ["A", "A", *(("big", "big", "big", "Zed", "é", None)[number % 6] for number in range(2, len(texts)))]
     folder = tmp_path_factory.mktemp("corpus")
     table = pa.table({"doc_id": range(len(texts)), "text": texts, "lang": ["aa"] * len(texts), "source": sources})
     pq.write_table(table, folder / "documents.parquet")

@@ -16,8 +16,9 @@ def test_texts_are_told_apart_by_length_start_or_end_and_the_longest_then_first_
 
 def test_a_full_bitmap_and_a_hot_group_change_nothing(spark, monkeypatch):
     monkeypatch.setattr(membership, "BITMAP_WORDS", 1)
-    docs = spark.range(3000).selectExpr("id AS doc_id", "if(id < 1000, 'hot', string(if(id < 2000, id DIV 2, id))) AS text")
-    assert rows(mark_exact_copies(docs).where("kept").groupBy("group_size").count()) == bag((1000, 1), (2, 500), (1, 1000))
+    text = "if(id < 1000, 'hot', string(if(id < 2000, id DIV 2, id))) AS text"
+    marked = mark_exact_copies(spark.range(3000).selectExpr("id AS doc_id", text))
+    assert rows(marked.where("kept"), "group_size") == {(1000,): 1, (2,): 500, (1,): 1000}
 
 
 def test_blank_texts_are_equal_and_one_of_repeated_rows_stays(odd_docs):

@@ -37,7 +37,9 @@ def test_words_end_where_the_script_changes_and_keep_their_marks():
 
 
 def test_mixed_text_is_cut_into_spans_and_scripts_narrow_the_choice(frame, texts):
-    labelled = frame("text STRING, lang STRING", (prose(1, 500), "aa"), (prose(2, 500, "bb"), "bb"), ("дом мир", "cc"))
+    labelled = frame(
+        "text STRING, lang STRING", (prose(1, 500), "aa"), (prose(2, 500, "bb"), "bb"), ("дом мир", "cc")
+    )
     first, second = prose(3, 30), prose(4, 10, "bb")
     given = [f"{first}. {second}!", f"{first} öl {first}", f"{first} юг {first}", "γεια σου"]
     found = by_id(identify_languages(texts(*given), fit_languages(labelled)))

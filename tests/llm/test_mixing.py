@@ -12,7 +12,9 @@ WEIGHTS = "source STRING, weight DOUBLE"
 
 def test_thresholds_are_those_of_a_sort_and_smaller_mixes_lie_inside_larger_ones(spark, frame):
     docs = spark.range(30_000).selectExpr(
-        "id AS doc_id", "repeat('w ', int(1 + id % 9)) AS text", "if(id % 50 = 0, 'rare', if(id % 2 = 0, 'a', 'b')) AS source"
+        "id AS doc_id",
+        "repeat('w ', int(1 + id % 9)) AS text",
+        "if(id % 50 = 0, 'rare', if(id % 2 = 0, 'a', 'b')) AS source",
     )
     budgets = (0.01, 0.4, 1.0)
     mixed = mix_sources(docs, frame(WEIGHTS, ("a", 3.0), ("b", 1.0), ("rare", 4.0)), budgets)
@@ -20,7 +22,8 @@ def test_thresholds_are_those_of_a_sort_and_smaller_mixes_lie_inside_larger_ones
     for _, source in found.sort_values("hash").groupby("source"):
         for budget, target in enumerate(source.targets.iloc[0]):
             epochs, rest = divmod(target, source["size"].sum())
-            assert list(source.copies.str[budget]) == list(epochs + (source["size"].cumsum() - source["size"] / 2 < rest))
+            once_more = source["size"].cumsum() - source["size"] / 2 < rest
+            assert list(source.copies.str[budget]) == list(epochs + once_more)
     sources = found.groupby("source").first()
     assert list(sources.targets.sum()) == pytest.approx([budget * found["size"].sum() for budget in budgets])
     assert sources.targets["rare"][2] == 3 * sources.source_size["rare"]

@@ -59,7 +59,8 @@ def test_sequences_hold_exactly_the_tokens_of_odd_rows(odd_docs):
     for sequence in assemble_sequences(placed.where("serial = 'own'")).collect():
         ids = np.frombuffer(sequence.ids, "<u4")
         assert len(ids) <= 64
-        found.update((doc_id, *own) for doc_id, own in zip(sequence.doc_ids, np.split(ids, sequence.offsets[1:]), strict=True))
+        pieces = zip(sequence.doc_ids, np.split(ids, sequence.offsets[1:]), strict=True)
+        found.update((doc_id, *own) for doc_id, own in pieces)
     assert found == expected
 
 

@@ -11,7 +11,8 @@ from tests.support.inspect import bag, rows
 
 
 def test_quantiles_are_those_of_the_tables():
-    assert [chi_square_quantile(0.975, degrees) for degrees in (1, 2, 5)] == pytest.approx([5.024, 7.378, 12.833], abs=1e-3)
+    quantiles = [chi_square_quantile(0.975, degrees) for degrees in (1, 2, 5)]
+    assert quantiles == pytest.approx([5.024, 7.378, 12.833], abs=1e-3)
 
 
 def test_a_fifth_of_outliers_does_not_move_the_estimate_of_either_group(frame):
