@@ -48,7 +48,7 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, source_dir: st
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Draw as many words as there are, by source weight. A row comes out once for each time it is taken, up to three."""
+    """Draw as many words as there are, by source weight. A row comes out each time it is taken, thrice at most."""
     configure(spark)
     return draw_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
 
