@@ -1,5 +1,6 @@
 """Source mixing against a version that sorts every source by its hashes."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,7 +26,7 @@ def test_thresholds_are_those_of_a_sort_and_smaller_mixes_lie_inside_larger_ones
             once_more = source["size"].cumsum() - source["size"] / 2 < rest
             assert list(source.copies.str[budget]) == list(epochs + once_more)
     sources = found.groupby("source").first()
-    assert list(sources.targets.sum()) == pytest.approx([budget * found["size"].sum() for budget in budgets])
+    assert np.sum(list(sources.targets), axis=0) == pytest.approx(np.multiply(budgets, found["size"].sum()))
     assert sources.targets["rare"][2] == 3 * sources.source_size["rare"]
     assert sources.targets["a"][2] == pytest.approx(3 * sources.targets["b"][2])
     assert all(list(copies) == sorted(copies) for copies in found.copies)
