@@ -29,5 +29,5 @@ def segment_customers(orders: DataFrame, items: DataFrame, segments: int = 5, se
     logarithms = [F.log1p(F.greatest(finite_or_null(F.col(measure)), F.lit(0))) for measure in MEASURES]
     raw = customers.withColumn("logarithms", array_to_vector(F.array(*logarithms)))
     points = StandardScaler(inputCol="logarithms", outputCol="features", withMean=True).fit(raw).transform(raw)
-    model = KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3).fit(points)
+    model = KMeans(k=segments, seed=seed, maxIter=60, tol=5e-3, solver="row").fit(points)
     return model.transform(points).select(*customers.columns, F.col("prediction").cast("long").alias("segment"))

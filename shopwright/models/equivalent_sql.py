@@ -82,8 +82,8 @@ SELECT uri AS web_link, {BRAND_OF_URI} AS brand_name, count(*) AS deliveries FRO
 
 CENTERS_BY_QUARTER = """
 SELECT as_of, id, name, latitude, longitude, valid_from, count(*) OVER (PARTITION BY as_of, id) AS versions
-FROM center_history_archive,
-    generate_series(TIMESTAMPTZ '2023-10-01 00:00:00+00', TIMESTAMPTZ '2025-04-01 00:00:00+00', INTERVAL 3 MONTH) q(as_of)
+FROM center_history_archive, generate_series(
+    TIMESTAMPTZ '2023-10-01 00:00:00+00', TIMESTAMPTZ '2025-04-01 00:00:00+00', INTERVAL 3 MONTH) q(as_of)
 WHERE id IS NOT NULL AND valid_from <= as_of AND (valid_to IS NULL OR valid_to > as_of)
 QUALIFY row_number() OVER (
     PARTITION BY as_of, id ORDER BY valid_from DESC, name DESC, latitude DESC, longitude DESC) = 1"""

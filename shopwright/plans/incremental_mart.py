@@ -42,8 +42,8 @@ def update_mart(warehouse: Warehouse, new_orders: DataFrame, new_priced_items: D
     buyers = new_orders.where(all_present("user_id")).groupBy("user_id", order_range)
     buyers = checkpoint(buyers.agg(F.min("created_at").alias("earliest")))
     for ledger, key, entries in ((TOTALS_LEDGER, "order_id", totals), (USERS_LEDGER, "user_id", buyers)):
-        placed = {"run": F.lit(run).cast("long"), ledger.partition_by: warehouse.id_range(ledger, key)}
-        warehouse.add_rows(ledger, entries.withColumns(placed), batch)
+        id_range = warehouse.id_range(ledger, key).alias(ledger.partition_by)
+        warehouse.add_rows(ledger, entries.select("*", batch.column("run"), id_range), batch)
     if not warehouse.exists(INCREMENTAL_MART.name):
         warehouse.replace(INCREMENTAL_MART, _mart_rows(warehouse, new_orders, run), batch)
         return

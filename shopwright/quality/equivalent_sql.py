@@ -235,10 +235,11 @@ spans AS (
         (SELECT count(*) FROM v WHERE v.id = p.id AND valid_from <= t AND (valid_to IS NULL OR valid_to > t)) AS n
     FROM points p),
 runs AS (
-    SELECT *, row_number() OVER (PARTITION BY id ORDER BY t) - row_number() OVER (PARTITION BY id, least(n, 2) ORDER BY t)
-        AS run
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY t)
+        - row_number() OVER (PARTITION BY id, least(n, 2) ORDER BY t) AS run
     FROM spans)
-SELECT id, 'invalid' AS problem, valid_from AS from_at, valid_to AS to_at, 1::BIGINT AS versions FROM judged WHERE invalid
+SELECT id, 'invalid' AS problem, valid_from AS from_at, valid_to AS to_at, 1::BIGINT AS versions
+FROM judged WHERE invalid
 UNION ALL
 SELECT id, if(n = 0, 'gap', 'overlap') AS problem, min(t), last(until ORDER BY t), max(n)
 FROM runs WHERE n > 1 OR (n = 0 AND until IS NOT NULL) GROUP BY id, problem, run
@@ -249,8 +250,8 @@ FROM (SELECT id, count(*) - count(valid_to) AS n FROM v GROUP BY 1) WHERE n <> 1
 STALE_PERIODS = " UNION ALL ".join(
     f"""(
     WITH hours AS (
-        SELECT unnest(generate_series(
-            date_trunc('hour', min(loaded_at)) + INTERVAL 1 HOUR, TIMESTAMPTZ '2025-04-01 00:00:00+00', INTERVAL 1 HOUR)) AS t
+        SELECT unnest(generate_series(date_trunc('hour', min(loaded_at)) + INTERVAL 1 HOUR,
+            TIMESTAMPTZ '2025-04-01 00:00:00+00', INTERVAL 1 HOUR)) AS t
         FROM {table}),
     aged AS (
         SELECT t, (epoch_us(t) - (SELECT epoch_us(max({column})) FROM {table} WHERE loaded_at < t)) / 3.6e9 AS age

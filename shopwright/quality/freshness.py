@@ -34,7 +34,7 @@ EVENT_FRESHNESS = FreshnessRule()
 def require_fresh(
     events: DataFrame, now: datetime, rule: FreshnessRule = EVENT_FRESHNESS, column: str = "created_at"
 ) -> str:
-    """Judge `events` by their time `column` at the time `now`. Returns pass or warn, and raises StaleSource for an error.
+    """Judge `events` at `now` by their time `column`. Returns pass or warn, and raises StaleSource for an error.
 
     Events too old to avert an error cannot change the verdict, so the scan skips them.
     """

@@ -39,6 +39,10 @@ class Batch(NamedTuple):
     job: str
     number: int
 
+    def column(self, name: str = "batch") -> Column:
+        """The batch's number as a column."""
+        return F.lit(self.number).cast("long").alias(name)
+
 
 @dataclass
 class TableRecord:
@@ -210,7 +214,8 @@ class Warehouse:
                 written, cleared, record.outgoing = [], {name}, [name]
             else:
                 written = self.folder.children(record.staged)
-                cleared = {_directory(record.partition_by, value) for value in outdated}.union([] if adding else written)
+                cleared = {_directory(record.partition_by, value) for value in outdated}
+                cleared.update([] if adding else written)
                 record.outgoing = [f"{name}/{directory}" for directory in cleared]
             # A first write is not noted, so that a table never exists before it is whole.
             if self.exists(name):

@@ -27,7 +27,7 @@ CHECKOUT_TIME = timedelta(minutes=60)
 BRAND_VIEWS = Table("brand_views_hourly", "Page views per brand and hour.", partition_by="view_date")
 VISITS = Table("user_visits", "Each user's spells of activity, across devices and sessions.", partition_by="end_date")
 CARTS = Table("session_carts", "Each session's cart, and whether it stands abandoned.", partition_by="first_seen")
-CART_PURCHASES = Table("session_purchases", "When each session bought something.", partition_by="batch")
+CART_PURCHASES = Table("session_purchases", "When each session bought something.", partition_by="day")
 SESSION_DAYS = Table("session_days", "The day under which each session's cart is kept.", partition_by="bucket")
 
 # Session ids say nothing about their time, so a narrow index, spread by their hash, leads to their day.
@@ -95,7 +95,8 @@ def _judge_carts(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> N
     if warehouse.has_applied(CARTS.name, batch):
         return
     events = first_deliveries(warehouse, deliveries, batch).where(all_present("session_id"))
-    warehouse.append_batch(CART_PURCHASES, events.where(is_purchase()).select("session_id", "created_at"), batch.number)
+    purchases = events.where(is_purchase()).select("session_id", "created_at", F.to_date("created_at").alias("day"))
+    warehouse.add_rows(CART_PURCHASES, purchases, batch)
     carts = checkpoint(_carts_so_far(warehouse, events))
     warehouse.add_rows(SESSION_DAYS, carts.where("is_new").select("session_id", "first_seen", _bucket()), batch)
     abandoned = all_present("last_cart_at") & F.col("checked_out_at").isNull()
@@ -138,7 +139,7 @@ def _checkouts(warehouse: Warehouse, carts: DataFrame) -> DataFrame:
     """When each session first bought within CHECKOUT_TIME of its last cart event. Older purchases are not read."""
     cart_times = time_range(carts, "last_cart_at")
     purchases = warehouse.read(CART_PURCHASES.name)
-    recent = purchases.where(F.col("created_at") >= cart_times[0]) if cart_times else purchases.limit(0)
+    recent = purchases.where(F.col("day") >= cart_times[0].date()) if cart_times else purchases.limit(0)
     last_cart = F.col("last_cart_at")
     in_time = F.col("created_at").between(last_cart, last_cart + interval(CHECKOUT_TIME))
     bought = lookup_join(recent, carts, "session_id", "inner", where=in_time)

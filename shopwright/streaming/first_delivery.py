@@ -48,5 +48,5 @@ def first_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: Batch)
         earlier = warehouse.read_beside(seen, deliveries, "id").where(F.col("batch") < batch.number)
         new = new.join(earlier, "id", "left_anti")
     new = checkpoint(new)
-    warehouse.add_rows(seen, new.select("id", F.lit(batch.number).cast("long").alias("batch"), seen.partition_by), batch)
+    warehouse.add_rows(seen, new.select("id", batch.column(), seen.partition_by), batch)
     return new.select("id", "first.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
-from shopwright.functions.times import interval, time_range
+from shopwright.functions.times import interval, month_start, time_range
 from shopwright.models.events import ARRIVAL_ORDER, events_to_load
 from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
@@ -21,9 +21,9 @@ from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Warehouse
 from shopwright.streaming.job import StreamJob
 
-ON_TIME_EVENTS = Table("events_on_time", "Deliveries that the event load's lookback covers.", partition_by="batch")
-LATE_EVENTS = Table("events_routed", "Deliveries that the lookback would miss, and why.", partition_by="batch")
-DAILY_NEWEST = Table("events_daily_newest", "The newest event time loaded on each day.", partition_by="batch")
+ON_TIME_EVENTS = Table("events_on_time", "Deliveries that the event load's lookback covers.", partition_by="load_date")
+LATE_EVENTS = Table("events_routed", "Deliveries that the lookback would miss, and why.", partition_by="load_date")
+DAILY_NEWEST = Table("events_daily_newest", "The newest event time loaded on each day.", partition_by="load_month")
 PRICE_HISTORY = Table("price_history", "Every cost and list price that each product has had.", partition_by=CLOSED_BY)
 
 PRICES = ("cost", "retail_price")
@@ -37,19 +37,19 @@ def _upsert_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) ->
 
 
 def _route_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
-    """Every table gets one partition per batch, computed from earlier ones, so a repeat rewrites the same rows."""
+    """A batch is judged against earlier ones only, so a repeat finds the same rows for the tables that lack them."""
     new = checkpoint(_new_deliveries(warehouse, deliveries, batch)).withColumn("load_date", F.to_date("loaded_at"))
     newest = new.groupBy("load_date").agg(F.max("created_at").alias("newest"))
-    warehouse.append_batch(DAILY_NEWEST, newest, batch.number)
+    warehouse.add_rows(DAILY_NEWEST, newest.withColumn("load_month", month_start("load_date")), batch)
     reason = (
         F.when(F.col("id").isNull(), "null_id")
         .when(F.col("created_at").isNull(), "null_time")
         .when(F.col("created_at") <= F.col("cutoff"), "too_late")
     )
-    judged = lookup_join(new, _daily_cutoffs(warehouse), "load_date").drop("load_date").withColumn("reason", reason)
+    judged = lookup_join(new, _daily_cutoffs(warehouse), "load_date").select("*", reason.alias("reason"), batch.column())
     on_time = judged.where(F.col("reason").isNull()).drop("cutoff", "reason")
-    warehouse.append_batch(ON_TIME_EVENTS, on_time, batch.number)
-    warehouse.append_batch(LATE_EVENTS, judged.where(all_present("reason")), batch.number)
+    warehouse.add_rows(ON_TIME_EVENTS, on_time, batch)
+    warehouse.add_rows(LATE_EVENTS, judged.where(all_present("reason")), batch)
 
 
 def _new_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> DataFrame:
@@ -59,8 +59,9 @@ def _new_deliveries(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -
     arrivals = time_range(deliveries, "loaded_at") if written else None
     if arrivals is None:
         return new
-    routed = union_all(warehouse.read(name).select("delivery_id", "loaded_at", "batch") for name in written)
-    earlier = arrived(routed.where(F.col("batch") < batch.number), since=arrivals[0])
+    routed = union_all(map(warehouse.read, written), fill=True)
+    recent = routed.where((F.col("load_date") >= arrivals[0].date()) & (F.col("batch") < batch.number))
+    earlier = arrived(recent, since=arrivals[0])
     return new.join(earlier, "delivery_id", "left_anti").select(*deliveries.columns)
 
 

@@ -23,7 +23,7 @@ ORDER_DELAY = timedelta(minutes=10)
 
 # An order's id tells its partition, so a batch reads and rewrites only the id ranges of its own orders.
 RUNNING_TOTALS = Table("order_running_totals", "Each order's totals over its items so far.", partition_by="order_range")
-CHECKOUTS = Table("checkout_log", "Purchase events and orders, as they arrived.", partition_by="batch")
+CHECKOUTS = Table("checkout_log", "Purchase events and orders, by the day they were made.", partition_by="day")
 PURCHASE_MATCHES = Table("purchase_matches", "Each purchase event with its orders.", partition_by="purchase_date")
 
 
@@ -57,10 +57,10 @@ def _match_purchases(warehouse: Warehouse, arrivals: DataFrame, batch: Batch) ->
         return
     new_purchases = first_deliveries(warehouse, arrivals, batch).where(is_purchase())
     new = new_purchases.unionByName(arrivals.where("is_order"), allowMissingColumns=True)
-    warehouse.append_batch(CHECKOUTS, new.select("is_order", "id", "order_id", "user_id", "created_at"), batch.number)
-    log = warehouse.read(CHECKOUTS.name)
-    times = time_range(log.where(F.col("batch") == batch.number), "created_at")
-    recent = log.where(F.col("created_at") >= (times[0] - ORDER_DELAY).date()) if times else log.limit(0)
+    entries = new.select("is_order", "id", "order_id", "user_id", "created_at", F.to_date("created_at").alias("day"))
+    warehouse.add_rows(CHECKOUTS, entries, batch)
+    log, times = warehouse.read(CHECKOUTS.name), time_range(entries, "created_at")
+    recent = log.where(F.col("day") >= (times[0] - ORDER_DELAY).date()) if times else log.limit(0)
     purchases = recent.where(all_present("id")).select(
         F.col("id").alias("event_id"), "user_id", F.col("created_at").alias("purchased_at")
     )

@@ -16,7 +16,8 @@ def test_files_on_disk_keep_quoted_line_breaks_and_leading_zeros(spark, tmp_path
 
 
 def test_what_only_a_lenient_parser_would_accept_is_rejected(frame):
-    records = {"suffix": "1,a,1.5d,2", "float": "1,a,1,2f", "hex": "1,a,0x1p3,2", "open": '1,a,1,"2', "cr": "1,a,1,2\r2,b,1,2"}
+    records = {"suffix": "1,a,1.5d,2", "float": "1,a,1,2f", "hex": "1,a,0x1p3,2"}
+    records |= {"open": '1,a,1,"2', "cr": "1,a,1,2\r2,b,1,2"}
     files = [(name, f"{HEADER}\n{record}") for name, record in records.items()]
     files += [("all cr", f"{HEADER}\r1,a,1,2\r"), ("long", HEADER + '\r\n+1,"a ""b""",-.5,"1e3"' * 20_000)]
     parsed = read_csv_texts(frame("file_name STRING, csv_text STRING", *files), CENTER_SCHEMA)

@@ -234,7 +234,8 @@ def test_stored_failures_are_new_resolved_or_ongoing(run):
 
 def test_a_profile_counts_code_points_and_one_zero(run):
     found = run(quality.source_column_profile, products=table("cost name", (0.0, "🧦🧦"), (-0.0, ""), (None, None)))
-    assert rows(found.where("table_name = 'products' AND column_name IN ('id', 'cost', 'name')").drop("table_name")) == bag(
+    found = found.where("table_name = 'products' AND column_name IN ('id', 'cost', 'name')")
+    assert rows(found.drop("table_name")) == bag(
         ("id", 3, 3, 0, 0, None), ("cost", 3, 1, 1, 2, None), ("name", 3, 1, 2, 1, 2)
     )
 
@@ -253,7 +254,8 @@ def test_measures_are_exported_in_upper_case(run):
 
 def test_values_that_tie_are_ranked_by_code_point_with_null_last(run):
     orders = table("status", ("b",), ("b",), (None,), ("a",), ("Z",))
-    found = run(models.column_values, shop_orders=orders, order_items=items((1, 1, 1.0), (1, 9, 1.0)), products=CATALOG * 2)
+    sold = items((1, 1, 1.0), (1, 9, 1.0))
+    found = run(models.column_values, shop_orders=orders, order_items=sold, products=CATALOG * 2)
     assert rows(found.drop("column_name")) == bag(
         ("b", 2, 1), ("Z", 1, 2), ("a", 1, 3), (None, 1, 4), ("Men", 2, 1), (None, 1, 2)
     )
