@@ -30,9 +30,9 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: in
     """One row per piece of a document: `doc_id`, `piece` from 0, `start`, `length` and its `ids`.
 
     A document is its text's tokens and then `end_id`, which is all that a null or empty text has. Only one of more
-    than `capacity` tokens is cut, into full pieces and a last one with the rest. The ids are unsigned 32-bit numbers,
-    little-endian. Names of special tokens in a text are ordinary text. Repeated rows each give their pieces, and other
-    columns are dropped. The `tokenizer` file is read where the job starts; executors need no copy.
+    than `capacity` tokens is cut, into full pieces after a first one with the rest. The ids are unsigned 32-bit
+    numbers, little-endian. Names of special tokens in a text are ordinary text. Repeated rows each give their pieces,
+    and other columns are dropped. The `tokenizer` file is read where the job starts; executors need no copy.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
@@ -45,9 +45,10 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: in
             counts = -(-sizes // capacity)
             owners = Ragged.from_lengths(np.repeat(np.arange(len(block)), counts), counts)
             piece = owners.places()
-            lengths = np.minimum(sizes[owners.values] - piece * capacity, capacity)
+            ends = sizes[owners.values] - (counts[owners.values] - 1 - piece) * capacity
+            lengths = np.minimum(ends, capacity)
             ids = Ragged.from_lengths(np.insert(tokens.values, tokens.offsets[1:], end_id), lengths).to_bytes()
-            columns = [block["doc_id"].take(owners.values), piece.astype(np.int32), piece * capacity, lengths, ids]
+            columns = [block["doc_id"].take(owners.values), piece.astype(np.int32), ends - lengths, lengths, ids]
             yield pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
     return in_small_batches(docs).select(docs["doc_id"].cast("long"), task_text()).mapInArrow(pieces, _SCHEMA)

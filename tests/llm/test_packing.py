@@ -1,6 +1,7 @@
 """Tokens, the packing plan, and the round trip from texts to sequences and back."""
 
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -9,6 +10,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from shopwright.llm import queries
+from shopwright.llm.corpus import read_table
 from shopwright.llm.packing import assemble_sequences, pack_pieces
 from shopwright.llm.patterns import best_fit, fit_repeats, full_patterns, plan_patterns
 from shopwright.llm.tokens import Encoder, cut_pieces, tokenizer_file
@@ -54,7 +56,7 @@ def test_sequences_hold_exactly_the_tokens_of_odd_rows(odd_docs):
     plain, expected, found = plain_tokenizer(), Counter(), Counter()
     for doc_id, text, *_ in ODD_ROWS:
         ids = [*plain(text), 2]
-        expected.update((doc_id, *ids[start : start + 64]) for start in range(0, len(ids), 64))
+        expected.update((doc_id, *ids[max(end - 64, 0) : end]) for end in range(len(ids), 0, -64))
     placed = pack_pieces(cut_pieces(odd_docs, tokenizer_file(), 2, 64).selectExpr("*", "'own' AS serial"), 64)
     for sequence in assemble_sequences(placed.where("serial = 'own'")).collect():
         ids = np.frombuffer(sequence.ids, "<u4")
@@ -68,7 +70,13 @@ def test_the_sample_is_packed_without_gaps_into_nearly_the_fewest_sequences(spar
     pieces = queries.packed_pieces(spark, sample).toPandas().sort_values(["sequence_id", "offset"])
     ends = pieces.groupby("sequence_id").length.cumsum()
     assert (ends - pieces.length == pieces.offset).all() and ends.max() <= 1024
-    assert (pieces.start == 1024 * pieces.piece).all()
+    in_documents = pieces.sort_values(["doc_id", "piece"])
+    assert (in_documents.groupby("doc_id").length.cumsum() - in_documents.length == in_documents.start).all()
+    assert set(pieces.length[pieces.piece > 0]) == {1024}
+    plain, texts = plain_tokenizer(), dict(read_table(spark, sample, "documents").select("doc_id", "text").collect())
+    for piece in pieces.itertuples():
+        ids = np.array([*plain(texts[piece.doc_id]), 2], "<u4")
+        assert piece.ids_crc32 == zlib.crc32(ids[piece.start : piece.start + piece.length])
     assert pieces.sequence_id.nunique() <= 1.005 * pieces.length.sum() / 1024
 
 
