@@ -49,7 +49,7 @@ def update_mart(warehouse: Warehouse, new_orders: DataFrame, new_priced_items: D
         return
 
     redated = checkpoint(_redated_users(warehouse, buyers, run))
-    ranges = totals.select(order_range).union(redated.select(F.explode("order_ranges")))
+    ranges = totals.select(order_range).union(redated.select(F.inline("order_ranges")))
     nearby = warehouse.read(INCREMENTAL_MART.name).where(is_among("order_range", partitions_of(ranges, "order_range")))
     marked = lookup_join(nearby, totals.selectExpr("order_id", "true AS new_items"), "order_id")
     marked = lookup_join(marked, redated.selectExpr("user_id", "true AS new_first"), "user_id")
@@ -68,7 +68,8 @@ def _redated_users(warehouse: Warehouse, buyers: DataFrame, run: int) -> DataFra
     is_known = F.col("run") < run
     users = _entries(warehouse, USERS_LEDGER, buyers, "user_id").groupBy("user_id").agg(
         (~F.min("earliest").eqNullSafe(F.min(F.when(is_known, F.col("earliest"))))).alias("moved"),
-        F.collect_set(F.when(is_known, F.col("order_range"))).alias("order_ranges"),
+        # Inside a struct, the null range of orders without an id is collected too.
+        F.collect_set(F.when(is_known, F.struct("order_range"))).alias("order_ranges"),
     )
     return users.where("moved AND size(order_ranges) > 0")
 

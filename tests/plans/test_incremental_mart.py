@@ -18,7 +18,10 @@ def item(order_id, price):
 
 FAR = 10**6
 FIRST_RUN = {
-    "shop_orders": [order(1, 7, "2024-03-10"), order(2, 8, "2024-03-11"), order(FAR, FAR, "2024-05-01")],
+    "shop_orders": [
+        *(order(1, 7, "2024-03-10"), order(None, 7, "2024-03-12")),
+        *(order(2, 8, "2024-03-11"), order(FAR, FAR, "2024-05-01")),
+    ],
     "order_items": [item(1, 10.0), item(FAR, 30.0), item(5000, 40.0)],
 }
 SECOND_RUN = {"shop_orders": [order(5000, 7, "2024-02-29")], "order_items": [item(5000, 2.0)]}
@@ -41,4 +44,4 @@ def test_early_items_and_an_earlier_first_order_are_applied_once(spark, warehous
     stored = warehouse.read(INCREMENTAL_MART.name)
     full = models("all", {name: FIRST_RUN[name] + SECOND_RUN[name] for name in FIRST_RUN}).read("dim_orders")
     assert rows(stored, *full.columns) == rows(full)
-    assert rows(stored, "order_id", "refreshed_run") == bag((1, 2), (2, 1), (FAR, 1), (5000, 2))
+    assert rows(stored, "order_id", "refreshed_run") == bag((1, 2), (None, 2), (2, 1), (FAR, 1), (5000, 2))
