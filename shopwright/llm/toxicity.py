@@ -32,10 +32,12 @@ IDENTITY_TERMS = (
 NGRAM_ORDERS = (4, 5, 6)
 TABLE_BITS = 22
 
-# A feature's first two uses in a text count. More say little new, and would favour long texts.
-_COUNTED_USES = 2
-# The G statistic that is significant at the 1% level.
-_SIGNIFICANT = 6.63
+# Further uses in one text say little new, and would favour long texts.
+_USES_PER_WORD, _USES_PER_FEATURE = 2, 4
+# A feature must be this many times as frequent in toxic texts as in others.
+_MIN_LIFT = 3
+# The G statistic that about one in 100,000 features reaches by chance.
+_SIGNIFICANT = 20
 _SENTENCE_END = r"[.!?\n]+"
 
 
@@ -128,29 +130,27 @@ def _telling_features(sample: DataFrame, scripts: np.ndarray, limit: int) -> tup
     def count(table: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> None:
         for block in blocks:
             found = letter_words(block["text"], scripts)
-            present = _per_text(found.words, hashed_ngrams(found.vocabulary, NGRAM_ORDERS, TABLE_BITS), uses=1)
+            present = _per_text(found.words, hashed_ngrams(found.vocabulary, NGRAM_ORDERS, TABLE_BITS))
             toxic = (block["label"].to_numpy() > 0).astype(np.int32)
             np.add.at(table.ravel(), 2 * present.values + np.repeat(toxic, present.lengths), np.int32(1))
-            table[-1] += np.bincount(toxic, minlength=2)
-
-    counts = sum_tables(sample, ((1 << TABLE_BITS) + 1, 2), np.int32, count)
-    texts = counts[-1] + 1
-    features = np.flatnonzero(counts[:-1, 1] > 1)
-    having = counts[features] + texts / texts.sum()
-    observed = np.stack([having, texts - having])
-    expected = observed.sum(axis=2, keepdims=True) * texts / texts.sum()
-    surprise = (observed * np.log(observed / expected)).sum(axis=(0, 2))
-    leans_toxic = (having / texts @ [-1, 1] > 0) & (surprise > 0)
+
+    counts = sum_tables(sample, (1 << TABLE_BITS, 2), np.int32, count)
+    shares = (counts.sum(axis=0) + 1) / (counts.sum() + 2)
+    features = np.flatnonzero(counts[:, 1] > 1)
+    observed = counts[features] + shares
+    lifts = observed / (observed.sum(axis=1, keepdims=True) * shares)
+    surprise = 2 * (observed * np.log(lifts)).sum(axis=1)
+    leans_toxic = lifts[:, 1] > _MIN_LIFT * lifts[:, 0]
     ranked = np.argsort(-surprise, kind="stable")
     best = ranked[leans_toxic[ranked]][:limit]
     return features[best], surprise[best]
 
 
-def _per_text(words: Ragged, features_by_word: Ragged, uses: int) -> Ragged:
-    """The features of each text, once for each of their first `uses`."""
-    bearers = words.where(features_by_word.lengths[words.values] > 0).distinct(uses)
+def _per_text(words: Ragged, features_by_word: Ragged) -> Ragged:
+    """The features of each text, once for each of their first few uses."""
+    bearers = words.where(features_by_word.lengths[words.values] > 0).distinct(_USES_PER_WORD)
     features = features_by_word.take(bearers.values)
-    return Ragged(features.values, features.offsets[bearers.offsets]).distinct(uses)
+    return Ragged(features.values, features.offsets[bearers.offsets]).distinct(_USES_PER_FEATURE)
 
 
 def _presence(scripts: np.ndarray, features: np.ndarray) -> Callable[[pa.Array], Ragged]:
@@ -162,7 +162,7 @@ def _presence(scripts: np.ndarray, features: np.ndarray) -> Callable[[pa.Array],
         parsed = letter_words(texts, scripts)
         grams = hashed_ngrams(parsed.vocabulary, NGRAM_ORDERS, TABLE_BITS)
         known = index[grams.values]
-        return _per_text(parsed.words, Ragged(known, grams.offsets).where(known >= 0), _COUNTED_USES)
+        return _per_text(parsed.words, Ragged(known, grams.offsets).where(known >= 0))
 
     return found
 
