@@ -1,5 +1,7 @@
 """Spark settings that the jobs depend on, and the shared folder that holds their intermediate data."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
@@ -67,7 +69,7 @@ def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach and that outlives the loss of any of them.
 
     The cluster names it in `spark.checkpoint.dir`. Only a session on a single machine may leave
-    that unset, and then gets a temporary folder.
+    that unset, and then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
@@ -75,6 +77,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="shopwright-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if urlparse(folder).path not in (context.getCheckpointDir() or ""):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
