@@ -1,6 +1,7 @@
 """Compares Spark's results with DuckDB's."""
 
 import math
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -10,11 +11,11 @@ from shopwright.sources.shop import SCHEMAS
 
 
 def connect(source_dir: str) -> duckdb.DuckDBPyConnection:
-    """An in-memory DuckDB session in UTC, with each source table under its name."""
+    """An in-memory DuckDB session in UTC, with each table of the folder under its name."""
     connection = duckdb.connect()
     connection.sql("SET TimeZone = 'UTC'")
-    for name in SCHEMAS:
-        connection.sql(f"CREATE TABLE {name} AS FROM '{source_dir}/{name}.parquet'")
+    for path in Path(source_dir).glob("*.parquet"):
+        connection.sql(f"CREATE {'TABLE' if path.stem in SCHEMAS else 'VIEW'} {path.stem} AS FROM '{path}'")
     return connection
 
 
