@@ -71,8 +71,9 @@ def mark_near_copies(
         edges = tiles.applyInArrow(lambda tile: link_tile(tile, min_matches, percent), "a long, b long")
         return connected_components(edges).toDF("component", "merged")
 
+    hub = F.max_by("node", F.struct("centrality", "node")).alias("hub")
     state = members.select("node", "home", "prefix", "load", F.col("node").alias("component"))
-    state = checkpoint(lookup_join(state, _blocks(state, "home"), "home"))
+    state = checkpoint(lookup_join(state, members.groupBy("home").agg(_blocks(), hub), "home"))
     state = checkpoint(_merge(state, connect(_home_tiles(state))))
     state = _merge(state, connect(_remaining_tiles(state)))
 
@@ -106,18 +107,21 @@ def match_threshold(coordinates: int, similarity: float, miss_chance: float) ->
 def _neighbourhoods(nodes: DataFrame, min_matches: int) -> DataFrame:
     """Each `node` that can have a partner, the postings of its `prefix` that it shares, and its `home`.
 
-    The home is named after the first, in a random order, of all nodes that it shares one with.
+    The home is named after the first, in a random order, of all nodes that it shares one with. `centrality` is
+    the number of its collisions with all other nodes, which is greatest for the original of a group of copies.
     """
     postings = nodes.select("node", F.posexplode("signature")).select("node", F.xxhash64("pos", "col").alias("posting"))
     shared = postings.groupBy("posting").count().where(F.col("count") > 1)
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "posting")))["posting"].alias("postings")
-    ranked = lookup_join(postings, shared, "posting", "inner").groupBy("node").agg(rarest_first)
+    centrality = F.sum(F.col("count") - 1).alias("centrality")
+    ranked = lookup_join(postings, shared, "posting", "inner").groupBy("node").agg(rarest_first, centrality)
     # Postings that nobody shares are the rarest of all, and use up the first places of a prefix.
     prefix = F.slice("postings", 1, F.greatest(F.size("postings") - min_matches + 1, F.lit(0)))
-    posted = checkpoint(ranked.select("node", F.explode(prefix).alias("posting")))
+    posted = checkpoint(ranked.select("node", "centrality", F.explode(prefix).alias("posting")))
     lists = posted.groupBy("posting").agg(F.min(F.xxhash64("node")).alias("first"), F.count("*").alias("count"))
     met = lookup_join(posted, lists.where(F.col("count") > 1), "posting", "inner")
-    return met.groupBy("node").agg(F.min("first").alias("home"), F.collect_list("posting").alias("prefix"))
+    by_node = met.groupBy("node", "centrality")
+    return by_node.agg(F.min("first").alias("home"), F.collect_list("posting").alias("prefix"))
 
 
 def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFrame:
@@ -133,8 +137,10 @@ def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFram
 
 
 def _home_tiles(state: DataFrame) -> DataFrame:
-    """Deal each home out at random. A node goes to two of its blocks, so that what they connect grows together."""
-    choices = F.array_distinct(F.array(_block(0), _block(1)))
+    """Deal each home out at random. Nodes go to two blocks and the hub to all, so what they connect grows together."""
+    everywhere = F.sequence(F.lit(0), F.col("blocks") - 1)
+    two_blocks = F.array_distinct(F.array(_block(0), _block(1)))
+    choices = F.when(F.col("node") == F.col("hub"), everywhere).otherwise(two_blocks)
     return state.select("node", "component", "home", F.explode(choices).alias("block")).selectExpr(
         "node", "component", "xxhash64(home, block) AS tile", "true AS probes", "true AS indexed"
     )
@@ -146,7 +152,7 @@ def _remaining_tiles(state: DataFrame) -> DataFrame:
     Nodes form parties: a large component's share of a home, or the rest of it. Two parties that have such a pair send
     only the nodes concerned, and each block of one side meets each block of the other.
     """
-    large = _blocks(state, "component").where("blocks > 1").select("component", F.col("component").alias("large"))
+    large = state.groupBy("component").agg(_blocks()).where("blocks > 1").selectExpr("component", "component AS large")
     posted = lookup_join(state, large, "component").select(
         "*", F.xxhash64("home", "large").alias("party"), F.explode("prefix").alias("posting")
     )
@@ -157,7 +163,7 @@ def _remaining_tiles(state: DataFrame) -> DataFrame:
     invited = lookup_join(posted, visitors, "posting", "inner", is_open)
     invited = checkpoint(invited.select("node", "component", "load", "party", "other").distinct())
 
-    sides = _blocks(invited, "party", "other")
+    sides = invited.groupBy("party", "other").agg(_blocks())
     meetings = sides.join(sides.toDF("other", "party", "facing"), ["party", "other"])
     sized = lookup_join(invited, meetings, ["party", "other"])
     own = F.struct("party", _block(0).alias("block"))
@@ -171,8 +177,9 @@ def _remaining_tiles(state: DataFrame) -> DataFrame:
     )
 
 
-def _blocks(nodes: DataFrame, *keys: str) -> DataFrame:
-    return nodes.groupBy(*keys).agg(F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("long").alias("blocks"))
+def _blocks() -> Column:
+    """How many blocks a group of nodes fills. An exact sum gives the same number if a task has to run again."""
+    return F.ceil(F.sum(F.col("load").cast("decimal(18, 9)"))).cast("long").alias("blocks")
 
 
 def _block(seed: int) -> Column:

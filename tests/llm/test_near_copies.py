@@ -5,6 +5,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 from shopwright.llm import near_copies
 from shopwright.llm.near_copies import drop_near_copies, mark_near_copies, match_threshold
@@ -50,7 +51,8 @@ def test_the_limit_is_inclusive(texts):
     assert rows(mark_near_copies(texts(*given))) == bag((0, 100, 0, True), (1, 75, 0, False), (2, 74, 2, True))
 
 
-def test_a_large_group_of_near_copies_costs_linear_work(texts, monkeypatch):
+@pytest.mark.parametrize("edits", [1, 4], ids=["alike", "alike only to their original"])
+def test_a_large_group_of_near_copies_costs_linear_work(texts, monkeypatch, edits):
     remaining, placements = near_copies._remaining_tiles, []
 
     def counted(state):
@@ -60,7 +62,7 @@ def test_a_large_group_of_near_copies_costs_linear_work(texts, monkeypatch):
 
     monkeypatch.setattr(near_copies, "_remaining_tiles", counted)
     chance, original = random.Random(3), prose(5, 150)
-    docs = texts(edited(chance, original, 8), *(edited(chance, original, 1) for _ in range(3000)))
+    docs = texts(edited(chance, original, 8), *(edited(chance, original, edits) for _ in range(3000)), original)
     assert rows(mark_near_copies(docs, block_shingles=5000).where("kept"), "doc_id") == bag((0,), (1,))
     assert placements[0] < 2 * 3000
 
