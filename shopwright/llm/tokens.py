@@ -105,11 +105,19 @@ class Encoder:
 
 
 def _word_borders(content: Ragged) -> np.ndarray:
-    """Where no token can reach across: between texts, and before a space that touches a visible ASCII character."""
-    visible = (content.values > 0x20) & (content.values < 0x7F)
-    is_border = np.zeros(len(visible) + 1, bool)
-    is_border[1:-2] = (content.values[1:-1] == 0x20) & (visible[:-2] | visible[2:])
-    # The character after a text's last one belongs to the next text.
-    is_border[content.offsets[1:] - 1] = False
+    """Places that no token reaches across and no splitting rule looks across, as far as ASCII bytes tell.
+
+    They lie between texts, after a letter that no letter follows, before a space that touches a visible
+    character, and around a line feed between two of them.
+    """
+    codes = content.values
+    visible = (codes > ord(" ")) & (codes < 0x7F)
+    letter = ((codes | 0x20) >= ord("a")) & ((codes | 0x20) <= ord("z"))
+    is_border = np.zeros(len(codes) + 1, bool)
     is_border[content.offsets] = True
+    visible_before, visible_after = np.roll(visible, 1) & ~is_border[:-1], np.roll(visible, -1) & ~is_border[1:]
+    lone_line_feed = (codes == ord("\n")) & visible_before & visible_after
+    is_border[:-1] |= np.roll(letter, 1) & ~letter & (codes < 0x80)
+    is_border[:-1] |= (codes == ord(" ")) & (visible_before | visible_after) | lone_line_feed
+    is_border[1:] |= lone_line_feed
     return np.flatnonzero(is_border)
