@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from shopwright.llm.arrays import Ragged, scramble, slots, tally
+from shopwright.llm.arrays import Ragged, scramble, slots
 from shopwright.llm.linear import sigmoid
 from shopwright.llm.tasks import annotate, sum_tables, task_text
 
@@ -156,16 +156,16 @@ def score_with_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
         if not memo:
             memo.update(windows=np.full(1 << _MEMO_BITS, ~np.uint64(0)), costs=np.zeros(1 << _MEMO_BITS))
         windows = _windows(texts)
-        encoded = pa.array(windows.values).dictionary_encode()
-        distinct = encoded.dictionary.to_numpy()
-        places = slots(distinct, _MEMO_BITS)
-        costs = memo["costs"][places]
-        new = np.flatnonzero(memo["windows"][places] != distinct)
-        for start in range(0, len(new), _WINDOWS_PER_STEP):
-            step = new[start : start + _WINDOWS_PER_STEP]
-            costs[step] = model.mixer.code(model.counts.value, distinct[step])
-        memo["windows"][places[new]], memo["costs"][places[new]] = distinct[new], costs[new]
-        bits = windows.sums(costs[encoded.indices.to_numpy()])
+        places = slots(windows.values, _MEMO_BITS)
+        costs = memo["costs"].take(places)
+        missed = np.flatnonzero(memo["windows"].take(places) != windows.values)
+        new, which = np.unique(windows.values[missed], return_inverse=True)
+        if len(new):
+            steps = np.array_split(new, len(new) // _WINDOWS_PER_STEP + 1)
+            new_costs = np.concatenate([model.mixer.code(model.counts.value, step) for step in steps])
+            costs[missed] = new_costs[which]
+            memo["windows"][slots(new, _MEMO_BITS)], memo["costs"][slots(new, _MEMO_BITS)] = new, new_costs
+        bits = windows.sums(costs)
         return -bits * np.log10(2), windows.lengths, bits / windows.lengths
 
     return annotate(docs, "score double, n_bytes long, bits_per_byte double", scores)
@@ -185,12 +185,21 @@ def _windows(texts: pa.Array) -> Ragged:
 
 def _training_steps(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Small batches of distinct windows, in scrambled order, with the number of times that each occurs."""
-    for table in tally((pa.array(_windows(block["text"]).values) for block in blocks), _PENDING_WINDOWS):
-        windows, uses = table["values"].to_numpy(), table["counts"].to_numpy().astype(np.uint32)
-        order = np.argsort(scramble(windows))
-        for start in range(0, len(order), _WINDOWS_PER_STEP):
-            step = order[start : start + _WINDOWS_PER_STEP]
-            yield windows[step], uses[step]
+
+    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        windows, which = np.unique(np.concatenate([values for values, _ in parts]), return_inverse=True)
+        uses = np.bincount(which, np.concatenate([counts for _, counts in parts])).astype(np.uint32)
+        steps = np.array_split(np.argsort(scramble(windows)), len(windows) // _WINDOWS_PER_STEP + 1)
+        return ((windows[step], uses[step]) for step in steps)
+
+    pending = []
+    for block in blocks:
+        pending.append(np.unique(_windows(block["text"]).values, return_counts=True))
+        if sum(len(values) for values, _ in pending) >= _PENDING_WINDOWS:
+            yield from merged(pending)
+            pending = []
+    if pending:
+        yield from merged(pending)
 
 
 def _bit_contexts(windows: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

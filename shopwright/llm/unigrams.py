@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.arrays import split_words, tally
+from shopwright.llm.arrays import split_words
 from shopwright.llm.corpus import boxed, unbox
 from shopwright.llm.tasks import annotate, blocks, in_small_batches, task_text
 from shopwright.operators.joins import lookup_join
@@ -21,10 +21,20 @@ _PENDING_WORDS = 1_000_000
 def count_words(docs: DataFrame) -> DataFrame:
     """Every `word` of `docs`, with A to Z in lower case, and its `count`. Tasks add up their own words first."""
 
+    def merged(parts: list[pa.StructArray]) -> list[pa.RecordBatch]:
+        grouped = pa.Table.from_struct_array(pa.chunked_array(parts)).group_by("values", use_threads=False)
+        sums = grouped.aggregate([("counts", "sum")])
+        return pa.table({"word": sums["values"], "count": sums["counts_sum"]}).to_batches(1 << 16)
+
     def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = (pc.ascii_split_whitespace(pc.ascii_lower(block["text"])).flatten() for block in blocks(batches))
-        for table in tally(words, _PENDING_WORDS):
-            yield from table.select(["values", "counts"]).rename_columns(["word", "count"]).to_batches(1 << 16)
+        pending = []
+        for block in blocks(batches):
+            pending.append(pc.ascii_split_whitespace(pc.ascii_lower(block["text"])).flatten().value_counts())
+            if sum(map(len, pending)) >= _PENDING_WORDS:
+                yield from merged(pending)
+                pending = []
+        if pending:
+            yield from merged(pending)
 
     partial = in_small_batches(docs).select(task_text()).mapInArrow(partial_counts, "word string, count long")
     return partial.where(F.col("word") != "").groupBy("word").agg(F.sum("count").alias("count"))
