@@ -79,6 +79,12 @@ class Ragged:
         pairs = pairs[pairs != np.append(np.full(copies, -1), pairs)[: len(pairs)]]
         return Ragged.from_lengths(pairs.astype(np.int32), np.bincount(pairs >> 32, minlength=len(self)))
 
+    def tally(self) -> tuple["Ragged", np.ndarray]:
+        """Every row's distinct values, and how often the row holds each."""
+        kinds, which = np.unique(self.values, return_inverse=True)
+        pairs, counts = np.unique((self.owners() << 32) | which, return_counts=True)
+        return Ragged.from_lengths(kinds[pairs.astype(np.int32)], np.bincount(pairs >> 32, minlength=len(self))), counts
+
     def to_lists(self) -> pa.Array:
         """An Arrow array with a list per row."""
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
@@ -89,6 +95,40 @@ class Ragged:
         return pa.Array.from_buffers(pa.binary(), len(self), [None, offsets, pa.py_buffer(self.values)])
 
 
+@dataclass(frozen=True)
+class HashTable:
+    """Values under integer keys that are not negative, with linear probing in arrays that are at most half full."""
+
+    keys: np.ndarray
+    values: np.ndarray
+    bits: int
+
+    @classmethod
+    def of(cls, keys: np.ndarray, values: np.ndarray) -> "HashTable":
+        """A table of distinct `keys`. Later ones get the better places."""
+        bits = max(2 * len(keys) - 1, 1).bit_length()
+        table = cls(np.full(1 << bits, -1), np.zeros(1 << bits, values.dtype), bits)
+        places = slots(keys.view(np.uint64), bits)
+        while len(keys):
+            free = table.keys[places] < 0
+            table.keys[places[free]] = keys[free]
+            placed = table.keys[places] == keys
+            table.values[places[placed]] = values[placed]
+            keys, values, places = keys[~placed], values[~placed], (places[~placed] + 1) % (1 << bits)
+        return table
+
+    def get(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The value of each key, 0 for an absent one, and whether it was found."""
+        places = slots(keys.view(np.uint64), self.bits)
+        found = self.keys.take(places) == keys
+        searching = np.flatnonzero(~found)
+        while len(searching := searching[self.keys[places[searching]] >= 0]):
+            places[searching] = (places[searching] + 1) % len(self.keys)
+            found[searching] = self.keys[places[searching]] == keys[searching]
+            searching = searching[~found[searching]]
+        return self.values.take(places), found
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each integer (the SplitMix64 finaliser)."""
     mixed = values.astype(np.uint64) + GOLDEN

@@ -1,219 +1,122 @@
 """A byte-level language model by online logistic context mixing, in the manner of Mahoney (2005).
 
-Each bit is predicted from the zeros and ones seen after six hashed contexts, the last 0 to 5 bytes. A mixer adds up
-the predictions' logits with a set of weights that is gated by how much the longest contexts have seen, and an
-adaptive probability map refines the result. A byte's cost thus depends only on a window of six bytes, so each task
-works through a window once, however often its texts hold it.
+A `Mixer` predicts each bit from the zeros and ones seen after six hashed contexts, the last 0 to 5 bytes. A byte's cost
+thus depends only on a window of six bytes, so a window is worked through once, however often the corpus holds it.
 """
 
-from collections.abc import Iterator
+import math
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from shopwright.llm.arrays import Ragged, scramble, slots
-from shopwright.llm.linear import sigmoid
-from shopwright.llm.tasks import annotate, sum_tables, task_text
-
-MAX_ORDER = 5
-END = "\n"
-
-_PREDICTORS = MAX_ORDER + 1
-_PRIOR_COUNT = 0.2
-_GATING_ORDERS, _CONFIDENCE_LEVELS = 3, 6
-_GATES = _CONFIDENCE_LEVELS**_GATING_ORDERS
-_MAX_LOGIT = 12
-_KNOTS = 2 * _MAX_LOGIT + 2
-_WINDOWS_PER_STEP = 4096
-_PENDING_WINDOWS = 2_000_000
-_MEMO_BITS = 21
-
-
-@dataclass
-class Mixer:
-    """Gated weights and the refining map, each with the curvature of the loss that it has met so far."""
-
-    weights: np.ndarray
-    weight_curvature: np.ndarray
-    corrections: np.ndarray
-    correction_curvature: np.ndarray
-
-    @classmethod
-    def untrained(cls) -> "Mixer":
-        """A mixer that averages its inputs and corrects nothing."""
-        curvature = np.tile(100 * np.eye(_PREDICTORS), (_GATES, 1, 1))
-        weights = np.full((_GATES, _PREDICTORS), 1 / _PREDICTORS)
-        return cls(weights, curvature, np.zeros(256 * _KNOTS), np.full(256 * _KNOTS, 20.0))
-
-    @classmethod
-    def from_votes(cls, votes: np.ndarray) -> "Mixer":
-        """The average of the mixers whose `votes` were summed, in which each counts by what it has seen."""
-        sizes = np.cumsum([_GATES * _PREDICTORS, _GATES * _PREDICTORS**2, 256 * _KNOTS])
-        weights, curvature, corrections, certainty = np.split(votes, sizes)
-        curvature = curvature.reshape(_GATES, _PREDICTORS, _PREDICTORS)
-        weights = np.linalg.solve(curvature, weights.reshape(_GATES, _PREDICTORS, 1))[..., 0]
-        return cls(weights, curvature, corrections / certainty, certainty)
-
-    def votes(self) -> np.ndarray:
-        """The parameters in a form that can be summed over tasks."""
-        weights = (self.weight_curvature @ self.weights[..., None], self.weight_curvature)
-        corrections = (self.correction_curvature * self.corrections, self.correction_curvature)
-        return np.concatenate([part.ravel() for part in (*weights, *corrections)])
-
-    def code(self, counts: np.ndarray, windows: np.ndarray, uses: np.ndarray | None = None) -> np.ndarray:
-        """The bits that the last byte of each window costs. Given the windows' `uses`, then learn from the errors."""
-        places, nodes, bits = _bit_contexts(windows, len(counts))
-        seen = counts.take(places, axis=0)
-        zeros, ones = seen[..., 0], seen[..., 1]
-        if uses is not None:
-            # The counters already hold these very bits. A new text's would not, so one use is taken out.
-            zeros, ones = zeros - ~bits, ones - bits
-        inputs = np.log((ones + _PRIOR_COUNT) / (zeros + _PRIOR_COUNT))
-        doublings = np.frexp(zeros[-_GATING_ORDERS:] + ones[-_GATING_ORDERS:])[1]
-        confidence = np.minimum((doublings + 1) // 2, _CONFIDENCE_LEVELS - 1)
-        gates = np.ravel_multi_index(confidence, (_CONFIDENCE_LEVELS,) * _GATING_ORDERS)
-        mixed = (self.weights.T.astype(np.float32).take(gates, axis=1) * inputs).sum(axis=0)
-
-        upper, lower_knot = np.modf(np.clip(mixed, -_MAX_LOGIT, _MAX_LOGIT) + _MAX_LOGIT)
-        knots = nodes * _KNOTS + lower_knot.astype(np.int32) + np.array([[0], [1]])
-        shares = np.stack([1 - upper, upper])
-        refined = mixed + (self.corrections.astype(np.float32)[knots] * shares).sum(axis=0)
-        if uses is not None:
-            uses = np.repeat(uses.astype(np.float32), 8)
-            self._adapt_weights(inputs, gates, *_slopes(mixed, bits, uses))
-            self._adapt_corrections(knots, shares, *_slopes(refined, bits, uses))
-        against = np.where(bits, -refined, refined)
-        nats = np.maximum(against, 0) + np.log1p(np.exp(-np.abs(against)))
-        return nats.reshape(-1, 8).sum(axis=1, dtype=np.float64) / np.log(2)
-
-    def _adapt_weights(self, inputs: np.ndarray, gates: np.ndarray, errors: np.ndarray, bends: np.ndarray) -> None:
-        """One online Newton step for each gate that was used."""
-        order = np.argsort(gates.astype(np.int16), kind="stable")
-        inputs, errors, bends = inputs[:, order].astype(np.float64), errors[order], bends[order]
-        borders = np.searchsorted(gates[order], np.arange(_GATES + 1))
-        slopes = np.zeros_like(self.weights)
-        for gate in np.flatnonzero(np.diff(borders)):
-            own = slice(borders[gate], borders[gate + 1])
-            slopes[gate] = inputs[:, own] @ errors[own]
-            self.weight_curvature[gate] += (inputs[:, own] * bends[own]) @ inputs[:, own].T
-        steps = np.linalg.solve(self.weight_curvature, slopes[..., None])[..., 0]
-        self.weights += steps / np.maximum(1, 10 * np.abs(steps).max(axis=1, keepdims=True))
-
-    def _adapt_corrections(self, knots: np.ndarray, shares: np.ndarray, errors: np.ndarray, bends: np.ndarray) -> None:
-        self.correction_curvature += np.bincount(knots.ravel(), (shares * bends).ravel(), len(self.corrections))
-        slopes = np.bincount(knots.ravel(), (shares * errors).ravel(), len(self.corrections))
-        self.corrections += np.clip(slopes / self.correction_curvature, -0.5, 0.5)
+from shopwright.llm.arrays import HashTable, Ragged, scramble
+from shopwright.llm.byte_windows import bit_counts, count_short_contexts, count_windows, in_shards, windows_of
+from shopwright.llm.corpus import boxed, unbox
+from shopwright.llm.mixer import Mixer
+from shopwright.llm.tasks import annotate
+from shopwright.operators.joins import lookup_join
+from shopwright.session import checkpoint, materialize
+
+_WINDOWS_PER_STEP = 1024
+# Costs are whole numbers of this fraction of a bit, so their sum does not depend on the order of adding.
+_COST_UNIT = 2.0**-20
 
 
 @dataclass(frozen=True)
 class ContextModel:
-    """The broadcast table of zeros and ones per hashed context, and the mixer that combines them."""
+    """The stored `counts` of all windows, the counters of `short` contexts, the `mixer`, and the size of a shard."""
 
-    counts: Broadcast
+    counts: DataFrame
+    short: Broadcast
     mixer: Mixer
+    shard_windows: int
 
 
-def fit_context_model(docs: DataFrame, table_bits: int = 23) -> ContextModel:
-    """Learn from every byte of `docs`, in two passes. Repeated rows each count; no rows give 8 bits a byte.
+def fit_context_model(docs: DataFrame, shard_windows: int = 100_000) -> ContextModel:
+    """Learn from every byte of `docs`, in one scan. Repeated rows each count; no rows give 8 bits a byte.
 
-    The first pass counts the bits after every context. In the second each task trains a mixer online, predicting a
-    batch before it learns from it, and the mixers are averaged. The table has 2^`table_bits` entries of 8 bytes,
-    which bounds the broadcast; it fills up as the corpus grows, so give a large corpus as many as memory allows.
+    The windows' counts are dealt into shards of about `shard_windows`, so a larger corpus gives more shards. Each
+    trains a mixer online, predicting a batch before it learns from it, and the mixers are averaged. How `docs` is
+    partitioned does not matter.
     """
-    texts = docs.select(task_text())
-
-    def count(table: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> None:
-        for windows, uses in _training_steps(blocks):
-            places, _, bits = _bit_contexts(windows, len(table))
-            np.add.at(table.ravel(), (2 * places + bits).ravel(), np.tile(np.repeat(uses, 8), _PREDICTORS))
-
-    table = sum_tables(texts, (1 << table_bits, 2), np.uint32, count).astype(np.float32)
-    counts = docs.sparkSession.sparkContext.broadcast(table)
+    counts = materialize(count_windows(docs))
+    short = docs.sparkSession.sparkContext.broadcast(count_short_contexts(counts))
     prior = Mixer.untrained().votes()
 
-    def train(votes: np.ndarray, blocks: Iterator[pa.RecordBatch]) -> None:
+    def train(shard: pa.Table) -> pa.Table:
+        windows, uses = shard["window"].to_numpy(), shard["uses"].to_numpy()
+        rows = np.argsort(scramble(windows))
+        seen = bit_counts(short.value, windows, uses, rows)
         mixer = Mixer.untrained()
-        for windows, uses in _training_steps(blocks):
-            mixer.code(counts.value, windows, uses)
-        votes += mixer.votes() - prior
+        for step in _steps(len(rows)):
+            mixer.code(seen[:, step], windows[rows[step]], uses[rows[step]])
+        return pa.table({"place": np.arange(len(prior)), "vote": mixer.votes() - prior})
 
-    return ContextModel(counts, Mixer.from_votes(prior + sum_tables(texts, prior.shape, np.float64, train)))
+    votes = in_shards(counts, shard_windows).applyInArrow(train, "place long, vote double")
+    places, sums = (column.to_numpy() for column in votes.groupBy("place").sum("vote").toArrow().columns)
+    return ContextModel(counts, short, Mixer.from_votes(prior + np.bincount(places, sums, len(prior))), shard_windows)
 
 
-def score_with_contexts(docs: DataFrame, model: ContextModel) -> DataFrame:
-    """Add the log10 probability of each text as `score`, its coded length `n_bytes`, and its `bits_per_byte`.
+def score_with_contexts(docs: DataFrame, model: ContextModel, broadcast_windows: int = 1 << 21) -> DataFrame:
+    """Each row without its text, with its log10 probability `score`, its coded length `n_bytes` and `bits_per_byte`.
 
     What is coded are the text's words, with A to Z in lower case and one space between, and then an end mark. A null
-    or blank text is the end mark alone. Scoring teaches the model nothing, so equal texts always score alike.
+    or blank text is the end mark alone. Scoring teaches the model nothing, so equal texts and repeated rows score
+    alike. The costs of the most used windows, `broadcast_windows` at most, are looked up inside the scan, and only the
+    others are shuffled to their shards; the result does not depend on that bound.
     """
-    memo = {}
-
-    def scores(texts: pa.Array) -> tuple:
-        if not memo:
-            memo.update(windows=np.full(1 << _MEMO_BITS, ~np.uint64(0)), costs=np.zeros(1 << _MEMO_BITS))
-        windows = _windows(texts)
-        places = slots(windows.values, _MEMO_BITS)
-        costs = memo["costs"].take(places)
-        missed = np.flatnonzero(memo["windows"].take(places) != windows.values)
-        new, which = np.unique(windows.values[missed], return_inverse=True)
-        if len(new):
-            steps = np.array_split(new, len(new) // _WINDOWS_PER_STEP + 1)
-            new_costs = np.concatenate([model.mixer.code(model.counts.value, step) for step in steps])
-            costs[missed] = new_costs[which]
-            memo["windows"][slots(new, _MEMO_BITS)], memo["costs"][slots(new, _MEMO_BITS)] = new, new_costs
-        bits = windows.sums(costs)
-        return -bits * np.log10(2), windows.lengths, bits / windows.lengths
-
-    return annotate(docs, "score double, n_bytes long, bits_per_byte double", scores)
-
-
-def _windows(texts: pa.Array) -> Ragged:
-    """For every coded byte, a number that holds it (highest) and the bytes before it. End marks precede a text."""
-    spaced = pc.binary_join(pc.ascii_split_whitespace(pc.ascii_trim_whitespace(pc.ascii_lower(texts))), " ")
-    padded = Ragged.from_bytes(pc.binary_join_element_wise(END * MAX_ORDER, spaced, END, ""))
-    stream = np.append(padded.values, np.zeros(8, np.uint8))
-    within = np.ones(len(padded.values), bool)
-    within[padded.offsets[1:, None] - np.arange(1, MAX_ORDER + 1)] = False
-    windows = np.ndarray(len(within), "<u8", stream, strides=(1,))[within]
-    windows &= np.uint64(256**_PREDICTORS - 1)
-    return Ragged.from_lengths(windows, padded.lengths - MAX_ORDER)
-
-
-def _training_steps(blocks: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Small batches of distinct windows, in scrambled order, with the number of times that each occurs."""
-
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        windows, which = np.unique(np.concatenate([values for values, _ in parts]), return_inverse=True)
-        uses = np.bincount(which, np.concatenate([counts for _, counts in parts])).astype(np.uint32)
-        steps = np.array_split(np.argsort(scramble(windows)), len(windows) // _WINDOWS_PER_STEP + 1)
-        return ((windows[step], uses[step]) for step in steps)
-
-    pending = []
-    for block in blocks:
-        pending.append(np.unique(_windows(block["text"]).values, return_counts=True))
-        if sum(len(values) for values, _ in pending) >= _PENDING_WINDOWS:
-            yield from merged(pending)
-            pending = []
-    if pending:
-        yield from merged(pending)
-
-
-def _bit_contexts(windows: np.ndarray, table_size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For the eight bits of each window's last byte: a table place per order, the byte so far, and the bit."""
-    history = (windows & np.uint64(256**MAX_ORDER - 1)).astype(np.int64)
-    orders = np.arange(_PREDICTORS)[:, None]
-    hashes = scramble((history >> 8 * (MAX_ORDER - orders)) * _PREDICTORS + orders)
-    contexts = slots(hashes, table_size.bit_length() - 1)
-    known = ((windows >> np.uint64(8 * MAX_ORDER)).astype(np.int64)[:, None] | 256) >> np.arange(7, -1, -1)
-    places = (contexts[..., None] + (known >> 1)) & (table_size - 1)
-    return places.reshape(_PREDICTORS, -1), known.ravel() >> 1, (known.ravel() & 1).astype(bool)
-
-
-def _slopes(logits: np.ndarray, bits: np.ndarray, uses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first and second derivative of the log-likelihood by each logit, the second without its sign."""
-    chances = sigmoid(logits)
-    return uses * (bits - chances), uses * chances * (1 - chances)
+    frequent = docs.sparkSession.sparkContext.broadcast(vars(_frequent_costs(model, broadcast_windows)))
+
+    def look_up(texts: pa.Array) -> tuple:
+        windows = windows_of(texts)
+        costs, found = HashTable(**frequent.value).get(windows.values)
+        rare, uses = windows.where(~found).tally()
+        return windows.lengths, windows.sums(costs), rare.to_lists(), Ragged(uses, rare.offsets).to_lists()
+
+    schema = "n_bytes long, cost long, window array<long>, uses array<long>"
+    scanned = annotate(docs.select(boxed(docs, "text"), "text"), schema, look_up).drop("text")
+    scanned = checkpoint(scanned.withColumn("serial", F.monotonically_increasing_id()))
+    rare = scanned.select("serial", F.inline(F.arrays_zip("window", "uses")))
+    asked = materialize(rare.select("window").distinct()).selectExpr("window", "0L AS uses", "true AS wanted")
+    rare_costs = _costs(model, model.counts.withColumn("wanted", F.lit(False)).unionByName(asked))
+    rest = lookup_join(rare, rare_costs, "window", "inner").groupBy("serial").agg(F.expr("sum(uses * cost) AS rest"))
+    bits = (F.col("cost") + F.zeroifnull("rest")) * _COST_UNIT
+    return unbox(
+        scanned.join(rest, "serial", "left"),
+        score=-bits * math.log10(2),
+        n_bytes=F.col("n_bytes"),
+        bits_per_byte=bits / F.col("n_bytes"),
+    )
+
+
+def _frequent_costs(model: ContextModel, limit: int) -> HashTable:
+    """The costs of the most used windows, in whole bands of similar use that together hold at most `limit`."""
+    band = F.floor(F.log2("uses") * 4)
+    bands = np.array(sorted(model.counts.groupBy(band).count().collect(), reverse=True), np.int64).reshape(-1, 2)
+    left_out = int(bands[np.cumsum(bands[:, 1]) > limit, 0].max(initial=-1))
+    costs = _costs(model, model.counts.withColumn("wanted", band > left_out)).toArrow().sort_by("used")
+    return HashTable.of(costs["window"].to_numpy(), costs["cost"].to_numpy())
+
+
+def _costs(model: ContextModel, counts: DataFrame) -> DataFrame:
+    """The `cost` of each `window` that is `wanted` among `counts`, and how often training has `used` it."""
+    short, mixer = model.short, model.mixer
+
+    def price(shard: pa.Table) -> pa.Table:
+        windows, uses = shard["window"].to_numpy(), shard["uses"].to_numpy()
+        rows = np.flatnonzero(shard["wanted"].to_numpy())
+        seen = bit_counts(short.value, windows, uses, rows)
+        costs = np.zeros(len(rows), np.int32)
+        for step in _steps(len(rows)):
+            costs[step] = np.rint(mixer.code(seen[:, step], windows[rows[step]]) / _COST_UNIT)
+        return pa.table({"window": windows[rows], "used": uses[rows], "cost": costs})
+
+    return in_shards(counts, model.shard_windows).applyInArrow(price, "window long, used long, cost int")
+
+
+def _steps(count: int) -> list[slice]:
+    return [slice(start, start + _WINDOWS_PER_STEP) for start in range(0, count, _WINDOWS_PER_STEP)]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopwright.llm.context_mixing import fit_context_model, score_with_contexts
-from shopwright.llm.corpus import is_held_out, read_table, whole_text
+from shopwright.llm.corpus import identity, is_held_out, read_table, whole_text
 from shopwright.llm.exact_copies import mark_exact_copies, without_whitespace
 from shopwright.llm.language import fit_languages, identify_languages
 from shopwright.llm.line_chunks import remove_repeated_chunks
@@ -16,6 +16,7 @@ from shopwright.llm.quality_rules import judge_quality
 from shopwright.llm.tokens import cut_pieces, tokenizer_file
 from shopwright.llm.toxicity import fit_toxicity, score_toxicity
 from shopwright.llm.unigrams import score_with_unigrams
+from shopwright.operators.joins import lookup_join
 
 SOURCE_WEIGHTS = (5, 2, 1)
 PILOT_BUDGET = 0.1
@@ -62,9 +63,10 @@ def language_spans(spark: SparkSession, source_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each document's probability under the context-mixing model and the unigram yardstick. A fifth are held out."""
     docs = read_table(spark, source_dir, "documents")
-    docs = docs.select("doc_id", "text", is_held_out(folds=5, fold=1).alias("held_out"))
+    docs = docs.select("doc_id", "text", is_held_out(folds=5, fold=1).alias("held_out"), identity().alias("key"))
     training = docs.where("NOT held_out")
-    scored = score_with_unigrams(score_with_contexts(docs, fit_context_model(training)), training)
+    mixed = score_with_contexts(docs.select("key", "text"), fit_context_model(training)).dropDuplicates(["key"])
+    scored = lookup_join(score_with_unigrams(docs, training), mixed, "key")
     counts = ("n_tokens", "n_known", "train_tokens")
     return scored.select("doc_id", "held_out", *counts, "base_score", "score", "n_bytes", "bits_per_byte")
 

@@ -59,11 +59,13 @@ def annotate(docs: DataFrame, schema: str, compute: Callable[[pa.Array], Sequenc
 def sum_tables(
     rows: DataFrame, shape: tuple[int, ...], dtype: type, fill: Callable[[np.ndarray, Iterator[pa.RecordBatch]], None]
 ) -> np.ndarray:
-    """The sum of the tables that each task makes by calling `fill` with a table of zeros and its blocks of `rows`.
+    """The sum of the tables that each task makes by calling `fill` with a table of zeros and its batches of `rows`.
 
-    Tables are shuffled in compressed slices and added up by executors, so only one table is ever collected.
+    Rows with a `text` come in `blocks`. Tables are shuffled in compressed slices and added up by executors, so only
+    one table is ever collected.
     """
     size = int(np.prod(shape))
+    regroup = blocks if "text" in rows.columns else iter
     schema = "start long, cells binary"
 
     def packed(slices: Iterable[tuple[int, np.ndarray]]) -> Iterator[pa.RecordBatch]:
@@ -78,7 +80,7 @@ def sum_tables(
 
     def fill_table(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = np.zeros(size, dtype)
-        fill(table.reshape(shape), blocks(batches))
+        fill(table.reshape(shape), regroup(batches))
         yield from packed((start, table[start : start + _SLICE_CELLS]) for start in range(0, size, _SLICE_CELLS))
 
     def add_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -3,44 +3,93 @@
 import math
 import random
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
-from shopwright.llm.context_mixing import ContextModel, Mixer, fit_context_model, score_with_contexts
+from shopwright.llm.arrays import HashTable
+from shopwright.llm.byte_windows import bit_counts, count_windows, in_shards
+from shopwright.llm.context_mixing import fit_context_model, score_with_contexts
+from shopwright.llm.mixer import Mixer
 from shopwright.llm.unigrams import score_with_unigrams
 from shopwright.session import local_frame
 from tests.llm.support import ODD_ROWS, assert_passes_through, by_id, prose, words
 
+TRAINING = [f"{prose(seed, 200)} red fox blue owl" for seed in range(100)]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
-    training = [(f"{prose(seed, 200)} red fox blue owl",) for seed in range(100)]
-    return fit_context_model(local_frame(spark, training, "text STRING"), table_bits=18)
+    return fit_context_model(local_frame(spark, [(text,) for text in TRAINING], "text STRING"))
+
+
+def six_byte_runs(text):
+    coded = f"\n\n\n\n\n{text}\n".encode()
+    return [coded[start : start + 6] for start in range(len(coded) - 5)]
 
 
-def window(six_bytes):
-    return np.array([int.from_bytes(six_bytes, "little")], np.uint64)
+def counters(model, runs):
+    """The model's bit counts for runs of six bytes, and those as windows."""
+    stored = model.counts.toPandas()
+    asked = np.array([int.from_bytes(run, "little") for run in runs])
+    windows, uses = np.append(asked, stored.window), np.append(np.zeros_like(asked), stored.uses)
+    return bit_counts(model.short.value, windows, uses, np.arange(len(asked))), asked
 
 
 @pytest.mark.parametrize("history", [b"mo ka", b"\n\n\n\n\n", b"?!?!?"])
 def test_the_chances_of_all_next_bytes_add_up_to_one(model, history):
-    windows = np.concatenate([window(history + bytes([byte])) for byte in range(256)])
-    assert (2 ** -model.mixer.code(model.counts.value, windows)).sum() == pytest.approx(1, abs=1e-5)
+    costs = model.mixer.code(*counters(model, [history + bytes([byte]) for byte in range(256)]))
+    assert (2**-costs).sum() == pytest.approx(1, abs=1e-5)
+
+
+def test_the_counters_of_every_order_equal_a_plain_count(model):
+    def contexts(run, order):
+        return [(run[5 - order : 5], f"{run[5]:08b}"[: bit + 1]) for bit in range(8)]
+
+    runs = six_byte_runs("kati red owl é")
+    for order, seen in enumerate(counters(model, runs)[0]):
+        plain = Counter(key for text in TRAINING for run in six_byte_runs(text) for key in contexts(run, order))
+        keys = [(before, bits[:-1] + bit) for run in runs for before, bits in contexts(run, order) for bit in "01"]
+        assert seen.ravel().tolist() == [plain[key] for key in keys]
+
+
+def test_all_windows_are_kept_and_more_of_them_give_more_shards(texts):
+    # Made-up noise, in which hardly a window repeats.
+    noise = [random.Random(seed).randbytes(5000).hex() for seed in range(4)]
+    few, many = count_windows(texts(noise[0])), count_windows(texts(*noise))
+    plain = Counter(int.from_bytes(run, "little") for text in noise for run in six_byte_runs(text))
+    assert dict(many.collect()) == plain
+    small, large = (in_shards(counts, 1000).count().toPandas()["count"] for counts in (few, many))
+    assert len(large) > 3 * len(small) and large.max() < 1500
+
+
+@pytest.mark.parametrize(("broadcast_windows", "shard_windows"), [(1 << 21, 100_000), (300, 200), (0, 50)])
+def test_a_score_is_the_sum_over_every_byte_however_little_is_broadcast(model, texts, broadcast_windows, shard_windows):
+    runs = six_byte_runs(f"{prose(500, 40)} ab É")
+    bits = model.mixer.code(*counters(model, runs)).sum()
+    docs = texts("other", f" {prose(500, 40)}\r\n\tAB É ")
+    scored = by_id(score_with_contexts(docs, replace(model, shard_windows=shard_windows), broadcast_windows))[1]
+    assert scored[1:] == pytest.approx((-bits * math.log10(2), len(runs), bits / len(runs)))
+
+
+def test_the_mixer_does_not_depend_on_how_the_texts_are_partitioned(model, texts):
+    dealt = fit_context_model(texts(*TRAINING).repartition(7))
+    assert dealt.mixer.votes() == pytest.approx(model.mixer.votes())
 
 
-def test_a_score_is_the_sum_over_every_byte(model, texts):
-    coded = b"\n" * 5 + f"{prose(500, 40)} ab É\n".encode()
-    bits = sum(model.mixer.code(model.counts.value, window(coded[n : n + 6]))[0] for n in range(len(coded) - 5))
-    scored = score_with_contexts(texts("other", f" {prose(500, 40)}\r\n\tAB É "), model).collect()[1]
-    assert scored[2:] == pytest.approx((-bits * math.log10(2), len(coded) - 5, bits / (len(coded) - 5)))
+@pytest.mark.parametrize("size", [0, 1, 4096])
+def test_a_hash_table_finds_its_keys_and_no_others(size):
+    keys = np.random.default_rng(1).permutation(10_000)
+    values, found = HashTable.of(keys[:size], keys[:size] + 1).get(keys)
+    assert (found == (np.arange(len(keys)) < size)).all() and (values == (keys + 1) * found).all()
 
 
 def test_new_text_costs_near_its_entropy_and_less_than_scrambled_or_reordered_text(model, texts):
     new = prose(501, 2000)
     docs = texts(new, "".join(random.Random(1).sample(new, len(new))), "red fox blue owl", "red blue fox owl")
     trained = by_id(score_with_contexts(docs, model))
-    untrained = by_id(score_with_contexts(docs, ContextModel(model.counts, Mixer.untrained())))
+    untrained = by_id(score_with_contexts(docs, replace(model, mixer=Mixer.untrained())))
     entropy = (2 + 3.5 * math.log2(6)) / 8
     assert 0.98 * entropy < trained[0].bits_per_byte < min(1.1 * entropy, untrained[0].bits_per_byte)
     assert trained[1].bits_per_byte > 2 * trained[0].bits_per_byte
@@ -48,7 +97,7 @@ def test_new_text_costs_near_its_entropy_and_less_than_scrambled_or_reordered_te
 
 
 def test_odd_rows_are_learned_from_and_scored(odd_docs):
-    scored = score_with_contexts(odd_docs, fit_context_model(odd_docs, table_bits=18)).toPandas()
+    scored = score_with_contexts(odd_docs, fit_context_model(odd_docs)).toPandas()
     assert len(scored) == len(ODD_ROWS) and np.isfinite(scored.score).all() and (scored.score < 0).all()
     assert set(scored.n_bytes[scored.doc_id <= 3]) == {1}
     assert scored.score[scored.doc_id == 5].nunique() == 1
@@ -56,10 +105,10 @@ def test_odd_rows_are_learned_from_and_scored(odd_docs):
 
 
 def test_without_training_a_byte_costs_eight_bits_and_no_word_is_known(texts):
-    blank = fit_context_model(texts(), table_bits=10)
+    blank = fit_context_model(texts())
     assert score_with_contexts(texts("abc"), blank).first().bits_per_byte == pytest.approx(8)
     assert score_with_unigrams(texts("a b"), texts()).first() == (0, 3, 0, 0, pytest.approx(0))
-    assert score_with_unigrams(score_with_contexts(texts(), blank), texts()).isEmpty()
+    assert score_with_contexts(texts(), blank).isEmpty() and score_with_unigrams(texts(), texts()).isEmpty()
 
 
 @pytest.mark.parametrize("broadcast_bytes", [0, 5000])
