@@ -8,40 +8,42 @@ from pyspark.sql import functions as F
 from shopwright.llm.corpus import boxed, identity, let, unbox
 from shopwright.llm.membership import flag_possible_members
 from shopwright.operators.joins import lookup_join
-from shopwright.session import checkpoint
+from shopwright.session import materialize
 
-_SPANS = "array<struct<first_line: int, n_lines: int>>"
 
-
-def remove_repeated_chunks(docs: DataFrame, window: int = 2, passage_words: int | None = 50) -> DataFrame:
-    """Each row with repeated chunks cut out of its `text`, their `removed_spans` and the `n_removed_lines`.
+def remove_repeated_chunks(
+    docs: DataFrame, window: int = 2, passage_words: int | None = 50, margin: int = 8
+) -> DataFrame:
+    """Each row with repeated chunks cut out of its `text`, the `removed_spans` in order, and the `n_removed_lines`.
 
     Lines end at line feeds and are numbered from 0; `chunk_spans` groups them. Of chunks that are equal byte for
-    byte, in one text or many, the first stays: by smallest id, null last, then by line. A single line goes only
-    if it has more than `passage_words` words, because it is then a paragraph that was never wrapped; None spares
-    all single lines. Hashes only nominate chunks, and just the bytes of nominated ones are shuffled and compared.
+    byte, in one text or many, the first stays: by smallest id, null last, then by line. A passage seldom ends where a
+    chunk does, so a later chunk takes along those of the `margin` lines on either side that continue its match with
+    the first. On its own, a line goes only if it has more than `passage_words` words, because it is then a paragraph
+    that was never wrapped; None spares all such lines. Hashes only nominate spans, and their bytes decide.
 
     No row is dropped. A text that loses all its lines becomes empty, and null and empty texts stay as they are.
     Rows with the same id and text are one document, so they get the same result and do not repeat each other.
     """
-    lines = F.split("text", "\n")
     texts = docs.select(identity().alias("key"), "text")
-    chunks = checkpoint(
-        texts.select("key", F.inline(let(lines, lambda bound: _hashed_chunks(bound, window, passage_words)))).distinct()
-    )
+    outline = let(F.split("text", "\n"), lambda lines: _outline(lines, window, passage_words))
+    outlines = materialize(texts.select("key", F.inline(F.array(outline))).distinct())
+    chunks = outlines.select("key", F.inline("chunks"))
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
-    nominated = checkpoint(lookup_join(chunks, repeated, "hash", "left_semi").select("key", "span"))
+    repeats = materialize(lookup_join(chunks, repeated, "hash", "left_semi"))
+    widened = materialize(_widened(repeats.where("span.n_lines > 1"), outlines.select("key", "hashes"), margin))
+    nominated = repeats.select("key", "span").unionByName(widened)
     later = nominated.join(_first_occurrences(texts, nominated), ["key", "span"], "left_anti")
 
-    marked = lookup_join(docs.select(boxed(docs), identity().alias("key")), _spans_by_document(later), "key")
-    spans = F.coalesce("spans", F.array().cast(_SPANS))
-    removed = F.flatten(F.transform(spans, lambda own: F.sequence(own.first_line, own.first_line + own.n_lines - 1)))
-    rest = let(F.split("row.text", "\n"), lambda bound: _without_lines(bound, removed))
+    cuts = _spans_by_document(later).select("key", _lines_of(F.col("spans")).alias("removed"))
+    marked = lookup_join(docs.select(boxed(docs), identity().alias("key")), cuts, "key")
+    removed = F.coalesce("removed", F.array().cast("array<int>"))
+    rest = let(F.split("row.text", "\n"), lambda lines: _without_lines(lines, removed))
     return unbox(
         marked,
-        text=F.when(F.col("spans").isNull(), F.col("row.text")).otherwise(rest),
-        removed_spans=spans,
-        n_removed_lines=F.size(F.array_distinct(removed)),
+        text=F.when(F.col("removed").isNull(), F.col("row.text")).otherwise(rest),
+        removed_spans=_runs_of(removed),
+        n_removed_lines=F.size(removed),
     )
 
 
@@ -78,20 +80,65 @@ def chunk_hash(line_hashes: Column) -> Column:
     return F.xxhash64(line_hashes)
 
 
-def _hashed_chunks(lines: Column, window: int, passage_words: int | None) -> Column:
+def _outline(lines: Column, window: int, passage_words: int | None) -> Column:
+    """A text without its bytes: the `hashes` of its lines, and the (`span`, `hash`) of its `chunks`."""
+
     def describe(hashes: Column) -> Column:
         spans = F.filter(chunk_spans(hashes, window), lambda span: span.n_lines > 1)
         if passage_words is not None:
             passage = rf"^\s*+(?:\S++\s++){{{passage_words}}}\S"
             singles = F.transform(lines, lambda line, index: F.when(line.rlike(passage), _span(index, F.lit(1))))
             spans = F.concat(spans, F.array_compact(singles))
-        return F.transform(
+        chunks = F.transform(
             spans, lambda span: F.struct(span.alias("span"), chunk_hash(_part(hashes, span)).alias("hash"))
         )
+        return F.struct(hashes.alias("hashes"), chunks.alias("chunks"))
 
     return let(F.transform(lines, lambda line: F.xxhash64(line)), describe)
 
 
+def _widened(repeats: DataFrame, line_hashes: DataFrame, margin: int) -> DataFrame:
+    """The (`key`, `span`) of each later chunk and of its first occurrence, widened by the lines that both have around.
+
+    A chunk is paired with its first occurrence alone, so the work is linear in the number of copies.
+    """
+    firsts = repeats.groupBy("hash").agg(F.min(F.struct("key", "span")).alias("first")).select("first.*", "hash")
+    later = repeats.join(firsts, ["key", "span"], "left_anti")
+    ends = _with_margins(later, line_hashes, margin, overlap=False).where("size(before) + size(after) > 0")
+    origins = _with_margins(firsts, line_hashes, margin, overlap=True).select("hash", F.struct("*").alias("first"))
+    pairs = lookup_join(ends.select("hash", F.struct("*").alias("later")), origins, "hash", "inner")
+
+    def matching(side: str) -> Column:
+        equal = F.zip_with(f"first.{side}", f"later.{side}", lambda one, other: one.eqNullSafe(other))
+        return F.array_position(F.array_append(equal, False), False).cast("int") - 1
+
+    def wider(chunk: Column) -> Column:
+        span = _span(chunk.span.first_line - F.col("back"), chunk.span.n_lines + F.col("back") + F.col("ahead"))
+        return F.struct(chunk.key.alias("key"), span.alias("span"))
+
+    growing = pairs.withColumns({"back": matching("before"), "ahead": matching("after")}).where("back + ahead > 0")
+    return growing.select(F.inline(F.array(wider(F.col("first")), wider(F.col("later"))))).distinct()
+
+
+def _with_margins(chunks: DataFrame, line_hashes: DataFrame, margin: int, overlap: bool) -> DataFrame:
+    """Add the hashes of the lines `before` and `after` each chunk, nearest first.
+
+    Without `overlap` a margin ends where another of the `chunks` begins, so those inside a passage have none.
+    """
+
+    def with_both(chunk: Column, place: Column) -> Column:
+        start, end = chunk.span.first_line, _end(chunk.span)
+        low, high = F.greatest(start - margin, F.lit(0)), end + margin
+        if not overlap:
+            low = F.greatest(low, _end(F.get("chunks", place - 1).span))
+            high = F.least(high, F.get("chunks", place + 1).span.first_line)
+        before, after = F.slice("hashes", low + 1, start - low), F.slice("hashes", end + 1, high - end)
+        return chunk.withField("before", F.reverse(before)).withField("after", after)
+
+    listed = chunks.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("span", "hash"))).alias("chunks"))
+    return listed.join(line_hashes, "key").select("key", F.inline(F.transform("chunks", with_both)))
+
+
 def _first_occurrences(texts: DataFrame, nominated: DataFrame) -> DataFrame:
     """The (`key`, `span`) of the first nominated chunk with each content. Tasks reduce their own copies first."""
     probe = F.xxhash64("key").alias("probe")
@@ -111,6 +158,21 @@ def _spans_by_document(chunks: DataFrame) -> DataFrame:
     return chunks.groupBy("key").agg(F.sort_array(F.collect_list("span")).alias("spans"))
 
 
+def _lines_of(spans: Column) -> Column:
+    """The ascending numbers of the lines in any of `spans`."""
+    lines = F.flatten(F.transform(spans, lambda span: F.sequence(span.first_line, _end(span) - 1)))
+    return F.sort_array(F.array_distinct(lines))
+
+
+def _runs_of(lines: Column) -> Column:
+    """The fewest spans that hold just the ascending line numbers `lines`."""
+
+    def outermost(step: int) -> Column:
+        return F.filter(lines, lambda line, place: ~F.get(lines, place + step).eqNullSafe(line + step))
+
+    return F.zip_with(outermost(-1), outermost(1), lambda first, last: _span(first, last - first + 1))
+
+
 def _without_lines(lines: Column, removed: Column) -> Column:
     staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed)
     return F.array_join(F.transform(staying, lambda line: lines[line]), "\n")
@@ -120,6 +182,10 @@ def _span(first_line: Column, n_lines: Column) -> Column:
     return F.struct(first_line.alias("first_line"), n_lines.alias("n_lines"))
 
 
+def _end(span: Column) -> Column:
+    return span.first_line + span.n_lines
+
+
 def _part(per_line: Column, span: Column) -> Column:
     return F.slice(per_line, span.first_line + 1, span.n_lines)
 

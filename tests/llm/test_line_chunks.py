@@ -35,24 +35,59 @@ def plain_removal(texts):
         yield "\n".join(staying)
 
 
+def plain_removal_with_margins(texts, margin=8):
+    firsts = {}
+    for text in texts:
+        lines, later, start = text.split("\n"), [], 0
+        for chunk in plain_chunks(lines):
+            if chunk in firsts and len(chunk) > 1:
+                later.append((range(start, start + len(chunk)), *firsts[chunk]))
+            firsts.setdefault(chunk, (dict(enumerate(lines)), start))
+            start += len(chunk)
+        cores = {line for span, _, _ in later for line in span}
+        removed = set(cores)
+        for span, origin, first in later:
+            for side in (range(span.start - 1, -1, -1), range(span.stop, len(lines))):
+                for line in side[:margin]:
+                    if line in cores or lines[line] != origin.get(first + line - span.start):
+                        break
+                    removed.add(line)
+        yield "\n".join(line for number, line in enumerate(lines) if number not in removed)
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_bytes_decide_even_if_all_hashes_collide(texts, monkeypatch, colliding):
     if colliding:
         monkeypatch.setattr(line_chunks, "chunk_hash", lambda _: F.lit(0))
     chance = random.Random(1)
     given = ["\n".join(chance.choices(["a", "a ", "b\r", "", "é"], k=chance.randint(1, 25))) for _ in range(80)]
-    cleaned = by_id(remove_repeated_chunks(texts(*given)))
+    cleaned = by_id(remove_repeated_chunks(texts(*given), margin=0))
     assert [cleaned[number].text for number in range(len(given))] == list(plain_removal(given)) != given
 
 
+def test_margins_go_as_far_as_they_match_the_first_occurrence(texts):
+    chance = random.Random(2)
+    given = ["\n".join(chance.choices(["a", "a ", "b\r", "", "é"], k=chance.randint(1, 40))) for _ in range(80)]
+    cleaned = by_id(remove_repeated_chunks(texts(*given)))
+    expected = list(plain_removal_with_margins(given))
+    assert [cleaned[number].text for number in range(len(given))] == expected != list(plain_removal(given))
+
+
+def test_equal_margins_stay_around_chunks_that_only_share_a_hash(texts, monkeypatch):
+    monkeypatch.setattr(line_chunks, "chunk_hash", F.size)
+    given = ["\n".join(f"{doc} {line}" if line % 2 else "rule" for line in range(12)) for doc in range(20)]
+    assert remove_repeated_chunks(texts(*given)).where("n_removed_lines > 0").isEmpty()
+
+
 def test_a_passage_is_found_at_any_offset_and_lines_around_it_stay(texts):
     passage = [prose(line, 6) for line in range(40)]
     given = [[*(f"head {shift} {n}" for n in range(shift)), *passage, f"foot {shift}"] for shift in range(6)]
     cleaned = by_id(remove_repeated_chunks(texts(*map("\n".join, given))))
     assert cleaned[0].n_removed_lines == 0
     for shift in range(1, 6):
-        assert cleaned[shift].n_removed_lines >= 30
-        assert set(cleaned[shift].text.split("\n")) >= set(given[shift]) - set(passage)
+        assert cleaned[shift].n_removed_lines == 40
+        assert cleaned[shift].removed_spans == [(shift, 40)]
+        assert set(cleaned[shift].text.split("\n")) == set(given[shift]) - set(passage)
 
 
 def test_a_single_line_goes_only_if_it_is_a_whole_passage(texts):
