@@ -1,5 +1,7 @@
 """Rejects texts whose statistics lie far from those of their language and source."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -43,7 +45,7 @@ def judge_quality(
     circles = _circles(F.col("row.lang"), F.col("row.source"))
     points = described.where(~failed).select(F.explode(circles).alias("group"), "vector")
     peers = materialize(_peer_groups(points, min_peers))
-    model = fit_mcd(points.join(peers, "group", "left_semi"), list(FEATURES.values()))
+    model = fit_mcd(lookup_join(points, peers.select("group").distinct(), "group", "left_semi"), list(FEATURES.values()))
 
     measured = lookup_join(described.withColumn("own", circles[0]), materialize(peers.join(model, "group")), "own")
     measured = measured.withColumn("distance", F.sqrt(squared_distance(len(FEATURES))))
@@ -78,22 +80,43 @@ def text_statistics(text: Column) -> Column:
     return let(words_of(text), lambda words: let(filled, lambda lines: count(words, lines)))
 
 
+def window_hash(*words: Column) -> Column:
+    """What nominates windows of words for comparison, in 32 bits. Equal windows must get the same value; others may."""
+    return F.hash(*words)
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's three-word windows puts equal ones side by side, at a cost of n log n for any text."""
+    """Sorting a text's three-word windows puts equal ones side by side, at a cost of n log n for any text.
+
+    They are sorted as numbers first, made of a hash and their start. Only those that share a hash are spelt out.
+    """
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
 
-    def window(start: Column) -> Column:
-        content = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(content.alias("content"), start.alias("start"))
+    def numbered(start: Column) -> Column:
+        return F.shiftleft(window_hash(*window(start)).cast("long"), 32).bitwiseOR(start)
 
-    def repeated(ordered: Column) -> Column:
+    def spelt(number: Column) -> Column:
+        start = number.bitwiseAND((1 << 32) - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("content"), start.alias("start"))
+
+    numbers = F.transform(F.sequence(F.lit(0), F.size(words) - 3), numbered)
+    nominated = _with_twin(numbers, lambda one, other: F.shiftright(one.bitwiseXOR(other), 32) == 0)
+    twins = _with_twin(F.transform(nominated, spelt), lambda one, other: one.content == other.content)
+    return F.size(F.array_distinct(F.flatten(F.transform(twins, lambda twin: F.sequence(twin.start, twin.start + 2)))))
+
+
+def _with_twin(items: Column, alike: Callable[[Column, Column], Column]) -> Column:
+    """The `items` that are `alike` to a neighbour once they are sorted."""
+
+    def paired(ordered: Column) -> Column:
         def has_twin(own: Column, place: Column) -> Column:
-            before, after = (F.get(ordered, place + step).content for step in (-1, 1))
-            return (own.content == before) | (own.content == after)
+            return alike(own, F.get(ordered, place - 1)) | alike(own, F.get(ordered, place + 1))
 
         return F.filter(ordered, has_twin)
 
-    twins = let(F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)), repeated)
-    return F.size(F.array_distinct(F.flatten(F.transform(twins, lambda twin: F.sequence(twin.start, twin.start + 2)))))
+    return let(F.sort_array(items), paired)
 
 
 def _circles(lang: Column, source: Column) -> Column:

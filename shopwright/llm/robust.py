@@ -20,14 +20,15 @@ _REWEIGHTING_COVERAGE = 0.975
 
 
 def fit_mcd(
-    points: DataFrame, min_spreads: Sequence[float], support: float = 0.75, tolerance: float = 0.01, max_steps: int = 50
+    points: DataFrame, min_spreads: Sequence[float], support: float = 0.75, tolerance: float = 0.01
 ) -> DataFrame:
     """Per `group` of `points`, the robust `centre`, flat `precision` matrix and `log_det` of its `vector`s.
 
     Each step keeps the share `support` of a group's points that lie nearest under the last estimate and estimates
-    anew from them, until no log-determinant falls by more than `tolerance`. A last estimate takes in all points that
-    are not outlying. `min_spreads` has a standard deviation per coordinate that is added to every covariance, so a
-    coordinate that is constant in a group leaves it invertible. A step is one aggregation over all points.
+    anew from them, until the group's log-determinant falls by no more than `tolerance`. So no group's estimate depends
+    on another's. A last estimate takes in all points that are not outlying. `min_spreads` has a standard deviation per
+    coordinate that is added to every covariance: a constant coordinate then leaves it invertible, and the determinant
+    has a floor at which the steps must end. A step is one aggregation over the points of the groups still moving.
     """
     size = len(min_spreads)
     moments = _moments(size)
@@ -38,15 +39,16 @@ def fit_mcd(
     room = support * F.sum("n").over(whole) - F.sum("n").over(whole.orderBy("shell")) + F.col("n")
     inner_sums = [F.sum(F.col(name) * F.col("share")).alias(name) for name in moments]
     concentrated = _estimate(min_spreads, support)
+    falls = (F.col("log_det") < F.col("before") - tolerance).alias("moving")
 
-    model = materialize(_start(points, min_spreads))
-    for _ in range(max_steps):
-        shells = lookup_join(points, model, "group", "inner").groupBy("group", shell).agg(*sums)
+    points = materialize(points.select("group", "vector"))
+    model = materialize(_start(points, min_spreads).withColumn("moving", F.lit(True)))
+    while not (moving := model.where("moving")).isEmpty():
+        measured = lookup_join(points, moving.withColumnRenamed("log_det", "before"), "group", "inner")
+        shells = measured.groupBy("group", "before", shell).agg(*sums)
         inner = shells.withColumn("share", F.least(room / F.col("n"), F.lit(1.0))).where("share > 0")
-        before = model.select("group", F.col("log_det").alias("before"))
-        model = materialize(inner.groupBy("group").agg(*inner_sums).select("group", *concentrated))
-        if model.join(before, "group").where(F.col("before") - F.col("log_det") > tolerance).isEmpty():
-            break
+        stepped = inner.groupBy("group", "before").agg(*inner_sums).select("group", "before", *concentrated)
+        model = materialize(stepped.select("*", falls).drop("before").unionByName(model.where("NOT moving")))
     regular = lookup_join(points, model, "group", "inner").where(
         distance <= chi_square_quantile(_REWEIGHTING_COVERAGE, size)
     )

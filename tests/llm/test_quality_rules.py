@@ -1,12 +1,16 @@
 """Robust estimates and the verdicts that rest on them. The junk texts are made up for these tests."""
 
+import random
+from collections import Counter
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from shopwright.llm import queries
-from shopwright.llm.quality_rules import judge_quality
+from shopwright.llm import quality_rules, queries
+from shopwright.llm.quality_rules import judge_quality, text_statistics
 from shopwright.llm.robust import chi_square_quantile, fit_mcd
-from tests.llm.support import assert_passes_through, prose
+from tests.llm.support import assert_passes_through, prose, words
 from tests.support.inspect import bag, rows
 
 
@@ -34,6 +38,31 @@ def test_a_fifth_of_outliers_does_not_move_the_estimate_of_either_group(frame):
         assert model.log_det == pytest.approx(np.linalg.slogdet(estimate)[1])
 
 
+def test_a_group_has_the_same_estimate_beside_one_that_settles_later(frame):
+    chance = np.random.default_rng(2)
+    clouds = {"calm": chance.normal(size=(300, 2)), "wild": chance.lognormal(sigma=3, size=(300, 2))}
+    given = [(group, vector) for group, cloud in clouds.items() for vector in cloud.tolist()]
+    points = frame("group STRING, vector ARRAY<DOUBLE>", *given)
+    alone = fit_mcd(points.where("group = 'calm'"), [0.01] * 2).first()
+    beside = fit_mcd(points, [0.01] * 2).where("group = 'calm'").first()
+    np.testing.assert_allclose(beside.centre + beside.precision, alone.centre + alone.precision)
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_words_decide_what_repeats_even_if_all_hashes_collide(texts, monkeypatch, colliding):
+    def repeated(text):
+        windows = [tuple(words(text)[start : start + 3]) for start in range(len(words(text)) - 2)]
+        uses = Counter(windows)
+        return len({start + step for start, window in enumerate(windows) if uses[window] > 1 for step in range(3)})
+
+    if colliding:
+        monkeypatch.setattr(quality_rules, "window_hash", lambda *_: F.lit(-1))
+    chance = random.Random(1)
+    given = [" ".join(chance.choices(["a", "A", "ab", "b", "é"], k=length)) for length in range(60)]
+    counted = texts(*given).select("doc_id", F.inline(F.array(text_statistics(F.col("text")))))
+    assert rows(counted, "doc_id", "n_repeat_words") == bag(*enumerate(map(repeated, given)))
+
+
 def test_a_text_is_judged_among_its_peers_and_a_small_source_among_its_language(frame):
     def table(seed):
         return prose(seed, 80).replace(" ", " | ")
