@@ -20,7 +20,7 @@ def store_failures(warehouse: Warehouse, tables: Tables, table_name: str, checks
     """Add the offending rows or values, with `run` and `check_name`. Storing a run again replaces its failures."""
     audit = audit_table(table_name)
     failures = failing_rows(tables.read(table_name), {check.label: check for check in checks}, "check_name", tables)
-    if warehouse.exists(audit.name):
+    if warehouse.resume(audit.name).schema:
         failures = failures.unionByName(warehouse.read(audit.name).drop("run").limit(0), allowMissingColumns=True)
     warehouse.append_batch(audit, failures, run)
 

@@ -172,14 +172,9 @@ class Warehouse:
     def append_batch(self, table: Table, rows: DataFrame, number: int) -> None:
         """Store `rows` as partition `number` of a table with one partition per batch.
 
-        A repeat writes the same partition again, so it adds nothing and needs no staging.
+        A repeat replaces that partition, so it adds nothing. If the repeat fails, the earlier rows stay.
         """
-        rows = table.prepare(rows.withColumn(table.partition_by, F.lit(number).cast("long")))
-        _require_stored_columns(self.record(table.name), rows)
-        self._claim(table.name)
-        directory = _directory(table.partition_by, number)
-        rows.drop(table.partition_by).write.mode("overwrite").parquet(self.folder.url(f"{table.name}/{directory}"))
-        self._save(table.name, _new_record(table, rows, None), [directory])
+        self.replace_partitions(table, rows.withColumn(table.partition_by, F.lit(number).cast("long")), [number])
 
     def publish_versions(self, table: Table, versions: Mapping[int, DataFrame], latest: int | None = None) -> None:
         """Store each version as `<name>_v<number>`; the bare name serves `latest`, by default the highest."""

@@ -141,6 +141,18 @@ def test_appending_a_batch_again_adds_nothing(warehouse, frame):
     assert rows(warehouse.read("ledger")) == bag((5, 1), (6, 2))
 
 
+def test_a_failed_repeat_keeps_a_batch_and_an_empty_one_clears_it(warehouse, frame):
+    ledger = Table("ledger", partition_by="run")
+    warehouse.append_batch(ledger, frame("id BIGINT"), 1)
+    assert warehouse.read("ledger").isEmpty()
+    warehouse.append_batch(ledger, frame("id BIGINT", (5,)), 1)
+    with pytest.raises(Exception, match="broken"):
+        warehouse.append_batch(ledger, warehouse.spark.range(1).selectExpr("bigint(raise_error('broken')) AS id"), 1)
+    assert rows(warehouse.read("ledger")) == bag((5, 1))
+    warehouse.append_batch(ledger, frame("id BIGINT"), 1)
+    assert warehouse.read("ledger").isEmpty()
+
+
 def test_sql_users_see_descriptions_partitions_and_the_latest_version(spark, tmp_path, frame):
     database = f"shop_{uuid4().hex}"
     warehouse = Warehouse(spark, str(tmp_path), database)
