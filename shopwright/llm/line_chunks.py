@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.llm.corpus import boxed, identity, let, unbox
+from shopwright.llm.corpus import WORD, boxed, identity, let, unbox
 from shopwright.llm.membership import flag_possible_members
 from shopwright.operators.joins import lookup_join
 from shopwright.session import materialize
@@ -19,8 +19,11 @@ def remove_repeated_chunks(
     Lines end at line feeds and are numbered from 0; `chunk_spans` groups them. Of chunks that are equal byte for
     byte, in one text or many, the first stays: by smallest id, null last, then by line. A passage seldom ends where a
     chunk does, so a later chunk takes along those of the `margin` lines on either side that continue its match with
-    the first. On its own, a line goes only if it has more than `passage_words` words, because it is then a paragraph
-    that was never wrapped; None spares all such lines. Hashes only nominate spans, and their bytes decide.
+    the first. Hashes only nominate spans, and their bytes decide.
+
+    Wherever the chunks end, a run of whole lines with more than `passage_words` words goes, from its first line with
+    a word to its last, if an equal run begins earlier. The two may overlap, so lines that repeat in a cycle keep one
+    turn of it. On its own, a line goes only if it is that long. None leaves the work to the chunks alone.
 
     No row is dropped. A text that loses all its lines becomes empty, and null and empty texts stay as they are.
     Rows with the same id and text are one document, so they get the same result and do not repeat each other.
@@ -31,7 +34,7 @@ def remove_repeated_chunks(
     chunks = outlines.select("key", F.inline("chunks"))
     repeated = chunks.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     repeats = materialize(lookup_join(chunks, repeated, "hash", "left_semi"))
-    widened = materialize(_widened(repeats.where("span.n_lines > 1"), outlines.select("key", "hashes"), margin))
+    widened = materialize(_widened(repeats.where("is_chunk"), outlines.select("key", "hashes"), margin))
     nominated = repeats.select("key", "span").unionByName(widened)
     later = nominated.join(_first_occurrences(texts, nominated), ["key", "span"], "left_anti")
 
@@ -81,22 +84,81 @@ def chunk_hash(line_hashes: Column) -> Column:
 
 
 def _outline(lines: Column, window: int, passage_words: int | None) -> Column:
-    """A text without its bytes: the `hashes` of its lines, and the (`span`, `hash`) of its `chunks`."""
+    """A text without its bytes: the `hashes` of its lines, and the (`span`, `hash`, `is_chunk`) of its `chunks`.
+
+    Its shortest passages are listed among them, with a false `is_chunk`. They overlap, and need no margins.
+    """
 
     def describe(hashes: Column) -> Column:
-        spans = F.filter(chunk_spans(hashes, window), lambda span: span.n_lines > 1)
-        if passage_words is not None:
-            passage = rf"^\s*+(?:\S++\s++){{{passage_words}}}\S"
-            singles = F.transform(lines, lambda line, index: F.when(line.rlike(passage), _span(index, F.lit(1))))
-            spans = F.concat(spans, F.array_compact(singles))
-        chunks = F.transform(
-            spans, lambda span: F.struct(span.alias("span"), chunk_hash(_part(hashes, span)).alias("hash"))
-        )
+        def entry(span: Column, is_chunk: bool) -> Column:
+            hashed = chunk_hash(_part(hashes, span))
+            return F.struct(span.alias("span"), hashed.alias("hash"), F.lit(is_chunk).alias("is_chunk"))
+
+        def entries(spans: Column) -> Column:
+            chunks = F.transform(spans, lambda span: entry(span, True))
+            if passage_words is None:
+                return chunks
+            passages = _spans_except(_shortest_passages(lines, passage_words), spans)
+            return F.concat(chunks, F.transform(passages, lambda span: entry(span, False)))
+
+        chunks = let(F.filter(chunk_spans(hashes, window), lambda span: span.n_lines > 1), entries)
         return F.struct(hashes.alias("hashes"), chunks.alias("chunks"))
 
     return let(F.transform(lines, lambda line: F.xxhash64(line)), describe)
 
 
+def _shortest_passages(lines: Column, passage_words: int) -> Column:
+    """For each line with a word, the shortest spans of more than `passage_words` words that begin and that end there.
+
+    They depend on no line outside them, and those inside a longer passage cover it: a line that ends none of them
+    lies in the one that begins with the passage. Blank lines begin and end none, which bounds the spans over a line.
+    To cover those beside a line that is a passage by itself, a further span leads across them to its neighbour.
+    """
+    enough = passage_words + 1
+    long_line = rf"^\s*+(?:\S++\s++){{{passage_words}}}\S"
+
+    def counted(line: Column, number: Column) -> Column:
+        words = F.when(line.rlike(long_line), enough).otherwise(F.regexp_count(line, F.lit(WORD)))
+        return F.struct(number.alias("line"), words.alias("words"))
+
+    def step(reached: Column, further: Column) -> Column:
+        longer = F.struct(further.line.alias("line"), (reached.words + further.words).alias("words"))
+        return F.when(reached.words >= enough, reached).otherwise(longer)
+
+    def shortest(start: Column, onward: Column) -> Column:
+        def span(end: Column) -> Column:
+            return F.when(end.words >= enough, _span(F.least(start.line, end.line), F.abs(end.line - start.line) + 1))
+
+        return F.aggregate(onward, start, step, span)
+
+    def across_blanks(start: Column, end: Column) -> Column:
+        n_lines = end.line - start.line + 1
+        return F.when((n_lines > 2) & (start.words + end.words >= enough), _span(start.line, n_lines))
+
+    def spans(worded: Column) -> Column:
+        def around(start: Column, place: Column) -> Column:
+            back = F.least(place, F.lit(passage_words))
+            before, after = F.slice(worded, place - back + 1, back), F.slice(worded, place + 2, passage_words)
+            bridge = across_blanks(start, F.get(worded, place + 1))
+            return F.array(shortest(start, after), shortest(start, F.reverse(before)), bridge)
+
+        return F.array_compact(F.flatten(F.transform(worded, around)))
+
+    return let(F.filter(F.transform(lines, counted), lambda line: line.words > 0), spans)
+
+
+def _spans_except(spans: Column, others: Column) -> Column:
+    """The distinct `spans` that are not among `others`. Spark hashes numbers, but would compare structs pairwise."""
+
+    def packed(span: Column) -> Column:
+        return F.shiftleft(span.first_line.cast("long"), 32) + span.n_lines
+
+    def unpacked(number: Column) -> Column:
+        return _span(F.shiftright(number, 32).cast("int"), (number % 2**32).cast("int"))
+
+    return F.transform(F.array_except(F.transform(spans, packed), F.transform(others, packed)), unpacked)
+
+
 def _widened(repeats: DataFrame, line_hashes: DataFrame, margin: int) -> DataFrame:
     """The (`key`, `span`) of each later chunk and of its first occurrence, widened by the lines that both have around.
 

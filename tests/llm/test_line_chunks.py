@@ -1,6 +1,7 @@
 """Content-defined chunks of lines, against a plain version of the same rules."""
 
 import random
+from itertools import combinations_with_replacement, product
 
 import pytest
 import xxhash
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shopwright.llm import line_chunks
 from shopwright.llm.line_chunks import remove_repeated_chunks
-from tests.llm.support import assert_passes_through, by_id, prose
+from tests.llm.support import assert_passes_through, by_id, prose, words
 from tests.support.inspect import rows
 
 
@@ -55,6 +56,19 @@ def plain_removal_with_margins(texts, margin=8):
         yield "\n".join(line for number, line in enumerate(lines) if number not in removed)
 
 
+def plain_passage_lines(texts, passage_words):
+    seen = set()
+    for text in texts:
+        lines, removed = text.split("\n"), set()
+        worded = [number for number, line in enumerate(lines) if words(line)]
+        for first, last in combinations_with_replacement(worded, 2):
+            passage = "\n".join(lines[first : last + 1])
+            if passage in seen and len(words(passage)) > passage_words:
+                removed.update(range(first, last + 1))
+            seen.add(passage)
+        yield removed
+
+
 @pytest.mark.parametrize("colliding", [False, True])
 def test_bytes_decide_even_if_all_hashes_collide(texts, monkeypatch, colliding):
     if colliding:
@@ -90,6 +104,34 @@ def test_a_passage_is_found_at_any_offset_and_lines_around_it_stay(texts):
         assert set(cleaned[shift].text.split("\n")) == set(given[shift]) - set(passage)
 
 
+def test_a_passage_of_a_few_lines_goes_whole_at_any_offset(texts):
+    even = [[50 // n_lines + 1] * n_lines for n_lines in range(2, 9)]
+    uneven = [[60, 3], [3, 60], [2, 30, 30, 2, 2], [25, 0, 0, 26], [1] * 51]
+    given, expected = [], []
+    for case, (lengths, shift) in enumerate(product(even + uneven, range(6))):
+        passage = [prose(f"{case} {line}", length) for line, length in enumerate(lengths)]
+        first = "\n".join([f"title {case}", *passage, f"end {case}"])
+        head, foot = [f"head {case} {n}" for n in range(shift)], [f"foot {case} {n}" for n in range(shift % 3)]
+        given += [first, "\n".join(head + passage + foot)]
+        expected += [(first, []), ("\n".join(head + foot), [(shift, len(passage))])]
+    cleaned = by_id(remove_repeated_chunks(texts(*given)))
+    assert [(cleaned[number].text, cleaned[number].removed_spans) for number in range(len(given))] == expected
+
+
+@pytest.mark.parametrize("colliding", [False, True])
+def test_just_the_repeated_passages_go_where_no_chunk_matches(texts, monkeypatch, colliding):
+    chunk_spans = line_chunks.chunk_spans
+    monkeypatch.setattr(line_chunks, "chunk_spans", lambda *given: F.slice(chunk_spans(*given), 1, 0))
+    if colliding:
+        monkeypatch.setattr(line_chunks, "chunk_hash", lambda _: F.lit(0))
+    chance = random.Random(3)
+    lines = ["", " \r", "a", "a ", "b\tc", "é f g", prose(1, 6), prose(2, 7)]
+    given = ["\n".join(chance.choices(lines, k=chance.randint(1, 30))) for _ in range(80)]
+    cleaned = by_id(remove_repeated_chunks(texts(*given), passage_words=6))
+    for number, expected in enumerate(plain_passage_lines(given, 6)):
+        assert {first + n for first, count in cleaned[number].removed_spans for n in range(count)} == expected
+
+
 def test_a_single_line_goes_only_if_it_is_a_whole_passage(texts):
     given = [f"{name}\n{prose(count, count)}\n{name}" for count in (50, 51) for name in ("first", "second")]
     cleaned = by_id(remove_repeated_chunks(texts(*given)))
