@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopwright.functions.times import DAY, EPOCH
-from shopwright.ml import queries
+from shopwright.ml import queries, recommendations
 from shopwright.ml.classifier import load_model, with_probability
 from shopwright.ml.forecast import forecast_revenue
 from shopwright.ml.purchases import MODEL_NAME, fit_purchase_model, session_openings
@@ -98,6 +98,35 @@ def test_recommendations_are_new_to_the_user_and_beat_the_best_sellers(spark, sa
     assert len(recommended & later) > 1.5 * len(baseline & later)
 
 
+def test_recommendations_are_the_exact_best_of_the_whole_catalog(frame, monkeypatch):
+    chance = np.random.default_rng(0)
+    # Whole-numbered factors give exact scores, with ties.
+    likes, features = (chance.integers(-1, 2, (n, recommendations.FACTORISATION["rank"])) * 1.0 for n in (25, 150))
+    owned = chance.random((25, 150)) < 0.03
+    owned[0], owned[1, 4:], owned[:, 149] = True, True, True
+
+    def given_factors(_, users, products):
+        schema = "id BIGINT, features ARRAY<FLOAT>"
+        sides = (users, likes), (products, features)
+        return [side.join(frame(schema, *enumerate(factors.tolist(), 1)), "id") for side, factors in sides]
+
+    monkeypatch.setattr(recommendations, "_with_factors", given_factors)
+    monkeypatch.setattr(recommendations, "USERS_PER_BLOCK", 8, raising=False)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 48, raising=False)
+    scores = likes @ features.T + recommendations.POPULARITY_WEIGHT * owned.sum(axis=0) / owned.sum()
+    expected = []
+    for user, order in enumerate(np.argsort(-scores, kind="stable")):
+        best = order[~owned[user, order]][:10].tolist()
+        expected += [(user, rank, product) for rank, product in enumerate(best, 1)]
+    result = recommend(frame("user_id BIGINT, product_id BIGINT", *np.argwhere(owned).tolist()))
+    assert rows(result, "user_id", "recommendation_rank", "product_id") == bag(*expected)
+
+
+@pytest.mark.parametrize("owned", [[], [(1, 1), (1, 2)]])
+def test_nothing_is_recommended_without_a_second_buyer(frame, owned):
+    assert recommend(frame("user_id BIGINT, product_id BIGINT", *owned)).isEmpty()
+
+
 def test_a_user_who_owns_nearly_everything_gets_what_is_left(frame):
     owned = [(1, product) for product in range(14)] + [(2, product) for product in range(12)]
     purchases = frame("user_id BIGINT, product_id BIGINT", *owned).withColumn("bought_at", F.lit(EPOCH))
