@@ -122,6 +122,26 @@ def test_recommendations_are_the_exact_best_of_the_whole_catalog(frame, monkeypa
     assert rows(result, "user_id", "recommendation_rank", "product_id") == bag(*expected)
 
 
+def test_candidates_do_not_multiply_with_the_blocks_of_the_catalog(frame, monkeypatch):
+    def given_factors(_, users, products):
+        features = F.array_repeat((100 / F.col("id")).cast("float"), recommendations.FACTORISATION["rank"])
+        return [side.withColumn("features", features) for side in (users, products)]
+
+    def counted(*arguments):
+        scored = best_of_tiles(*arguments)
+        candidates.append(scored.count())
+        return scored
+
+    candidates, best_of_tiles = [], recommendations._best_of_tiles
+    monkeypatch.setattr(recommendations, "_best_of_tiles", counted)
+    monkeypatch.setattr(recommendations, "_with_factors", given_factors)
+    monkeypatch.setattr(recommendations, "PRODUCTS_PER_BLOCK", 20)
+    result = recommend(frame("user_id BIGINT, product_id BIGINT", *((n % 20, n) for n in range(100))))
+    expected = [(user, product) for user in range(20) for product in [n for n in range(11) if n != user][:10]]
+    assert rows(result, "user_id", "product_id") == bag(*expected)
+    assert sum(candidates) == len(expected)
+
+
 @pytest.mark.parametrize("owned", [[], [(1, 1), (1, 2)]])
 def test_nothing_is_recommended_without_a_second_buyer(frame, owned):
     assert recommend(frame("user_id BIGINT, product_id BIGINT", *owned)).isEmpty()
