@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import COPIES, sum_or_zero
 from shopwright.operators.joins import lookup_join
-from shopwright.operators.reshape import value_counts
+from shopwright.operators.reshape import union_all, value_counts
+from shopwright.session import checkpoint
 
 Severity = Literal["warn", "error"]
 
@@ -261,13 +262,10 @@ class MatchesDeclaredCount(Check):
     def find(self, rows: DataFrame, tables: Tables | None) -> DataFrame:
         parents = tables.read(self.parent)
         groups = tally(rows, self.key).withColumnRenamed("occurrences", "counted")
-        # Two one-sided joins instead of a full outer join, which Spark cannot split on a hot key.
+        # Each direction by itself instead of a full outer join, which Spark cannot split on a hot key.
         compared = lookup_join(parents, groups, self.key)
         wrong = compared.where(F.col("counted").isNull() | (F.col("counted") != F.col(self.declared)))
-        orphans = groups.join(parents.select(self.key).distinct(), self.key, "left_anti")
-        return wrong.withColumn("has_parent", F.lit(True)).unionByName(
-            orphans.withColumn("has_parent", F.lit(False)), allowMissingColumns=True
-        )
+        return union_all([wrong.withColumn("has_parent", F.lit(True)), self._orphans(rows, parents)], fill=True)
 
     def count_failures(self, rows: DataFrame, tables: Tables | None = None) -> DataFrame:
         """Counting needs no whole rows, so both sides are aggregated and meet in a single join."""
@@ -276,3 +274,14 @@ class MatchesDeclaredCount(Check):
         wrong = F.col("counted").isNull() | (F.col("counted") != F.col(self.declared))
         failures = F.when(F.col("occurrences").isNull(), 1).when(wrong, F.col("occurrences"))
         return parents.join(groups, self.key, "full").agg(sum_or_zero(failures).alias("failures"))
+
+    def _orphans(self, rows: DataFrame, parents: DataFrame) -> DataFrame:
+        """The keys without a parent. One aggregation holds each key once, where a join would hash and sort both sides.
+
+        It is a job of its own: as a branch of a union, its narrow rows would be merged into far too few tasks.
+        """
+        children = rows.select(self.key, copies_of(rows).alias("counted"), F.lit(False).alias("has_parent"))
+        declaring = parents.where(F.col(self.key).isNotNull()).select(self.key, F.lit(True).alias("has_parent"))
+        by_key = union_all([children, declaring], fill=True).groupBy(self.key)
+        keys = by_key.agg(F.sum("counted").alias("counted"), F.max("has_parent").alias("has_parent"))
+        return checkpoint(keys.where(~F.col("has_parent")))

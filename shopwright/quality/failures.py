@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.quality.checks import AcceptedValues, Check, MatchesDeclaredCount, Tables
+from shopwright.operators.reshape import union_all
+from shopwright.quality.checks import AcceptedValues, Check, MatchesDeclaredCount, RowCheck, Tables
 from shopwright.quality.runner import failing_rows
+from shopwright.session import checkpoint
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Warehouse
 
@@ -18,8 +20,12 @@ def audit_table(table_name: str) -> Table:
 
 def store_failures(warehouse: Warehouse, tables: Tables, table_name: str, checks: Sequence[Check], run: int) -> None:
     """Add the offending rows or values, with `run` and `check_name`. Storing a run again replaces its failures."""
-    audit = audit_table(table_name)
-    failures = failing_rows(tables.read(table_name), {check.label: check for check in checks}, "check_name", tables)
+    audit, rows = audit_table(table_name), tables.read(table_name)
+    row_checks = {check.label: check for check in checks if isinstance(check, RowCheck)}
+    passes = [*({check.label: check} for check in checks if check.label not in row_checks), row_checks]
+    # Each pass is a job of its own. The branches of one union share the tasks of a job, which leaves each too few.
+    found = [checkpoint(failing_rows(rows, some, "check_name", tables)) for some in passes if some]
+    failures = union_all(found, fill=True)
     if warehouse.resume(audit.name).schema:
         failures = failures.unionByName(warehouse.read(audit.name).drop("run").limit(0), allowMissingColumns=True)
     warehouse.append_batch(audit, failures, run)

@@ -20,7 +20,7 @@ from shopwright.quality.checks import (
 from shopwright.quality.freshness import StaleSource, require_fresh
 from shopwright.quality.runner import ChecksFailed, raise_on_error, run_checks
 from shopwright.quality.suite import SUITE
-from tests.support.inspect import bag, rows
+from tests.support.inspect import bag, final_plan, rows
 
 
 @pytest.fixture
@@ -71,6 +71,11 @@ def test_counts_are_reconciled_in_both_directions(tables):
     )
 
 
+def test_keys_without_a_parent_are_found_without_a_second_join(tables):
+    found = MatchesDeclaredCount("n", "declared", "size").violations(tables.read("dirty"), tables)
+    assert final_plan(found).count("Join ") == 1
+
+
 def test_only_errors_close_the_gate(tables):
     raise_on_error(run_checks(tables, {"dirty": [NotNull("n")], "clean": [Unique("n", severity="error")]}))
     with pytest.raises(ChecksFailed, match="dirty.n_unique: 1 failing"):
