@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.operators.dedup import greatest_per_key
+from shopwright.operators.joins import split_by_ids
+from shopwright.session import materialize
 
 # Of several deliveries of one event, the later one in this order supersedes the earlier.
 ARRIVAL_ORDER = ("loaded_at", "delivery_id")
@@ -35,6 +37,17 @@ def events_to_load(deliveries: DataFrame) -> DataFrame:
     return latest.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*deliveries.columns)
 
 
+def events_to_store(deliveries: DataFrame) -> DataFrame:
+    """The same rows as `events_to_load`, for jobs that write them out whole.
+
+    Ids alone show which events were delivered several times. Only those are shuffled, once and right away. All others
+    stay in the order of the log, and reading the result shuffles no event.
+    """
+    repeated = deliveries.where(all_present("id")).groupBy("id").count().where(F.col("count") > 1)
+    contested, single = split_by_ids(deliveries, materialize(repeated.select("id")), "id")
+    return single.unionByName(materialize(events_to_load(contested)))
+
+
 def session_events(deliveries: DataFrame, *columns: str) -> DataFrame:
     """The `current_events` that have a session and a time, with both of these, `id` and `columns`."""
     placed = ("session_id", "created_at")

@@ -1,4 +1,4 @@
-"""An equi-join that stays spread over the cluster when one key holds a large share of the rows."""
+"""An equi-join that stays spread over the cluster when one key is hot, and a way to keep most rows out of one."""
 
 from collections.abc import Sequence
 
@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_of
 
+BITMAP_WORDS = 1 << 21
+
 
 def lookup_join(
     rows: DataFrame, lookup: DataFrame, keys: str | Sequence[str], how: str = "left", where: Column | None = None
@@ -25,3 +27,20 @@ def lookup_join(
     if where is not None:
         conditions.append(where)
     return rows.join(lookup.withColumnsRenamed(renamed), all_of(conditions), how).drop(*renamed.values())
+
+
+def split_by_ids(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The `rows` whose whole-numbered `key` may occur in `wanted`, and those whose key does not. Neither is shuffled.
+
+    Rows with the same key land on the same side, null keys on the second. The wanted ids set bits in a bitmap of at
+    most `BITMAP_WORDS` rows, which bounds the broadcast. More ids only put more rows on the first side needlessly.
+    """
+    number = F.col(key).cast("long")
+    # Neighbouring ids share a word, which keeps the bitmap of dense ids small.
+    scattered = F.xxhash64(F.shiftright(number, 6))
+    word = F.shiftrightunsigned(scattered, 6) % BITMAP_WORDS
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number.bitwiseXOR(scattered).bitwiseAND(63).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = rows.join(F.broadcast(bitmap), word == F.col("_word"), "left")
+    is_set = F.zeroifnull(F.col("_bits").bitwiseAND(bit)) != 0
+    return probed.where(is_set).drop("_word", "_bits"), probed.where(~is_set).drop("_word", "_bits")

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_of, all_present, is_among, is_true
-from shopwright.session import checkpoint
+from shopwright.operators.joins import split_by_ids
+from shopwright.operators.reshape import union_all
+from shopwright.session import materialize
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
-from shopwright.storage.warehouse import Batch, Partition, Warehouse, partitions_of
+from shopwright.storage.warehouse import Batch, Partition, Warehouse, arrange, fills_files, partitions_of
 
 
 def stored(column: str) -> Column:
@@ -98,24 +100,46 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
     """
     if warehouse.has_applied(table.name, batch):
         return
-    rows, partition = checkpoint(rows), table.partition_by
+    rows, partition = materialize(rows), table.partition_by
     # A row cannot move if its partition is part of its key, and then no other partition has to be searched.
     can_move = partition not in rule.keys
     # Unless the rule itself bounds the search, the table's record tells which id ranges lie in which partition.
     by_range = can_move and rule.matchable is None
     id_range = warehouse.id_range(table, rule.keys[0]) if by_range else F.lit(None).cast("long")
     entered = _partitions_entered(rows, rule, partition, id_range)
-    contents, matched, held = rows, set(), {}
+    matched, held = set(), {}
     if warehouse.exists(table.name):
         searched = target = warehouse.read(table.name)
         if by_range:
             held = warehouse.record(table.name).id_ranges or _stored_ranges(target, partition, id_range)
             searched = target.where(_may_hold(partition, held, set().union(*entered.values())))
         if can_move:
-            matched = partitions_of(searched.where(rule.can_match()).join(rows, [*rule.keys], "left_semi"), partition)
-        contents = upsert(target.where(is_among(partition, {*entered, *matched})), rows, rule)
+            matches = searched.where(rule.can_match()).join(rows, [*rule.keys], "left_semi")
+            matches = materialize(matches.select(rule.keys[0], partition))
+            matched = partitions_of(matches, partition)
+            touched = target.where(is_among(partition, {*entered, *matched}))
+            contents = _upsert_matches(touched, rows, matches, rule, partition)
+        else:
+            contents = arrange(upsert(target.where(is_among(partition, entered)), rows, rule), partition)
+    else:
+        contents = rows if fills_files(rows, partition) else arrange(rows, partition)
     held |= {str(value): sorted({*ranges, *held.get(str(value), ())}) for value, ranges in entered.items()}
-    warehouse.replace_partitions(table, contents, matched, batch, held if by_range else None)
+    warehouse.replace_partitions(table, contents, matched, batch, held if by_range else None, arranged=True)
+
+
+def _upsert_matches(
+    target: DataFrame, rows: DataFrame, matches: DataFrame, rule: MergeRule, partition: str
+) -> DataFrame:
+    """`upsert`, arranged for a write, given the ids that are `matches`.
+
+    A few late rows can touch every partition. So rows without a match stay out of the join, and where they fill
+    files as they lie, out of every shuffle.
+    """
+    (old, kept), (updates, inserted) = (split_by_ids(side, matches, rule.keys[0]) for side in (target, rows))
+    scattered, in_place = [upsert(old, updates, rule)], []
+    for side, unmatched in ((target, kept), (rows, inserted)):
+        (in_place if fills_files(side, partition) else scattered).append(unmatched)
+    return union_all([arrange(union_all(scattered, fill=True), partition), *in_place], fill=True)
 
 
 def _partitions_entered(rows: DataFrame, rule: MergeRule, partition: str, id_range: Column) -> dict[Partition, list]:

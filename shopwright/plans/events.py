@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopwright.functions.times import epoch_micros, time_range
-from shopwright.models.events import current_events, events_to_load
+from shopwright.models.events import current_events, events_to_load, events_to_store
 from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.joins import lookup_join
@@ -106,7 +106,7 @@ def merge_arrivals(warehouse: Warehouse, new_deliveries: DataFrame, number: int)
     `first_batch` and `last_batch` record which batch inserted a row and which last delivered it.
     """
     batch_number = F.lit(number).cast("long")
-    events = with_event_date(stage_events(events_to_load(new_deliveries)))
+    events = with_event_date(stage_events(events_to_store(new_deliveries)))
     numbered = events.withColumns({"first_batch": batch_number, "last_batch": batch_number})
     rule = MergeRule(["event_id"], assign={"first_batch": stored("first_batch")})
     merge_into(warehouse, STG_EVENTS, numbered, rule, Batch("event_arrivals", number))

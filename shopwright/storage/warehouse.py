@@ -27,6 +27,8 @@ Partition = date | int | None
 
 # A partition that holds the files of this many writes is rewritten as one.
 COMPACT_AFTER_WRITES = 16
+# Rows need no shuffle before a write if their files get this many of them on average.
+ROWS_PER_FILE = 10_000
 
 
 class TableUnavailable(LookupError):
@@ -130,10 +132,13 @@ class Warehouse:
             self._swap(name, record)
         return record
 
-    def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None) -> None:
-        """Make `rows` the table's whole contents. If they fail to compute, the old contents stay."""
+    def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> None:
+        """Make `rows` the table's whole contents. If they fail to compute, the old contents stay.
+
+        Rows are shuffled by partition first, unless they are `arranged` well enough already.
+        """
         rows = table.prepare(rows)
-        self._write(table.name, rows, _new_record(table, rows, batch))
+        self._write(table.name, rows, _new_record(table, rows, batch), arranged=arranged)
 
     def replace_partitions(
         self,
@@ -142,18 +147,19 @@ class Warehouse:
         outdated: Collection[Partition] = (),
         batch: Batch | None = None,
         id_ranges: dict[str, list[int]] | None = None,
+        arranged: bool = False,
     ) -> None:
         """Replace the partitions that occur in `rows`, and those in `outdated` even if they get no rows.
 
         Other partitions keep their files. `rows` may be computed from the table and may add columns.
-        The record keeps `id_ranges` until the next write.
+        The record keeps `id_ranges` until the next write. Rows that are `arranged` already are not shuffled.
         """
         stored = self.resume(table.name)
         rows = table.prepare(rows)
         _require_stored_columns(stored, rows)
         record = _new_record(table, rows, batch or stored.last_batch)
         record.id_ranges = id_ranges
-        self._write(table.name, rows, record, outdated if stored.schema else None)
+        self._write(table.name, rows, record, outdated if stored.schema else None, arranged=arranged)
 
     def add_rows(self, table: Table, rows: DataFrame, batch: Batch, outdated: Collection[Partition] = ()) -> None:
         """Add `rows` to their partitions, once per `batch`. Stored rows stay unwritten, but those in `outdated` go."""
@@ -197,14 +203,15 @@ class Warehouse:
         record: TableRecord,
         outdated: Collection[Partition] | None = None,
         adding: bool = False,
+        arranged: bool = False,
     ) -> list[str]:
         """Stage `rows` and swap them in, for the whole table if `outdated` is None. Returns the partitions changed."""
         self._claim(name)
         with self.folder.staging_folder() as staging:
             record.staged = f"{staging}/rows"
-            # Rebalancing gives each partition few files, yet splits a busy one over many tasks.
-            arranged = rows.hint("rebalance", record.partition_by) if record.partition_by else rows
-            arranged.write.parquet(self.folder.url(record.staged), partitionBy=record.partition_by)
+            if record.partition_by and not arranged:
+                rows = arrange(rows, record.partition_by)
+            rows.write.parquet(self.folder.url(record.staged), partitionBy=record.partition_by)
             if outdated is None:
                 written, cleared, record.outgoing = [], {name}, [name]
             else:
@@ -257,6 +264,17 @@ def partitions_of(rows: DataFrame, partition: Column | str) -> set[Partition]:
     return {row[0] for row in rows.select(partition).distinct().collect()}
 
 
+def arrange(rows: DataFrame, partition: str) -> DataFrame:
+    """Shuffle `rows` for a write. Rebalancing gives each partition few files, yet splits a busy one over many tasks."""
+    return rows.hint("rebalance", partition)
+
+
+def fills_files(rows: DataFrame, partition: str) -> bool:
+    """Whether `rows` would make files of a fair size without a shuffle. It costs a scan of their partition column."""
+    files = rows.select(F.spark_partition_id().alias("_task"), partition).groupBy("_task", partition).count()
+    return (files.agg(F.avg("count")).first()[0] or 0) >= ROWS_PER_FILE
+
+
 def _record_file(name: str) -> str:
     return f"_tables/{name}.json"
 
