@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import all_present
 from shopwright.functions.times import interval, month_start, time_range
-from shopwright.models.events import ARRIVAL_ORDER, events_to_load
+from shopwright.models.events import ARRIVAL_ORDER, events_to_store
 from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.calendar import earlier_periods
@@ -31,7 +31,7 @@ PRICES = ("cost", "retail_price")
 
 def _upsert_events(warehouse: Warehouse, deliveries: DataFrame, batch: Batch) -> None:
     """Rows keep their arrival columns, so that an older delivery in a later batch cannot win."""
-    events = with_event_date(stage_events(events_to_load(deliveries), keep=ARRIVAL_ORDER))
+    events = with_event_date(stage_events(events_to_store(deliveries), keep=ARRIVAL_ORDER))
     offered, current = (F.struct(*(side(name).alias(name) for name in ARRIVAL_ORDER)) for side in (incoming, stored))
     merge_into(warehouse, STG_EVENTS, events, MergeRule(["event_id"], update_if=offered > current), batch)
 

@@ -10,6 +10,7 @@ from shopwright.operators import joins, merge
 from shopwright.plans import events
 from shopwright.sources.shop import Sources
 from shopwright.storage import warehouse as storage
+from shopwright.streaming.ingest import EVENT_UPSERT
 from tests.support.inspect import bag, rows
 
 START = utc("2024-01-10")
@@ -65,3 +66,8 @@ def test_a_crowded_bitmap_loses_no_row(frame, monkeypatch):
     possible, others = joins.split_by_ids(frame("id BIGINT", *ids), frame("id BIGINT", *ids[:20]), "id")
     assert rows(possible) + rows(others) == bag(*ids)
     assert rows(others) & bag(*ids[:20]) == bag((None,))
+
+
+def test_a_streamed_batch_shuffles_only_repeated_events(warehouse, log, shuffled):
+    EVENT_UPSERT.store(warehouse, log, storage.Batch("stream", 0))
+    assert (stored(warehouse), shuffled()) == (CURRENT, [2])
