@@ -37,6 +37,12 @@ def is_among(column: str, values: Collection) -> Column:
     return listed | F.col(column).isNull() if None in values else listed
 
 
+def fingerprint(*columns: str) -> Column:
+    """128 bits that tell one set of values from another: text by its bytes, and a null by the column that it is in."""
+    parts = [part for column in columns for part in (F.col(column).isNull(), F.col(column))]
+    return F.struct(F.xxhash64(*parts).alias("forward"), F.xxhash64(*reversed(parts)).alias("backward"))
+
+
 def sum_or_zero(amount: Column | str) -> Column:
     """The sum of the non-null amounts, or 0 without any."""
     return F.coalesce(F.sum(amount), F.lit(0))

@@ -12,8 +12,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopwright.functions.columns import fingerprint
 from shopwright.functions.times import epoch_micros, time_range
-from shopwright.models.events import current_events, events_to_load, events_to_store
+from shopwright.models.events import ARRIVAL_ORDER, current_events, events_to_load, events_to_store
 from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.joins import lookup_join
@@ -22,7 +23,7 @@ from shopwright.quality.checks import Unique
 from shopwright.quality.runner import CheckResult, run_checks
 from shopwright.quality.suite import checks_of
 from shopwright.sources.shop import arrived
-from shopwright.storage.warehouse import Batch, Warehouse
+from shopwright.storage.warehouse import Batch, Warehouse, fills_files
 
 EVENT_DATE = STG_EVENTS.partition_by
 
@@ -80,7 +81,8 @@ def write_events(
         return with_event_date(options.stage(events_to_load(rows)))
 
     if options.full_refresh or not warehouse.exists(STG_EVENTS.name):
-        warehouse.replace(STG_EVENTS, staged(deliveries), batch)
+        events = staged(deliveries)
+        warehouse.replace(STG_EVENTS, events, batch, arranged=fills_files(events, EVENT_DATE))
         return
     if warehouse.has_applied(STG_EVENTS.name, batch):
         return
@@ -113,14 +115,20 @@ def merge_arrivals(warehouse: Warehouse, new_deliveries: DataFrame, number: int)
 
 
 def audit_events(table: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The events whose current state the table does not show: `lost`, `duplicated` or `stale`."""
-    expected = stage_events(current_events(deliveries), keep=("loaded_at",))
-    values = F.struct(*expected.drop("event_id", "loaded_at").columns)
-    found = table.groupBy("event_id").agg(F.count("*").alias("copies"), F.first(values).alias("found"))
+    """The events whose current state the table does not show: `lost`, `duplicated` or `stale`.
+
+    Values are compared by their `fingerprint`, so that neither side's whole rows are shuffled.
+    """
+    staged = stage_events(deliveries, keep=ARRIVAL_ORDER)
+    values = fingerprint(*staged.drop("event_id", *ARRIVAL_ORDER).columns)
+    offered = staged.select(F.col("event_id").alias("id"), "created_at", *ARRIVAL_ORDER, values.alias("expected"))
+    expected = current_events(offered).withColumnRenamed("id", "event_id")
+    held = table.select("event_id", values.alias("found"))
+    found = held.groupBy("event_id").agg(F.count("*").alias("copies"), F.first("found").alias("found"))
     problem = (
         F.when(F.col("copies").isNull(), "lost")
         .when(F.col("copies") > 1, "duplicated")
-        .when(F.col("found") != values, "stale")
+        .when(F.col("found") != F.col("expected"), "stale")
     )
     compared = expected.join(found, "event_id", "left")
     problems = compared.select("event_id", problem.alias("problem"), "created_at", "loaded_at")

@@ -71,3 +71,12 @@ def test_a_crowded_bitmap_loses_no_row(frame, monkeypatch):
 def test_a_streamed_batch_shuffles_only_repeated_events(warehouse, log, shuffled):
     EVENT_UPSERT.store(warehouse, log, storage.Batch("stream", 0))
     assert (stored(warehouse), shuffled()) == (CURRENT, [2])
+
+
+def test_the_audit_shuffles_no_text_yet_sees_a_value_move_to_another_column(log, calls):
+    table = events.stage_events(log.where("delivery_id > 0"))
+    swapped = table.where("event_id = 5").withColumns({"city": table.state, "state": table.city})
+    searches = calls(event_models, "greatest_per_key")
+    problems = events.audit_events(table.where("event_id <> 5").union(swapped), log)
+    assert rows(problems, "event_id", "problem") == bag((5, "stale"))
+    assert "string" not in dict(searches[0][0].dtypes).values()
