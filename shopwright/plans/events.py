@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shopwright.functions.columns import fingerprint
 from shopwright.functions.times import epoch_micros, time_range
-from shopwright.models.events import ARRIVAL_ORDER, current_events, events_to_load, events_to_store
+from shopwright.models.events import ARRIVAL_ORDER, current_events, events_to_store
 from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.joins import lookup_join
@@ -78,7 +78,7 @@ def write_events(
     batch = Batch("event_load", epoch_micros(run_time))
 
     def staged(rows: DataFrame) -> DataFrame:
-        return with_event_date(options.stage(events_to_load(rows)))
+        return with_event_date(options.stage(events_to_store(rows)))
 
     if options.full_refresh or not warehouse.exists(STG_EVENTS.name):
         events = staged(deliveries)

@@ -80,3 +80,11 @@ def test_the_audit_shuffles_no_text_yet_sees_a_value_move_to_another_column(log,
     problems = events.audit_events(table.where("event_id <> 5").union(swapped), log)
     assert rows(problems, "event_id", "problem") == bag((5, "stale"))
     assert "string" not in dict(searches[0][0].dtypes).values()
+
+
+def test_the_repair_after_a_pause_shuffles_only_repeated_events(warehouse, log, shuffled):
+    events.write_events(warehouse, log, START)
+    events.write_events(warehouse, log, START + timedelta(days=30))
+    assert stored(warehouse) == CURRENT + CURRENT
+    events.write_events(warehouse, log, START + timedelta(days=30), events.FULL_REFRESH)
+    assert (stored(warehouse), shuffled()) == (CURRENT, [2, 2, 2])
