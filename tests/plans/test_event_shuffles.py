@@ -8,6 +8,8 @@ from shopwright.functions.times import utc
 from shopwright.models import events as event_models
 from shopwright.operators import joins, merge
 from shopwright.plans import events
+from shopwright.plans.build import build
+from shopwright.plans.steps import BuildOptions
 from shopwright.sources.shop import Sources
 from shopwright.storage import warehouse as storage
 from shopwright.streaming.ingest import EVENT_UPSERT
@@ -88,3 +90,10 @@ def test_the_repair_after_a_pause_shuffles_only_repeated_events(warehouse, log,
     assert stored(warehouse) == CURRENT + CURRENT
     events.write_events(warehouse, log, START + timedelta(days=30), events.FULL_REFRESH)
     assert (stored(warehouse), shuffled()) == (CURRENT, [2, 2, 2])
+
+
+def test_a_second_build_shuffles_only_repeated_events(spark, warehouse, log, shuffled):
+    for day, deliveries in enumerate((log.where("delivery_id < 200"), log)):
+        sources = Sources(spark, "unused").replacing(web_events=deliveries)
+        assert build(sources, warehouse, ["stg_events"], BuildOptions(START + timedelta(days=day))).succeeded
+    assert (stored(warehouse), shuffled()) == (CURRENT, [0, 2])
