@@ -97,3 +97,11 @@ def test_a_second_build_shuffles_only_repeated_events(spark, warehouse, log, shu
         sources = Sources(spark, "unused").replacing(web_events=deliveries)
         assert build(sources, warehouse, ["stg_events"], BuildOptions(START + timedelta(days=day))).succeeded
     assert (stored(warehouse), shuffled()) == (CURRENT, [0, 2])
+
+
+def test_an_incremental_load_keeps_new_events_out_of_the_merge_join(warehouse, log, calls):
+    upserts = calls(merge, "upsert")
+    events.write_events(warehouse, log.where("delivery_id < 200"), START)
+    events.write_events(warehouse, log, START + timedelta(days=3))
+    assert [incoming.count() for _, incoming, _ in upserts] == [1]
+    assert stored(warehouse) == CURRENT
