@@ -105,3 +105,11 @@ def test_an_incremental_load_keeps_new_events_out_of_the_merge_join(warehouse, l
     events.write_events(warehouse, log, START + timedelta(days=3))
     assert [incoming.count() for _, incoming, _ in upserts] == [1]
     assert stored(warehouse) == CURRENT
+
+
+@pytest.mark.parametrize(("rows_per_file", "shuffles"), [(1, 0), (1000, 1)])
+def test_a_refresh_shuffles_by_day_only_for_small_files(warehouse, log, calls, monkeypatch, rows_per_file, shuffles):
+    monkeypatch.setattr(storage, "ROWS_PER_FILE", rows_per_file)
+    arranged = calls(storage, "arrange")
+    events.write_events(warehouse, log, START, events.FULL_REFRESH)
+    assert (stored(warehouse), len(arranged)) == (CURRENT, shuffles)
