@@ -132,8 +132,9 @@ def _with_shingles(members: DataFrame, texts: DataFrame, width: int) -> DataFram
         return set_digests(sets), Ragged(sets.values.view("int64"), sets.offsets).to_lists()
 
     likely = flag_possible_members(texts, members, "probe", "likely").where("likely").select("text")
-    sets = annotate(likely, "digest binary, shingles array<long>", full_sets).drop("text").dropDuplicates(["digest"])
-    return members.join(sets, "digest").select("node", "prefix", "signature", "shingles")
+    sets = annotate(likely, "of_set binary, shingles array<long>", full_sets).drop("text").dropDuplicates(["of_set"])
+    # For plain equality Spark adds a null filter, which computes every set once more in a second Python worker.
+    return members.join(sets, F.col("digest").eqNullSafe(F.col("of_set"))).select("node", "prefix", "signature", "shingles")
 
 
 def _home_tiles(state: DataFrame) -> DataFrame:

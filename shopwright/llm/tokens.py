@@ -34,12 +34,12 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: in
     numbers, little-endian. Names of special tokens in a text are ordinary text. Repeated rows each give their pieces,
     and other columns are dropped. The `tokenizer` file is read where the job starts; executors need no copy.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer).read_text(encoding="utf-8")})
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = None
         for block in blocks(batches):
-            encoder = encoder or Encoder(definition.value)
+            encoder = encoder or Encoder.for_task(shared.value)
             tokens = encoder.encode(block["text"])
             sizes = tokens.lengths + 1
             counts = -(-sizes // capacity)
@@ -55,7 +55,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str | Path, end_id: int, capacity: in
 
 
 class Encoder:
-    """A task's tokenizer. If it never joins a space to the word before, each distinct word is encoded just once."""
+    """A worker's tokenizer. If it never joins a space to the word before, each distinct word is encoded just once."""
 
     def __init__(self, definition: str):
         tokenizer = Tokenizer.from_str(definition)
@@ -72,6 +72,17 @@ class Encoder:
         self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
         self._forget()
 
+    @classmethod
+    def for_task(cls, shared: dict) -> "Encoder":
+        """The encoder of a broadcast `definition`. It is kept beside it, where the worker's later tasks find it.
+
+        Each tokenizer that is built and dropped leaves some megabytes behind, which would add up over many tasks.
+        """
+        if "encoder" not in shared:
+            shared["encoder"] = cls(shared["definition"])
+        shared["encoder"]._forget()
+        return shared["encoder"]
+
     def encode(self, texts: pa.Array) -> Ragged:
         """The token ids of each text."""
         if not self._by_word:

@@ -12,7 +12,7 @@ from shopwright.llm.near_copies import drop_near_copies, mark_near_copies, match
 from shopwright.llm.shingles import shingle_sets, signatures
 from tests.llm.support import assert_passes_through, prose, words
 from tests.support.algorithms import components
-from tests.support.inspect import bag, rows
+from tests.support.inspect import bag, final_plan, rows
 
 
 def plain_set(text):
@@ -86,3 +86,12 @@ def test_blank_texts_link_with_nothing_and_one_of_repeated_rows_stays(odd_docs):
 
 def test_an_empty_table_gives_no_rows(texts):
     assert mark_near_copies(texts()).isEmpty()
+
+
+def test_full_sets_take_one_python_worker_per_task(texts, frame):
+    docs = texts(prose(1, 20)).selectExpr("text", "doc_id AS probe")
+    digest = near_copies.set_digests(shingle_sets(pa.array([prose(1, 20)]), 5))[0].as_py()
+    columns = "node BIGINT, probe BIGINT, digest BINARY, prefix ARRAY<BIGINT>, signature ARRAY<BIGINT>"
+    contents = near_copies._with_shingles(frame(columns, (7, 0, digest, [1], [2])), docs, 5)
+    assert final_plan(contents).count("ArrowEvalPython") == 1
+    assert [row.node for row in contents.collect()] == [7]

@@ -84,3 +84,11 @@ def test_an_empty_table_gives_no_pieces_and_an_overlong_piece_is_refused(frame,
     assert pack_pieces(cut_pieces(texts(), tokenizer_file(), 2, 64), 64).isEmpty()
     with pytest.raises(ValueError, match="length from 1 to 64"):
         pack_pieces(frame("doc_id BIGINT, piece INT, length BIGINT", (1, 0, 65)), 64)
+
+
+def test_the_tasks_of_a_worker_share_one_tokenizer():
+    shared, plain = {"definition": tokenizer_file().read_text()}, plain_tokenizer()
+    first = Encoder.for_task(shared)
+    for text in ("one two", "two three"):
+        assert Encoder.for_task(shared) is first
+        assert first.encode(pa.array([text])).to_lists().to_pylist() == [plain(text)]
