@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopwright.functions.columns import all_of, all_present, is_among, is_true
 from shopwright.operators.joins import split_by_ids
 from shopwright.operators.reshape import union_all
-from shopwright.session import materialize
+from shopwright.session import checkpoint
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, Partition, Warehouse, arrange, fills_files, partitions_of
@@ -100,7 +100,7 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
     """
     if warehouse.has_applied(table.name, batch):
         return
-    rows, partition = materialize(rows), table.partition_by
+    rows, partition = checkpoint(rows), table.partition_by
     # A row cannot move if its partition is part of its key, and then no other partition has to be searched.
     can_move = partition not in rule.keys
     # Unless the rule itself bounds the search, the table's record tells which id ranges lie in which partition.
@@ -115,7 +115,7 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
             searched = target.where(_may_hold(partition, held, set().union(*entered.values())))
         if can_move:
             matches = searched.where(rule.can_match()).join(rows, [*rule.keys], "left_semi")
-            matches = materialize(matches.select(rule.keys[0], partition))
+            matches = checkpoint(matches.select(rule.keys[0], partition))
             matched = partitions_of(matches, partition)
             touched = target.where(is_among(partition, {*entered, *matched}))
             contents = _upsert_matches(touched, rows, matches, rule, partition)
