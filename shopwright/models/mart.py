@@ -105,8 +105,10 @@ def assemble_mart(orders: DataFrame, totals: DataFrame, firsts: DataFrame) -> Da
     weekend = is_weekend("created_at").alias("order_was_created_on_weekend")
     stages = ("shipped_at", "delivered_at", "returned_at")
     arranged = orders.select("order_id", "user_id", "created_at", weekend, *stages, "status", "num_items_ordered")
-    complete = with_first_order(lookup_join(arranged, totals, "order_id"), firsts)
-    return complete.drop("first_order_created_at").withColumnsRenamed(MART_NAMES)
+    # The totals are joined last, so that they do not go through the shuffle by user as well.
+    dated = with_first_order(arranged, firsts).withColumnRenamed("days_since_first_order", "_days")
+    complete = lookup_join(dated, totals, "order_id").withColumn("days_since_first_order", F.col("_days"))
+    return complete.drop("first_order_created_at", "_days").withColumnsRenamed(MART_NAMES)
 
 
 def order_mart(orders: DataFrame, priced_items: DataFrame, departments: Sequence[str] | None = None) -> DataFrame:

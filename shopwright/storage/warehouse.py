@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopwright.functions.columns import is_among
-from shopwright.session import configure, scratch_folder
+from shopwright.session import configure, preferring, scratch_folder
 from shopwright.storage.catalog import NULL_PARTITION, Database
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.files import Folder
@@ -29,6 +29,8 @@ Partition = date | int | None
 COMPACT_AFTER_WRITES = 16
 # Rows need no shuffle before a write if their files get this many of them on average.
 ROWS_PER_FILE = 10_000
+# A task keeps a file open for each of this many partitions, and sorts its rows only once it meets more.
+UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "48"}
 
 
 class TableUnavailable(LookupError):
@@ -135,10 +137,12 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, batch: Batch | None = None, arranged: bool = False) -> None:
         """Make `rows` the table's whole contents. If they fail to compute, the old contents stay.
 
-        Rows are shuffled by partition first, unless they are `arranged` well enough already.
+        Rows are shuffled by partition first, unless they are `arranged` well enough already. Those are not sorted
+        either: a task then holds a whole split of the input, which a sort would spill to disk.
         """
         rows = table.prepare(rows)
-        self._write(table.name, rows, _new_record(table, rows, batch), arranged=arranged)
+        with preferring(rows.sparkSession, UNSORTED_WRITE if arranged else {}):
+            self._write(table.name, rows, _new_record(table, rows, batch), arranged=arranged)
 
     def replace_partitions(
         self,
@@ -211,7 +215,8 @@ class Warehouse:
             record.staged = f"{staging}/rows"
             if record.partition_by and not arranged:
                 rows = arrange(rows, record.partition_by)
-            rows.write.parquet(self.folder.url(record.staged), partitionBy=record.partition_by)
+            codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+            rows.write.parquet(self.folder.url(record.staged), partitionBy=record.partition_by, compression=codec)
             if outdated is None:
                 written, cleared, record.outgoing = [], {name}, [name]
             else:

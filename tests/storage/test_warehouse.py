@@ -13,7 +13,7 @@ from shopwright.storage import warehouse as storage
 from shopwright.storage.contract import Contract, RejectedWrite
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch, TableUnavailable, Warehouse
-from tests.support.inspect import CrashingWarehouse, bag, data_files, local_path, rows
+from tests.support.inspect import CrashingWarehouse, bag, data_files, last_plan, local_path, rows
 
 PLAIN = Table("plain", "It's a table.", {"id": "The row's key."})
 STRICT = Table("strict", contract=Contract("id BIGINT NOT NULL, price DOUBLE"))
@@ -55,6 +55,27 @@ def test_rows_are_added_once_without_a_rewrite_until_a_partition_is_crowded(spar
     assert rows(warehouse.read("daily")) == bag(*((number, day) for number in (1, 2, 3) for day in (MONDAY, None)))
 
 
+@pytest.mark.parametrize("days", [5, 60])
+def test_arranged_rows_get_a_file_per_day_without_a_planned_sort(spark, warehouse, days):
+    mixed = spark.range(0, 600, 1, 1).withColumn("day", F.col("id") % days)
+    warehouse.replace(DAILY, mixed, arranged=True)
+    plan = last_plan(spark)
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows(warehouse.read("daily")) == rows(mixed)
+    assert len(data_files(warehouse, "daily")) == days
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+@pytest.mark.parametrize(("chosen", "codec"), [(None, "zstd"), ("snappy", "snappy")])
+def test_tables_are_compressed_with_zstd_unless_the_cluster_has_chosen_a_codec(spark, tmp_path, chosen, codec):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    warehouse = Warehouse(session, str(tmp_path))
+    warehouse.replace(PLAIN, session.range(3))
+    assert {file.suffixes[-2] for file in data_files(warehouse, "plain")} == {f".{codec}"}
+
+
 def test_rows_that_fail_to_compute_leave_the_old_table(spark, warehouse, frame):
     warehouse.replace(PLAIN, frame("id BIGINT", (1,)))
     with pytest.raises(PySparkException):

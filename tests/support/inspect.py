@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shopwright.storage.warehouse import Warehouse
 
@@ -28,6 +28,12 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def last_plan(spark: SparkSession) -> str:
+    """The physical plan of the last query or write that ran."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
+
+
 def local_path(warehouse: Warehouse, name: str = "") -> Path:
     """Where something in the warehouse lies on this machine."""
     return Path(urlparse(warehouse.folder.url(name)).path)

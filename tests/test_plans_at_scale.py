@@ -64,6 +64,12 @@ def test_the_mart_reads_only_the_columns_it_needs(crowded, odd_shop):
     assert not re.search("gift_note|loaded_at|brand|category", scanned)
 
 
+def test_the_mart_does_not_shuffle_its_totals_by_user(crowded, odd_shop):
+    joins = re.findall(r"Join\S* \[(order_id|user_id)#", final_plan(models.dim_orders(crowded, odd_shop)))
+    last_join_first = ["order_id", "user_id"]
+    assert joins == last_join_first
+
+
 def test_all_row_checks_of_a_table_share_one_scan(crowded, odd_shop):
     plan = final_plan(quality.orders_check_report(crowded, odd_shop))
     live_and_backfill = 2
