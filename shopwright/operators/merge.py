@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from shopwright.functions.columns import all_of, all_present, is_among, is_true
 from shopwright.operators.joins import split_by_ids
@@ -12,7 +13,7 @@ from shopwright.operators.reshape import union_all
 from shopwright.session import checkpoint
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
-from shopwright.storage.warehouse import Batch, Partition, Warehouse, arrange, fills_files, partitions_of
+from shopwright.storage.warehouse import Batch, Partition, Warehouse, arrange, fills_files, full_files, partitions_of
 
 
 def stored(column: str) -> Column:
@@ -82,13 +83,19 @@ def upsert(target: DataFrame, rows: DataFrame, rule: MergeRule) -> DataFrame:
 
 
 def without_unchanged(target: DataFrame, rows: DataFrame, rule: MergeRule) -> DataFrame:
-    """`rows` without those that equal their stored match, so that their partitions need no rewrite."""
+    """`rows` without those that equal their stored match, so that their partitions need no rewrite.
+
+    The comparison shuffles whole rows. If the first key is a whole number, rows with a new one stay out of it.
+    """
     matchable = target.where(rule.can_match()).unionByName(rows.limit(0), allowMissingColumns=True)
+    known, unknown, key = rows, rows.limit(0), rule.keys[0]
+    if isinstance(matchable.select(key).schema[0].dataType, IntegralType):
+        known, unknown = split_by_ids(rows, matchable, key)
     values = F.struct(*rows.columns).alias("_values")
-    left = rows.select(*rule.keys, values).alias("new")
+    left = known.select(*rule.keys, values).alias("new")
     right = matchable.select(*rule.keys, values).alias("old")
     same = all_of(F.col(f"new.{column}") == F.col(f"old.{column}") for column in (*rule.keys, "_values"))
-    return left.join(right, same, "left_anti").select("_values.*")
+    return left.join(right, same, "left_anti").select("_values.*").unionByName(unknown)
 
 
 def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeRule, batch: Batch) -> None:
@@ -100,7 +107,10 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
     """
     if warehouse.has_applied(table.name, batch):
         return
-    rows, partition = checkpoint(rows), table.partition_by
+    partition = table.partition_by
+    # The file that a row would land in without a shuffle is saved with it, so that every later read agrees on it.
+    placed = checkpoint(rows.withColumn("_file", F.xxhash64(F.spark_partition_id(), partition)))
+    rows = placed.drop("_file")
     # A row cannot move if its partition is part of its key, and then no other partition has to be searched.
     can_move = partition not in rule.keys
     # Unless the rule itself bounds the search, the table's record tells which id ranges lie in which partition.
@@ -118,7 +128,7 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
             matches = checkpoint(matches.select(rule.keys[0], partition))
             matched = partitions_of(matches, partition)
             touched = target.where(is_among(partition, {*entered, *matched}))
-            contents = _upsert_matches(touched, rows, matches, rule, partition)
+            contents = _upsert_matches(touched, placed, matches, rule, partition)
         else:
             contents = arrange(upsert(target.where(is_among(partition, entered)), rows, rule), partition)
     else:
@@ -130,15 +140,15 @@ def merge_into(warehouse: Warehouse, table: Table, rows: DataFrame, rule: MergeR
 def _upsert_matches(
     target: DataFrame, rows: DataFrame, matches: DataFrame, rule: MergeRule, partition: str
 ) -> DataFrame:
-    """`upsert`, arranged for a write, given the ids that are `matches`.
+    """`upsert`, arranged for a write, given the ids that are `matches` and the `_file` of each of `rows`.
 
     A few late rows can touch every partition. So rows without a match stay out of the join, and where they fill
     files as they lie, out of every shuffle.
     """
     (old, kept), (updates, inserted) = (split_by_ids(side, matches, rule.keys[0]) for side in (target, rows))
-    scattered, in_place = [upsert(old, updates, rule)], []
-    for side, unmatched in ((target, kept), (rows, inserted)):
-        (in_place if fills_files(side, partition) else scattered).append(unmatched)
+    bulk, stragglers = (side.drop("_file") for side in split_by_ids(inserted, full_files(inserted, "_file"), "_file"))
+    scattered, in_place = [upsert(old, updates.drop("_file"), rule), stragglers], [bulk]
+    (in_place if fills_files(target, partition) else scattered).append(kept)
     return union_all([arrange(union_all(scattered, fill=True), partition), *in_place], fill=True)
 
 

@@ -280,6 +280,11 @@ def fills_files(rows: DataFrame, partition: str) -> bool:
     return (files.agg(F.avg("count")).first()[0] or 0) >= ROWS_PER_FILE
 
 
+def full_files(rows: DataFrame, file: str) -> DataFrame:
+    """The values of the column `file` that enough of `rows` share to make a file of a fair size."""
+    return rows.groupBy(file).count().where(F.col("count") >= ROWS_PER_FILE).select(file)
+
+
 def _record_file(name: str) -> str:
     return f"_tables/{name}.json"
 

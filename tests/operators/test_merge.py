@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopwright.operators import merge
 from shopwright.operators.merge import MergeRule, added, incoming, merge_into, stored, upsert, without_unchanged
 from shopwright.storage.contract import RejectedWrite
 from shopwright.storage.table import Table
 from shopwright.storage.warehouse import Batch
-from tests.support.inspect import bag, data_files, rows
+from tests.support.inspect import bag, data_files, rows, shuffled_rows
 
 PAIR = "id BIGINT, value BIGINT"
 COUNTS = Table("counts", partition_by="part")
@@ -46,6 +47,20 @@ def test_only_rows_equal_to_their_match_count_as_unchanged(frame):
     assert rows(without_unchanged(target, batch, MergeRule(["id"]))) == bag((2, None), (None, 7))
 
 
+def test_new_rows_are_not_shuffled_to_find_the_unchanged_ones(crowded):
+    target = crowded.range(100).selectExpr("id", "id AS value")
+    batch = crowded.range(5000).selectExpr("id", "if(id = 7, -1, id) AS value")
+    changed = without_unchanged(target, batch, MergeRule(["id"]))
+    assert shuffled_rows(changed) < 300
+    assert rows(changed) == bag((7, -1), *((id, id) for id in range(100, 5000)))
+
+
+def test_unchanged_rows_are_found_by_a_text_key_too(frame):
+    schema = "id STRING, value BIGINT"
+    target, batch = frame(schema, ("a", 1), ("b", 2)), frame(schema, ("a", 1), ("b", 3), ("c", 4))
+    assert rows(without_unchanged(target, batch, MergeRule(["id"]))) == bag(("b", 3), ("c", 4))
+
+
 def test_a_batch_that_is_given_again_is_not_added_again(warehouse, frame):
     rule = MergeRule(["id"], assign={"value": added("value")})
     merge_into(warehouse, COUNTS, frame(f"{PAIR}, part INT", (1, 1, 1), (2, 1, 2)), rule, Batch("job", 0))
@@ -56,6 +71,17 @@ def test_a_batch_that_is_given_again_is_not_added_again(warehouse, frame):
     assert data_files(warehouse, "counts/part=1") == untouched
 
 
+def test_stragglers_do_not_send_a_whole_batch_through_the_shuffle(spark, warehouse, frame, monkeypatch):
+    merge_into(warehouse, COUNTS, frame("id BIGINT, part BIGINT", (0, 50)), MergeRule(["id"]), Batch("job", 0))
+    shuffled, arrange = [], merge.arrange
+    monkeypatch.setattr(merge, "arrange", lambda side, by: shuffled.append(side.count()) or arrange(side, by))
+    batch = spark.range(0, 12_000, 1, 1).withColumn("part", F.least("id", F.lit(5)))
+    merge_into(warehouse, COUNTS, batch, MergeRule(["id"]), Batch("job", 1))
+    assert shuffled == [5]
+    assert rows(warehouse.read("counts")) == rows(batch)
+    assert len(data_files(warehouse, "counts")) == 6
+
+
 def test_a_batch_with_a_repeated_key_is_refused(warehouse, frame):
     twins = frame(f"{PAIR}, part INT", (1, 1, 1), (1, 2, 2))
     with pytest.raises(RejectedWrite, match="several rows"):

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from urllib.parse import urlparse
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,20 @@ def last_plan(spark: SparkSession) -> str:
     return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription()
 
 
+def shuffled_rows(frame: DataFrame) -> int:
+    """Run `frame` and return how many rows its shuffles wrote."""
+    context, group = frame.sparkSession.sparkContext, uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        frame.collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
 def local_path(warehouse: Warehouse, name: str = "") -> Path:
     """Where something in the warehouse lies on this machine."""
     return Path(urlparse(warehouse.folder.url(name)).path)
