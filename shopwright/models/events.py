@@ -43,9 +43,15 @@ def events_to_store(deliveries: DataFrame) -> DataFrame:
     Ids alone show which events were delivered several times. Only those are shuffled, once and right away. All others
     stay in the order of the log, and reading the result shuffles no event.
     """
+    single, latest = single_and_latest(deliveries)
+    return single.unionByName(latest)
+
+
+def single_and_latest(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The two parts of `events_to_store`: those left in the order of the log, and those that were shuffled by id."""
     repeated = deliveries.where(all_present("id")).groupBy("id").count().where(F.col("count") > 1)
     contested, single = split_by_ids(deliveries, materialize(repeated.select("id")), "id")
-    return single.unionByName(materialize(events_to_load(contested)))
+    return single, materialize(events_to_load(contested))
 
 
 def session_events(deliveries: DataFrame, *columns: str) -> DataFrame:

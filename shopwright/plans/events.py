@@ -12,18 +12,19 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopwright.functions.columns import fingerprint
+from shopwright.functions.columns import fingerprint, is_true
 from shopwright.functions.times import epoch_micros, time_range
-from shopwright.models.events import ARRIVAL_ORDER, current_events, events_to_store
+from shopwright.models.events import ARRIVAL_ORDER, current_events, events_to_store, single_and_latest
 from shopwright.models.staging import stage_events
 from shopwright.models.tables import STG_EVENTS
 from shopwright.operators.joins import lookup_join
 from shopwright.operators.merge import MergeRule, merge_into, stored, without_unchanged
+from shopwright.operators.reshape import union_all
 from shopwright.quality.checks import Unique
 from shopwright.quality.runner import CheckResult, run_checks
 from shopwright.quality.suite import checks_of
 from shopwright.sources.shop import arrived
-from shopwright.storage.warehouse import Batch, Warehouse, fills_files
+from shopwright.storage.warehouse import Batch, Warehouse, arrange, fills_files
 
 EVENT_DATE = STG_EVENTS.partition_by
 
@@ -78,11 +79,10 @@ def write_events(
     batch = Batch("event_load", epoch_micros(run_time))
 
     def staged(rows: DataFrame) -> DataFrame:
-        return with_event_date(options.stage(events_to_store(rows)))
+        return with_event_date(options.stage(rows))
 
     if options.full_refresh or not warehouse.exists(STG_EVENTS.name):
-        events = staged(deliveries)
-        warehouse.replace(STG_EVENTS, events, batch, arranged=fills_files(events, EVENT_DATE))
+        _replace_events(warehouse, deliveries, staged, batch)
         return
     if warehouse.has_applied(STG_EVENTS.name, batch):
         return
@@ -91,12 +91,11 @@ def write_events(
     # The newest event nearly always lies in the match window, which spares a scan of the older days.
     stored_times = time_range(table.where(matchable), "created_at") or time_range(table, "created_at")
     if stored_times is None:
-        same_columns = table.limit(0).unionByName(staged(deliveries), allowMissingColumns=True)
-        warehouse.replace(STG_EVENTS, same_columns, batch)
+        _replace_events(warehouse, deliveries, lambda rows: union_all([table.limit(0), staged(rows)], fill=True), batch)
         return
     cutoff = stored_times[1] - options.lookback
     in_lookback = F.col("created_at") > cutoff
-    recent = staged(_deliveries_that_decide(deliveries, in_lookback)).where(in_lookback)
+    recent = staged(events_to_store(_deliveries_that_decide(deliveries, in_lookback))).where(in_lookback)
     rule = MergeRule(["event_id"], matchable)
     changed = without_unchanged(table.where(created_since(cutoff)), recent, rule)
     merge_into(warehouse, STG_EVENTS, changed, rule, batch)
@@ -143,6 +142,23 @@ def duplicates_by_day(table: DataFrame) -> DataFrame:
     )
 
 
+def _replace_events(
+    warehouse: Warehouse, deliveries: DataFrame, staged: Callable[[DataFrame], DataFrame], batch: Batch
+) -> None:
+    """Make the whole log the table's contents, shuffling no more events by day than files of a fair size need.
+
+    A log lies in order of arrival, so it is the late and the repeated events that spread a task over many days.
+    """
+    single, latest = single_and_latest(deliveries)
+    same_day = is_true(F.to_date("created_at") == F.to_date("loaded_at"))
+    events, punctual = staged(single.unionByName(latest)), staged(single.where(same_day))
+    arranged = fills_files(events, EVENT_DATE)
+    if not arranged and fills_files(punctual, EVENT_DATE):
+        stragglers = staged(single.where(~same_day).unionByName(latest))
+        events, arranged = punctual.unionByName(arrange(stragglers, EVENT_DATE)), True
+    warehouse.replace(STG_EVENTS, events, batch, arranged=arranged)
+
+
 def _deliveries_that_decide(deliveries: DataFrame, wanted: Column) -> DataFrame:
     """The tail of the log that holds every `wanted` delivery and everything that could supersede one.
 

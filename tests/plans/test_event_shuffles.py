@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopwright.functions.times import utc
 from shopwright.models import events as event_models
@@ -113,3 +114,15 @@ def test_a_refresh_shuffles_by_day_only_for_small_files(warehouse, log, calls, m
     arranged = calls(storage, "arrange")
     events.write_events(warehouse, log, START, events.FULL_REFRESH)
     assert (stored(warehouse), len(arranged)) == (CURRENT, shuffles)
+
+
+def test_a_refresh_shuffles_by_day_only_the_late_and_repeated_events(warehouse, source, calls):
+    punctual = [{"id": id, "created_at": START, "city": "old"} for id in (None, *range(12_000))]
+    late = [{"id": -days, "created_at": START - timedelta(days), "city": "late"} for days in range(1, 6)]
+    others = [{"id": None, "city": "undated"}, {"id": 0, "created_at": START, "city": "new"}]
+    deliveries = [{**row, "delivery_id": n, "loaded_at": START} for n, row in enumerate(punctual + late + others)]
+    whole, partial = calls(storage, "arrange"), calls(events, "arrange")
+    events.write_events(warehouse, source("web_events", deliveries).coalesce(1), START, events.FULL_REFRESH)
+    assert [arranged.count() for arranged, _ in whole + partial] == [len(late + others)]
+    assert stored(warehouse) == bag(*((row["id"], row["city"]) for row in deliveries)) - bag((0, "old"))
+    assert warehouse.read("stg_events").where(~F.to_date("created_at").eqNullSafe(F.col("event_date"))).isEmpty()
